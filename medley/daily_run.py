@@ -13,16 +13,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medley.config import PROBLEM_SCHEMA, Blend, ConfigurationError, Model, Product, product_problems
+from medley.config import (
+    PROBLEM_SCHEMA,
+    Blend,
+    ConfigurationError,
+    Model,
+    Product,
+    product_problems,
+)
 from medley.defaults import LIFETIME, LIST_CAP
 from medley.functions.times import day_of
 from medley.operators import serving
 from medley.operators.blend import blend
 from medley.operators.ownership import with_store_key
 from medley.sources.frames import small_frame
-from medley.sources.schemas import TABLES
 from medley.sources.snapshots import SnapshotId, SnapshotStore
 from medley.sources.store import Connect, send_updates
+from medley.sources.stored import serving_table
 from medley.sources.versioned import VersionedTable
 from medley.sources.workspace import save
 
@@ -33,14 +40,6 @@ _PROGRESS_SCHEMA = (
 )
 
 
-def serving_table(
-    spark: SparkSession, out_dir: str, initial: DataFrame | None = None
-) -> VersionedTable:
-    """The serving table under an output folder; it holds ``initial`` until its first change."""
-    path = f"{out_dir}/serving"
-    return VersionedTable(spark, path, TABLES["served_members"], serving.MEMBER, initial)
-
-
 class DailyRun:
     """Blends, snapshots and publishes the lists of one day.
 
@@ -94,12 +93,13 @@ class DailyRun:
     def read_snapshots(self, products: Sequence[Product]) -> DataFrame:
         return self.snapshots.read(map(self.snapshot_id, products))
 
-    def publish(self, products: Sequence[Product], connect: Connect | None = None) -> None:
+    def publish(self, products: Sequence[Product], connect: Connect | None = None) -> DataFrame:
         """Merge the day's snapshots into the serving table, and into a live store if one is given.
 
-        Nothing is published unless the snapshots of all ``products`` are complete.
+        Nothing is published unless the snapshots of all ``products`` are complete. Returns the
+        new serving table with ranks.
         """
-        self._publish(products, f"publish-{self.run_date}", connect)
+        return self._publish(products, f"publish-{self.run_date}", connect)
 
     def resume(
         self,
@@ -141,20 +141,21 @@ class DailyRun:
 
     def _publish(
         self, products: Sequence[Product], label: str, connect: Connect | None = None
-    ) -> None:
+    ) -> DataFrame:
         if connect and self.cap is None:
             raise ConfigurationError("a list goes to the store in one transaction and needs a cap")
         snapshots = self.read_snapshots(products)
-        shared = self.report("shared_keys", serving.shared_keys(snapshots, products))
-        lists = serving.winning_lists(snapshots, shared)
-        served = self.serving.read()
-        self.serving.replace(
-            serving.publish_lists(served, lists, self.run_at, self.cap, self.lifetime), label
+        self.report("shared_keys", serving.shared_keys(snapshots, products))
+        merged = serving.publish_lists(
+            self.serving.read(), snapshots, products, self.run_at, self.cap, self.lifetime
         )
+        published = self.serving.replace(merged, label)
         if connect:
-            updates = serving.as_updates(lists, self.cap)
+            lists = serving.winning_lists(snapshots, products, self.cap)
+            updates = serving.positive_lists(lists, serving.KEY).withColumn("replaces", F.lit(True))
             sent = send_updates(updates, connect, self.run_at + self.lifetime)
             log.info("sent %d keys to the store", sent)
+        return published
 
     def _snapshot_sizes(self, products: Sequence[Product]) -> DataFrame:
         publishable = "positive" if self.cap is None else f"least(positive, {self.cap})"

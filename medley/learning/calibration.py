@@ -26,10 +26,13 @@ def calibrate(views: DataFrame, scores: DataFrame, model_ids: Sequence[int]) ->
 
     Spark reduces the examples to bins. Their fixed number bounds the isotonic fit that follows.
     """
-    shown = views.groupBy(*PAIR).agg(F.count("*").alias("views"), F.count_if("clicked").alias("clicks"))
+    shown = views.groupBy(*PAIR).agg(
+        F.count("*").alias("views"), F.count_if("clicked").alias("clicks")
+    )
     scaled = f"greatest(least(score * {BINS_PER_UNIT}, {MAX_BIN}), -{MAX_BIN})"
     bins = (
-        best_scores(usable(scores, model_ids).join(shown, PAIR), "views", "clicks")
+        best_scores(usable(scores, model_ids))
+        .join(shown, PAIR)
         .groupBy("model_id", F.expr(f"int(floor({scaled})) AS score_bin"))
         .agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medley.config import Model
-from medley.operators.blend import model_column, score_matrix
+from medley.operators.blend import model_column, model_columns, score_matrix
 from medley.operators.joins import spread_join
 from medley.operators.scores import PAIR, usable
 from medley.sources.frames import small_frame
@@ -27,8 +27,8 @@ def song_model_ids(models: Iterable[Model]) -> list[int]:
 
 def with_model_scores(views: DataFrame, scores: DataFrame, model_ids: Sequence[int]) -> DataFrame:
     """Add a column for each model with its best score for the row's pair, or null."""
-    columns = {model_column(model_id): f"model_id = {model_id}" for model_id in model_ids}
-    return spread_join(views, score_matrix(usable(scores, model_ids), PAIR, columns), PAIR, "left")
+    matrix = score_matrix(usable(scores, model_ids), PAIR, model_columns(model_ids))
+    return spread_join(views, matrix, PAIR, "left")
 
 
 def score_features(model_ids: Iterable[int]) -> dict[str, str]:

@@ -67,7 +67,7 @@ def _fit_by_literals(
             .agg(F.expr(f"sum(pairs * n * {examined})"))
             .collect()
         )
-        history.append({slot: (clicks + sums.get(slot, 0)) / views for slot, views, clicks in slots})
+        history.append({slot: (clicks + sums.get(slot, 0)) / n for slot, n, clicks in slots})
 
     rows = [(slot, views, clicks, history[-1][slot]) for slot, views, clicks in slots]
     schema = "slot int, views bigint, clicks bigint, examination double"

@@ -1,4 +1,4 @@
-"""The click rate of blends that have never been shown, estimated from the logs of those that were."""
+"""The click rate of blends that were never shown, estimated from the logs of those that were."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medley.config import Blend
 from medley.learning import click_model
-from medley.operators.blend import formula, listed_scores, mix, model_ids_of, model_matrix
+from medley.operators.blend import catalog_matrix, formula, mix, model_ids_of
 from medley.operators.joins import spread_join
 from medley.operators.ranking import top_k
 from medley.operators.scores import PAIR
@@ -29,7 +29,7 @@ def replay_blends(
     counts the logged views that it has a candidate for, and ``evidence`` is the share of those
     whose candidate has been shown for that item; the rest lean on the click model alone.
     """
-    matrix = stage(model_matrix(listed_scores(scores, catalog, blends), blends))
+    matrix = stage(catalog_matrix(scores, catalog, blends))
     features = {**click_model.score_features(model_ids_of(blends)), "depth": "ln(slot)"}
     as_columns = {name: F.expr(sql) for name, sql in features.items()}
 

@@ -9,7 +9,7 @@ so the list of a hit song spreads over all tasks, and terms are added in the con
 results do not depend on partitioning even in the last bit.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ from medley.sources.workspace import stage
 
 # The item comes first because sorts compare a prefix of their first key before anything else.
 PRODUCT_LIST = ["item_id", "product"]
+_CLASSED_PAIR = [*PAIR, "entity_class"]
 
 # In reciprocal rank fusion, place p is worth 1 / (FUSION_OFFSET + p). Cormack et al., SIGIR 2009.
 FUSION_OFFSET = 60
@@ -32,21 +33,28 @@ FUSION_OFFSET = 60
 
 def blend(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]) -> DataFrame:
     """(product, item_id, candidate_id, score) for the catalog items of every sound product."""
-    return blend_listed(listed_scores(scores, catalog, blends), blends)
+    return _products_of(catalog_matrix(scores, catalog, blends), blends)
+
+
+def blend_listed(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
+    """``blend`` for scores that already carry their class and are limited to the catalog."""
+    return _products_of(score_matrix(listed, _CLASSED_PAIR, _model_columns(blends)), blends)
 
 
 def listed_scores(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]) -> DataFrame:
-    """The usable scores that the blends draw on, for catalog items only, with ``entity_class``."""
-    classes = {(model_id, b.product.entity_class) for b in blends for model_id in b.model_ids}
-    lookup = small_frame(scores.sparkSession, sorted(classes), "model_id long, entity_class string")
-    classified = usable(scores, model_ids_of(blends)).join(F.broadcast(lookup), "model_id")
-    return spread_join(classified, catalog, ["item_id", "entity_class"], "left_semi")
+    """The best score of each contributing model for each pair of a catalog item, with its class."""
+    return _in_catalog(best_scores(_classified(scores, blends), "entity_class"), catalog)
 
 
-def blend_listed(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
-    """``blend`` for scores that already carry their class and are limited to the catalog."""
-    mixed = mix(model_matrix(listed, blends), [formula(b) for b in blends])
-    return mixed.select(product_label(blends), *PAIR, "score")
+def catalog_matrix(
+    scores: DataFrame,
+    catalog: DataFrame,
+    blends: Sequence[Blend],
+    columns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A ``score_matrix`` of the pairs of catalog items; by default one column for each model."""
+    columns = _model_columns(blends) if columns is None else columns
+    return _in_catalog(score_matrix(_classified(scores, blends), _CLASSED_PAIR, columns), catalog)
 
 
 def model_ids_of(blends: Sequence[Blend]) -> list[int]:
@@ -58,18 +66,17 @@ def model_column(model_id: int) -> str:
     return f"model_{model_id}".replace("-", "minus_")
 
 
+def model_columns(model_ids: Iterable[int]) -> dict[str, str]:
+    """The ``columns`` of a score matrix with one for each model."""
+    return {model_column(model_id): f"model_id = {model_id}" for model_id in model_ids}
+
+
 def score_matrix(scores: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """One row per key. Each column is the best score of the rows that meet its SQL condition."""
     cells = [F.expr(f"max(if({test}, score, NULL)) AS {name}") for name, test in columns.items()]
     return scores.groupBy(*keys).agg(*cells) if cells else scores.select(*keys).limit(0)
 
 
-def model_matrix(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
-    """One row per class, item and candidate, with a column for each contributing model."""
-    columns = {model_column(m): f"model_id = {m}" for m in model_ids_of(blends)}
-    return score_matrix(listed, [*PAIR, "entity_class"], columns)
-
-
 def formula(blend_: Blend, suffix: str = "") -> Column:
     """A blend as an expression over a matrix row; null where none of its models has a score."""
     terms = [(model_column(e.model_id) + suffix, e.weight) for e in blend_.contributing]
@@ -119,7 +126,7 @@ def assemble_lists(blended: DataFrame, cap: int) -> DataFrame:
 
 def blend_rescaled(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]) -> DataFrame:
     """Blend after stretching each model's list to run from 0 to 1; a flat list scores 1."""
-    best = _best_listed(scores, catalog, blends)
+    best = listed_scores(scores, catalog, blends)
     keys = ["item_id", "model_id"]
     ranges = best.groupBy(*keys).agg(F.min("score").alias("low"), F.max("score").alias("high"))
     rescaled = F.expr("if(high = low, 1D, (score - low) / (high - low))")
@@ -130,7 +137,7 @@ def blend_by_rank(
     scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend], offset: int = FUSION_OFFSET
 ) -> DataFrame:
     """Blend the places that models give their candidates. Tied scores share a place."""
-    best = stage(_best_listed(scores, catalog, blends))
+    best = stage(listed_scores(scores, catalog, blends))
     placed = rank_in_groups(best, ["item_id", "model_id", "entity_class"], ["-score"], "place")
     return blend_listed(placed.withColumn("score", F.expr(f"1D / ({offset} + place)")), blends)
 
@@ -150,10 +157,9 @@ def blend_as_of(
         for day in days
         for model_id in model_ids_of(blends)
     }
-    listed = listed_scores(delivered, catalog, blends)
     runs = [(b, day) for day in days for b in blends if b.contributing]
     mixed = mix(
-        score_matrix(listed, [*PAIR, "entity_class"], columns),
+        catalog_matrix(delivered, catalog, blends, columns),
         [formula(b, f"_{day:%Y%m%d}") for b, day in runs],
     )
     run_date = formula_label([day for _, day in runs], "date").alias("run_date")
@@ -172,12 +178,27 @@ def reblend(
     A blended score depends on its own pair alone, so only the pairs in ``arrivals`` are blended
     again, even where their item has a very long list.
     """
-    touched = usable(arrivals, model_ids_of(blends)).select(*PAIR)
+    touched = usable(arrivals, model_ids_of(blends)).select(*PAIR).distinct()
     history = spread_join(earlier, touched, PAIR, "left_semi")
     fresh = blend(history.unionByName(arrivals), catalog, blends)
     old = stored.join(touched, PAIR, "left_semi").withColumnRenamed("score", "old_score")
     return fresh.join(old, [*PAIR, "product"], "left").where("NOT score <=> old_score")
 
 
-def _best_listed(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]) -> DataFrame:
-    return best_scores(listed_scores(scores, catalog, blends), "entity_class")
+def _classified(scores: DataFrame, blends: Sequence[Blend]) -> DataFrame:
+    classes = {(model_id, b.product.entity_class) for b in blends for model_id in b.model_ids}
+    lookup = small_frame(scores.sparkSession, sorted(classes), "model_id long, entity_class string")
+    return usable(scores, model_ids_of(blends)).join(F.broadcast(lookup), "model_id")
+
+
+def _in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    return spread_join(rows, catalog, ["item_id", "entity_class"], "left_semi")
+
+
+def _model_columns(blends: Sequence[Blend]) -> dict[str, str]:
+    return model_columns(model_ids_of(blends))
+
+
+def _products_of(matrix: DataFrame, blends: Sequence[Blend]) -> DataFrame:
+    blends = [b for b in blends if b.contributing]
+    return mix(matrix, [formula(b) for b in blends]).select(product_label(blends), *PAIR, "score")

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from medley.config import Blend, Product
 from medley.operators.blend import (
+    catalog_matrix,
     formula,
     formula_label,
-    listed_scores,
     mix,
     model_column,
-    model_matrix,
     product_label,
     score_matrix,
     weighted_mean,
@@ -37,7 +36,7 @@ def contributions(
 ) -> DataFrame:
     """Per product and model: the published rows that it scores, and its part of their scores."""
     blends = [b for b in blends if b.contributing]
-    matrix = model_matrix(listed_scores(scores, catalog, blends), blends)
+    matrix = catalog_matrix(scores, catalog, blends)
     published = _best_of_each(matrix, [formula(b) for b in blends], cap)
 
     amounts = F.lit(None).cast("array<struct<model_id: bigint, amount: double>>")
@@ -64,7 +63,7 @@ def ablation(
     """Per product with several models, and per model: how first pages change without it."""
     blends = [b for b in blends if len(b.model_ids) > 1]
     variants = [(b, left_out) for b in blends for left_out in (None, *b.model_ids)]
-    matrix = model_matrix(listed_scores(scores, catalog, blends), blends)
+    matrix = catalog_matrix(scores, catalog, blends)
     best = _best_of_each(matrix, [formula(b.reweighted(m, 0)) for b, m in variants], page_size)
     pages = ranked_lists(best, _VARIANT_LIST, "candidate_id", "page").select(
         "item_id",

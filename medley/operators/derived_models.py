@@ -31,7 +31,8 @@ def roll_up(song_scores: DataFrame, songs: DataFrame) -> DataFrame:
         pairs = spread_join(pairs, parents, [f"{side}_id"])
     sums = (
         pairs.selectExpr(
-            "stack(2, 'album', item_album, candidate_album, 'singer', item_singer, candidate_singer)"
+            "stack(2, 'album', item_album, candidate_album,"
+            " 'singer', item_singer, candidate_singer)"
             " AS (entity_class, item_id, candidate_id)",
             "score",
         )
@@ -40,7 +41,8 @@ def roll_up(song_scores: DataFrame, songs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("song_pairs"), F.sum("score").alias("total"))
     )
     sizes = (
-        songs.selectExpr("stack(2, 'album', album_id, 'singer', singer_id) AS (entity_class, item_id)")
+        songs.selectExpr("stack(2, 'album', album_id, 'singer', singer_id)")
+        .toDF("entity_class", "item_id")
         .groupBy("entity_class", "item_id")
         .agg(F.count("*").alias("songs"))
     )
@@ -60,7 +62,8 @@ def shared_listeners(
     heavy listeners in common come from ``_heavy_only_pairs``.
     """
     audience = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    heard = stage(spread_join(history, audience.where(f"listeners >= {MIN_SHARED_USERS}"), ["song_id"]))
+    audience = audience.where(f"listeners >= {MIN_SHARED_USERS}")
+    heard = stage(spread_join(history, audience, ["song_id"]))
     breadth = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
     heaviest = breadth.where(f"songs > {heavy_user_songs}").orderBy(F.desc("songs"), "user_id")
     bits = [(row.user_id, 1 << bit) for bit, row in enumerate(heaviest.take(_MASK_BITS))]

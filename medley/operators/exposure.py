@@ -16,7 +16,7 @@ from medley.sources.frames import small_frame
 
 
 def arm_overlap(pages: DataFrame, experiments: Sequence[Experiment]) -> DataFrame:
-    """For each two arms of an experiment: the items that they cover, and how alike the pages are."""
+    """For each two arms of an experiment: the items they cover, and how alike their pages are."""
     duo = ["experiment", "arm_a", "arm_b"]
     rows = [
         (e.name, a.arm_no, b.arm_no, arm is a, arm.product.name if arm.product else None)

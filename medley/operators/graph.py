@@ -29,7 +29,8 @@ def centrality(links: DataFrame, steps: int, damping: float) -> DataFrame:
     flows = stage(_flows(links, damping))
     # Dead ends pass on nothing that the pool has not already counted, so they wait to the end.
     onward = flows.where("NOT dead_end").drop("dead_end")
-    values = onward.where("node = ''").selectExpr("target AS node", "product", "rate + fixed AS value")
+    from_pool = onward.where("node = ''")
+    values = from_pool.selectExpr("target AS node", "product", "rate + fixed AS value")
     for step in range(1, steps):
         values = _flow_once(onward, values)
         if step % _STEPS_PER_STAGE == 0:
@@ -91,7 +92,7 @@ def most_requested(links: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def distances(links: DataFrame, starts: DataFrame, max_hops: int) -> DataFrame:
-    """The nodes within ``max_hops`` of each product's start, with the ``previous_id`` on the way."""
+    """The nodes within ``max_hops`` of each product's start, each with the node before it."""
     neighbours = links.groupBy(*_NODE).agg(F.collect_list("candidate_id").alias("neighbours"))
     reached = starts.selectExpr(
         *_NODE, "item_id AS start_id", "struct(0 AS hops, string(NULL) AS previous_id) AS path"

@@ -32,7 +32,11 @@ def churn(snapshots: DataFrame) -> DataFrame:
     per_member = (
         sides.where("run_date IS NOT NULL AND previous_date IS NOT NULL")
         .groupBy(*_STEP, "store_key", "candidate_id")
-        .agg(F.expr("any(is_new) AS new"), F.expr("any(NOT is_new) AS old"), F.max("rank").alias("r"))
+        .agg(
+            F.expr("any(is_new) AS new"),
+            F.expr("any(NOT is_new) AS old"),
+            F.expr("max(rank) AS worst_rank"),
+        )
     )
     per_key = per_member.groupBy(*_STEP, "store_key").agg(
         F.expr("any(new) AS new"),
@@ -40,7 +44,7 @@ def churn(snapshots: DataFrame) -> DataFrame:
         F.expr("count_if(NOT old) AS added"),
         F.expr("count_if(NOT new) AS dropped"),
         F.expr("count_if(new AND old) / count(*) AS overlap"),
-        F.expr("any(new AND old AND r = 1) AS same_best"),
+        F.expr("any(new AND old AND worst_rank = 1) AS same_best"),
     )
     return per_key.groupBy(*_STEP).agg(
         F.expr("count_if(NOT old) AS keys_added"),

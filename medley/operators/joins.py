@@ -21,6 +21,9 @@ def spread_join(
 
     Nothing is hinted: Spark still broadcasts ``other`` when its measured size allows.
     """
+    if how in ("left_semi", "left_anti"):
+        # This side of the join cannot be split, so its repeats are removed before the shuffle.
+        other = other.select(*on).distinct()
     spread = F.expr(f"hash(string({on[0]}))")
     joined = rows.withColumn("_spread", spread).join(
         other.withColumn("_spread", spread), [*on, "_spread"], how

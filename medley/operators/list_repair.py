@@ -7,6 +7,7 @@ from medley.operators.blend import PRODUCT_LIST
 from medley.operators.events import having
 from medley.operators.joins import spread_join
 from medley.operators.ranking import ranked_lists, top_k
+from medley.operators.scores import PAIR
 
 
 def diversify(lists: DataFrame, songs: DataFrame, per_singer: int, cap: int) -> DataFrame:
@@ -38,11 +39,12 @@ def extend(links: DataFrame, page_size: int) -> DataFrame:
         .groupBy(*PRODUCT_LIST, F.size("listed").alias("length"), "candidate_id")
         .agg(F.expr("min(struct(-(first_score * score) AS cost, via_id)) AS best"))
     )
-    place = F.row_number().over(Window.partitionBy(*PRODUCT_LIST).orderBy("best.cost", "candidate_id"))
+    best_first = Window.partitionBy(*PRODUCT_LIST).orderBy("best.cost", "candidate_id")
+    place = F.row_number().over(best_first)
     return (
         ends.withColumn("rank", F.col("length") + place)
         .where(f"rank <= {page_size}")
-        .selectExpr("product", "item_id", "candidate_id", "best.via_id", "-best.cost AS score", "rank")
+        .selectExpr("product", *PAIR, "best.via_id", "-best.cost AS score", "rank")
     )
 
 
@@ -70,5 +72,9 @@ def fallback_lists(
     both = f"concat(coalesce(singer_chart, array()), coalesce({other_singers}, array()))"
     picks = f"slice(filter({both}, entry -> entry.candidate_id <> song_id), 1, {size})"
     return cold.selectExpr("song_id", f"posexplode({picks}) AS (place, pick)").selectExpr(
-        "song_id AS item_id", "pick.candidate_id", "pick.reason", "pick.listeners", "place + 1 AS rank"
+        "song_id AS item_id",
+        "pick.candidate_id",
+        "pick.reason",
+        "pick.listeners",
+        "place + 1 AS rank",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from medley.config import Blend, Model
 from medley.functions.numbers import is_finite
 from medley.functions.times import utc_date
-from medley.operators.blend import model_column, score_matrix
+from medley.operators.blend import model_column, model_columns, score_matrix
 from medley.operators.scores import PAIR, usable
 from medley.sources.frames import small_frame
 
@@ -107,7 +107,7 @@ def agreement(scores: DataFrame, models: Sequence[Model]) -> DataFrame:
     side_by_side = f"inline(CAST(array({structs}) AS {duo_type}))"
 
     classified = _classified(scores, models)
-    columns = {model_column(model_id): f"model_id = {model_id}" for model_id in ids}
+    columns = model_columns(ids)
     both = "a IS NOT NULL AND b IS NOT NULL"
     items = (
         score_matrix(classified, ["item_id", "entity_class"], columns)

@@ -23,21 +23,23 @@ MISS_CHANCE = 0.002
 
 
 def similar_lists(scores: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """(model_id, item_a, item_b, shared, similarity) for lists with a Jaccard index of ``threshold``.
+    """(model_id, item_a, item_b, shared, similarity) where the Jaccard index reaches ``threshold``.
 
-    Identical lists are first folded into one original, so a crowd of copies is compared once, and
-    is unfolded again only to be written out.
+    One pass over the scores finds the few lists that share a band with another. Among those,
+    identical lists are folded into one original, so a crowd of copies is compared once and is
+    unfolded again only to be written out.
     """
-    members = usable(scores).select(*_LIST, "candidate_id").distinct()
-    lists = stage(_signatures(members, _band_count(threshold)).where(f"size >= {min_size}"))
-    originals = lists.groupBy("content").agg(
-        F.expr("min(struct(item_id, model_id, size, bands)) AS original"),
-        F.expr("count(*) AS copies"),
+    delivered = usable(scores).select(*_LIST, "candidate_id")
+    suspects = stage(_suspects(stage(_signatures(delivered, _band_count(threshold), min_size))))
+    members = stage(spread_join(delivered, suspects, _LIST, "left_semi").distinct())
+    lists = _contents(members).where(f"size >= {min_size}")
+    originals = lists.groupBy("content", "model_id", "size").agg(
+        F.min("item_id").alias("item_id"), F.count("*").alias("copies")
     )
-    originals = stage(originals.select("content", "copies", "original.*"))
+    originals = stage(originals.join(suspects, _LIST))
     copies = lists.select("content", "item_id")
 
-    matches = _count_shared(stage(_proposals(originals, threshold)), members)
+    matches = _count_shared(_proposals(originals, threshold), members)
     matches = matches.where(f"similarity >= {threshold}D")
     for side in "ab":
         items = copies.toDF(f"content_{side}", side)
@@ -51,7 +53,11 @@ def similar_lists(scores: DataFrame, threshold: float, min_size: int) -> DataFra
     )
     in_crowds = spread_join(copies.toDF("content", "member"), crowds, ["content"])
     identical = tiled_pairs(in_crowds, "crowd", "copies").selectExpr(
-        "crowd.model_id", "low AS item_a", "high AS item_b", "crowd.size AS shared", "1D AS similarity"
+        "crowd.model_id",
+        "low AS item_a",
+        "high AS item_b",
+        "crowd.size AS shared",
+        "1D AS similarity",
     )
     return alike.unionByName(identical)
 
@@ -63,22 +69,34 @@ def _band_count(threshold: float) -> int:
     return math.ceil(math.log(MISS_CHANCE, band_misses)) if band_misses else 1
 
 
-def _signatures(members: DataFrame, band_count: int) -> DataFrame:
-    """Per list: its size, one hash for each band, and a 128-bit digest of its ``content``."""
-    hashed = members.selectExpr(
-        *_LIST, "xxhash64(candidate_id) AS h", "xxhash64(1, candidate_id) AS second_h"
+def _signatures(delivered: DataFrame, band_count: int, min_size: int) -> DataFrame:
+    """One hash per band for each list that may be long enough. Repeated rows change no minimum."""
+    seeds = range(band_count * BAND_HASHES)
+    minima = (
+        delivered.selectExpr(*_LIST, "xxhash64(candidate_id) AS member")
+        .groupBy(*_LIST)
+        .agg(F.count("*").alias("n"), *(F.expr(f"min(hash({s}, member)) AS h{s}") for s in seeds))
     )
-    minima = [f"min(xxhash64({seed}, h))" for seed in range(band_count * BAND_HASHES)]
     bands = [
-        f"xxhash64(model_id, {', '.join(minima[band::band_count])})" for band in range(band_count)
+        f"xxhash64(model_id, {', '.join(f'h{seed}' for seed in seeds[band::band_count])})"
+        for band in range(band_count)
     ]
-    return hashed.groupBy(*_LIST).agg(
-        F.expr("count(*) AS size"),
-        F.expr(f"array({', '.join(bands)}) AS bands"),
-        F.expr("concat_ws(':', string(model_id), hex(bit_xor(h)), hex(bit_xor(second_h)))").alias(
-            "content"
-        ),
-    )
+    long_enough = minima.where(f"n >= {min_size}")
+    return long_enough.selectExpr(*_LIST, f"array({', '.join(bands)}) AS bands")
+
+
+def _suspects(signatures: DataFrame) -> DataFrame:
+    """The lists that agree with some other list in a band, with just those bands."""
+    banded = signatures.selectExpr(*_LIST, "explode(bands) AS band")
+    shared = spread_join(banded, banded.groupBy("band").count().where("count > 1"), ["band"])
+    return shared.groupBy(*_LIST).agg(F.collect_set("band").alias("bands"))
+
+
+def _contents(members: DataFrame) -> DataFrame:
+    """Per list: its exact size, and a 128-bit digest of its members as ``content``."""
+    halves = ", ".join(f"hex(bit_xor(xxhash64({seed}, candidate_id)))" for seed in (0, 1))
+    content = F.expr(f"concat_ws(':', string(model_id), {halves}) AS content")
+    return members.groupBy(*_LIST).agg(F.count("*").alias("size"), content)
 
 
 def _proposals(originals: DataFrame, threshold: float) -> DataFrame:

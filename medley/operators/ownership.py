@@ -70,7 +70,7 @@ def contested_keys(claims: DataFrame, products: Sequence[Product]) -> DataFrame:
 
 
 def key_owners(members: DataFrame, catalog: DataFrame, products: Sequence[Product]) -> DataFrame:
-    """(store_key, product, entity_class, source, item_id) for the keys of ``members`` with an owner.
+    """(store_key, product, entity_class, source, item_id) for the owned keys of ``members``.
 
     Each key is matched against the product prefixes and the rest is looked up in the catalog. That
     is far less work than spelling out every product's key for the whole catalog.

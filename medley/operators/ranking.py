@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 BEST_FIRST = ("-score", "candidate_id")
 
-# One task ranks up to about this many rows of a group, until the table needs more than MAX_CUTS
-# slices; from there on the slices grow. MAX_CUTS bounds what is broadcast.
+# One task ranks up to about SLICE_ROWS rows of a group, or as many as the session setting says.
+# Where a table would need more than MAX_CUTS slices, the slices grow; that bounds the broadcasts.
+SLICE_ROWS_SETTING = "spark.medley.sliceRows"
 SLICE_ROWS = 100_000
 MAX_CUTS = 2**16
 
@@ -42,11 +43,7 @@ def top_k(
 
 
 def rank_in_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str] = BEST_FIRST,
-    rank: str = "rank",
-    slice_rows: int = SLICE_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = BEST_FIRST, rank: str = "rank"
 ) -> DataFrame:
     """Add each row's exact rank in its group: 1 plus the number of rows strictly before it.
 
@@ -55,6 +52,7 @@ def rank_in_groups(
     must give the same rows each time, so stage it first if it is costly to compute.
     """
     terms = [F.expr(term) for term in order]
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     total = rows.count()
     if total <= slice_rows:
         window = Window.partitionBy(*keys).orderBy(*terms)

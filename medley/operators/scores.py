@@ -18,7 +18,8 @@ def usable(scores: DataFrame, model_ids: Iterable[int] | None = None) -> DataFra
     """Deliveries with both ids and a finite score; of the given models, if any are named."""
     if model_ids is not None:
         scores = scores.where(F.col("model_id").isin(list(model_ids)))
-    return scores.where("item_id IS NOT NULL AND candidate_id IS NOT NULL").where(is_finite("score"))
+    identified = scores.where("item_id IS NOT NULL AND candidate_id IS NOT NULL")
+    return identified.where(is_finite("score"))
 
 
 def best_scores(scores: DataFrame, *carried: str) -> DataFrame:

@@ -8,14 +8,15 @@ expire.
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medley.config import Product
 from medley.functions.times import after_midnight
 from medley.operators.joins import spread_join
-from medley.operators.ownership import contested_keys
-from medley.operators.ranking import rank_in_groups, ranked_lists, top_k
+from medley.operators.ownership import contested_keys, product_table
+from medley.operators.ranking import BEST_FIRST, rank_in_groups, ranked_lists, top_k
+from medley.sources.workspace import stage
 
 KEY = ["store_key"]
 MEMBER = ["store_key", "candidate_id"]
@@ -45,27 +46,44 @@ def shared_keys(snapshots: DataFrame, products: Sequence[Product]) -> DataFrame:
     return contested_keys(snapshots.select("store_key", "product", "item_id"), products)
 
 
-def winning_lists(snapshots: DataFrame, shared: DataFrame) -> DataFrame:
-    """The snapshot rows without the lists that lose their key to another product."""
-    losers = shared.where("NOT wins").select("store_key", "product")
-    return spread_join(snapshots, losers, losers.columns, "left_anti")
+def winning_lists(snapshots: DataFrame, products: Sequence[Product], cap: int | None) -> DataFrame:
+    """The first ``cap`` rows of the list that each key gets from a day's snapshots, with ranks.
+
+    Of several lists with one key, that of the last product to run wins whole. Scores of 0 or less
+    are still included, so that a key which is only to be deleted has rows too.
+    """
+    lists = snapshots.join(product_table(snapshots.sparkSession, products, "run_order"), "product")
+    lists = lists.select(*MEMBER, "score", "run_order")
+    if cap is None:
+        last = lists.groupBy(*KEY).agg(F.max("run_order").alias("run_order"))
+        return top_k(spread_join(lists, last, last.columns).drop("run_order"), KEY, cap)
+    # Ranking the later product first settles ownership and the cap in a single shuffle.
+    best = top_k(lists, KEY, cap, ["-run_order", *BEST_FIRST])
+    best = best.withColumn("last", F.max("run_order").over(Window.partitionBy(*KEY)))
+    return best.where("run_order = last").drop("run_order", "last")
 
 
 def publish_lists(
-    served: DataFrame, lists: DataFrame, at: datetime, cap: int | None, lifetime: timedelta
+    served: DataFrame,
+    snapshots: DataFrame,
+    products: Sequence[Product],
+    at: datetime,
+    cap: int | None,
+    lifetime: timedelta,
 ) -> DataFrame:
-    """The table after publishing (store_key, candidate_id, score), one list for each key."""
-    fresh = top_k(lists.where("score > 0").select(*MEMBER, "score"), KEY, cap)
-    kept = spread_join(live(served, at), lists.select(*KEY).distinct(), KEY, "left_anti")
-    return kept.unionByName(fresh.withColumn("expires_at", F.lit(at + lifetime)).select(*COLUMNS))
+    """The table after publishing one day's snapshots, with ranks.
+
+    New lists get their ranks from being capped, so only the rows that stay are ranked separately.
+    """
+    fresh = winning_lists(snapshots, products, cap).where("score > 0")
+    kept = spread_join(live(served, at), snapshots, KEY, "left_anti")
+    return with_ranks(stage(kept)).unionByName(fresh.withColumn("expires_at", F.lit(at + lifetime)))
 
 
-def as_updates(lists: DataFrame, cap: int) -> DataFrame:
-    """Fold snapshot rows to (store_key, replaces, members), the form in which a store is sent them."""
-    best = top_k(lists.select(*MEMBER, "score"), KEY, cap)
-    return ranked_lists(best, KEY, "struct(candidate_id, score)", "members").selectExpr(
-        "store_key", "true AS replaces", "filter(members, member -> member.score > 0) AS members"
-    )
+def positive_lists(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold capped, ranked rows to arrays of their positive ``members``, which may be empty."""
+    lists = ranked_lists(ranked, keys, "struct(candidate_id, score)", "members")
+    return lists.withColumn("members", F.expr("filter(members, member -> member.score > 0)"))
 
 
 def apply_updates(
@@ -130,10 +148,8 @@ def expiry_report(served: DataFrame, at: datetime, notice: timedelta) -> DataFra
     return counts.withColumn("status", status)
 
 
-def change_report(before: DataFrame, lists: DataFrame, cap: int | None) -> DataFrame:
-    """What publishing ``lists`` would do to each key of the live rows ``before``."""
-    # Ranking before the score filter leaves a row even for keys that would only be deleted.
-    offered = top_k(lists.select(*MEMBER, "score"), KEY, cap)
+def change_report(before: DataFrame, offered: DataFrame) -> DataFrame:
+    """What the rows of ``winning_lists`` would do to each key of the live rows ``before``."""
     first = "min(if({0}, struct(-{1} AS cost, candidate_id), NULL)).candidate_id"
     per_key = (
         _side_by_side(before, offered)

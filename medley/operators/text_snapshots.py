@@ -39,7 +39,7 @@ def written_lists(lines: DataFrame) -> DataFrame:
 
 
 def newest_lists(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the list of the latest day that was written last, and the number of ``versions``."""
+    """Per group: the last list written on the latest day, and the number of ``versions``."""
     others = ", ".join(name for name in _LIST_COLUMNS if name not in keys)
     newest = F.expr(f"max_by(struct({others}), struct(run_date, line_no)) AS newest")
     grouped = lists.groupBy(*keys).agg(newest, F.count("*").alias("versions"))

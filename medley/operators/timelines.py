@@ -29,7 +29,7 @@ def attribute_clicks(events: DataFrame, window: timedelta) -> DataFrame:
     """
     # A view also enters the period after its own, whose clicks it may still serve.
     period = period_no("event_time", window)
-    periods = F.when(F.expr("action = 'view'"), F.array(period, period + 1)).otherwise(F.array(period))
+    periods = F.sequence(period, period + F.expr("int(action = 'view')"))
     in_time = (
         Window.partitionBy(*SHOWN, "period")
         .orderBy("event_time", F.expr("action = 'click'"), "event_id")

@@ -70,7 +70,7 @@ def route(
     products: Sequence[Product],
     page_size: int,
 ) -> DataFrame:
-    """For each request: the product of its user's arm, and the list that ``members`` hold for it."""
+    """For each request: the product of its user's arm, and its list among ``members``."""
     requests = distinct_events(log.where("action = 'request'"), "experiment", "user_id", "item_id")
     keyed = with_store_key(with_arm(requests, experiments, "left"), products)
     return spread_join(keyed, first_pages(members, page_size), ["store_key"], "left").selectExpr(

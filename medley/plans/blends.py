@@ -19,8 +19,8 @@ from medley.operators.ownership import product_table, with_store_key
 from medley.operators.ranking import rank_in_groups
 from medley.operators.scores import PAIR
 from medley.operators.serving import SCORE_TOLERANCE
+from medley.sources.stored import stored_blend
 from medley.sources.tables import Tables
-from medley.sources.versioned import VersionedTable
 from medley.sources.workspace import output_dir, stage
 
 
@@ -86,12 +86,7 @@ def incremental_reblend(
     tables = Tables(spark, data_dir)
     scores = tables["model_scores"]
     is_new = F.col("loaded_at") >= since
-    stored = VersionedTable(
-        spark,
-        f"{output_dir(spark, out_dir)}/blend",
-        "product string, item_id string, candidate_id string, score double",
-        [*PAIR, "product"],
-    )
+    stored = stored_blend(spark, output_dir(spark, out_dir))
     if not stored.has("start"):
         stored.replace(blend(scores.where(~is_new), tables.catalog, tables.blends), "start")
     changes = reblend(

@@ -45,11 +45,11 @@ def run_all_products(
     Running twice gives the same table as running once.
     """
     tables = Tables(spark, data_dir)
-    run = DailyRun(spark, output_dir(spark, out_dir), run_at, cap, lifetime, tables["served_members"])
+    out_dir = output_dir(spark, out_dir)
+    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables["served_members"])
     run.check(tables.blends, tables.models, strict)
     run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), tables.products)
-    run.publish(tables.products, connect)
-    return serving.with_ranks(run.serving.read())
+    return run.publish(tables.products, connect)
 
 
 def continue_run(
@@ -69,7 +69,8 @@ def continue_run(
     are done. Returns the run's record: per product, the attempt that finished it and its sizes.
     """
     tables = Tables(spark, data_dir)
-    run = DailyRun(spark, output_dir(spark, out_dir), run_at, cap, lifetime, tables["served_members"])
+    out_dir = output_dir(spark, out_dir)
+    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables["served_members"])
     run.check(tables.blends, tables.models)
     scores = tables["model_scores"]
     return run.resume(scores, tables.catalog, tables.blends, max_products, products_per_step)
@@ -110,8 +111,7 @@ def run_product_from_store(
     scores, unreadable = lookup_lists(keys, store)
     run.report("unreadable_members", unreadable)
     run.snapshot(blend_listed(scores, [chosen]), [chosen.product])
-    run.publish([chosen.product], connect)
-    return serving.with_ranks(run.serving.read())
+    return run.publish([chosen.product], connect)
 
 
 def write_daily_snapshots(
@@ -183,6 +183,5 @@ def publish_change_report(
     """
     tables = Tables(spark, data_dir)
     blended = blend(tables["model_scores"], tables.catalog, tables.blends)
-    lists = with_store_key(blended, tables.products)
-    lists = serving.winning_lists(lists, serving.shared_keys(lists, tables.products))
-    return serving.change_report(serving.live(tables["served_members"], run_at), lists, cap)
+    lists = serving.winning_lists(with_store_key(blended, tables.products), tables.products, cap)
+    return serving.change_report(serving.live(tables["served_members"], run_at), lists)

@@ -16,7 +16,7 @@ def feedback_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arm_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users who come back the next day, and within a week, after first meeting a blend."""
+    """Count the users who come back the next day, or within a week, after first meeting a blend."""
     return engagement.retention_cohorts(Tables(spark, data_dir)["feedback_log"])
 
 

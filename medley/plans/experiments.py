@@ -48,7 +48,7 @@ def propose_arm_rates(
 ) -> DataFrame:
     """Propose traffic rates in proportion to click rates, and count the users they would move.
 
-    It is only a proposal, since new rates move users between arms; the configuration is not touched.
+    It is only a proposal, since new rates move users between arms. The configuration stays as is.
     """
     tables = Tables(spark, data_dir)
     proposal = traffic.propose_rates(tables["feedback_log"], tables.experiments)

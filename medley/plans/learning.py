@@ -163,7 +163,7 @@ def estimate_unlaunched_blend(
         for no, b in enumerate(blends)
     ]
     schema = "formula_no int, product string, weights string, is_present boolean"
-    present_rate = F.max(F.expr("if(is_present, click_rate, NULL)")).over(Window.partitionBy("product"))
+    present_rate = F.max_by("click_rate", "is_present").over(Window.partitionBy("product"))
     return (
         small_frame(spark, names, schema)
         .join(rates, "formula_no", "left")

@@ -13,9 +13,8 @@ from medley.operators.blend import blend
 from medley.operators.events import listens
 from medley.operators.serving import live
 from medley.plans.shared import served_lists
-from medley.sources.schemas import TABLES
+from medley.sources.stored import stored_tastes
 from medley.sources.tables import Tables
-from medley.sources.versioned import VersionedTable
 from medley.sources.workspace import output_dir
 
 
@@ -73,12 +72,7 @@ def refresh_user_tastes(
     ``updated`` marks the rows that this period set.
     """
     tables = Tables(spark, data_dir)
-    stored = VersionedTable(
-        spark,
-        f"{output_dir(spark, out_dir)}/user_tastes",
-        f"{TABLES['user_tastes']}, refreshed_at timestamp",
-        personal.TASTE,
-    )
+    stored = stored_tastes(spark, output_dir(spark, out_dir))
     if not stored.has("copy"):
         never = F.lit(None).cast("timestamp")
         stored.replace(tables["user_tastes"].withColumn("refreshed_at", never), "copy")

@@ -21,7 +21,7 @@ def model_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_score_drift(spark: SparkSession, data_dir: str, *, prior_days: int = 7) -> DataFrame:
-    """Watch each model's daily score level: the blend does not rescale, so a shift takes it over."""
+    """Watch each model's daily score level, since a model that shifts would take over its blend."""
     return model_audit.drift(Tables(spark, data_dir)["model_scores"], prior_days)
 
 

@@ -10,7 +10,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medley.daily_run import serving_table
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import ownership, serving, text_snapshots
@@ -18,6 +17,7 @@ from medley.plans.shared import served_lists
 from medley.sources import json_lines
 from medley.sources.recording_store import record_to, recorded_commands
 from medley.sources.store import Connect, send_updates
+from medley.sources.stored import serving_table
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, save, stage
 
@@ -133,7 +133,8 @@ def export_json_lines(
     """Write the live lists as text with one JSON line per key, and return what is read back."""
     out_dir = output_dir(spark, out_dir)
     served = serving_table(spark, out_dir, Tables(spark, data_dir)["served_members"]).read()
-    json_lines.write_lists(serving.whole_lists(serving.live(served, run_at)), f"{out_dir}/json_lines")
+    lists = serving.whole_lists(serving.live(served, run_at))
+    json_lines.write_lists(lists, f"{out_dir}/json_lines")
     return json_lines.read_lists(spark, f"{out_dir}/json_lines")
 
 

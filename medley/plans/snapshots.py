@@ -51,4 +51,5 @@ def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write a history that tells from when to when each candidate was in each list."""
     members = list_members(snapshot_lists(Tables(spark, data_dir)["snapshot_lines"]))
-    return save(history.membership_intervals(members), f"{output_dir(spark, out_dir)}/member_history")
+    intervals = history.membership_intervals(members)
+    return save(intervals, f"{output_dir(spark, out_dir)}/member_history")

@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
     GROUP BY product, item_id
     QUALIFY row_number() OVER (PARTITION BY product ORDER BY count(*) DESC, item_id) = 1
 ), walk AS (
-    SELECT product, item_id, item_id AS start_id, 0 AS hops, NULL::VARCHAR AS previous_id FROM starts
+    SELECT product, item_id, item_id AS start_id, 0 AS hops, NULL::VARCHAR AS previous_id
+    FROM starts
     UNION
     SELECT product, candidate_id, start_id, hops + 1, item_id
     FROM walk JOIN links USING (product, item_id)

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT product, item_id, candidate_id, score / sum(score) OVER (PARTITION BY product, item_id) AS share
+    SELECT product, item_id, candidate_id,
+           score / sum(score) OVER (PARTITION BY product, item_id) AS share
     FROM tag_served_sources
     WHERE rank <= 200
 ), nodes AS (

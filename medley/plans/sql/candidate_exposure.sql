@@ -11,7 +11,8 @@ WITH shown AS (
     LEFT JOIN shown USING (product, item_id)
     WHERE product IN (SELECT product FROM shown)
 )
-SELECT product, n AS catalog_items, count(*) FILTER (x > 0) AS exposed_items, max(x) AS max_exposure,
+SELECT product, n AS catalog_items, count(*) FILTER (x > 0) AS exposed_items,
+       max(x) AS max_exposure,
        sum(x) FILTER (i > n - ceil(n / 100)) / nullif(sum(x), 0) AS top_share,
        sum((2 * i - n - 1) * x) / nullif(n * sum(x), 0) AS gini
 FROM exposures

@@ -12,5 +12,6 @@ SELECT c.song_id AS item_id, h.song_id AS candidate_id,
        if(c.singer_id = h.singer_id, 'singer', 'genre') AS reason, listeners,
        row_number() OVER (PARTITION BY c.song_id
                           ORDER BY reason DESC, listeners DESC, h.song_id)::INT AS rank
-FROM cold c JOIN heard h ON c.song_id <> h.song_id AND (c.singer_id = h.singer_id OR c.genre = h.genre)
+FROM cold c
+JOIN heard h ON c.song_id <> h.song_id AND (c.singer_id = h.singer_id OR c.genre = h.genre)
 QUALIFY rank <= 10

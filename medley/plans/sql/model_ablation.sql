@@ -10,7 +10,8 @@ WITH cases AS (
     WHERE model_id <> left_out
     GROUP BY ALL
 ), reduced AS (
-    SELECT product, left_out, item_id, list(candidate_id ORDER BY score DESC, candidate_id)[:10] AS b
+    SELECT product, left_out, item_id,
+           list(candidate_id ORDER BY score DESC, candidate_id)[:10] AS b
     FROM reblended
     WHERE score > 0
     GROUP BY ALL

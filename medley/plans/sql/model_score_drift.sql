@@ -7,7 +7,8 @@ WITH delivered AS (
     GROUP BY ALL
 ), earlier AS (
     SELECT d.model_id, d.load_day, avg(score) AS prior_mean, stddev_pop(score) AS prior_std
-    FROM daily d JOIN delivered e ON e.model_id = d.model_id AND d.load_day - e.load_day BETWEEN 1 AND 7
+    FROM daily d
+    JOIN delivered e ON e.model_id = d.model_id AND d.load_day - e.load_day BETWEEN 1 AND 7
     GROUP BY ALL
 )
 SELECT daily.*, prior_mean, abs(mean_score - prior_mean) > prior_std / 4 AS drifted

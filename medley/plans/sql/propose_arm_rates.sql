@@ -3,8 +3,8 @@ WITH shares AS (
     SELECT experiment, arm_no,
            bool_and(views > 0) OVER whole AND sum(clicks) OVER whole > 0
                AND count(*) OVER whole <= 100 AS is_usable,
-           round((100 - count(*) OVER whole) * click_rate / nullif(sum(click_rate) OVER whole, 0), 9)
-               ::DECIMAL(18, 9) AS share
+           click_rate / nullif(sum(click_rate) OVER whole, 0) AS part,
+           round((100 - count(*) OVER whole) * part, 9)::DECIMAL(18, 9) AS share
     FROM arm_feedback
     WINDOW whole AS (PARTITION BY experiment)
 ), rates AS (

@@ -9,6 +9,7 @@ WITH shares AS (
     FROM user_tastes FULL JOIN shares USING (user_id, genre)
 )
 SELECT user_id, genre,
-       if(updated, (if(isfinite(affinity), affinity, 0) + coalesce(share, 0)) / 2, affinity) AS affinity,
+       if(updated, (if(isfinite(affinity), affinity, 0) + coalesce(share, 0)) / 2, affinity)
+           AS affinity,
        updated
 FROM merged

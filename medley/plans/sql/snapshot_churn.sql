@@ -4,7 +4,7 @@ WITH lists AS (
     WHERE score > 0
     GROUP BY ALL
 ), steps AS (
-    SELECT product, run_date, lag(run_date) OVER (PARTITION BY product ORDER BY run_date) AS previous_date
+    SELECT *, lag(run_date) OVER (PARTITION BY product ORDER BY run_date) AS previous_date
     FROM (SELECT DISTINCT product, run_date FROM lists)
     QUALIFY previous_date IS NOT NULL
 ), later AS (

@@ -1,6 +1,6 @@
 -- The weights that count in the blend of each sound product, and the product's total weight.
 WITH entries AS (
-    SELECT product, entry_no, model_id, p.entity_class, m.key_template, coalesce(weight, 1) AS weight
+    SELECT product, entry_no, model_id, entity_class, m.key_template, coalesce(weight, 1) AS weight
     FROM blend_weights
     JOIN blend_products p USING (product)
     LEFT JOIN model_registry m USING (model_id)

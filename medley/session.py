@@ -11,8 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording a Python call site for every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams repeat their plans; this keeps the compiled code between steps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -27,6 +31,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.showConsoleProgress": "false",

@@ -10,11 +10,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def catalog_ids(lines: DataFrame) -> DataFrame:
-    """Turn (entity_class, line) into (entity_class, item_id), without padding or blank lines.
-
-    Repeated ids stay. Most callers only ask whether an id is listed, and a semi join answers that
-    without the shuffle that removing them would cost.
-    """
+    """Turn (entity_class, line) into (entity_class, item_id), without padding or blank lines."""
     item_id = F.btrim("line", F.lit(" \t")).alias("item_id")
     return lines.select("entity_class", item_id).where("item_id <> ''")
 

@@ -78,7 +78,7 @@ class SnapshotStore:
     def completed(self) -> list[SnapshotId]:
         """All snapshots that may be read."""
         found = [
-            SnapshotId(unquote(product.partition("=")[2]), date.fromisoformat(day.partition("=")[2]))
+            SnapshotId(unquote(product.split("=")[1]), date.fromisoformat(day.split("=")[1]))
             for product in self._folder.children()
             if product.startswith("product=")
             for day in self._folder.children(product)

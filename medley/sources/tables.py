@@ -37,8 +37,8 @@ class Tables:
 
     @property
     def catalog(self) -> DataFrame:
-        """(entity_class, item_id) of every non-blank catalog line; ids may repeat."""
-        return catalog_ids(self["catalog_lines"])
+        """The distinct (entity_class, item_id) that get lists."""
+        return catalog_ids(self["catalog_lines"]).distinct()
 
     @cached_property
     def models(self) -> list[Model]:

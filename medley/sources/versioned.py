@@ -75,8 +75,10 @@ class VersionedTable:
 
         Columns beyond the table's own stay in this version's files, but ``read`` ignores them.
         """
-        notes = [name for name in rows.columns if name not in self._initial.columns]
-        return self._commit(rows.select(*self._initial.columns, *notes), "full", label)
+        missing = set(self._initial.columns) - set(rows.columns)
+        if missing:
+            raise ValueError(f"the rows lack the columns {sorted(missing)}")
+        return self._commit(rows, "full", label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert, overwrite or delete the keys of ``rows``, writing only those rows."""

@@ -14,13 +14,12 @@ def shared_dir(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="medley-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="medley-"))
+    return context.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:

@@ -82,7 +82,8 @@ class HourlyFeedback:
             having(events, "experiment", "source")
             .where(f"action IN {self._COUNTED}")
             .where(micros_between("event_time", "received_at") <= micros(self.late_after))
-            .withColumns({"hour_start": utc_hour("event_time"), "event_day": utc_date("event_time")})
+            .withColumn("hour_start", utc_hour("event_time"))
+            .withColumn("event_day", utc_date("event_time"))
             .select("event_id", *self._KEY, "action", "event_day")
         )
         new, _ = self.ledger.admit(counted, batch_no)
@@ -117,8 +118,7 @@ class ClickAttribution:
         click_days = _widen(days, range(reach + 1))
         nearby = self.ledger.read(new, _widen(click_days, range(-reach, 1)))
         nearby = nearby.where(F.expr("action = 'view'") | F.col("event_day").isin(list(click_days)))
-        touched = new.select(*timelines.SHOWN).distinct()
-        affected = spread_join(nearby, touched, timelines.SHOWN, "left_semi")
+        affected = spread_join(nearby, new, timelines.SHOWN, "left_semi")
         self.clicks.upsert(timelines.attribute_clicks(affected, self.window), batch_label(batch_no))
 
     def result(self) -> DataFrame:
@@ -144,7 +144,7 @@ class ListeningSessions:
             utc_date("event_time").alias("event_day"),
         )
         new, _ = self.ledger.admit(timed, batch_no)
-        stored = self.sessions.read(new.select("user_id").distinct())
+        stored = self.sessions.read(new.select("user_id"))
         merged = timelines.merge_sessions(stored, timelines.session_pieces(new, self.gap), self.gap)
         # A session is written under its start; stored starts that it swallowed are deleted.
         keys = F.expr("explode(array_union(array(started_at), absorbed))")

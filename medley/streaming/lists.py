@@ -3,17 +3,17 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from medley.config import Blend
 from medley.functions.times import after_midnight
 from medley.operators import text_snapshots
 from medley.operators.blend import blend_listed, listed_scores
-from medley.operators.ranking import ranked_lists, top_k
-from medley.operators.scores import PAIR, best_scores
-from medley.operators.serving import live
+from medley.operators.joins import spread_join
+from medley.operators.ranking import top_k
+from medley.operators.scores import PAIR
+from medley.operators.serving import live, positive_lists
 from medley.sources.versioned import VersionedTable
-from medley.sources.workspace import save
+from medley.sources.workspace import save, stage
 from medley.streaming.runner import batch_label
 
 _MEMBERS = "members array<struct<candidate_id: string, score: double>>"
@@ -22,44 +22,62 @@ _MEMBERS = "members array<struct<candidate_id: string, score: double>>"
 class BlendRefresh:
     """Takes batches of model deliveries and keeps one product's ranked lists up to date.
 
-    Every model's best score for a pair is kept, not just the pairs now in a list, because a
-    negative score can push a member out and let a candidate from further down back in.
+    Only the pairs in a batch are blended again and merged into the stored lists, so a hit song that
+    is in every batch costs no more than its new rows. The exception is a full list in which a
+    member sinks to the bottom: a candidate that was cut may then belong in it again, and the list
+    is rebuilt from all of its item's deliveries.
     """
 
     def __init__(self, out_dir: str, catalog: DataFrame, blend: Blend, cap: int):
-        spark = catalog.sparkSession
         self.catalog = catalog
         self.blend = blend
         self.cap = cap
-        self.scores = VersionedTable(
-            spark,
-            f"{out_dir}/scores",
-            "model_id bigint, item_id string, candidate_id string, score double",
-            [*PAIR, "model_id"],
-        )
+        self.deliveries = f"{out_dir}/deliveries"
         self.lists = VersionedTable(
-            spark, f"{out_dir}/lists", f"item_id string, {_MEMBERS}", ["item_id"]
+            catalog.sparkSession, f"{out_dir}/lists", f"item_id string, {_MEMBERS}", ["item_id"]
         )
 
     def __call__(self, deliveries: DataFrame, batch_no: int) -> None:
-        label = batch_label(batch_no)
+        if self.lists.has(batch_label(batch_no)):
+            return
         arrived = listed_scores(deliveries, self.catalog, [self.blend])
-        if not self.scores.has(label):
-            known = self.scores.read(arrived.select(*self.scores.key))
-            self.scores.upsert(best_scores(known.unionByName(arrived.select(*known.columns))), label)
-        if not self.lists.has(label):
-            scores = self.scores.read(arrived.select("item_id").distinct())
-            scores = scores.withColumn("entity_class", F.lit(self.blend.product.entity_class))
-            # Ranking before the score filter gives an item that lost its last member an empty list.
-            best = top_k(blend_listed(scores, [self.blend]), ["item_id"], self.cap)
-            lists = ranked_lists(best, ["item_id"], "struct(candidate_id, score)", "members")
-            positive = F.expr("filter(members, member -> member.score > 0)")
-            self.lists.upsert(lists.withColumn("members", positive), label)
+        arrived = save(arrived, f"{self.deliveries}/batch_no={batch_no}")
+        candidates = self._merged(arrived) if batch_no else self._blended(arrived)
+        # Ranking before the score filter gives an item that lost its last member an empty list.
+        best = top_k(candidates, ["item_id"], self.cap)
+        self.lists.upsert(positive_lists(best, ["item_id"]), batch_label(batch_no))
 
     def result(self) -> DataFrame:
         """(item_id, candidate_id, score, rank) of the stored lists."""
         return _ranked_members(self.lists.read(), "item_id")
 
+    def _blended(self, scores: DataFrame) -> DataFrame:
+        return blend_listed(scores, [self.blend]).drop("product")
+
+    def _merged(self, arrived: DataFrame) -> DataFrame:
+        """For the items of a batch: all candidates that can be in their lists now."""
+        history = arrived.sparkSession.read.schema(arrived.schema).parquet(self.deliveries)
+        changed = self._blended(spread_join(history, arrived, PAIR, "left_semi"))
+        held = self.lists.read(arrived.select("item_id")).selectExpr(
+            "item_id",
+            f"get(members, {self.cap - 1}).score AS bottom",
+            "inline(members) AS (candidate_id, old_score)",
+        )
+        merged = stage(
+            changed.join(held, PAIR, "full").selectExpr(
+                *PAIR,
+                "score < old_score AND score <= bottom AS has_sunk",
+                "coalesce(score, old_score) AS score",
+            )
+        )
+        reopened = merged.where("has_sunk").select("item_id")
+        merged = merged.drop("has_sunk")
+        if reopened.isEmpty():
+            return merged
+        reopened = stage(reopened.distinct())
+        rebuilt = self._blended(spread_join(history, reopened, ["item_id"], "left_semi"))
+        return spread_join(merged, reopened, ["item_id"], "left_anti").unionByName(rebuilt)
+
 
 class SnapshotPublisher:
     """Takes batches of text snapshot lines and builds up the serving lists from them.
@@ -89,7 +107,8 @@ class SnapshotPublisher:
 
     def result(self, at: datetime) -> DataFrame:
         """The serving rows that are live at a moment, with rank and expiry."""
-        lists = self.lists.read().withColumn("expires_at", after_midnight("run_date", self.lifetime))
+        expires_at = after_midnight("run_date", self.lifetime)
+        lists = self.lists.read().withColumn("expires_at", expires_at)
         return _ranked_members(live(lists, at), "store_key", "expires_at")
 
 
