@@ -22,20 +22,29 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; floats may differ by rounding."""
     found = actual.toArrow()
     assert _shape(found.schema) == _shape(expected.schema)
-    assert_same_rows(_rows(found), _rows(expected))
+    assert found.num_rows == expected.num_rows
+    found, expected = _in_order(found), _in_order(expected)
+    for name in found.column_names:
+        got, want = found[name], expected[name]
+        if not got.equals(want):
+            for row, values in enumerate(zip(got.to_pylist(), want.to_pylist(), strict=True)):
+                assert _close(*values), [t.slice(row, 1).to_pylist() for t in (found, expected)]
 
 
 def assert_same_rows(actual, expected) -> None:
     """The same for a DataFrame or a list of rows against a list of tuples."""
-    found = actual.collect() if isinstance(actual, DataFrame) else actual
-    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (found, expected))
+    if isinstance(actual, DataFrame):
+        actual = [row.values() for row in actual.toArrow().to_pylist()]
+    found, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, want in zip(found, wanted, strict=False):
         assert _close(got, want), f"got {got}, expected {want}"
-    assert len(found) == len(wanted), f"left over: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    assert len(found) == len(wanted)
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def _in_order(table: pa.Table) -> pa.Table:
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    floats_last = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in floats_last])
 
 
 def _shape(fields) -> list:
@@ -47,7 +56,9 @@ def _type_name(data_type: pa.DataType):
         return [_type_name(data_type.value_type)]
     if pa.types.is_struct(data_type):
         return _shape(data_type)
-    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type).removeprefix("large_")
+    if pa.types.is_timestamp(data_type):
+        return "timestamp"
+    return str(data_type).removeprefix("large_")
 
 
 def _sort_key(row: tuple) -> tuple:
