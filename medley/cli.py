@@ -15,7 +15,6 @@ from medley.plans import JOBS
 from medley.session import build_session, local_session
 from medley.sources.snapshots import IncompleteSnapshot
 from medley.sources.store import Connect
-from medley.sources.workspace import save
 
 _UNITS = {"d": "days", "h": "hours", "m": "minutes", "s": "seconds"}
 
@@ -67,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--result", metavar="PATH", help="write the result here as Parquet")
+        command.add_argument("--result", metavar="PATH", help="a new folder for the result")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
@@ -86,7 +85,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (ConfigurationError, IncompleteSnapshot) as refusal:
         print(f"medley: {refusal}", file=sys.stderr)
         return 1
-    (save(result, result_path) if result_path else result).show(truncate=60)
+    if result_path:
+        result.write.parquet(result_path)
+        result = spark.read.parquet(result_path)
+    result.show(truncate=60)
     return 0
 
 

@@ -49,7 +49,7 @@ def fit(examples: DataFrame, features: Sequence[str], non_negative: bool = False
     schema = ", ".join(f"{name} double" for name in ("label", *features))
     blanks = [[label, *(0.0 for _ in features)] for label in (0.0, 1.0)]
     training = examples.selectExpr("double(clicked) AS label", *features)
-    regression = LogisticRegression(regParam=1e-4, tol=1e-6)
+    regression = LogisticRegression(regParam=1e-4, tol=1e-5)
     if non_negative:
         zeros = Matrices.dense(1, len(features), [0.0] * len(features))
         regression.setLowerBoundsOnCoefficients(zeros)

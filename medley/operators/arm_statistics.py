@@ -5,6 +5,7 @@ Users are the unit throughout, since users and not page views are what gets assi
 
 import sys
 from collections.abc import Sequence
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SIGNIFICANT_Z = 1.96
 SUSPICIOUS_Z = 3
 
+# The number of random splits in an A/A check: the bits of 15 hex digits.
+SPLITS = 60
+
 MIN_BOOTSTRAP_USERS = 100
 RESAMPLES = 2_000
 POSTERIOR_DRAWS = 200_000
@@ -58,50 +62,64 @@ def sample_ratios(log: DataFrame, experiments: Sequence[Experiment]) -> DataFram
 
 
 def lift_over_control(log: DataFrame, experiments: Sequence[Experiment]) -> DataFrame:
-    """Each arm's click rate against that of the first arm, with a delta-method standard error.
-
-    The views of one user are not independent, so the variance comes from each user's residual
-    ``clicks - rate * views``. Its sum of squares is expanded into sums that need only one pass.
-    """
-    sums = (
-        having(user_activity(log), "source", "user_id")
-        .where("views > 0")
-        .groupBy(*_BLEND)
-        .agg(
-            F.expr("count(*) AS users"),
-            F.expr("sum(views) AS v"),
-            F.expr("sum(clicks) / sum(views) AS r"),
-            F.expr("sum(double(views) * views) AS vv"),
-            F.expr("sum(double(views) * clicks) AS vc"),
-            F.expr("sum(double(clicks) * clicks) AS cc"),
-        )
-    )
-    rates = sums.selectExpr(
-        *_BLEND,
-        "users",
-        "r AS click_rate",
-        "try_divide(users, users - 1) * greatest(cc - 2 * r * vc + r * r * vv, 0) / pow(v, 2)"
-        " AS variance",
-    )
-    in_order = Window.partitionBy("experiment").orderBy("arm_no")
-    compared = (
-        _arm_sources(log.sparkSession, experiments)
-        .join(rates, _BLEND, "left")
-        .withColumn("place", F.row_number().over(in_order))
-        .withColumn("control", F.first(F.struct("click_rate", "variance")).over(in_order))
-        .withColumn("std_error", F.expr("sqrt(variance + control.variance)"))
-    )
-    return compared.where("place > 1").selectExpr(
+    """Each arm's click rate against that of the first arm, and whether they really differ."""
+    return _beside_control(log, experiments).selectExpr(
         *ARM,
-        "coalesce(users, 0) AS users",
+        "users",
         "click_rate",
-        "control.click_rate AS control_rate",
+        "control_rate",
         "if(std_error IS NULL, NULL, click_rate - control_rate) AS difference",
         "std_error",
         f"abs(difference) > {SIGNIFICANT_Z}D * std_error AS significant",
     )
 
 
+def detectable_lifts(
+    log: DataFrame, experiments: Sequence[Experiment], target_lift: float, power: float
+) -> DataFrame:
+    """The least relative lift over the control that each arm would show with chance ``power``.
+
+    ``users_needed`` is the size at which that falls to ``target_lift``, if all arms grow alike.
+    """
+    errors = SIGNIFICANT_Z + NormalDist().inv_cdf(power)
+    return _beside_control(log, experiments).selectExpr(
+        *ARM,
+        "users",
+        f"try_divide({errors}D * std_error, control_rate) AS detectable_lift",
+        f"ceil(users * pow(detectable_lift / {target_lift}D, 2)) AS users_needed",
+    )
+
+
+def false_alarms(log: DataFrame) -> DataFrame:
+    """Per experiment and source: how often two random halves of its users seem to differ.
+
+    Both halves saw the same blend, so a sound test calls about 5% of the splits significant. Each
+    split is one bit of a hash of the user, which gives all of them in one pass.
+    """
+    digest = "md5(concat_ws(':', experiment, source, string(user_id)))"
+    halves = (
+        _viewers(log)
+        .withColumn("bits", F.expr(f"bigint(conv(substring({digest}, 1, {SPLITS // 4}), 16, 10))"))
+        .withColumn("split", F.expr(f"explode(sequence(0, {SPLITS - 1}))"))
+        .withColumn("half", F.getbit("bits", "split"))
+    )
+    gap = "max(click_rate) - min(click_rate)"
+    return (
+        _click_rates(halves, [*_BLEND, "split", "half"])
+        .groupBy(*_BLEND, "split")
+        .agg(
+            F.expr("count(variance) = 2 AS is_testable"),
+            F.expr(f"{gap} > {SIGNIFICANT_Z}D * sqrt(sum(variance)) AS is_alarm"),
+        )
+        .groupBy(*_BLEND)
+        .agg(
+            F.expr("count_if(is_testable) AS splits"),
+            F.expr("count_if(is_testable AND is_alarm) AS alarms"),
+        )
+        .withColumn("alarm_rate", F.try_divide("alarms", "splits"))
+    )
+
+
 def play_time_intervals(log: DataFrame, resamples: int = RESAMPLES) -> DataFrame:
     """Mean listening time per user for each experiment and source, with a 95% bootstrap interval.
 
@@ -158,6 +176,48 @@ def chance_of_best(log: DataFrame, experiments: Sequence[Experiment]) -> DataFra
     )
 
 
+def _viewers(log: DataFrame) -> DataFrame:
+    return having(user_activity(log), "source", "user_id").where("views > 0")
+
+
+def _click_rates(viewers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: users, click rate, and the rate's variance by the delta method.
+
+    The views of one user are not independent, so the variance comes from each user's residual
+    ``clicks - rate * views``. Its sum of squares is expanded into sums that need only one pass.
+    """
+    sums = viewers.groupBy(*keys).agg(
+        F.expr("count(*) AS users"),
+        F.expr("sum(views) AS v"),
+        F.expr("sum(clicks) / sum(views) AS r"),
+        F.expr("sum(double(views) * views) AS vv"),
+        F.expr("sum(double(views) * clicks) AS vc"),
+        F.expr("sum(double(clicks) * clicks) AS cc"),
+    )
+    squares = "greatest(cc - 2 * r * vc + r * r * vv, 0)"
+    variance = f"try_divide(users, users - 1) * {squares} / pow(v, 2) AS variance"
+    return sums.selectExpr(*keys, "users", "r AS click_rate", variance)
+
+
+def _beside_control(log: DataFrame, experiments: Sequence[Experiment]) -> DataFrame:
+    """Every arm but the first, with both click rates and the standard error of their difference."""
+    in_order = Window.partitionBy("experiment").orderBy("arm_no")
+    return (
+        _arm_sources(log.sparkSession, experiments)
+        .join(_click_rates(_viewers(log), _BLEND), _BLEND, "left")
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("control", F.first(F.struct("click_rate", "variance")).over(in_order))
+        .where("place > 1")
+        .selectExpr(
+            *ARM,
+            "coalesce(users, 0) AS users",
+            "click_rate",
+            "control.click_rate AS control_rate",
+            "sqrt(variance + control.variance) AS std_error",
+        )
+    )
+
+
 def _arm_sources(spark: SparkSession, experiments: Sequence[Experiment]) -> DataFrame:
     """All arms, also those of experiments that cannot run now: their past events still count."""
     rows = [(e.name, arm.arm_no, arm.source) for e in experiments for arm in e.arms]

@@ -70,6 +70,25 @@ def retention_cohorts(log: DataFrame) -> DataFrame:
     )
 
 
+def click_rate_by_tenure(log: DataFrame) -> DataFrame:
+    """Per experiment and source: users, views and clicks by the week since each user met it."""
+    user = ["user_id", "experiment", "source"]
+    events = having(log.where("action IN ('view', 'click')"), *user, "event_time")
+    days = (
+        distinct_events(events.withColumn("day", utc_date("event_time")), *user, "day", "action")
+        .groupBy(*user, "day")
+        .agg(*action_counts("view", "click"))
+        .withColumn("first_day", F.min("day").over(Window.partitionBy(*user)))
+    )
+    week_no = F.expr("int(datediff(day, first_day) div 7) + 1 AS week_no")
+    weeks = days.groupBy("experiment", "source", week_no).agg(
+        F.count_distinct("user_id").alias("users"),
+        F.sum("views").alias("views"),
+        F.sum("clicks").alias("clicks"),
+    )
+    return weeks.withColumn("click_rate", F.try_divide("clicks", "views"))
+
+
 def daily_reach_sketches(log: DataFrame) -> DataFrame:
     """Per source and day, HyperLogLog sketches of the viewing users and the candidates shown."""
     views = having(log.where("action = 'view'"), "source", "event_time")

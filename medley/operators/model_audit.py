@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medley.config import Blend, Model
-from medley.functions.numbers import is_finite
+from medley.functions.numbers import SCORE_TOLERANCE, is_finite
 from medley.functions.times import utc_date
 from medley.operators.blend import model_column, model_columns, score_matrix
-from medley.operators.scores import PAIR, usable
+from medley.operators.joins import spread_join
+from medley.operators.scores import PAIR, best_scores, usable
 from medley.sources.frames import small_frame
 
 # A day has drifted if its mean is this many standard deviations from that of the days before.
@@ -135,6 +136,29 @@ def agreement(scores: DataFrame, models: Sequence[Model]) -> DataFrame:
     )
 
 
+def store_differences(stored: DataFrame, delivered: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per model: how the lists that the store holds under ``keys`` differ from its deliveries."""
+    expected = best_scores(usable(delivered))
+    expected = spread_join(expected, keys, ["item_id", "model_id"], "left_semi")
+    actual = stored.selectExpr("model_id", *PAIR, "score AS stored")
+    per_list = (
+        expected.join(actual, [*PAIR, "model_id"], "full")
+        .groupBy("item_id", "model_id")
+        .agg(
+            F.expr(f"count_if(abs(score - stored) <= {SCORE_TOLERANCE}) AS matching"),
+            F.expr(f"count_if(abs(score - stored) > {SCORE_TOLERANCE}) AS changed"),
+            F.expr("count_if(stored IS NULL) AS missing"),
+            F.expr("count_if(score IS NULL) AS extra"),
+        )
+    )
+    return per_list.groupBy("model_id").agg(
+        F.expr("count(*) AS lists"),
+        F.expr("count_if(changed + missing + extra = 0) AS lists_in_sync"),
+        F.expr("count_if(matching + changed + extra = 0) AS lists_not_stored"),
+        *(F.sum(name).alias(name) for name in ("matching", "changed", "missing", "extra")),
+    )
+
+
 def quantiles(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Each model's finite scores at the given percents, from a mergeable summary."""
     fractions = [percent / 100 for percent in percents]

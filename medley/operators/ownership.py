@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medley.config import Product
 from medley.operators.joins import spread_join
-from medley.operators.ranking import top_k
+from medley.operators.ranking import by_store_key, top_k
 from medley.sources.frames import small_frame
 
 
@@ -106,7 +106,8 @@ def tag_members(
     owners = key_owners(members, catalog, products)
     if only is not None:
         owners = owners.where(F.col("product").isin([product.name for product in only]))
-    return spread_join(top_k(members, ["store_key"], cap), owners, ["store_key"])
+    ranked = top_k(*by_store_key(members), cap).drop("key_hash")
+    return spread_join(ranked, owners, ["store_key"])
 
 
 def judge_members(members: DataFrame, catalog: DataFrame, products: Sequence[Product]) -> DataFrame:

@@ -10,7 +10,7 @@ from medley.config import KEEP_ORDER, SUIT_USER, Product
 from medley.functions.numbers import finite_or_zero
 from medley.operators.events import distinct_events, having, song_events, with_answering_product
 from medley.operators.joins import spread_join
-from medley.operators.ranking import top_k
+from medley.operators.ranking import by_store_key, top_k
 
 TASTE = ["user_id", "genre"]
 
@@ -49,7 +49,7 @@ def rerank(
     requests = requests.select("user_id", "source", "item_id").distinct()
     asked = with_answering_product(requests, products, "entity_class", "rerank_mode")
 
-    lists = top_k(members.drop("expires_at"), ["store_key"], cap, rank="old_rank")
+    lists = top_k(*by_store_key(members), cap, rank="old_rank")
     genres = songs.selectExpr("song_id AS candidate_id", "genre")
     lists = spread_join(lists, genres, ["candidate_id"], "left")
 

@@ -7,7 +7,7 @@ its largest value first.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BEST_FIRST = ("-score", "candidate_id")
@@ -42,6 +42,14 @@ def top_k(
     return ranked.withColumn(rank, F.expr(f"int({rank})"))
 
 
+def by_store_key(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows and keys for ranking by ``store_key``, with ``key_hash`` added as the leading key.
+
+    Store keys share long prefixes, which would make every comparison of the sort a slow one.
+    """
+    return rows.withColumn("key_hash", F.xxhash64("store_key")), ["key_hash", "store_key"]
+
+
 def rank_in_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = BEST_FIRST, rank: str = "rank"
 ) -> DataFrame:
@@ -51,19 +59,17 @@ def rank_in_groups(
     and each adds the number of rows in the slices before it. ``rows`` is read several times and
     must give the same rows each time, so stage it first if it is costly to compute.
     """
-    terms = [F.expr(term) for term in order]
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     total = rows.count()
     if total <= slice_rows:
-        window = Window.partitionBy(*keys).orderBy(*terms)
-        return rows.withColumn(rank, F.rank().over(window).cast("bigint"))
+        return rows.withColumn(rank, _rank_within(keys, order).cast("bigint"))
 
     sliced = _slice_groups(rows, keys, order, total, slice_rows)
     sizes = sliced.where("_is_cut").groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"))
     through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice"))
     offsets = sizes.select(*keys, "_slice", (through - F.col("_rows")).alias("_before"))
 
-    within = F.rank().over(Window.partitionBy(*keys, "_slice", "_salt").orderBy(*terms))
+    within = _rank_within(["_slice", "_salt", *keys], order)
     return sliced.join(F.broadcast(offsets), [*keys, "_slice"], "left").select(
         *rows.columns, (F.expr("coalesce(_before, 0L)") + within).alias(rank)
     )
@@ -75,6 +81,11 @@ def ranked_lists(ranked: DataFrame, keys: Sequence[str], element: str, name: str
     return ranked.groupBy(*keys).agg(F.expr(ordered).alias(name))
 
 
+def _rank_within(keys: Sequence[str], order: Sequence[str]) -> Column:
+    # A sort first compares 8 bytes of its leading key, and a hash there tells most rows apart.
+    return F.rank().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.expr, order)))
+
+
 def _slice_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int, slice_rows: int
 ) -> DataFrame:

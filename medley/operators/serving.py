@@ -12,19 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medley.config import Product
+from medley.functions.numbers import SCORE_TOLERANCE
 from medley.functions.times import after_midnight
 from medley.operators.joins import spread_join
 from medley.operators.ownership import contested_keys, product_table
-from medley.operators.ranking import BEST_FIRST, rank_in_groups, ranked_lists, top_k
+from medley.operators.ranking import BEST_FIRST, by_store_key, rank_in_groups, ranked_lists, top_k
 from medley.sources.workspace import stage
 
 KEY = ["store_key"]
 MEMBER = ["store_key", "candidate_id"]
 COLUMNS = [*MEMBER, "score", "expires_at"]
 
-# Scores that differ by no more than this count as the same.
-SCORE_TOLERANCE = 1e-12
-
 
 def is_live(at: datetime) -> Column:
     """Whether a row has not expired by ``at``. A row without an expiry never does."""
@@ -58,9 +56,10 @@ def winning_lists(snapshots: DataFrame, products: Sequence[Product], cap: int |
         last = lists.groupBy(*KEY).agg(F.max("run_order").alias("run_order"))
         return top_k(spread_join(lists, last, last.columns).drop("run_order"), KEY, cap)
     # Ranking the later product first settles ownership and the cap in a single shuffle.
-    best = top_k(lists, KEY, cap, ["-run_order", *BEST_FIRST])
-    best = best.withColumn("last", F.max("run_order").over(Window.partitionBy(*KEY)))
-    return best.where("run_order = last").drop("run_order", "last")
+    lists, keys = by_store_key(lists)
+    best = top_k(lists, keys, cap, ["-bigint(run_order)", *BEST_FIRST])
+    best = best.withColumn("last", F.max("run_order").over(Window.partitionBy(*keys)))
+    return best.where("run_order = last").select(*MEMBER, "score", "rank")
 
 
 def publish_lists(
@@ -194,8 +193,10 @@ def reconcile(served: DataFrame, lists: DataFrame) -> DataFrame:
 
 def first_pages(members: DataFrame, page_size: int) -> DataFrame:
     """Per key: the number of its ``members``, and the ids on its first ``page``."""
-    pages = ranked_lists(top_k(members, KEY, page_size), KEY, "candidate_id", "page")
-    return members.groupBy(*KEY).agg(F.count("*").alias("members")).join(pages, KEY)
+    members, keys = by_store_key(members)
+    pages = ranked_lists(top_k(members, keys, page_size), keys, "candidate_id", "page")
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("members"))
+    return sizes.join(pages, keys).select(*KEY, "members", "page")
 
 
 def whole_lists(members: DataFrame) -> DataFrame:

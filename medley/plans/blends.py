@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medley.defaults import LIST_CAP, RUN_AT
+from medley.functions.numbers import SCORE_TOLERANCE
 from medley.functions.times import DAY
 from medley.operators.blend import (
     assemble_lists,
@@ -18,7 +19,6 @@ from medley.operators.blend import (
 from medley.operators.ownership import product_table, with_store_key
 from medley.operators.ranking import rank_in_groups
 from medley.operators.scores import PAIR
-from medley.operators.serving import SCORE_TOLERANCE
 from medley.sources.stored import stored_blend
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, stage
@@ -87,7 +87,7 @@ def incremental_reblend(
     scores = tables["model_scores"]
     is_new = F.col("loaded_at") >= since
     stored = stored_blend(spark, output_dir(spark, out_dir))
-    if not stored.has("start"):
+    if stored.is_unwritten():
         stored.replace(blend(scores.where(~is_new), tables.catalog, tables.blends), "start")
     changes = reblend(
         stored.read(), scores.where(~is_new), scores.where(is_new), tables.catalog, tables.blends

@@ -46,7 +46,7 @@ def run_all_products(
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
-    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables["served_members"])
+    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables.served)
     run.check(tables.blends, tables.models, strict)
     run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), tables.products)
     return run.publish(tables.products, connect)
@@ -70,7 +70,7 @@ def continue_run(
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
-    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables["served_members"])
+    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables.served)
     run.check(tables.blends, tables.models)
     scores = tables["model_scores"]
     return run.resume(scores, tables.catalog, tables.blends, max_products, products_per_step)
@@ -101,9 +101,8 @@ def run_product_from_store(
     if chosen.faults:
         log.warning("product %s gets no lists: %s", product, ", ".join(chosen.faults))
     if catalog_dir is None:
-        catalog_dir = f"{run.out_dir}/catalog_files"
         lines = tables["catalog_lines"].where(F.col("entity_class") == entity_class)
-        write_catalog_folder(lines, catalog_dir)
+        catalog_dir = write_catalog_folder(lines, f"{run.out_dir}/catalog_files")
 
     models = [entry.model for entry in chosen.contributing]
     keys = model_keys(read_catalog_folder(spark, catalog_dir), models, entity_class)
@@ -184,4 +183,4 @@ def publish_change_report(
     tables = Tables(spark, data_dir)
     blended = blend(tables["model_scores"], tables.catalog, tables.blends)
     lists = serving.winning_lists(with_store_key(blended, tables.products), tables.products, cap)
-    return serving.change_report(serving.live(tables["served_members"], run_at), lists)
+    return serving.change_report(serving.live(tables.served, run_at), lists)

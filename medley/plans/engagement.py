@@ -20,6 +20,11 @@ def arm_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.retention_cohorts(Tables(spark, data_dir)["feedback_log"])
 
 
+def arm_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each blend's click rate over its users' first weeks, to see if a gain wears off."""
+    return engagement.click_rate_by_tenure(Tables(spark, data_dir)["feedback_log"])
+
+
 def approx_source_reach(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -35,5 +40,5 @@ def approx_source_reach(
 def unserved_demand(spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT) -> DataFrame:
     """Find the items that users ask a product for and that it has no live list for."""
     tables = Tables(spark, data_dir)
-    log, served = tables["feedback_log"], tables["served_members"]
+    log, served = tables["feedback_log"], tables.served
     return engagement.unmet_requests(log, served, tables.products, run_at)

@@ -33,7 +33,7 @@ def route_requests(
 ) -> DataFrame:
     """Answer logged requests offline: find each user's arm and the page that it now serves."""
     tables = Tables(spark, data_dir)
-    log, members = tables["feedback_log"], live(tables["served_members"], run_at)
+    log, members = tables["feedback_log"], live(tables.served, run_at)
     return traffic.route(log, members, tables.experiments, tables.products, page_size)
 
 
@@ -73,6 +73,26 @@ def arm_lift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return arm_statistics.lift_over_control(tables["feedback_log"], tables.experiments)
 
 
+def arm_detectable_lift(
+    spark: SparkSession, data_dir: str, *, target_lift: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """Tell how small a change in click rate each arm could show, and how many users it needs.
+
+    A difference that is not significant says little while the detectable lift is still large.
+    """
+    tables = Tables(spark, data_dir)
+    log = tables["feedback_log"]
+    return arm_statistics.detectable_lifts(log, tables.experiments, target_lift, power)
+
+
+def false_alarm_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each blend against itself, to see whether the significance test holds on its traffic.
+
+    An alarm rate far above 5% means that few or extreme users make its verdicts unreliable.
+    """
+    return arm_statistics.false_alarms(Tables(spark, data_dir)["feedback_log"])
+
+
 def bootstrap_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval on listening time per user, for each blend with at least 100 users."""
     return arm_statistics.play_time_intervals(Tables(spark, data_dir)["feedback_log"])

@@ -60,8 +60,8 @@ def load_catalog_files(
     """
     out_dir = output_dir(spark, out_dir)
     if catalog_dir is None:
-        catalog_dir = f"{out_dir}/catalog_files"
-        write_catalog_folder(Tables(spark, data_dir)["catalog_lines"], catalog_dir)
+        lines = Tables(spark, data_dir)["catalog_lines"]
+        catalog_dir = write_catalog_folder(lines, f"{out_dir}/catalog_files")
     ids = read_catalog_folder(spark, catalog_dir).groupBy("entity_class", "item_id")
     return save(ids.agg(F.count("*").alias("line_count")), f"{out_dir}/catalog")
 

@@ -16,6 +16,7 @@ from medley.learning.calibration import calibrate
 from medley.learning.click_model import song_model_ids
 from medley.learning.what_if import replay_blends
 from medley.operators.events import labelled_views, listens
+from medley.sources.files import Folder
 from medley.sources.frames import small_frame
 from medley.sources.schemas import TABLES
 from medley.sources.tables import Tables
@@ -81,15 +82,16 @@ def learn_click_reranker(
         examples,
         tables["model_scores"],
         tables["song_attributes"],
-        tables["user_tastes"],
+        tables.tastes,
         song_model_ids(tables.models),
         base_rate,
     )
     examples = stage(examples)
     trained = click_model.fit(examples.where("is_training"), features)
-    trained.write().overwrite().save(f"{out_dir}/reranker")
+    with Folder(spark, f"{out_dir}/reranker").new_version() as model_path:
+        trained.save(model_path)
 
-    model = PipelineModel.load(f"{out_dir}/reranker")
+    model = PipelineModel.load(model_path)
     predictions = click_model.predict(model, examples.where("NOT is_training"))
     predictions = stage(predictions.select("event_id", "request_id", "clicked", "probability"))
     save(reranker.quality(predictions, base_rate), f"{out_dir}/reranker_quality")

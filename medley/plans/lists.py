@@ -34,9 +34,9 @@ def rerank_for_users(
     tables = Tables(spark, data_dir)
     return personal.rerank(
         tables["feedback_log"],
-        live(tables["served_members"], run_at),
+        live(tables.served, run_at),
         tables["song_attributes"],
-        tables["user_tastes"],
+        tables.tastes,
         tables.products,
         cap,
         extra_rules,
@@ -73,9 +73,9 @@ def refresh_user_tastes(
     """
     tables = Tables(spark, data_dir)
     stored = stored_tastes(spark, output_dir(spark, out_dir))
-    if not stored.has("copy"):
+    if stored.is_unwritten():
         never = F.lit(None).cast("timestamp")
-        stored.replace(tables["user_tastes"].withColumn("refreshed_at", never), "copy")
+        stored.replace(tables.tastes.withColumn("refreshed_at", never), "copy")
     label = f"until-{int(run_at.timestamp())}"
     if not stored.has(label):
         log, songs = tables["feedback_log"], tables["song_attributes"]

@@ -11,6 +11,7 @@ from medley.operators import derived_models, model_audit
 from medley.operators.events import listens
 from medley.operators.near_duplicates import similar_lists
 from medley.operators.scores import PAIR, usable
+from medley.operators.store_lookup import lookup_lists, model_keys
 from medley.sources.tables import Tables
 
 
@@ -31,6 +32,18 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_audit.agreement(tables["model_scores"], tables.models)
 
 
+def reconcile_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model's lists in the store with what it delivered, for the catalog's items.
+
+    A product can be run from either, so differences here become differences in what is served.
+    Members are ``missing`` if only delivered and ``extra`` if only stored.
+    """
+    tables = Tables(spark, data_dir)
+    keys = model_keys(tables.catalog, [m for m in tables.models if m.store_type == "zset"])
+    stored, _ = lookup_lists(keys, tables["store_dump"])
+    return model_audit.store_differences(stored, tables["model_scores"], keys)
+
+
 def approx_score_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
 ) -> DataFrame:

@@ -5,16 +5,15 @@ table until its first change. Jobs that share an ``out_dir`` thus build on each
 """
 
 from datetime import date, datetime, timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import ownership, serving, text_snapshots
-from medley.plans.shared import served_lists
+from medley.plans.shared import served_lists, snapshot_history
 from medley.sources import json_lines
+from medley.sources.files import Folder
 from medley.sources.recording_store import record_to, recorded_commands
 from medley.sources.store import Connect, send_updates
 from medley.sources.stored import serving_table
@@ -45,7 +44,7 @@ def publish_text_snapshot(
     lines = tables["snapshot_lines"]
     rejected = text_snapshots.rejected_lines(text_snapshots.lines_of_day(lines, run_day))
     save(rejected, f"{out_dir}/reports/rejected_lines/run_date={run_day}")
-    table = serving_table(spark, out_dir, tables["served_members"])
+    table = serving_table(spark, out_dir, tables.served)
     updates = text_snapshots.day_updates(lines, run_day, cap)
     table.replace(serving.apply_updates(table.read(), updates, run_at, lifetime), f"text-{run_day}")
     return serving.with_ranks(table.read())
@@ -68,9 +67,11 @@ def export_store_commands(
     ``connect`` they then also go to that store; without it the job is a dry run.
     """
     updates = text_snapshots.day_updates(Tables(spark, data_dir)["snapshot_lines"], run_day, cap)
-    recording = f"{output_dir(spark, out_dir)}/store_commands/{run_day}-{uuid4().hex}"
-    for client in filter(None, (record_to(spark, recording), connect)):
-        send_updates(updates, client, run_at + lifetime)
+    folder = Folder(spark, f"{output_dir(spark, out_dir)}/store_commands/run_date={run_day}")
+    with folder.new_version() as recording:
+        send_updates(updates, record_to(spark, recording), run_at + lifetime)
+    if connect:
+        send_updates(updates, connect, run_at + lifetime)
     return recorded_commands(spark, recording)
 
 
@@ -79,20 +80,21 @@ def roll_back_product(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    snapshot_dir: str | None = None,
     product: str = MAIN_PRODUCT,
     run_day: date = _LAST_PUBLISHED_DAY,
     run_at: datetime = RUN_AT,
     cap: int = LIST_CAP,
     lifetime: timedelta = LIFETIME,
 ) -> DataFrame:
-    """Undo one product's publish of one day by restoring its keys from earlier text snapshots.
+    """Undo one product's publish of one day by restoring its keys from earlier snapshots.
 
+    These are the text snapshots, or with ``snapshot_dir`` those that daily runs wrote there.
     Returns the whole serving table, in which ``restored`` marks the rows that were brought back.
     """
     tables = Tables(spark, data_dir)
-    lines = tables["snapshot_lines"].where(F.col("product") == product)
-    history = text_snapshots.list_members(text_snapshots.snapshot_lists(lines))
-    table = serving_table(spark, output_dir(spark, out_dir), tables["served_members"])
+    history = snapshot_history(tables, snapshot_dir, product)
+    table = serving_table(spark, output_dir(spark, out_dir), tables.served)
     rows = serving.roll_back(table.read(), history, run_day, run_at, cap, lifetime)
     return table.replace(rows, f"undo-{run_day}")
 
@@ -106,7 +108,7 @@ def expire_served_keys(
     notice: timedelta = 7 * DAY,
 ) -> DataFrame:
     """Sweep expired rows out of the serving table, and tell per key what went and what is next."""
-    initial = Tables(spark, data_dir)["served_members"]
+    initial = Tables(spark, data_dir).served
     table = serving_table(spark, output_dir(spark, out_dir), initial)
     served = table.read()
     table.replace(serving.live(served, run_at), f"sweep-{day_of(run_at)}")
@@ -116,13 +118,13 @@ def expire_served_keys(
 def purge_delisted(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Remove lists that no product owns any more, and candidates that have left the catalog.
 
-    The removed rows are returned with their reason, and kept in a new folder under ``purged``.
+    The removed rows are returned with their reason, and kept under ``purged``.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
-    table = serving_table(spark, out_dir, tables["served_members"])
+    table = serving_table(spark, out_dir, tables.served)
     judged = stage(ownership.judge_members(table.read(), tables.catalog, tables.products))
-    removed = save(judged.where("reason IS NOT NULL"), f"{out_dir}/purged/purge={uuid4().hex}")
+    removed = save(judged.where("reason IS NOT NULL"), f"{out_dir}/purged")
     table.replace(judged.where("reason IS NULL").drop("reason"), "purge")
     return removed.select(*serving.MEMBER, "reason")
 
@@ -132,7 +134,7 @@ def export_json_lines(
 ) -> DataFrame:
     """Write the live lists as text with one JSON line per key, and return what is read back."""
     out_dir = output_dir(spark, out_dir)
-    served = serving_table(spark, out_dir, Tables(spark, data_dir)["served_members"]).read()
+    served = serving_table(spark, out_dir, Tables(spark, data_dir).served).read()
     lists = serving.whole_lists(serving.live(served, run_at))
     json_lines.write_lists(lists, f"{out_dir}/json_lines")
     return json_lines.read_lists(spark, f"{out_dir}/json_lines")
@@ -145,7 +147,7 @@ def reconcile_store(
     tables = Tables(spark, data_dir)
     lines = text_snapshots.lines_of_day(tables["snapshot_lines"], run_day)
     lists = text_snapshots.newest_lists(text_snapshots.snapshot_lists(lines), serving.KEY)
-    return serving.reconcile(tables["served_members"], text_snapshots.list_members(lists))
+    return serving.reconcile(tables.served, text_snapshots.list_members(lists))
 
 
 def tag_served_sources(

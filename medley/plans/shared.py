@@ -4,10 +4,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from medley.config import Product
 from medley.operators.ownership import tag_members
+from medley.operators.ranking import top_k
 from medley.operators.serving import live
+from medley.operators.text_snapshots import DATED_LIST, list_members, snapshot_lists
+from medley.sources.snapshots import SnapshotStore
 from medley.sources.tables import Tables
 
 
@@ -15,5 +19,22 @@ def served_lists(
     tables: Tables, at: datetime, cap: int | None = None, only: Sequence[Product] | None = None
 ) -> DataFrame:
     """The rows that are being served at a moment, ranked and tagged with product and item."""
-    members = live(tables["served_members"], at)
+    members = live(tables.served, at)
     return tag_members(members, tables.catalog, tables.products, cap, only)
+
+
+def snapshot_history(
+    tables: Tables, snapshot_dir: str | None, product: str | None = None
+) -> DataFrame:
+    """The ranked rows of all snapshots, or of one product's.
+
+    They come from the folders under ``snapshot_dir`` if that is given, else from the text lines.
+    """
+    if snapshot_dir is not None:
+        store = SnapshotStore(tables.spark, snapshot_dir)
+        rows = store.read(s for s in store.completed() if product in (None, s.product))
+        return top_k(rows.drop("item_id"), DATED_LIST, None)
+    lines = tables["snapshot_lines"]
+    if product is not None:
+        lines = lines.where(F.col("product") == product)
+    return list_members(snapshot_lists(lines))

@@ -1,4 +1,7 @@
-"""Work with the text snapshots of earlier runs: migrate them and study their history."""
+"""Migrate the text snapshots of earlier runs, and study how lists have changed.
+
+With ``snapshot_dir``, a job reads the typed snapshots in that folder in place of the text lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,8 @@ from medley.operators.text_snapshots import (
     rejected_lines,
     snapshot_lists,
 )
-from medley.sources.snapshots import IMPORTED_COLUMNS, SnapshotId, SnapshotStore
+from medley.plans.shared import snapshot_history
+from medley.sources.snapshots import IMPORTED_SCHEMA, SnapshotId, SnapshotStore
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, save
 
@@ -28,7 +32,7 @@ def import_text_snapshots(
     save(rejected_lines(lines), f"{out_dir}/rejected_lines")
     folders = lines.select("product", F.to_date("run_day", "yyyyMMdd")).distinct()
     snapshots = [SnapshotId(*folder) for folder in folders.collect()]
-    store = SnapshotStore(spark, f"{out_dir}/imported_snapshots", IMPORTED_COLUMNS)
+    store = SnapshotStore(spark, f"{out_dir}/imported_snapshots", IMPORTED_SCHEMA)
     store.write(list_members(snapshot_lists(lines)), snapshots)
     return store.read(snapshots).select(
         "product", "run_date", "store_key", "line_no", "candidate_id", "score", "rank"
@@ -43,13 +47,21 @@ def latest_list_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_churn(
+    spark: SparkSession, data_dir: str, *, snapshot_dir: str | None = None
+) -> DataFrame:
     """Measure how much each product's lists change from one snapshot to the next."""
-    return history.churn(list_members(snapshot_lists(Tables(spark, data_dir)["snapshot_lines"])))
+    return history.churn(snapshot_history(Tables(spark, data_dir), snapshot_dir))
 
 
-def member_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def member_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    snapshot_dir: str | None = None,
+) -> DataFrame:
     """Write a history that tells from when to when each candidate was in each list."""
-    members = list_members(snapshot_lists(Tables(spark, data_dir)["snapshot_lines"]))
-    intervals = history.membership_intervals(members)
+    snapshots = snapshot_history(Tables(spark, data_dir), snapshot_dir)
+    intervals = history.membership_intervals(snapshots)
     return save(intervals, f"{output_dir(spark, out_dir)}/member_history")

@@ -1,11 +1,4 @@
-WITH viewers AS (
-    SELECT experiment, source, user_id,
-           count(*) FILTER (action = 'view') AS v, count(*) FILTER (action = 'click') AS c
-    FROM logged_events
-    WHERE user_id IS NOT NULL
-    GROUP BY ALL
-    HAVING v > 0
-), rates AS (
+WITH rates AS (
     SELECT experiment, source, sum(c) / sum(v) AS r FROM viewers GROUP BY ALL
 ), spreads AS (
     SELECT experiment, source, r, count(*) AS n,

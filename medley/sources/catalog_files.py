@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medley.sources.files import Folder
+from medley.sources.frames import small_frame
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -15,20 +18,22 @@ def catalog_ids(lines: DataFrame) -> DataFrame:
     return lines.select("entity_class", item_id).where("item_id <> ''")
 
 
-def write_catalog_folder(lines: DataFrame, root: str) -> None:
-    """Lay (entity_class, line) out as UTF-8 text under ``root/entity_class=<class>/``."""
+def write_catalog_folder(lines: DataFrame, path: str) -> str:
+    """Lay (entity_class, line) out as UTF-8 text by class; returns the root to read them from."""
     line = F.col("line")
     # Readers swallow a byte order mark at the start of a file; padding keeps it part of the id.
     shielded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
     writer = lines.select("entity_class", shielded.alias("value")).write.partitionBy("entity_class")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(root)
+    with Folder(lines.sparkSession, path).new_version() as root:
+        writer.text(root)
+    return root
 
 
 def read_catalog_folder(spark: SparkSession, root: str) -> DataFrame:
     """The ids in the text files under ``root/entity_class=<class>/``."""
     lines = spark.read.schema("line string, entity_class string").text(root)
     if not lines.inputFiles():
-        return spark.createDataFrame([], "entity_class string, item_id string")
+        return small_frame(spark, [], "entity_class string, item_id string")
     return catalog_ids(lines)
 
 

@@ -1,8 +1,13 @@
 """The few folder operations that Spark's readers and writers leave out.
 
-They go through Hadoop's file system layer, so every URI that Spark can write to works.
+Output is never overwritten. Each write goes to a new ``version=<n>`` folder and is marked complete
+at its end, and readers take the newest complete one. A rerun thus replaces its predecessor in one
+step, and a rerun that fails replaces nothing.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # An empty file of this name says that a folder was written to the end.
@@ -10,7 +15,7 @@ COMPLETE = "_COMPLETE"
 
 
 class Folder:
-    """A folder on the cluster's storage. Names are relative to it."""
+    """A folder at any URI that Spark can write to. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -20,7 +25,7 @@ class Folder:
     @property
     def uri(self) -> str:
         """The path with its scheme and host, for code that does not share Hadoop's defaults."""
-        return self._files.makeQualified(self._resolve()).toUri().toString()
+        return self._files.makeQualified(self._resolve()).toUri().toASCIIString()
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
@@ -35,9 +40,33 @@ class Folder:
         listing = self._files.listStatus(self._resolve(name))
         return sorted(status.getPath().getName() for status in listing)
 
+    def values_of(self, column: str, name: str = "") -> list[str]:
+        """The values in the names of a folder's ``<column>=<value>`` children."""
+        prefix = f"{column}="
+        return [n.removeprefix(prefix) for n in self.children(name) if n.startswith(prefix)]
+
     def touch(self, name: str) -> None:
         """Create an empty file, and the folders above it."""
         self._files.create(self._resolve(name), True).close()
 
+    def next_version(self, name: str = "") -> int:
+        """A number above all in use, so a new version never lands on what a failure left."""
+        return 1 + max(map(int, self.values_of("version", name)), default=0)
+
+    def newest_version(self, name: str = "") -> str | None:
+        """The path of the newest complete version, if there is one."""
+        for number in sorted(map(int, self.values_of("version", name)), reverse=True):
+            version = f"{name}/version={number}".lstrip("/")
+            if self.exists(f"{version}/{COMPLETE}"):
+                return f"{self.path}/{version}"
+        return None
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """A path to write to, which becomes the newest version if the block ends without error."""
+        version = f"version={self.next_version()}"
+        yield f"{self.path}/{version}"
+        self.touch(f"{version}/{COMPLETE}")
+
     def _resolve(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medley.sources.files import Folder
+from medley.sources.workspace import newest
+
 LIST_SCHEMA = "store_key string, members array<struct<candidate_id: string, score: double>>"
 
 
 def write_lists(lists: DataFrame, path: str) -> None:
     """Write (store_key, members) as UTF-8 JSON Lines, in place of an earlier export."""
-    lists.select("store_key", "members").write.mode("overwrite").json(path, encoding="UTF-8")
+    with Folder(lists.sparkSession, path).new_version() as version:
+        lists.select("store_key", "members").write.json(version, encoding="UTF-8")
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back. A damaged line fails the read instead of turning into nulls."""
-    return spark.read.schema(LIST_SCHEMA).json(path, mode="FAILFAST")
+    """Read the current export. A damaged line fails the read instead of turning into nulls."""
+    return spark.read.schema(LIST_SCHEMA).json(newest(spark, path), mode="FAILFAST")

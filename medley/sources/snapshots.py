@@ -7,16 +7,20 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medley.sources.files import COMPLETE, Folder
 from medley.sources.frames import small_frame
 
 # Lists are stored one candidate to a row, so the list of a hit song can span many files.
-BLENDED_COLUMNS = "item_id string, store_key string, candidate_id string, score double"
-IMPORTED_COLUMNS = "store_key string, line_no bigint, candidate_id string, score double, rank int"
-
-# Marks a folder whose rerun has begun. It disappears together with the folder's old content.
-_OUTDATED = "_OUTDATED"
+BLENDED_SCHEMA = (
+    "item_id string, store_key string, candidate_id string, score double,"
+    " product string, run_date date"
+)
+IMPORTED_SCHEMA = (
+    "store_key string, line_no bigint, candidate_id string, score double, rank int,"
+    " product string, run_date date"
+)
 
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -37,62 +41,44 @@ class SnapshotId(NamedTuple):
 
 
 class SnapshotStore:
-    """Snapshots under ``root/product=<name>/run_date=<day>/``."""
+    """Snapshots under ``root/product=<name>/run_date=<day>/``, each its folder's newest version."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: str = BLENDED_COLUMNS):
+    def __init__(self, spark: SparkSession, root: str, schema: str = BLENDED_SCHEMA):
         self.spark = spark
         self.root = root
-        self._columns = columns
-        self._schema = f"{columns}, product string, run_date date"
+        self._no_rows = small_frame(spark, [], schema)
         self._folder = Folder(spark, root)
 
-    def path(self, snapshot: SnapshotId) -> str:
-        return f"{self.root}/{snapshot.folder}"
-
     def write(self, rows: DataFrame, snapshots: Iterable[SnapshotId]) -> None:
-        """Replace the named snapshots by ``rows``, which hold no others, in a single pass.
+        """Replace the named snapshots by their part of ``rows``, all in a single pass.
 
-        A named snapshot without rows ends up empty. All other folders stay as they are.
+        A named snapshot without rows ends up empty. All other snapshots stay as they are.
         """
-        snapshots = list(snapshots)
-        reruns = [snapshot for snapshot in snapshots if self._folder.exists(snapshot.folder)]
-        for snapshot in reruns:
-            self._folder.touch(f"{snapshot.folder}/{_OUTDATED}")
-
-        nothing = small_frame(self.spark, [], self._columns)
-        writer = rows.select(*nothing.columns, "product", "run_date").write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("product", "run_date").parquet(self.root)
-
-        # A dynamic overwrite passes over the folders for which it has no rows.
-        for snapshot in reruns:
-            if self._folder.exists(f"{snapshot.folder}/{_OUTDATED}"):
-                nothing.write.mode("overwrite").parquet(self.path(snapshot))
-        for snapshot in snapshots:
-            self._folder.touch(f"{snapshot.folder}/{COMPLETE}")
+        folders = [snapshot.folder for snapshot in snapshots]
+        version = max(map(self._folder.next_version, folders), default=1)
+        rows = rows.select(*self._no_rows.columns, F.lit(version).alias("version"))
+        rows.write.mode("append").partitionBy("product", "run_date", "version").parquet(self.root)
+        for folder in folders:
+            self._folder.touch(f"{folder}/version={version}/{COMPLETE}")
 
     def is_complete(self, snapshot: SnapshotId) -> bool:
-        finished = self._folder.exists(f"{snapshot.folder}/{COMPLETE}")
-        return finished and not self._folder.exists(f"{snapshot.folder}/{_OUTDATED}")
+        return self._folder.newest_version(snapshot.folder) is not None
 
     def completed(self) -> list[SnapshotId]:
         """All snapshots that may be read."""
         found = [
-            SnapshotId(unquote(product.split("=")[1]), date.fromisoformat(day.split("=")[1]))
-            for product in self._folder.children()
-            if product.startswith("product=")
-            for day in self._folder.children(product)
-            if day.startswith("run_date=")
+            SnapshotId(unquote(product), date.fromisoformat(day))
+            for product in self._folder.values_of("product")
+            for day in self._folder.values_of("run_date", f"product={product}")
         ]
         return list(filter(self.is_complete, found))
 
     def read(self, snapshots: Iterable[SnapshotId]) -> DataFrame:
-        """The rows of the named snapshots. One that is not complete is refused."""
-        snapshots = list(snapshots)
-        unfinished = [self.path(s) for s in snapshots if not self.is_complete(s)]
-        if unfinished:
-            raise IncompleteSnapshot(f"not completely written: {', '.join(unfinished)}")
-        if not snapshots:
-            return small_frame(self.spark, [], self._schema)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.root)
-        return reader.parquet(*map(self.path, snapshots))
+        """The rows of the named snapshots. One that was never written to the end is refused."""
+        paths = {s.folder: self._folder.newest_version(s.folder) for s in snapshots}
+        if unfinished := [folder for folder, path in paths.items() if path is None]:
+            raise IncompleteSnapshot(f"not complete in {self.root}: {', '.join(unfinished)}")
+        if not paths:
+            return self._no_rows
+        reader = self.spark.read.schema(self._no_rows.schema).option("basePath", self.root)
+        return reader.parquet(*paths.values()).select(*self._no_rows.columns)

@@ -17,6 +17,7 @@ from medley.config import (
 )
 from medley.sources.catalog_files import catalog_ids
 from medley.sources.schemas import TABLES
+from medley.sources.stored import serving_table, stored_tastes
 
 # Everything that the library broadcasts from the configuration is bounded by this check.
 MAX_CONFIGURATION_ROWS = 10_000
@@ -40,6 +41,17 @@ class Tables:
         """The distinct (entity_class, item_id) that get lists."""
         return catalog_ids(self["catalog_lines"]).distinct()
 
+    @property
+    def served(self) -> DataFrame:
+        """The served_members table, with all that jobs have published into this folder since."""
+        return serving_table(self.spark, self.data_dir, self["served_members"]).read()
+
+    @property
+    def tastes(self) -> DataFrame:
+        """The user_tastes table, or its refreshed copy if jobs keep one in this folder."""
+        stored, given = stored_tastes(self.spark, self.data_dir), self["user_tastes"]
+        return given if stored.is_unwritten() else stored.read().select(*given.columns)
+
     @cached_property
     def models(self) -> list[Model]:
         """The registered models, by id."""

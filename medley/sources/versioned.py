@@ -53,6 +53,9 @@ class VersionedTable:
         self._starts_empty = initial is None
         self._initial = small_frame(spark, [], schema) if initial is None else initial
 
+    def is_unwritten(self) -> bool:
+        return not self._current()
+
     def has(self, label: str) -> bool:
         """Whether a change with this label was applied. Jobs ask so as not to apply it twice."""
         return any(v.label == label and self._is_complete(v) for v in self._versions())

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medley.sources.files import Folder
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,10 +30,22 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return what was written."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Write a Parquet table as the newest version under ``path``, and return what was written."""
+    with Folder(rows.sparkSession, path).new_version() as version:
+        return _write(rows, version, partition_by)
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """The table that was last saved under ``path``."""
+    return spark.read.parquet(newest(spark, path))
+
+
+def newest(spark: SparkSession, path: str) -> str:
+    """The folder that holds the current version of an output."""
+    version = Folder(spark, path).newest_version()
+    if version is None:
+        raise FileNotFoundError(f"nothing was completely written under {path}")
+    return version
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -40,7 +54,12 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, it
     also tells the planner the true size of the rows and lets later steps read single columns.
     """
-    return save(rows, _new_dir(rows.sparkSession, "stage"))
+    return _write(rows, _new_dir(rows.sparkSession, "stage"))
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def _new_dir(spark: SparkSession, kind: str) -> str:

@@ -24,9 +24,9 @@ class FeedbackIntake:
     def __init__(self, spark: SparkSession, out_dir: str, late_after: timedelta):
         self.spark = spark
         self.late_after = late_after
-        self.accepted = EventLedger(f"{out_dir}/events")
+        self.accepted = EventLedger(spark, f"{out_dir}/events")
         # A bad event may have no time of its own, so the quarantine goes by the day of arrival.
-        self.quarantine = EventLedger(f"{out_dir}/quarantine", "received_day")
+        self.quarantine = EventLedger(spark, f"{out_dir}/quarantine", "received_day")
 
     def __call__(self, events: DataFrame, batch_no: int) -> None:
         accepted, rejected = self._judge(events)
@@ -68,7 +68,7 @@ class HourlyFeedback:
 
     def __init__(self, spark: SparkSession, out_dir: str, late_after: timedelta):
         self.late_after = late_after
-        self.ledger = EventLedger(f"{out_dir}/counted_events")
+        self.ledger = EventLedger(spark, f"{out_dir}/counted_events")
         schema = (
             "experiment string, source string, hour_start timestamp,"
             " views bigint, clicks bigint, purchases bigint"
@@ -101,7 +101,7 @@ class ClickAttribution:
 
     def __init__(self, spark: SparkSession, out_dir: str, window: timedelta):
         self.window = window
-        self.ledger = EventLedger(f"{out_dir}/views_and_clicks")
+        self.ledger = EventLedger(spark, f"{out_dir}/views_and_clicks")
         schema = "click_id bigint, view_id bigint, source string, slot int, delay_seconds double"
         self.clicks = VersionedTable(spark, f"{out_dir}/attributed_clicks", schema, ["click_id"])
 
@@ -130,7 +130,7 @@ class ListeningSessions:
 
     def __init__(self, spark: SparkSession, out_dir: str, gap: timedelta):
         self.gap = gap
-        self.ledger = EventLedger(f"{out_dir}/session_events")
+        self.ledger = EventLedger(spark, f"{out_dir}/session_events")
         self.sessions = VersionedTable(
             spark, f"{out_dir}/sessions", timelines.SESSION_SCHEMA, ["user_id", "started_at"]
         )

@@ -2,47 +2,57 @@
 
 from collections.abc import Iterable
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from medley.sources.files import Folder
 
 
 class EventLedger:
-    """Events under ``path/<day column>=<day>/batch_no=<n>/``, each stored once.
+    """Events under ``path/<day column>=<day>/attempt=<batch number>-<id>/``, each stored once.
 
     A redelivery repeats its whole row, and so falls on the day of the original however late it
     comes. A batch is therefore checked against its own days only, not against all of history.
+    ``_log`` notes when an attempt starts and finishes; one that did not finish is never read.
     """
 
-    def __init__(self, path: str, day: str = "event_day"):
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, day: str = "event_day"):
         self.day = day
+        self._folder = Folder(spark, path)
 
     def admit(self, events: DataFrame, batch_no: int) -> tuple[DataFrame, set[date]]:
         """Store the events that no earlier batch had; return them, and the days of the batch."""
         days = set(events.agg(F.collect_set(self.day)).first()[0])
-        if days:
-            known = self._read(events, days).where(f"batch_no < {batch_no}")
-            new = events.distinct().join(known, "event_id", "left_anti")
-            writer = new.withColumn("batch_no", F.lit(batch_no)).hint("rebalance", self.day).write
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.day, "batch_no").parquet(self.path)
-        return self._read(events, days).where(f"batch_no = {batch_no}").drop("batch_no"), days
+        finished = self._folder.values_of("finished", "_log")
+        attempt = next((name for name in finished if name.startswith(f"{batch_no}-")), None)
+        if attempt is None:
+            attempt = f"{batch_no}-{uuid4().hex}"
+            new = events.distinct().join(self.read(events, days), "event_id", "left_anti")
+            self._append(new, attempt)
+        return self._read(events, days).where(F.col("attempt") == attempt).drop("attempt"), days
 
     def read(self, like: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
         """The stored events of some days or of all, with the columns of ``like``."""
-        return self._read(like, days).select(*like.columns)
+        started = set(self._folder.values_of("started", "_log"))
+        finished = set(self._folder.values_of("finished", "_log"))
+        broken_off = F.col("attempt").isin(started - finished)
+        return self._read(like, days).where(~broken_off).select(*like.columns)
+
+    def _append(self, events: DataFrame, attempt: str) -> None:
+        self._folder.touch(f"_log/started={attempt}")
+        writer = events.withColumn("attempt", F.lit(attempt)).hint("rebalance", self.day).write
+        writer.mode("append").partitionBy(self.day, "attempt").parquet(self._folder.path)
+        self._folder.touch(f"_log/finished={attempt}")
 
     def _read(self, like: DataFrame, days: Iterable[date] | None) -> DataFrame:
-        spark = like.sparkSession
-        names = {n for n in Folder(spark, self.path).children() if n.startswith(f"{self.day}=")}
+        stored = set(self._folder.values_of(self.day))
         if days is not None:
-            names &= {f"{self.day}={day}" for day in days}
-        if not names:
-            return like.limit(0).withColumn("batch_no", F.lit(0))
-        schema = StructType(list(like.schema)).add("batch_no", LongType())
-        reader = spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+            stored &= {day.isoformat() for day in days}
+        if not stored:
+            return like.limit(0).withColumn("attempt", F.lit(""))
+        schema = StructType(list(like.schema)).add("attempt", StringType())
+        reader = like.sparkSession.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*(f"{self._folder.path}/{self.day}={day}" for day in sorted(stored)))

@@ -12,6 +12,7 @@ from medley.operators.joins import spread_join
 from medley.operators.ranking import top_k
 from medley.operators.scores import PAIR
 from medley.operators.serving import live, positive_lists
+from medley.sources.files import Folder
 from medley.sources.versioned import VersionedTable
 from medley.sources.workspace import save, stage
 from medley.streaming.runner import batch_label
@@ -56,6 +57,7 @@ class BlendRefresh:
 
     def _merged(self, arrived: DataFrame) -> DataFrame:
         """For the items of a batch: all candidates that can be in their lists now."""
+        # A repeated batch is stored twice, which changes no pair's highest score.
         history = arrived.sparkSession.read.schema(arrived.schema).parquet(self.deliveries)
         changed = self._blended(spread_join(history, arrived, PAIR, "left_semi"))
         held = self.lists.read(arrived.select("item_id")).selectExpr(
@@ -96,7 +98,9 @@ class SnapshotPublisher:
     def __call__(self, lines: DataFrame, batch_no: int) -> None:
         if self.lists.has(batch_label(batch_no)):
             return
-        save(text_snapshots.rejected_lines(lines), f"{self.quarantine}/batch_no={batch_no}")
+        quarantine = Folder(lines.sparkSession, f"{self.quarantine}/batch_no={batch_no}")
+        if quarantine.newest_version() is None:
+            save(text_snapshots.rejected_lines(lines), quarantine.path)
         written = text_snapshots.non_empty(text_snapshots.written_lists(lines))
         offered = text_snapshots.newest_lists(written, ["store_key"])
         held = self.lists.read(offered.select("store_key"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from medley.sources.files import COMPLETE, Folder
+from medley.sources.files import Folder
 from medley.sources.tables import Tables
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -19,8 +19,7 @@ def table_stream(tables: Tables, table: str, inbox: str, batches: int) -> DataFr
     """
     spark, path, rows = tables.spark, tables.path(table), tables[table]
     if not Folder(spark, path).is_folder():
-        path = inbox
-        _cut_up(rows, inbox, batches)
+        path = _cut_up(rows, inbox, batches)
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(rows.schema)
     # Without the second option, a file dated a week before the newest would be passed over.
@@ -39,9 +38,9 @@ def batch_label(batch_no: int) -> str:
     return f"batch-{batch_no}"
 
 
-def _cut_up(rows: DataFrame, inbox: str, pieces: int) -> None:
+def _cut_up(rows: DataFrame, inbox: str, pieces: int) -> str:
     folder = Folder(rows.sparkSession, inbox)
-    if not folder.exists(COMPLETE):
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
-        writer.mode("overwrite").parquet(inbox)
-        folder.touch(COMPLETE)
+    if folder.newest_version() is None:
+        with folder.new_version() as path:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+    return folder.newest_version()

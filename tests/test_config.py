@@ -13,6 +13,7 @@ from medley.config import (
 )
 from medley.plans.inputs import validate_configuration
 from medley.sources import tables
+from medley.sources.workspace import load
 from tests.made_up import small_service
 
 SONGS = Model(1, "near_songid")
@@ -53,7 +54,7 @@ def test_strict_validation_passes_a_sound_configuration(spark, make_tables):
 def test_strict_validation_writes_its_report_before_it_refuses(spark, messy_dir, out_dir):
     with pytest.raises(ConfigurationError, match="negative: bad_weight.*singers: no_scores"):
         validate_configuration(spark, messy_dir, out_dir=out_dir, strict=True)
-    report = spark.read.parquet(f"{out_dir}/problems").collect()
+    report = load(spark, f"{out_dir}/problems").collect()
     assert ("experiment", "typo", "unknown_product") in report
 
 

@@ -11,6 +11,7 @@ from medley.plans.daily import continue_run, run_all_products, run_product_from_
 from medley.sources.snapshots import IncompleteSnapshot
 from medley.sources.stored import serving_table
 from medley.sources.tables import Tables
+from medley.sources.workspace import load
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import small_service
 
@@ -71,7 +72,7 @@ def test_a_shared_key_goes_to_the_later_product_and_is_reported(spark, make_tabl
     }
     served = run_all_products(spark, make_tables(**tables), out_dir=out_dir, cap=cap)
     assert_same_rows(served, [("out_2_7", "b", 0.5, 1, RUN_AT + LIFETIME)])
-    losers = spark.read.parquet(f"{out_dir}/reports/shared_keys").where("NOT wins")
+    losers = load(spark, f"{out_dir}/reports/shared_keys/run_date=2025-03-31").where("NOT wins")
     assert_same_rows(losers.select("product", "item_id"), [("early", "2_7"), ("early", "2_8")])
 
 
@@ -86,21 +87,24 @@ def test_a_faulty_product_is_skipped_or_stops_a_strict_run(spark, make_tables, o
     assert not Path(out_dir, "snapshots").exists()
 
     assert_same_rows(run_all_products(spark, data_dir, out_dir=out_dir), PUBLISHED)
-    problems = spark.read.parquet(f"{out_dir}/reports/problems").select("subject", "problem")
-    assert problems.collect() == [("draft", "unknown_model")]
+    problems = load(spark, f"{out_dir}/reports/problems/run_date=2025-03-31")
+    assert problems.collect() == [("product", "draft", "unknown_model")]
 
 
 def test_nothing_is_published_from_an_unfinished_snapshot(spark, make_tables, out_dir):
     data_dir = make_tables(**small_service())
     run_all_products(spark, data_dir, out_dir=out_dir)
-    run, products = DailyRun(spark, out_dir, RUN_AT), Tables(spark, data_dir).products
+    today, tomorrow = (DailyRun(spark, out_dir, at) for at in (RUN_AT, RUN_AT + DAY))
+    products = Tables(spark, data_dir).products
 
-    failing = run.read_snapshots(products).drop("store_key").where("raise_error('disk full') = 0")
-    with pytest.raises(Exception, match="disk full"):
-        run.snapshot(failing, products)
+    failing = today.read_snapshots(products).drop("store_key").where("raise_error('no space') = 0")
+    for run in (today, tomorrow):
+        with pytest.raises(Exception, match="no space"):
+            run.snapshot(failing, products)
     with pytest.raises(IncompleteSnapshot):
-        run.publish(products)
-    assert run.serving.read().count() == len(PUBLISHED)
+        tomorrow.publish(products)
+    assert tomorrow.serving.read().count() == len(PUBLISHED)
+    assert_same_rows(today.publish(products), PUBLISHED)
 
 
 def test_a_stopped_run_continues_without_redoing_anything(spark, messy_dir, out_dir):

@@ -12,6 +12,7 @@ from medley.defaults import RUN_AT
 from medley.functions.times import DAY
 from medley.learning import factors, slot_bias
 from medley.plans import learning, sql
+from medley.sources.workspace import load
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import Event, small_service
 
@@ -76,8 +77,8 @@ def test_learned_weights_beat_equal_ones_on_held_out_views(spark, larger_sample_
         "equal": held_out_area({row.model_id: 1 for row in learned}),
     }
     assert areas["learned"] > areas["equal"]
-    assert dict(spark.read.parquet(f"{out_dir}/weights_quality").collect()) == pytest.approx(areas)
-    entries = spark.read.parquet(f"{out_dir}/learned_weights")
+    assert dict(load(spark, f"{out_dir}/weights_quality").collect()) == pytest.approx(areas)
+    entries = load(spark, f"{out_dir}/learned_weights")
     assert entries.schema == spark.read.parquet(f"{larger_sample_dir}/blend_weights.parquet").schema
 
 
@@ -95,7 +96,7 @@ def test_the_reranker_predicts_held_out_clicks(spark, larger_sample_dir, out_dir
     area, loss = area_under_roc(rows.clicked, rows.probability), log_loss(rows.probability)
     assert area >= 0.6
     assert loss <= 0.98 * log_loss(base_rate)
-    report = spark.read.parquet(f"{out_dir}/reranker_quality").first()
+    report = load(spark, f"{out_dir}/reranker_quality").first()
     assert (report.auc, report.log_loss) == pytest.approx((area, loss))
     in_order = rows.sort_values(["probability", "event_id"], ascending=[False, True])
     assert (in_order["rank"] == in_order.groupby("request_id").cumcount() + 1).all()

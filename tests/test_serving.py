@@ -6,8 +6,11 @@ import pytest
 from medley.defaults import LIFETIME, RUN_AT
 from medley.functions.times import DAY
 from medley.plans import serving, sql
+from medley.plans.daily import run_all_products
 from medley.sources.stored import serving_table
+from medley.sources.workspace import newest
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
+from tests.made_up import small_service
 
 
 def test_an_empty_list_renews_a_live_key_and_revives_nothing(spark, make_tables):
@@ -38,6 +41,23 @@ def test_doing_it_twice_equals_doing_it_once(spark, messy_dir, out_dir, job):
     assert_same_table(job(spark, messy_dir, out_dir=out_dir), once)
 
 
+def test_a_bad_daily_run_is_seen_by_other_jobs_and_can_be_undone(spark, make_tables):
+    def served_for_s1():
+        tagged = serving.tag_served_sources(spark, home).where("item_id = 's1'")
+        return [row.candidate_id for row in tagged.orderBy("rank").collect()]
+
+    home = make_tables(**small_service())
+    run_all_products(spark, home, out_dir=home, run_at=RUN_AT - DAY)
+    broken = make_tables(**small_service() | {"model_scores": [(18, "s1", "junk", 1.0, RUN_AT)]})
+    run_all_products(spark, broken, out_dir=home)
+    assert served_for_s1() == ["junk"]
+
+    serving.roll_back_product(
+        spark, home, out_dir=home, snapshot_dir=f"{home}/snapshots", run_day=RUN_AT.date()
+    )
+    assert served_for_s1() == ["a", "b", "e", "c", "s1"]
+
+
 def test_a_sweep_keeps_the_live_rows_and_a_second_finds_nothing(spark, messy_dir, out_dir):
     serving.expire_served_keys(spark, messy_dir, out_dir=out_dir)
     expected = run_sql(messy_dir, sql.statement("live_members"))
@@ -63,6 +83,6 @@ def test_an_export_is_plain_json_and_replaces_the_last(spark, messy_dir, make_ta
     data_dir = make_tables(served_members=[("key", *m.values(), None) for m in reversed(members)])
     (read_back,) = serving.export_json_lines(spark, data_dir, out_dir=out_dir).collect()
 
-    files = Path(out_dir, "json_lines").glob("*.json")
+    files = Path(newest(spark, f"{out_dir}/json_lines")).glob("*.json")
     (line,) = b"".join(path.read_bytes() for path in files).splitlines()
     assert json.loads(line) == read_back.asDict(True) == {"store_key": "key", "members": members}

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from medley.sources import versioned
-from medley.sources.snapshots import BLENDED_COLUMNS, IncompleteSnapshot, SnapshotId, SnapshotStore
+from medley.sources.snapshots import BLENDED_SCHEMA, IncompleteSnapshot, SnapshotId, SnapshotStore
 from medley.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
 
@@ -21,8 +21,7 @@ def table(spark, out_dir):
 def test_a_rerun_replaces_only_its_own_snapshot_even_with_nothing(spark, frame, out_dir, product):
     def write(candidate, snapshots, named=None):
         rows = [("s", "key", candidate, 1.0, *snapshot) for snapshot in snapshots]
-        schema = f"{BLENDED_COLUMNS}, product string, run_date date"
-        store.write(frame(schema, rows), named or snapshots)
+        store.write(frame(BLENDED_SCHEMA, rows), named or snapshots)
 
     def content():
         return store.read(store.completed()).select("product", "run_date", "candidate_id")

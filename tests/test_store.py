@@ -13,6 +13,7 @@ from medley.plans.inputs import fetch_model_lists, fetch_string_values
 from medley.sources.recording_store import record_to, recorded_commands
 from medley.sources.store import fetch_keys, send_updates
 from medley.sources.tables import Tables
+from medley.sources.workspace import load
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import small_service
 
@@ -74,7 +75,7 @@ def test_unreadable_members_are_reported(spark, make_tables, out_dir):
     data_dir = make_tables(**small_service(), store_dump=[("first_s1", "zset", members, None)])
     fetched = fetch_model_lists(spark, data_dir, out_dir=out_dir)
     assert fetched.collect() == [(18, "s1", "first_s1", "fine", 0.0)]
-    report = spark.read.parquet(f"{out_dir}/unreadable_members").select("member", "reason")
+    report = load(spark, f"{out_dir}/unreadable_members").select("member", "reason")
     assert_same_rows(report, [(b"\xff", "not_utf8"), (b"endless", "infinite_score")])
 
 

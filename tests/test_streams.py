@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from medley.defaults import LIFETIME, RUN_AT
 from medley.functions.times import DAY
 from medley.plans import sql, streams
+from medley.sources.files import Folder
+from medley.streaming.ledger import EventLedger
 from medley.streaming.runner import drain
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import MINUTE, TICK, Event, small_service, write_table
@@ -51,6 +53,26 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
     assert_same_table(resumed, run_sql(messy_dir, sql.statement(name)))
 
 
+def test_events_of_a_write_that_broke_off_are_taken_in_again(spark, frame, out_dir, monkeypatch):
+    def batch(*event_ids):
+        return frame("event_id bigint, event_day date", [(n, RUN_AT.date()) for n in event_ids])
+
+    def touch_until_the_crash(folder, name, touch=Folder.touch):
+        if "finished" in name:
+            raise RuntimeError("power cut")
+        touch(folder, name)
+
+    ledger = EventLedger(spark, out_dir)
+    ledger.admit(batch(1, 1), 0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Folder, "touch", touch_until_the_crash)
+        ledger.admit(batch(1, 2), 1)
+    for _ in range(2):
+        new, _ = ledger.admit(batch(1, 2), 1)
+        assert new.collect() == batch(2).collect()
+    assert_same_rows(ledger.read(batch()), batch(1, 2).collect())
+
+
 def test_a_negative_score_lets_a_candidate_that_was_cut_back_in(feed):
     def deliver(model_id, **scores):
         rows = [(model_id, "s1", song, score, RUN_AT) for song, score in scores.items()]

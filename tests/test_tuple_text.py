@@ -4,9 +4,10 @@ from hypothesis import strategies as st
 
 from medley.operators.text_snapshots import list_members, rejected_lines, written_lists
 from medley.plans import sql
-from medley.plans.snapshots import import_text_snapshots
+from medley.plans.snapshots import import_text_snapshots, snapshot_churn
 from medley.sources.frames import small_frame
 from medley.sources.schemas import TABLES
+from medley.sources.workspace import load
 from tests.comparison import assert_same_table, run_sql
 
 # Damaged and hostile lines, made up for the test.
@@ -68,7 +69,10 @@ def test_a_line_of_megabytes_is_judged_and_read_whole(spark, ending, count):
     assert list_members(written_lists(lines)).count() == count
 
 
-def test_an_import_sets_aside_exactly_the_lines_that_it_cannot_use(spark, messy_dir, out_dir):
+def test_an_import_sets_bad_lines_aside_and_keeps_the_history(spark, messy_dir, out_dir):
     import_text_snapshots(spark, messy_dir, out_dir=out_dir)
     unused = sql.expand("FROM snapshot_lines ANTI JOIN written_lists USING (line_no)")
-    assert_same_table(spark.read.parquet(f"{out_dir}/rejected_lines"), run_sql(messy_dir, unused))
+    assert_same_table(load(spark, f"{out_dir}/rejected_lines"), run_sql(messy_dir, unused))
+
+    churn = snapshot_churn(spark, messy_dir, snapshot_dir=f"{out_dir}/imported_snapshots")
+    assert_same_table(churn, run_sql(messy_dir, sql.statement("snapshot_churn")))
