@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 ENTITY_CLASSES = ("song", "album", "singer")
@@ -221,3 +222,9 @@ def blend_named(blends: Iterable[Blend], product: str) -> Blend:
 def model_ids_named(models: Iterable[Model], name: str) -> list[int]:
     """The ids of all registered versions of a model."""
     return [model.model_id for model in models if model.name == name]
+
+
+def refuse_past_expiry(expires_at: datetime) -> None:
+    """Guard a live store against a run time that is too old: it would drop each list it is sent."""
+    if expires_at <= datetime.now(UTC):
+        raise ConfigurationError(f"lists would expire at {expires_at}, which has already passed")

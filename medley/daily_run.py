@@ -20,6 +20,7 @@ from medley.config import (
     Model,
     Product,
     product_problems,
+    refuse_past_expiry,
 )
 from medley.defaults import LIFETIME, LIST_CAP
 from medley.functions.times import day_of
@@ -142,8 +143,10 @@ class DailyRun:
     def _publish(
         self, products: Sequence[Product], label: str, connect: Connect | None = None
     ) -> DataFrame:
-        if connect and self.cap is None:
-            raise ConfigurationError("a list goes to the store in one transaction and needs a cap")
+        if connect:
+            refuse_past_expiry(self.run_at + self.lifetime)
+            if self.cap is None:
+                raise ConfigurationError("a list goes to the store in one piece and needs a cap")
         snapshots = self.read_snapshots(products)
         self.report("shared_keys", serving.shared_keys(snapshots, products))
         merged = serving.publish_lists(

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-# Jobs never read the clock, so a rerun gives the same result. A scheduler passes its own time.
+# No result depends on the clock, so a rerun gives the same one. A scheduler passes its own time.
 RUN_AT = datetime(2025, 3, 31, tzinfo=UTC)
 
 # A served list holds at most this many candidates and lapses this long after it is published.

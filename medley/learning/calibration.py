@@ -1,18 +1,16 @@
 """What a model's raw score means, as a probability of a click."""
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medley.operators.scores import PAIR, best_scores, usable
+from medley.shipping import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Scores fall into bins of width 1 / BINS_PER_UNIT, numbered from -MAX_BIN to MAX_BIN.
 BINS_PER_UNIT = 64

@@ -1,10 +1,7 @@
 """Song vectors from implicit feedback, and each song's nearest neighbours among them."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +9,10 @@ from pyspark.sql import functions as F
 from medley.operators.joins import spread_join
 from medley.operators.ranking import rank_in_groups, top_k
 from medley.operators.scores import PAIR
+from medley.shipping import ship_with_tasks
 from medley.sources.workspace import stage
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Songs are compared within blocks of at most BLOCK_SONGS, under ORDERINGS different orders.
 BLOCK_SONGS = 2_048
@@ -33,7 +30,7 @@ def song_vectors(history: DataFrame, dimensions: int, iterations: int, seed: int
     if history.isEmpty():
         return songs.selectExpr("song_id", "CAST(NULL AS array<float>) AS vector")
     # The factor exchange grows with the square of the block count, so blocks follow the data size.
-    blocks = history.rdd.getNumPartitions()
+    blocks = len(history.inputFiles())
     model = ALS(
         userCol="user_no",
         itemCol="song_no",

@@ -3,23 +3,21 @@
 Users are the unit throughout, since users and not page views are what gets assigned.
 """
 
-import sys
 from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medley.config import Experiment
 from medley.operators.events import having, user_activity
 from medley.operators.traffic import ARM, arm_ranges
+from medley.shipping import ship_with_tasks
 from medley.sources.frames import small_frame
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Standard errors beyond which a difference is significant, and a user count is suspicious.
 SIGNIFICANT_Z = 1.96

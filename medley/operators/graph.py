@@ -133,9 +133,10 @@ def _flows(links: DataFrame, damping: float) -> DataFrame:
         .groupBy("target", "product")
         .agg(F.expr("every(dead_end) AS dead_end"))
     )
+    # One row per product, so it is as small as the configuration.
     evenly = nodes.groupBy("product").agg(F.expr("1 / count(*) AS rate"), F.expr("'' AS node"))
     direct = spread_join(links, nodes, ["target", "product"]).unionByName(
-        spread_join(nodes, evenly, ["product"])
+        nodes.join(F.broadcast(evenly), "product")
     )
     pooled = direct.groupBy("node", "product").agg(
         F.expr(f"{damping}D * sum(if(dead_end, rate, 0)) AS rate"),

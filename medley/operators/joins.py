@@ -19,16 +19,20 @@ def spread_join(
     the join key, or a ranking by that key afterwards, silently turns the splitting off. Joining
     on one more, derived column gives the join shuffles of its own, so both conditions always hold.
 
-    Nothing is hinted: Spark still broadcasts ``other`` when its measured size allows.
+    Nothing is hinted: Spark still broadcasts ``other`` when its size allows. ``how`` is inner,
+    left, left_semi or left_anti.
     """
     if how in ("left_semi", "left_anti"):
         # This side of the join cannot be split, so its repeats are removed before the shuffle.
         other = other.select(*on).distinct()
     spread = F.expr(f"hash(string({on[0]}))")
-    joined = rows.withColumn("_spread", spread).join(
-        other.withColumn("_spread", spread), [*on, "_spread"], how
-    )
-    return joined.drop("_spread")
+    rows, other = rows.withColumn("_spread", spread), other.withColumn("_spread", spread)
+    if how != "inner":
+        return rows.join(other, [*on, "_spread"], how).drop("_spread")
+    # An inner join may broadcast ``rows`` instead, and then one task emits all of the hot key. An
+    # outer join cannot, and the optimizer leaves it one as long as the filter reads both sides.
+    joined = rows.join(other.withColumn("_match", F.col("_spread")), [*on, "_spread"], "left")
+    return joined.where("_match <=> _spread").drop("_spread", "_match")
 
 
 def tiled_pairs(rows: DataFrame, group: str, size: str, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -17,10 +17,10 @@ from medley.sources.frames import small_frame
 # A day has drifted if its mean is this many standard deviations from that of the days before.
 DRIFT_DEVIATIONS = 0.25
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4_096
 
-# Frequent-item sketches are merged in this many groups per model before the final merge.
+# The sketches of all tasks are merged in this many groups per model before the final merge.
 _SKETCH_GROUPS = 256
 
 
@@ -160,19 +160,16 @@ def store_differences(stored: DataFrame, delivered: DataFrame, keys: DataFrame)
 
 
 def quantiles(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Each model's finite scores at the given percents, from a mergeable summary."""
-    fractions = [percent / 100 for percent in percents]
-    summary = (
-        scores.where(is_finite("score"))
-        .groupBy("model_id")
-        .agg(
-            F.count("*").alias("scores"),
-            F.percentile_approx("score", fractions, QUANTILE_ACCURACY).alias("score"),
-        )
+    """Each model's finite scores at the given percents, from a sketch in place of a sort."""
+    sketches = _model_sketches(
+        scores.where(is_finite("score")),
+        build=f"kll_sketch_agg_double(score, {QUANTILE_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})",
     )
-    levels = F.inline(F.arrays_zip(F.lit(list(percents)), "score")).alias("percent", "score")
-    return summary.select("model_id", "scores", levels).select(
-        "model_id", "percent", "scores", "score"
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percents]))
+    levels = F.inline(F.arrays_zip(F.lit(list(percents)), values)).alias("percent", "score")
+    return sketches.select("model_id", "model_rows", levels).selectExpr(
+        "model_id", "percent", "model_rows AS scores", "score"
     )
 
 
@@ -183,18 +180,10 @@ def frequent_candidates(scores: DataFrame, share: float) -> DataFrame:
     is off by under 3 / m of the rows; m is chosen to make that less than a quarter of ``share``.
     """
     tracked, reported = round(16 / share), round(2 / share)
-    partial = (
-        scores.where("candidate_id IS NOT NULL")
-        .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
-        .groupBy("model_id", "group")
-        .agg(
-            F.expr("count(*) AS model_rows"),
-            F.expr(f"approx_top_k_accumulate(candidate_id, {tracked}) AS sketch"),
-        )
-    )
-    merged = partial.groupBy("model_id").agg(
-        F.expr("sum(model_rows) AS model_rows"),
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+    merged = _model_sketches(
+        scores.where("candidate_id IS NOT NULL"),
+        build=f"approx_top_k_accumulate(candidate_id, {tracked})",
+        merge=f"approx_top_k_combine(sketch, {tracked})",
     )
     leaders = f"inline(approx_top_k_estimate(sketch, {reported})) AS (candidate_id, estimated_rows)"
     return (
@@ -204,6 +193,17 @@ def frequent_candidates(scores: DataFrame, share: float) -> DataFrame:
     )
 
 
+def _model_sketches(rows: DataFrame, build: str, merge: str) -> DataFrame:
+    """(model_id, model_rows, sketch), merged in two steps so that no task gets every sketch."""
+    grouped = rows.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
+    return (
+        grouped.groupBy("model_id", "group")
+        .agg(F.count("*").alias("model_rows"), F.expr(build).alias("sketch"))
+        .groupBy("model_id")
+        .agg(F.sum("model_rows").alias("model_rows"), F.expr(merge).alias("sketch"))
+    )
+
+
 def _model_classes(scores: DataFrame, models: Sequence[Model]) -> DataFrame:
     rows = [(model.model_id, model.entity_class) for model in models if model.entity_class]
     return small_frame(scores.sparkSession, rows, "model_id bigint, entity_class string")

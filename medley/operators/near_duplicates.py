@@ -42,8 +42,7 @@ def similar_lists(scores: DataFrame, threshold: float, min_size: int) -> DataFra
     matches = _count_shared(_proposals(originals, threshold), members)
     matches = matches.where(f"similarity >= {threshold}D")
     for side in "ab":
-        items = copies.toDF(f"content_{side}", side)
-        matches = spread_join(matches, items, [f"content_{side}"])
+        matches = matches.join(copies.toDF(f"content_{side}", side), f"content_{side}")
     alike = matches.selectExpr(
         "model_id", "least(a, b) AS item_a", "greatest(a, b) AS item_b", "shared", "similarity"
     )

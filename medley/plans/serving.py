@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medley.config import refuse_past_expiry
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import ownership, serving, text_snapshots
@@ -71,6 +72,7 @@ def export_store_commands(
     with folder.new_version() as recording:
         send_updates(updates, record_to(spark, recording), run_at + lifetime)
     if connect:
+        refuse_past_expiry(run_at + lifetime)
         send_updates(updates, connect, run_at + lifetime)
     return recorded_commands(spark, recording)
 

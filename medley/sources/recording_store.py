@@ -1,22 +1,20 @@
 """A stand-in for the serving store that writes down what it is told, for dry runs and audits."""
 
 import json
-import sys
 from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medley.shipping import ship_with_tasks
 from medley.sources.files import Folder
 from medley.sources.store import Connect
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _RECORD_SCHEMA = (
     "store_key string, step int, command string, candidate_id string, score double,"

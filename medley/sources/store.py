@@ -5,7 +5,6 @@
 they follow redis-py, but the library does not depend on it and is tested against stand-ins only.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
 from datetime import datetime
@@ -13,14 +12,13 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medley.shipping import ship_with_tasks
 from medley.sources.schemas import TABLES
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 KEYS_PER_BATCH = 500
 MEMBERS_PER_READ = 10_000

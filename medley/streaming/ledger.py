@@ -1,6 +1,6 @@
 """A table of the events that a stream has taken in, which tells new events from redeliveries."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 from uuid import uuid4
 
@@ -16,7 +16,7 @@ class EventLedger:
 
     A redelivery repeats its whole row, and so falls on the day of the original however late it
     comes. A batch is therefore checked against its own days only, not against all of history.
-    ``_log`` notes when an attempt starts and finishes; one that did not finish is never read.
+    An attempt is noted in ``_finished`` once it is written; without that note it is never read.
     """
 
     def __init__(self, spark: SparkSession, path: str, day: str = "event_day"):
@@ -26,33 +26,38 @@ class EventLedger:
     def admit(self, events: DataFrame, batch_no: int) -> tuple[DataFrame, set[date]]:
         """Store the events that no earlier batch had; return them, and the days of the batch."""
         days = set(events.agg(F.collect_set(self.day)).first()[0])
-        finished = self._folder.values_of("finished", "_log")
+        finished = self._finished_attempts(days)
         attempt = next((name for name in finished if name.startswith(f"{batch_no}-")), None)
         if attempt is None:
             attempt = f"{batch_no}-{uuid4().hex}"
-            new = events.distinct().join(self.read(events, days), "event_id", "left_anti")
-            self._append(new, attempt)
-        return self._read(events, days).where(F.col("attempt") == attempt).drop("attempt"), days
+            known = self._read(events, days, finished)
+            self._append(events.distinct().join(known, "event_id", "left_anti"), attempt)
+        return self._read(events, days, [attempt]), days
 
-    def read(self, like: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """The stored events of some days or of all, with the columns of ``like``."""
-        started = set(self._folder.values_of("started", "_log"))
-        finished = set(self._folder.values_of("finished", "_log"))
-        broken_off = F.col("attempt").isin(started - finished)
-        return self._read(like, days).where(~broken_off).select(*like.columns)
+        return self._read(like, days, self._finished_attempts(days))
 
     def _append(self, events: DataFrame, attempt: str) -> None:
-        self._folder.touch(f"_log/started={attempt}")
         writer = events.withColumn("attempt", F.lit(attempt)).hint("rebalance", self.day).write
         writer.mode("append").partitionBy(self.day, "attempt").parquet(self._folder.path)
-        self._folder.touch(f"_log/finished={attempt}")
-
-    def _read(self, like: DataFrame, days: Iterable[date] | None) -> DataFrame:
-        stored = set(self._folder.values_of(self.day))
-        if days is not None:
-            stored &= {day.isoformat() for day in days}
-        if not stored:
-            return like.limit(0).withColumn("attempt", F.lit(""))
+        self._folder.touch(f"_finished/{attempt}")
+
+    def _day_folders(self, days: Collection[date] | None) -> list[str]:
+        stored = self._folder.values_of(self.day)
+        return [f"{self.day}={d}" for d in stored if days is None or date.fromisoformat(d) in days]
+
+    def _finished_attempts(self, days: Collection[date] | None) -> list[str]:
+        folders = self._day_folders(days)
+        attempts = {name for day in folders for name in self._folder.values_of("attempt", day)}
+        return [name for name in sorted(attempts) if self._folder.exists(f"_finished/{name}")]
+
+    def _read(
+        self, like: DataFrame, days: Collection[date] | None, attempts: list[str]
+    ) -> DataFrame:
+        paths = [f"{self._folder.path}/{folder}" for folder in self._day_folders(days)]
+        if not paths:
+            return like.limit(0)
         schema = StructType(list(like.schema)).add("attempt", StringType())
         reader = like.sparkSession.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/{self.day}={day}" for day in sorted(stored)))
+        return reader.parquet(*paths).where(F.col("attempt").isin(attempts)).select(*like.columns)

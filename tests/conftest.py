@@ -6,10 +6,13 @@ from medley.session import local_session
 from medley.sources.frames import small_frame
 from tests.made_up import messy_tables, write_tables
 
+# The tests run thousands of tiny queries, none long enough to repay the optimising compiler.
+_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(min(os.cpu_count(), 8))
+    session = local_session(4, {"spark.driver.extraJavaOptions": _SHORT_RUN_JVM})
     session.sparkContext.setLogLevel("OFF")
     return session
 

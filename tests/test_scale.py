@@ -57,6 +57,12 @@ def test_a_hot_join_key_is_split_even_between_steps_on_that_key(spark, configure
     assert "skew=true" not in plain_plan
 
 
+def test_the_side_with_the_hot_key_is_never_the_one_that_is_broadcast(spark):
+    few, many = spark.range(100).selectExpr("id % 2 AS id"), spark.range(10**9)
+    assert "BuildLeft" in plan_of(few.join(many, "id"))
+    assert "BuildLeft" not in plan_of(spread_join(few, many, ["id"]))
+
+
 def test_spread_join_matches_keys_of_different_widths_and_never_nulls(frame):
     left = frame("key int", [[1], [2], [None]])
     right = frame("key bigint, found boolean", [(1, True), (None, True)])

@@ -1,15 +1,16 @@
 """The store connector, against stand-in clients. No server is involved."""
 
-import sys
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
-from pyspark import cloudpickle
 
+from medley.config import ConfigurationError
 from medley.defaults import LIFETIME, RUN_AT
 from medley.plans import sql
 from medley.plans.daily import run_all_products
 from medley.plans.inputs import fetch_model_lists, fetch_string_values
+from medley.shipping import ship_with_tasks
 from medley.sources.recording_store import record_to, recorded_commands
 from medley.sources.store import fetch_keys, send_updates
 from medley.sources.tables import Tables
@@ -17,7 +18,7 @@ from medley.sources.workspace import load
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import small_service
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 UPDATES = (
     "store_key string, replaces boolean, members array<struct<candidate_id string, score double>>"
@@ -111,15 +112,18 @@ def test_a_batch_that_breaks_off_leaves_no_trace(spark, out_dir):
 def test_the_daily_run_sends_a_store_what_it_publishes(spark, make_tables, tmp_path):
     recording = str(tmp_path / "a recording")
     connect = record_to(spark, recording)
-    run_all_products(spark, make_tables(**small_service()), cap=2, connect=connect)
+    data_dir, now = make_tables(**small_service()), datetime.now(UTC).replace(microsecond=0)
+    with pytest.raises(ConfigurationError, match="already passed"):
+        run_all_products(spark, data_dir, run_at=now - LIFETIME, connect=connect)
+    run_all_products(spark, data_dir, run_at=now, cap=2, connect=connect)
     assert_same_rows(
         recorded_commands(spark, recording),
         [
             ("out_s1", 1, "delete", None, None, None),
             ("out_s1", 2, "add", "a", 0.875, None),
             ("out_s1", 3, "add", "b", 0.375, None),
-            ("out_s1", 4, "expire", None, None, RUN_AT + LIFETIME),
+            ("out_s1", 4, "expire", None, None, now + LIFETIME),
             ("out_s2", 1, "delete", None, None, None),
-            ("out_s2", 2, "expire", None, None, RUN_AT + LIFETIME),
+            ("out_s2", 2, "expire", None, None, now + LIFETIME),
         ],
     )
