@@ -37,12 +37,20 @@ def blend_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_candidates_per_item(
     spark: SparkSession, data_dir: str, *, cap: int | None = LIST_CAP
 ) -> DataFrame:
-    """Rank each item's best blended candidates with a positive score, for every product."""
+    """The lists that each product would serve now: positive blended scores, best first.
+
+    Ties go to the bytewise smaller id. The cap applies after blending, so no model's list is cut
+    beforehand and negative model scores have their full effect.
+    """
     return best_candidates(blend_all_products(spark, data_dir), cap)
 
 
 def album_singer_lists(spark: SparkSession, data_dir: str, *, cap: int = LIST_CAP) -> DataFrame:
-    """Assemble the keyed, ready-to-serve lists of the album and singer products."""
+    """The album and singer lists in the form that a key-value store takes: one row per key.
+
+    ``members`` holds the best positive candidates in order, and ``cut`` counts those beyond the
+    cap. Only models and catalog ids of the product's own class take part, even where ids coincide.
+    """
     tables = Tables(spark, data_dir)
     blends = [b for b in tables.blends if b.product.entity_class in ("album", "singer")]
     lists = assemble_lists(blend(tables["model_scores"], tables.catalog, blends), cap)
@@ -54,19 +62,31 @@ def album_singer_lists(spark: SparkSession, data_dir: str, *, cap: int = LIST_CA
 
 
 def global_score_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all blended pairs of each product from the lowest score up, to choose thresholds."""
+    """Put all of a product's blended pairs in one order, across items, from the lowest score up.
+
+    ``sort_no`` runs from 1 without gaps, so it tells how many pairs any score threshold would drop.
+    Ties go by item and then by candidate.
+    """
     blended = stage(blend_all_products(spark, data_dir))
     return rank_in_groups(blended, ["product"], ["score", *PAIR], "sort_no")
 
 
 def blend_rescaled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blend after bringing every model's list to the range 0 to 1, so weights mean the same."""
+    """A blend in which no model outweighs the others merely by using larger numbers.
+
+    Each model's list for an item is first stretched to run from 0 to 1; a list whose scores are all
+    equal gets 1. The rows are those of ``blend_all_products``.
+    """
     tables = Tables(spark, data_dir)
     return blend_rescaled(tables["model_scores"], tables.catalog, tables.blends)
 
 
 def blend_rank_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blend by the places that models give candidates, for scores that cannot be compared."""
+    """A blend that trusts only the order of each model's list, not its scores.
+
+    A candidate at place p counts 1 / (60 + p), and equal scores share a place. The rows are those
+    of ``blend_all_products``.
+    """
     tables = Tables(spark, data_dir)
     return blend_by_rank(tables["model_scores"], tables.catalog, tables.blends)
 
@@ -78,10 +98,11 @@ def incremental_reblend(
     out_dir: str | None = None,
     since: datetime = RUN_AT - DAY,
 ) -> DataFrame:
-    """Bring the stored blend up to date with the deliveries from ``since`` on.
+    """Apply the deliveries from ``since`` on to the stored blend, without blending all again.
 
-    The first run stores the blend of all earlier deliveries. Returns the pairs that are new or
-    whose score moved; applying the same deliveries again returns none.
+    The first run stores the blend of all earlier deliveries. Catalog and weights must stay the same
+    from then on. Returns the pairs that are new or whose score moved, with both scores; applying
+    the same deliveries again returns none.
     """
     tables = Tables(spark, data_dir)
     scores = tables["model_scores"]

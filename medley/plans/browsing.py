@@ -20,14 +20,21 @@ def candidate_centrality(
     steps: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
-    """Find where listeners end up when they keep following a product's recommendations."""
+    """Identify the items that autoplay drifts toward: PageRank over each product's served lists.
+
+    Links count in proportion to their scores, and a product's values add up to 1.
+    """
     return graph.centrality(served_lists(Tables(spark, data_dir), run_at, cap), steps, damping)
 
 
 def similar_item_clusters(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Group items that are on each other's first page, to find stations and closed loops."""
+    """Discover natural stations: sets of items tied together by being on each other's first page.
+
+    Chains of such ties count at any length. Every item with a list gets the smallest id in its
+    cluster and the cluster's size.
+    """
     return graph.mutual_clusters(served_lists(Tables(spark, data_dir), run_at, page_size))
 
 
@@ -39,7 +46,11 @@ def browse_distance(
     page_size: int = PAGE_SIZE,
     max_hops: int = 6,
 ) -> DataFrame:
-    """Show what a user can discover within a few clicks of each product's most requested item."""
+    """Map how much of the catalog opens up to someone who starts at a product's favourite item.
+
+    The start is its most requested item that has a list. Every item within ``max_hops`` first pages
+    gets its distance, and the item before it on a shortest way.
+    """
     tables = Tables(spark, data_dir)
     links = served_lists(tables, run_at, page_size)
     links = stage(links.select("product", "source", "item_id", "candidate_id"))

@@ -38,11 +38,12 @@ def run_all_products(
     strict: bool = False,
     connect: Connect | None = None,
 ) -> DataFrame:
-    """Check the configuration, blend and snapshot every product, and publish the lists.
+    """Turn the delivered model scores into the day's published lists, for all products at once.
 
-    Faulty products are reported and skipped; with ``strict``, any problem stops the run. Where two
-    products write one key, the later in the run wins. Returns the new serving table with ranks.
-    Running twice gives the same table as running once.
+    Faulty products are reported and skipped; with ``strict``, any problem in a product stops the
+    run. The others are blended into dated snapshots, and the best positive scores of each list
+    replace what its key held. Where two products write one key, the later in the run wins and the
+    clash is reported. Returns the new serving table with ranks; a rerun returns the same.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -88,11 +89,12 @@ def run_product_from_store(
     lifetime: timedelta = LIFETIME,
     connect: Connect | None = None,
 ) -> DataFrame:
-    """Run one product straight from the key-value store: look up, blend, snapshot and publish.
+    """Publish one product from the lists that its models keep in the key-value store.
 
     Items come from the id files in ``catalog_dir``, which by default are laid out from the
     catalog_lines table. Model lists come from the store_dump table, or with ``connect`` from a live
-    store, which then also receives the result. Returns the serving table with ranks.
+    store, which then also receives the result. Unreadable members are reported, and an unknown
+    product is refused. Returns the serving table under ``out_dir`` with ranks.
     """
     tables = Tables(spark, data_dir)
     chosen = blend_named(tables.blends, product)
@@ -116,9 +118,10 @@ def run_product_from_store(
 def write_daily_snapshots(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Store every product's uncapped blend in its folder for the day, without publishing.
+    """Snapshot the day's blends without publishing them, so that they can be inspected first.
 
-    Returns a summary of each list as read back: its key, its size and its best candidate.
+    Snapshots hold every score, also those of 0 or less. Returns a summary of each list as it is
+    read back: its key, its size and its best candidate.
     """
     tables = Tables(spark, data_dir)
     run = DailyRun(spark, output_dir(spark, out_dir), run_at)
@@ -148,9 +151,10 @@ def backfill_snapshots(
     first_day: date = day_of(RUN_AT) - 6 * DAY,
     last_day: date = day_of(RUN_AT) - 4 * DAY,
 ) -> DataFrame:
-    """Make the snapshots of missed days, each from the scores delivered before it began.
+    """Fill a gap in the snapshot history, from ``first_day`` through ``last_day``.
 
-    Nothing is published. Returns the size and score sum of each stored snapshot that has rows.
+    Each day is blended from the scores that had arrived before it began, under today's catalog and
+    weights. Nothing is published. Returns the size and score sum of each snapshot that has rows.
     """
     tables = Tables(spark, data_dir)
     store = SnapshotStore(spark, f"{output_dir(spark, out_dir)}/snapshots")
@@ -176,9 +180,11 @@ def backfill_snapshots(
 def publish_change_report(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT, cap: int | None = LIST_CAP
 ) -> DataFrame:
-    """Preview the daily run: whether each key would be created, replaced, deleted or kept.
+    """Dry-run the daily publish, to catch a run that would upset too many lists.
 
-    Nothing is written. Each row also tells how many members stay and whether the best one changes.
+    One row per key says whether it would be created, replaced, deleted or kept, how many members it
+    has before, after and on both sides, and whether its first candidate changes. Nothing is
+    written.
     """
     tables = Tables(spark, data_dir)
     blended = blend(tables["model_scores"], tables.catalog, tables.blends)

@@ -11,12 +11,20 @@ from medley.sources.workspace import output_dir, save
 
 
 def feedback_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dashboard table: the funnel by day, source and platform, with all subtotals."""
+    """Precompute every slice of the funnel that a dashboard offers: by day, source and platform.
+
+    Rows count requests, views, clicks, purchases, distinct users and listening time. ``level``
+    names the columns that a row is grouped by, which tells a subtotal from a null value.
+    """
     return engagement.funnel_cube(Tables(spark, data_dir)["feedback_log"])
 
 
 def arm_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users who come back the next day, or within a week, after first meeting a blend."""
+    """Judge blends by whether their users return, which clicks alone do not show.
+
+    Users form cohorts by the source and day of their first request in an experiment. Each cohort
+    counts those who asked again on the next day, and within seven days.
+    """
     return engagement.retention_cohorts(Tables(spark, data_dir)["feedback_log"])
 
 
@@ -28,9 +36,10 @@ def arm_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_source_reach(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each source's daily and weekly users, and the candidates it shows per day.
+    """How many listeners each source reaches per day and week, and how many candidates it shows.
 
-    The daily sketches are kept in ``reach_sketches``; any span of days can be read from them.
+    The counts are estimates over views, with a standard error under 1%. The daily sketches behind
+    them are kept in ``reach_sketches``, so other spans need no second pass over the log.
     """
     sketches = engagement.daily_reach_sketches(Tables(spark, data_dir)["feedback_log"])
     sketches = save(sketches, f"{output_dir(spark, out_dir)}/reach_sketches")
@@ -38,7 +47,11 @@ def approx_source_reach(
 
 
 def unserved_demand(spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT) -> DataFrame:
-    """Find the items that users ask a product for and that it has no live list for."""
+    """List the gaps that users feel: items that are requested from a product without a live list.
+
+    ``reason`` is expired if the key still has rows and absent if not. Requests, users and the time
+    of the last request show which gaps to close first.
+    """
     tables = Tables(spark, data_dir)
     log, served = tables["feedback_log"], tables.served
     return engagement.unmet_requests(log, served, tables.products, run_at)

@@ -13,13 +13,21 @@ from medley.sources.tables import Tables
 
 
 def model_contribution(spark: SparkSession, data_dir: str, *, cap: int = LIST_CAP) -> DataFrame:
-    """Explain each product's published lists: how much of their scores comes from each model."""
+    """Show which models really shape a product's lists, as opposed to what the weights suggest.
+
+    Over the rows that would be published, each model gets the number it scores, the number only it
+    scores, and its part of their summed score.
+    """
     tables = Tables(spark, data_dir)
     return blend_audit.contributions(tables["model_scores"], tables.catalog, tables.blends, cap)
 
 
 def model_ablation(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Show what each product's first pages would lose if one of its models were retired."""
+    """Rehearse the loss of each model, to learn which ones a product cannot do without.
+
+    The product is blended again without the model. Rows count the first pages that vanish and those
+    whose top candidate changes, and give the share of entries that stay on their page.
+    """
     tables = Tables(spark, data_dir)
     return blend_audit.ablation(tables["model_scores"], tables.catalog, tables.blends, page_size)
 
@@ -27,7 +35,11 @@ def model_ablation(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_
 def offline_ranking_quality(
     spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Score each product's fresh first pages against what users have clicked."""
+    """Grade today's blends on past clicks, as a cheap filter before a live experiment.
+
+    A candidate is relevant to an item if someone clicked it there. Each product gets the hit rate,
+    recall, mean reciprocal rank and NDCG of its first pages.
+    """
     tables = Tables(spark, data_dir)
     pages = best_candidates(blend(tables["model_scores"], tables.catalog, tables.blends), page_size)
     return blend_audit.ranking_quality(pages, tables["feedback_log"], tables.products, page_size)
@@ -42,9 +54,10 @@ def weight_sweep(
     steps: int = 8,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Try every split of ``steps`` points between two models, and find the one with most clicks.
+    """Search for the best mix of two models by splitting ``steps`` points in every way.
 
-    The first column, ``<first_model>_weight``, holds the first model's points.
+    Each split gets the number of past song clicks that its first pages contain, and the ``best``
+    has the most. The first column, ``<first_model>_weight``, holds the first model's points.
     """
     tables = Tables(spark, data_dir)
     sweep = blend_audit.sweep_weights(
@@ -62,7 +75,11 @@ def weight_sweep(
 def arm_list_overlap(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Check how different the served first pages of an experiment's arms really are."""
+    """Warn of experiments that cannot show anything because their arms serve the same pages.
+
+    Each two arms get the items that both or only one has a page for, and on shared items the number
+    with the same top candidate and the mean Jaccard overlap.
+    """
     tables = Tables(spark, data_dir)
     return exposure.arm_overlap(served_lists(tables, run_at, page_size), tables.experiments)
 
@@ -70,6 +87,10 @@ def arm_list_overlap(
 def candidate_exposure(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Measure how much of the catalog each product shows, and how far a few hits dominate."""
+    """Tell whether a product spreads attention over the catalog or keeps showing the same hits.
+
+    An item's exposure is the number of first pages that it is on. Per product there are the items
+    exposed at all, the share that goes to the top 1%, and the Gini coefficient.
+    """
     tables = Tables(spark, data_dir)
     return exposure.concentration(served_lists(tables, run_at, page_size), tables.catalog)

@@ -16,9 +16,11 @@ from medley.sources.workspace import output_dir, save
 def assign_users_to_arms(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Split all known users between the arms of each experiment, the same way on every run.
+    """Decide which product each known user gets in each experiment, and store the table.
 
-    Experiments that cannot run assign nobody, and are reported in ``invalid_experiments``.
+    A hash of experiment and user gives one of 10,000 buckets, which the arms share by their rates.
+    Assignments are thus repeatable, and independent between experiments. Experiments that cannot
+    run assign nobody and are reported in ``invalid_experiments``.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -31,14 +33,22 @@ def assign_users_to_arms(
 def route_requests(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Answer logged requests offline: find each user's arm and the page that it now serves."""
+    """Replay the logged requests against today's traffic split and today's lists.
+
+    Each request gets the product of its user's arm, the key that it would read, that list's length
+    and its first page. Anonymous requests and those outside a running experiment get no product.
+    """
     tables = Tables(spark, data_dir)
     log, members = tables["feedback_log"], live(tables.served, run_at)
     return traffic.route(log, members, tables.experiments, tables.products, page_size)
 
 
 def arm_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the users, views, clicks and purchases of each arm, by the blend that was served."""
+    """The scoreboard of the running experiments: users, views, clicks and purchases per arm.
+
+    An event counts for the arm whose product really answered, as told by its source code. Only an
+    event without a source counts for the arm that its user is assigned to.
+    """
     tables = Tables(spark, data_dir)
     return traffic.feedback_by_arm(tables["feedback_log"], tables.experiments)
 
@@ -46,9 +56,11 @@ def arm_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_arm_rates(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Propose traffic rates in proportion to click rates, and count the users they would move.
+    """Suggest shifting traffic toward the arms that get clicked, and tell what that would disturb.
 
-    It is only a proposal, since new rates move users between arms. The configuration stays as is.
+    Of 100 points each arm keeps 1, and the rest follow the click rates. An experiment with an
+    unseen arm or no clicks keeps its rates. ``users_leaving`` counts who would change arms. The
+    proposal is written to ``proposed_rates``; the configuration stays as it is.
     """
     tables = Tables(spark, data_dir)
     proposal = traffic.propose_rates(tables["feedback_log"], tables.experiments)
@@ -56,19 +68,31 @@ def propose_arm_rates(
 
 
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the users seen in each arm are within three standard errors of its share."""
+    """Catch experiments whose arms did not get their share of users, which voids their results.
+
+    An arm is ``suspicious`` if the users logged under its source are more than three binomial
+    standard errors from what its rate leads one to expect.
+    """
     tables = Tables(spark, data_dir)
     return arm_statistics.sample_ratios(tables["feedback_log"], tables.experiments)
 
 
 def arm_crossover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users who were answered by another product than their own; they blur a test."""
+    """Name the users whose requests leaked out of their arm, so that an analysis can exclude them.
+
+    A request is foreign if it was logged under any source but that of the assigned product. Each
+    user with one gets a row with their counts and the time of the first.
+    """
     tables = Tables(spark, data_dir)
     return traffic.crossovers(tables["feedback_log"], tables.experiments)
 
 
 def arm_lift_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each arm's click rate differs from the control's at the 95% level."""
+    """Test each arm's click rate against that of its experiment's first arm, at the 95% level.
+
+    Errors are computed over users, since one user's views are not independent. With fewer than two
+    users on either side there is no verdict.
+    """
     tables = Tables(spark, data_dir)
     return arm_statistics.lift_over_control(tables["feedback_log"], tables.experiments)
 
@@ -94,11 +118,19 @@ def false_alarm_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_play_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% interval on listening time per user, for each blend with at least 100 users."""
+    """Mean listening time per user for each experiment and source, with a 95% interval.
+
+    A few heavy listeners dominate the mean, so the interval comes from resampling users instead of
+    from a formula. It is left out below 100 users, and is the same on every run.
+    """
     return arm_statistics.play_time_intervals(Tables(spark, data_dir)["feedback_log"])
 
 
 def best_arm_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each arm's chance of being the best at turning viewers into buyers."""
+    """Say how sure it is that an arm sells best, as a guide to when an experiment can stop.
+
+    An arm's buying rate is the share of its viewers who purchased, under a uniform prior. The
+    probabilities of an experiment's arms add up to 1, and each is right to about 0.003.
+    """
     tables = Tables(spark, data_dir)
     return arm_statistics.chance_of_best(tables["feedback_log"], tables.experiments)

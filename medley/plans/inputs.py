@@ -17,10 +17,12 @@ from medley.sources.workspace import output_dir, save, stage
 def validate_configuration(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Find faults in products and experiments, and listed models that delivered nothing.
+    """Check the hand-edited configuration, so that a typo does not end in empty lists.
 
-    The problems are written to ``problems`` and returned; a sound configuration has none. With
-    ``strict``, any problem raises an error once the report is written, which can gate a run.
+    Returns one row for each problem of a product or an experiment: unknown classes, models,
+    products and rerank codes; bad or missing weights and rates; models of the wrong class or
+    without scores; and source codes used twice. They are also written to ``problems``. With
+    ``strict``, any problem then raises an error, which can gate a run.
     """
     tables = Tables(spark, data_dir)
     known = product_problems(tables.blends, tables.models) + experiment_problems(tables.experiments)
@@ -36,9 +38,11 @@ def validate_configuration(
 def ingest_model_scores(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Combine all deliveries into a clean score table by model, with bad rows in a quarantine.
+    """Screen what the models delivered, and keep one trustworthy score per model and pair.
 
-    Returns, per model, how many rows were read, rejected for each reason, superseded and accepted.
+    Rows of unregistered models, with a missing id or without a finite score go to
+    ``rejected_scores`` with that verdict. Of the rest, the highest score of each pair goes to
+    ``clean_scores``. Returns per model the number of rows that met each fate.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -54,9 +58,11 @@ def load_catalog_files(
     out_dir: str | None = None,
     catalog_dir: str | None = None,
 ) -> DataFrame:
-    """Read the id files of all classes into one catalog table, counting the lines of each id.
+    """Build the catalog table from text files that hold one id per line.
 
-    The files are in ``catalog_dir``; by default they are laid out from the catalog_lines table.
+    Ids lose surrounding spaces and tabs and nothing else; ``line_count`` shows which were listed
+    more than once. The files are in ``catalog_dir``; by default they are laid out from the
+    catalog_lines table.
     """
     out_dir = output_dir(spark, out_dir)
     if catalog_dir is None:
@@ -73,10 +79,10 @@ def fetch_model_lists(
     out_dir: str | None = None,
     connect: Connect | None = None,
 ) -> DataFrame:
-    """Pull each model's scored list for each catalog item out of the store into a long table.
+    """Copy the models' sorted sets from the store to a table, one row per item and candidate.
 
-    Members that cannot be read go to ``unreadable_members``. With ``connect``, a live store is
-    read in place of the store_dump table.
+    Only catalog items are looked up. Members that are not UTF-8 or have an infinite score go to
+    ``unreadable_members``. With ``connect``, a live store is read in place of the store_dump table.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -90,7 +96,11 @@ def fetch_model_lists(
 def fetch_string_values(
     spark: SparkSession, data_dir: str, *, connect: Connect | None = None
 ) -> DataFrame:
-    """Look up the opaque value that each string-typed model holds for each catalog item."""
+    """Read the models that store plain text for an item instead of a scored list.
+
+    There is one row per such model and catalog item, with the text untouched and a ``status`` of
+    found, missing or wrong_type.
+    """
     tables = Tables(spark, data_dir)
     keys = model_keys(tables.catalog, [m for m in tables.models if m.store_type == "string"])
     store = fetch_keys(keys, connect) if connect else tables["store_dump"]

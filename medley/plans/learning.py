@@ -33,10 +33,11 @@ def learn_blend_weights(
     product: str = "learned_songs",
     test_from: datetime = _TEST_FROM,
 ) -> DataFrame:
-    """Learn weights for the song models from clicks before ``test_from``, and test them after it.
+    """Let clicks choose the weights of the song models; they are not negative and add up to 1.
 
-    ``learned_weights`` gets them as blend_weights rows for ``product``, and ``weights_quality``
-    their area under the ROC curve beside that of equal weights.
+    Views before ``test_from`` train, and later ones only test. ``learned_weights`` gets the result
+    as blend_weights rows for ``product``, and ``weights_quality`` its area under the ROC curve
+    beside that of equal weights.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -54,7 +55,11 @@ def learn_blend_weights(
 def calibrate_model_scores(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store how each song model's raw score maps to a click probability."""
+    """Translate each song model's scores into chances of a click, a scale that all models share.
+
+    Scores are binned in steps of 1/64, and the fitted chance never falls as the score rises. The
+    mapping is stored as ``calibration``.
+    """
     tables = Tables(spark, data_dir)
     views = labelled_views(tables["feedback_log"], tables.products)
     fitted = calibrate(views, tables["model_scores"], song_model_ids(tables.models))
@@ -68,10 +73,11 @@ def learn_click_reranker(
     out_dir: str | None = None,
     test_from: datetime = _TEST_FROM,
 ) -> DataFrame:
-    """Train a personal reranker on views before ``test_from``, and rerank the pages after it.
+    """Learn what makes a user click a song, and reorder the pages shown since ``test_from`` by it.
 
-    The model is saved as ``reranker`` and the predictions come from the saved copy. Its measures on
-    the returned rows go to ``reranker_quality``.
+    Earlier views train a logistic model on model scores, genre taste, singer and the pair's past
+    clicks. It is saved as ``reranker``, and the returned probabilities and ranks come from the
+    saved copy. Its measures on these rows go to ``reranker_quality``.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -101,9 +107,10 @@ def learn_click_reranker(
 def learn_slot_bias(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, iterations: int = 20
 ) -> DataFrame:
-    """Separate the pull of a page position from the appeal of the song in it.
+    """Work out how many clicks a slot earns by its position alone, whatever song is in it.
 
-    Returns each slot's chance of being looked at; the pairs' appeal is stored as ``pair_appeal``.
+    Returns each slot's views, clicks and chance of being looked at. What is left, the appeal of
+    each candidate for each item, is stored as ``pair_appeal``.
     """
     tables = Tables(spark, data_dir)
     views = labelled_views(tables["feedback_log"], tables.products, "slot")
@@ -121,10 +128,10 @@ def learn_factor_similarity(
     dimensions: int = 16,
     iterations: int = 8,
 ) -> DataFrame:
-    """Learn song vectors from who clicked what, and deliver nearest songs as one more model.
+    """Make a song model by matrix factorisation, which links songs even without shared listeners.
 
     The vectors are stored as ``song_vectors``. The result, also stored as ``factor_scores``, is
-    (item_id, candidate_id, score, rank) with the cosine as score.
+    (item_id, candidate_id, score, rank) for each song's ``neighbours``, with the cosine as score.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -141,7 +148,7 @@ def estimate_unlaunched_blend(
     proposals: Sequence[Mapping[int, float]] | None = None,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Predict from the logs the click rate that a song product would get under other weights.
+    """Forecast how other weights would do for a song product, to pick those worth an experiment.
 
     Each proposal maps model ids to weights. By default each of the product's models is doubled in
     turn, and each model that another song product uses is added in turn. One row per proposal, and

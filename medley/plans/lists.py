@@ -26,10 +26,11 @@ def rerank_for_users(
     cap: int = LIST_CAP,
     extra_rules: Mapping[int, personal.RerankRule] | None = None,
 ) -> DataFrame:
-    """Reorder each requested list for the user who asked, by the rerank code of its product.
+    """Personalise the order of the lists that users asked for; no candidate comes or goes.
 
-    Code 1 keeps the order and code 2 scales song scores by the user's taste for their genre.
-    ``extra_rules`` registers more codes. No candidate is added or dropped.
+    The product's rerank code picks the rule: 1 keeps the order, and 2 multiplies a song's score by
+    1 plus the user's taste for its genre. ``extra_rules`` registers more codes. Rows carry the rank
+    before and after.
     """
     tables = Tables(spark, data_dir)
     return personal.rerank(
@@ -52,7 +53,11 @@ def recommend_from_history(
     cap: int = LIST_CAP,
     size: int = 20,
 ) -> DataFrame:
-    """Build a personal list for every user from the served lists of the songs they clicked."""
+    """Suggest songs to each listener, by pooling the served lists of all songs they have clicked.
+
+    A candidate's score is the sum over those lists, and ``supporting_songs`` counts them. Songs
+    that the user has already clicked are left out, and the best ``size`` are kept.
+    """
     tables = Tables(spark, data_dir)
     links = served_lists(tables, run_at, cap, [p for p in tables.products if p.name == product])
     return personal.recommend(listens(tables["feedback_log"], tables.products), links, size)
@@ -66,10 +71,11 @@ def refresh_user_tastes(
     run_at: datetime = RUN_AT,
     period: timedelta = 7 * DAY,
 ) -> DataFrame:
-    """Merge the clicks of the period before ``run_at`` into a stored copy of the user model.
+    """Let the stored genre tastes follow what users clicked in the ``period`` before ``run_at``.
 
-    A period is applied only once, however often the job runs. Returns the whole model, in which
-    ``updated`` marks the rows that this period set.
+    Each taste of a user who clicked moves halfway to that genre's share of their clicks. A period
+    is applied only once, however often the job runs. Returns the whole model, in which ``updated``
+    marks the rows that this period set.
     """
     tables = Tables(spark, data_dir)
     stored = stored_tastes(spark, output_dir(spark, out_dir))
@@ -95,7 +101,11 @@ def diversify_by_singer(
     per_singer: int = 2,
     cap: int = LIST_CAP,
 ) -> DataFrame:
-    """Rerank the served song lists so that no singer fills them."""
+    """Break up monotonous song lists by allowing each singer only ``per_singer`` places.
+
+    A singer keeps their best-ranked songs, and songs without a known singer all stay. The rest
+    close ranks in their old order.
+    """
     tables = Tables(spark, data_dir)
     song_products = [product for product in tables.products if product.entity_class == "song"]
     lists = served_lists(tables, run_at, only=song_products)
@@ -105,14 +115,23 @@ def diversify_by_singer(
 def extend_short_lists(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Fill served lists that are shorter than a page with the candidates of their candidates."""
+    """Find what to append to lists that leave part of the first page blank.
+
+    A short list borrows from the first pages of its own candidates. A borrowed candidate scores the
+    product of the two steps along its best path, whose middle is ``via_id``. Only the additions are
+    returned, ranked after the list's own members.
+    """
     return list_repair.extend(served_lists(Tables(spark, data_dir), run_at, page_size), page_size)
 
 
 def fallback_for_cold_songs(
     spark: SparkSession, data_dir: str, *, product: str = MAIN_PRODUCT, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Give songs that the blend leaves without a list popular songs of their singer or genre."""
+    """Make stopgap lists for songs that no model has anything good to say about yet.
+
+    They get the catalog songs with the most listeners, first by the same singer and then from the
+    same genre; ``reason`` tells which.
+    """
     tables = Tables(spark, data_dir)
     blends = [b for b in tables.blends if b.product.name == product]
     return list_repair.fallback_lists(

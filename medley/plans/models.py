@@ -16,18 +16,30 @@ from medley.sources.tables import Tables
 
 
 def model_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the catalog each model covers, and what it alone adds."""
+    """Tell which models the catalog depends on.
+
+    A model covers an item if it gives it a positive score. Per model this counts the catalog items
+    covered, those that no other model of the class covers, and covered items outside the catalog.
+    """
     tables = Tables(spark, data_dir)
     return model_audit.coverage(tables["model_scores"], tables.catalog, tables.models)
 
 
 def model_score_drift(spark: SparkSession, data_dir: str, *, prior_days: int = 7) -> DataFrame:
-    """Watch each model's daily score level, since a model that shifts would take over its blend."""
+    """Flag days on which a model's scores shifted, which changes its pull in every blend.
+
+    Each model and day of delivery gets the mean and spread of its scores. It has ``drifted`` if the
+    mean is over a quarter of a standard deviation from that of the ``prior_days`` before.
+    """
     return model_audit.drift(Tables(spark, data_dir)["model_scores"], prior_days)
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far two models recommend the same pairs and score them alike."""
+    """Reveal models that add little to a blend because another says the same.
+
+    Each two models of a class with a pair in common get their shared items and pairs, the Jaccard
+    ``overlap`` of their pairs, and the Pearson ``correlation`` of the shared scores.
+    """
     tables = Tables(spark, data_dir)
     return model_audit.agreement(tables["model_scores"], tables.models)
 
@@ -47,23 +59,31 @@ def reconcile_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate each model's score distribution, to guide the choice of weights and thresholds."""
+    """Sketch the range in which each model scores, which weights have to make up for.
+
+    Each ``score`` is a delivered one, whose rank is within about 0.1 points of its ``percent``.
+    """
     return model_audit.quantiles(Tables(spark, data_dir)["model_scores"], percents)
 
 
 def approx_frequent_candidates(
     spark: SparkSession, data_dir: str, *, share: float = 0.002
 ) -> DataFrame:
-    """Find the hub candidates that make up at least ``share`` of a model's rows."""
+    """Spot the few candidates that a model offers for nearly anything.
+
+    All that make up ``share`` of the model's rows are returned, and none below half of that.
+    """
     return model_audit.frequent_candidates(Tables(spark, data_dir)["model_scores"], share)
 
 
 def near_duplicate_lists(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.8, min_size: int = 10
 ) -> DataFrame:
-    """Find items to which a model gives nearly the same candidates, such as reissues of a song.
+    """Detect items that are probably one under two ids, because their lists all but coincide.
 
-    Every returned similarity is exact. A pair right at the threshold is missed once in 500.
+    Lists of one model with at least ``min_size`` candidates are paired if their Jaccard index
+    reaches ``threshold``. Returned values are exact; a pair right at the threshold is missed once
+    in 500.
     """
     return similar_lists(Tables(spark, data_dir)["model_scores"], threshold, min_size)
 
@@ -71,7 +91,11 @@ def near_duplicate_lists(
 def roll_up_song_scores(
     spark: SparkSession, data_dir: str, *, model: str = MAIN_MODEL
 ) -> DataFrame:
-    """Derive album-to-album and singer-to-singer scores from a song model."""
+    """Get album and singer models for free, by adding up the pairs of a song model.
+
+    The score from one album or singer to another is the sum over their song pairs, divided by the
+    first one's number of songs.
+    """
     tables = Tables(spark, data_dir)
     scores = usable(tables["model_scores"], model_ids_named(tables.models, model))
     best = scores.groupBy(*PAIR).agg(F.max("score").alias("score"))
@@ -79,6 +103,10 @@ def roll_up_song_scores(
 
 
 def coclick_similarity(spark: SparkSession, data_dir: str, *, cap: int = LIST_CAP) -> DataFrame:
-    """Turn the feedback log into a song-to-song model, by the share of listeners in common."""
+    """Make a song model from behaviour: songs are alike if the same people click them.
+
+    The score is the Jaccard index of two songs' listeners. Pairs need two listeners in common,
+    every user counts, and each song keeps its best ``cap``.
+    """
     tables = Tables(spark, data_dir)
     return derived_models.shared_listeners(listens(tables["feedback_log"], tables.products), cap)

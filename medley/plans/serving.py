@@ -35,10 +35,10 @@ def publish_text_snapshot(
     cap: int | None = LIST_CAP,
     lifetime: timedelta = LIFETIME,
 ) -> DataFrame:
-    """Load one day's text snapshots into the serving table, and return that with ranks.
+    """Publish a day that exists only as text snapshots. Returns the serving table with ranks.
 
-    A list replaces its key; an empty list only renews the key's expiry. Lines that are not well
-    formed are set aside under ``reports``.
+    A list replaces its key by its best positive members; an empty list only renews the key's
+    expiry. Lines that are not well formed are set aside under ``reports``.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -62,10 +62,11 @@ def export_store_commands(
     lifetime: timedelta = LIFETIME,
     connect: Connect | None = None,
 ) -> DataFrame:
-    """Send one day's text snapshots to a sorted-set store as delete, add and expire commands.
+    """Push a day's text snapshots to a sorted-set store, or rehearse doing so.
 
-    The commands always go to a recording stand-in, and what it received is returned. With
-    ``connect`` they then also go to that store; without it the job is a dry run.
+    Per key there is a delete unless its list is empty, an add for each served member, and an
+    expire. The commands always go to a recording stand-in, and what it received is returned. With
+    ``connect`` they then also go to that store.
     """
     updates = text_snapshots.day_updates(Tables(spark, data_dir)["snapshot_lines"], run_day, cap)
     folder = Folder(spark, f"{output_dir(spark, out_dir)}/store_commands/run_date={run_day}")
@@ -89,10 +90,12 @@ def roll_back_product(
     cap: int = LIST_CAP,
     lifetime: timedelta = LIFETIME,
 ) -> DataFrame:
-    """Undo one product's publish of one day by restoring its keys from earlier snapshots.
+    """Take back what one product published on ``run_day``, after that turned out to be bad.
 
-    These are the text snapshots, or with ``snapshot_dir`` those that daily runs wrote there.
-    Returns the whole serving table, in which ``restored`` marks the rows that were brought back.
+    Each key of that day returns to its newest earlier list, with the expiry it would have had, or
+    is removed if it has none. Lists come from the text snapshots, or from those under
+    ``snapshot_dir``. Returns the live serving table, in which ``restored`` marks what was brought
+    back.
     """
     tables = Tables(spark, data_dir)
     history = snapshot_history(tables, snapshot_dir, product)
@@ -109,7 +112,11 @@ def expire_served_keys(
     run_at: datetime = RUN_AT,
     notice: timedelta = 7 * DAY,
 ) -> DataFrame:
-    """Sweep expired rows out of the serving table, and tell per key what went and what is next."""
+    """Evict expired rows from the serving table, and warn of lists that will lapse soon.
+
+    Returns per key its expired and live rows, its next expiry, and a ``status``: expired,
+    no_expiry, expiring within ``notice``, or live.
+    """
     initial = Tables(spark, data_dir).served
     table = serving_table(spark, output_dir(spark, out_dir), initial)
     served = table.read()
@@ -118,9 +125,11 @@ def expire_served_keys(
 
 
 def purge_delisted(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Remove lists that no product owns any more, and candidates that have left the catalog.
+    """Stop serving what has been withdrawn, without waiting for it to expire.
 
-    The removed rows are returned with their reason, and kept under ``purged``.
+    A row goes if no product and catalog item account for its key (orphan_key), or if its candidate
+    has left the catalog (delisted_candidate). The removed rows are returned and kept under
+    ``purged``.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
@@ -134,7 +143,11 @@ def purge_delisted(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def export_json_lines(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Write the live lists as text with one JSON line per key, and return what is read back."""
+    """Hand the live lists to other systems as JSON Lines, under ``json_lines``.
+
+    Each line holds a key and all its members, best first, so a list must fit in a task's memory.
+    Returns the export as it reads back.
+    """
     out_dir = output_dir(spark, out_dir)
     served = serving_table(spark, out_dir, Tables(spark, data_dir).served).read()
     lists = serving.whole_lists(serving.live(served, run_at))
@@ -145,7 +158,11 @@ def export_json_lines(
 def reconcile_store(
     spark: SparkSession, data_dir: str, *, run_day: date = _LAST_PUBLISHED_DAY
 ) -> DataFrame:
-    """Compare the served lists with a day's text snapshots, to find lost, partial or stale ones."""
+    """Audit whether the publish of ``run_day`` really arrived in the serving table.
+
+    For each key in that day's text snapshots, the positive scores are set against the served rows,
+    and members are counted as matching, changed, missing or extra.
+    """
     tables = Tables(spark, data_dir)
     lines = text_snapshots.lines_of_day(tables["snapshot_lines"], run_day)
     lists = text_snapshots.newest_lists(text_snapshots.snapshot_lists(lines), serving.KEY)
@@ -155,13 +172,21 @@ def reconcile_store(
 def tag_served_sources(
     spark: SparkSession, data_dir: str, *, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Label each live served candidate with its product, item, rank and feedback source code."""
+    """Trace each live served row back to its product and item, so that feedback can be joined on.
+
+    Rows get their rank in the list and the ``source`` code that the product logs under. Keys that
+    no product accounts for are left out.
+    """
     tagged = served_lists(Tables(spark, data_dir), run_at)
     return tagged.select("product", "item_id", "candidate_id", "source", "score", "rank")
 
 
 def output_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that two products would both write, and which of them would win."""
+    """Expose product templates that can spell the same key for different items.
+
+    This happens when one prefix extends another and ids contain underscores. There is one row per
+    claim to such a key; the product that runs last ``wins``.
+    """
     tables = Tables(spark, data_dir)
     claims = ownership.key_claims(tables.catalog, tables.products)
     return ownership.contested_keys(claims, tables.products)

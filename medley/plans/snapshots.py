@@ -22,10 +22,11 @@ from medley.sources.workspace import output_dir, save
 def import_text_snapshots(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Migrate printed-tuple snapshots into typed folders by product and day, and return their rows.
+    """Convert the text snapshots of earlier runs to Parquet, one folder per product and day.
 
     Lines that are not well formed go to ``rejected_lines``. A key written twice in a folder keeps
-    its last list, and an id listed twice keeps its highest score.
+    its last list, and an id listed twice keeps its highest score. Returns the stored rows with
+    ranks.
     """
     lines = Tables(spark, data_dir)["snapshot_lines"]
     out_dir = output_dir(spark, out_dir)
@@ -40,7 +41,11 @@ def import_text_snapshots(
 
 
 def latest_list_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the snapshot history to the newest list under each key, whole and uncapped."""
+    """The last non-empty list that any text snapshot holds for each key, whole and uncapped.
+
+    The latest day wins, and on one day the line written last. ``versions`` counts the key's lists
+    over all products and days.
+    """
     lists = snapshot_lists(Tables(spark, data_dir)["snapshot_lines"])
     return list_members(newest_lists(lists, ["store_key"])).select(
         "store_key", "candidate_id", "product", "run_date", "score", "rank", "versions"
@@ -50,7 +55,12 @@ def latest_list_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_churn(
     spark: SparkSession, data_dir: str, *, snapshot_dir: str | None = None
 ) -> DataFrame:
-    """Measure how much each product's lists change from one snapshot to the next."""
+    """Track how stable a product's lists are, since a sudden upheaval points to a broken input.
+
+    Each snapshot is set against the product's previous one, counting positive scores only: keys
+    that came, went and stayed, and for those that stayed, changed first candidates, members that
+    came and went, and the mean Jaccard overlap.
+    """
     return history.churn(snapshot_history(Tables(spark, data_dir), snapshot_dir))
 
 
@@ -61,7 +71,11 @@ def member_history(
     out_dir: str | None = None,
     snapshot_dir: str | None = None,
 ) -> DataFrame:
-    """Write a history that tells from when to when each candidate was in each list."""
+    """Condense the snapshots to validity intervals, to answer what a list held on any date.
+
+    There is one row per unbroken stay of a candidate in a list, with its best rank. ``valid_to`` is
+    the first snapshot without it, or null if it is still in. Stored as ``member_history``.
+    """
     snapshots = snapshot_history(Tables(spark, data_dir), snapshot_dir)
     intervals = history.membership_intervals(snapshots)
     return save(intervals, f"{output_dir(spark, out_dir)}/member_history")

@@ -35,7 +35,11 @@ def stream_blend_refresh(
     product: str = MAIN_PRODUCT,
     cap: int = LIST_CAP,
 ) -> DataFrame:
-    """Keep one product's ranked lists current while model deliveries stream in."""
+    """Update a product's lists as scores arrive, instead of once a day.
+
+    Each batch replaces the stored lists of the items that it touches. In the end they equal the
+    product's rows in ``top_candidates_per_item``.
+    """
     tables, home = Tables(spark, data_dir), f"{output_dir(spark, out_dir)}/blend_refresh"
     refresh = BlendRefresh(home, tables.catalog, blend_named(tables.blends, product), cap)
     _catch_up(tables, "model_scores", refresh, home, batches)
@@ -52,9 +56,10 @@ def stream_publish_snapshots(
     cap: int = LIST_CAP,
     lifetime: timedelta = LIFETIME,
 ) -> DataFrame:
-    """Build up serving lists from text snapshot lines as they arrive, or restore a lost store.
+    """Publish text snapshots line by line as they come, or replay them all to rebuild the lists.
 
-    Each key holds its latest line, and expires ``lifetime`` after that line's day.
+    Each key holds its latest non-empty line, and expires ``lifetime`` after that line's day. Lines
+    that are not well formed go to a quarantine. Returns the rows that are live at ``run_at``.
     """
     home = f"{output_dir(spark, out_dir)}/snapshot_publisher"
     publisher = SnapshotPublisher(spark, home, cap, lifetime)
@@ -70,9 +75,10 @@ def stream_feedback_ingest(
     batches: int = _BATCHES,
     late_after: timedelta = _LATE_AFTER,
 ) -> DataFrame:
-    """Collect feedback into a clean table by day, without redeliveries and with bad events aside.
+    """Turn the raw feedback into a table that analysts can trust: by day, with each event once.
 
-    Returns the verdict on each event, its day, and whether it arrived late.
+    Events without a time, from the future, with an unknown action or with a missing id go to a
+    quarantine. Returns the verdict on each event, its day, and whether it arrived late.
     """
     home = f"{output_dir(spark, out_dir)}/feedback_intake"
     intake = FeedbackIntake(spark, home, late_after)
@@ -88,7 +94,7 @@ def stream_hourly_feedback(
     batches: int = _BATCHES,
     late_after: timedelta = _LATE_AFTER,
 ) -> DataFrame:
-    """Monitor running experiments with hourly views, clicks and click rate for each source.
+    """Keep hourly views, clicks and purchases per experiment and source, to see a bad arm early.
 
     An event is left out only if the collector got it more than ``late_after`` after it happened.
     """
@@ -106,7 +112,11 @@ def stream_click_attribution(
     batches: int = _BATCHES,
     window: timedelta = _HALF_HOUR,
 ) -> DataFrame:
-    """Tie each click to the view that led to it, even if the view arrives after the click."""
+    """Credit each click to the source and slot in which its candidate was last seen.
+
+    That is the latest view in the same request, at most ``window`` earlier. A view counts even if
+    it is delivered long after its click; until then the click has nulls.
+    """
     home = f"{output_dir(spark, out_dir)}/click_attribution"
     attribution = ClickAttribution(spark, home, window)
     _catch_up(Tables(spark, data_dir), "feedback_log", attribution, home, batches)
@@ -121,7 +131,11 @@ def stream_listening_sessions(
     batches: int = _BATCHES,
     gap: timedelta = _HALF_HOUR,
 ) -> DataFrame:
-    """Cut each user's feedback into sessions wherever they pause for longer than ``gap``."""
+    """Keep a table of listening sessions, which end when a user pauses for longer than ``gap``.
+
+    Each has its span, events, clicks, listening time and first source. Late events may extend a
+    session or unite two.
+    """
     home = f"{output_dir(spark, out_dir)}/listening_sessions"
     sessions = ListeningSessions(spark, home, gap)
     _catch_up(Tables(spark, data_dir), "feedback_log", sessions, home, batches)

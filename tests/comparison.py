@@ -18,9 +18,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     return pa.table(connection.sql(statement))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; floats may differ by rounding."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _shape(found.schema) == _shape(expected.schema)
     assert found.num_rows == expected.num_rows
     found, expected = _in_order(found), _in_order(expected)

@@ -12,7 +12,7 @@ _SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCac
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(4, {"spark.driver.extraJavaOptions": _SHORT_RUN_JVM})
+    session = local_session(8, {"spark.driver.extraJavaOptions": _SHORT_RUN_JVM})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement of its result returns exactly that."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from medley.operators.ranking import SLICE_ROWS_SETTING
@@ -9,32 +11,58 @@ from tests.comparison import assert_same_table, run_sql
 WITHOUT_STATEMENT = sorted(set(JOBS) - set(sql.names()))
 
 
-@pytest.mark.parametrize("job", sql.names())
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_same_table(JOBS[job](spark, sample_dir), run_sql(sample_dir, sql.statement(job)))
+def run_selected_jobs(request, spark, data_dir) -> dict[str, Future]:
+    """Run the jobs of a class's selected tests side by side, since each mostly waits."""
+
+    def run(job):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, sample_dir):
+        return run_selected_jobs(request, spark, sample_dir)
+
+    @pytest.mark.parametrize("job", sql.names())
+    def test_result(self, results, sample_dir, job):
+        assert_same_table(results[job].result(), run_sql(sample_dir, sql.statement(job)))
+
 
+class TestMessyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, messy_dir):
+        """With the plans that large data would get, and in an awkward time zone."""
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set(SLICE_ROWS_SETTING, "100")
+        return run_selected_jobs(request, session, messy_dir)
 
-@pytest.mark.parametrize("job", sql.names())
-def test_on_messy_tables_with_the_plans_of_large_data(spark, messy_dir, configure, job):
-    configure(
-        {
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            SLICE_ROWS_SETTING: "100",
-        }
-    )
-    expected = run_sql(messy_dir, sql.statement(job))
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[job](spark, messy_dir), expected)
+    @pytest.mark.parametrize("job", sql.names())
+    def test_result(self, results, messy_dir, job):
+        expected = run_sql(messy_dir, sql.statement(job))
+        assert expected.num_rows > 0
+        assert_same_table(results[job].result(), expected)
 
 
-@pytest.mark.parametrize("job", sql.names())
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_table(JOBS[job](spark, empty_dir), run_sql(empty_dir, sql.statement(job)))
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_dir):
+        return run_selected_jobs(request, spark, empty_dir)
 
+    @pytest.mark.parametrize("job", sql.names())
+    def test_result(self, results, empty_dir, job):
+        assert_same_table(results[job].result(), run_sql(empty_dir, sql.statement(job)))
 
-@pytest.mark.parametrize("job", WITHOUT_STATEMENT)
-def test_other_jobs_invent_nothing_on_empty_tables(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
-    counter = {"continue_run": "snapshot_rows", "estimate_unlaunched_blend": "views"}.get(job)
-    assert (result.where(f"{counter} > 0") if counter else result).collect() == []
+    @pytest.mark.parametrize("job", WITHOUT_STATEMENT)
+    def test_other_jobs_invent_nothing(self, results, job):
+        counter = {"continue_run": "snapshot_rows", "estimate_unlaunched_blend": "views"}.get(job)
+        assert all(counter and row[counter] == 0 for row in results[job].result().to_pylist())
