@@ -9,6 +9,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +80,9 @@ class DailyRun:
         for faulty in filter(lambda b: b.faults, blends):
             log.warning("skipping product %s: %s", faulty.product.name, ", ".join(faulty.faults))
 
-    def report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write one of the day's reports and return it."""
-        return save(rows, f"{self.out_dir}/reports/{name}/run_date={self.run_date}")
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Write one of the day's reports."""
+        save(rows, f"{self.out_dir}/reports/{name}/run_date={self.run_date}")
 
     def snapshot(self, blended: DataFrame, products: Sequence[Product]) -> None:
         """Replace the day's snapshots of ``products`` by their blended rows."""
@@ -128,8 +129,7 @@ class DailyRun:
         attempt = max(attempts.values(), default=0) + bool(pending)
 
         todo = pending[:max_products]
-        size = products_per_step or max(len(todo), 1)
-        for step in (todo[start : start + size] for start in range(0, len(todo), size)):
+        for step in batched(todo, products_per_step or max(len(todo), 1)):
             products = [b.product for b in step]
             self.snapshot(blend(scores, catalog, step), products)
             sizes = self._snapshot_sizes(products).withColumn("attempt", F.lit(attempt))

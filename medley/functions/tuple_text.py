@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 # The line format. Every quantifier is possessive, so a match takes linear time and constant
 # stack on lines of any length.
 _NAME = r"[^'\\]++"
-_NUMBER = r"-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
-_PAIR = rf"\('{_NAME}', {_NUMBER}\)"
+_PAIR = rf"\('{_NAME}', SCORE\)"
 _LINE = rf"\A[ \t]*+\('{_NAME}', \[(?:{_PAIR}(?:, {_PAIR})*+)?+\]\)[ \t]*+\z"
+_ANY_NUMBER = r"-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+# Numbers that cannot overflow. A line with only these is valid without any being converted.
+_MODEST_NUMBER = r"-?+[0-9]{1,99}+(?:\.[0-9]++)?+(?:e-[0-9]++)?+"
 
 _KEY_AND_PAIRS = r"(?s)\('([^']++)', \[(.*)\]\)"
 _ID_AND_SCORE = r"\('([^']++)', ([^)]++)\)"
@@ -20,7 +22,11 @@ _ID_AND_SCORE = r"\('([^']++)', ([^)]++)\)"
 def is_well_formed(line: Column) -> Column:
     """Whether a line has the exact format and no score so large that it overflows."""
     overflows = F.arrays_overlap(_scores(pairs_of(line)), F.lit([float("inf"), float("-inf")]))
-    return F.when(line.rlike(_LINE), ~overflows).otherwise(False)
+    return (
+        F.when(line.rlike(_LINE.replace("SCORE", _MODEST_NUMBER)), True)
+        .when(line.rlike(_LINE.replace("SCORE", _ANY_NUMBER)), ~overflows)
+        .otherwise(False)
+    )
 
 
 def key_of(line: Column) -> Column:
@@ -40,6 +46,7 @@ def members_of(pairs: Column) -> Column:
     """
     ids = F.regexp_extract_all(pairs, F.lit(_ID_AND_SCORE), 1)
     by_id = F.sort_array(F.arrays_zip(ids.alias("id"), _scores(pairs).alias("score")), asc=False)
+    # Passing the array through a lambda lets it be used twice but computed once.
     distinct = F.transform(F.array(by_id), _first_of_each_id)[0]
     return F.transform(
         F.sort_array(distinct),

@@ -14,7 +14,7 @@ MIN_SHARED_USERS = 2
 
 # The songs of users with more than this many are not paired up. Such users get a bit in a mask
 # instead, of which there are 63; any further ones are paired in tiles like everybody else.
-HEAVY_USER_SONGS = 1_000
+HEAVY_USER_SONGS = 256
 _MASK_BITS = 63
 
 
@@ -121,6 +121,5 @@ def _heavy_only_pairs(songs: DataFrame, cap: int) -> DataFrame:
     )
     offers = leaders.selectExpr("mask AS other_mask", "song_id AS candidate_id")
     offers = spread_join(matches, offers, ["other_mask"])
-    return spread_join(marked, offers, ["mask"]).selectExpr(
-        "song_id AS item_id", "candidate_id", "0L AS ordinary_users"
-    ).where("item_id <> candidate_id")
+    pairs = spread_join(marked, offers, ["mask"]).where("song_id <> candidate_id")
+    return pairs.selectExpr("song_id AS item_id", "candidate_id", "0L AS ordinary_users")

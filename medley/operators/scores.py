@@ -30,8 +30,8 @@ def best_scores(scores: DataFrame, *carried: str) -> DataFrame:
 def screen_deliveries(scores: DataFrame, models: Iterable[Model]) -> tuple[DataFrame, DataFrame]:
     """Split deliveries into a clean table and rejected rows.
 
-    The clean table has the best score of each model, item and candidate, the time when that score
-    first came, and the number of ``deliveries`` behind it. Rejected rows carry a ``verdict``.
+    The clean table has the best score of each model, item and candidate, the number of its
+    ``deliveries`` and the time of the last. Rejected rows carry a ``verdict``.
     """
     model_ids = [model.model_id for model in models]
     verdict = (
@@ -44,10 +44,10 @@ def screen_deliveries(scores: DataFrame, models: Iterable[Model]) -> tuple[DataF
         usable(scores, model_ids)
         .groupBy("model_id", *PAIR)
         .agg(
-            F.expr("min(struct(-score AS cost, loaded_at)) AS best"),
-            F.expr("count(*) AS deliveries"),
+            F.max("score").alias("score"),
+            F.max("loaded_at").alias("loaded_at"),
+            F.count("*").alias("deliveries"),
         )
-        .selectExpr("model_id", *PAIR, "-best.cost AS score", "best.loaded_at", "deliveries")
     )
     return clean, rejected
 

@@ -1,4 +1,7 @@
-"""The input tables under one folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables under one folder, each a Parquet file or folder named ``<table>.parquet``.
+
+A configuration table may instead be ``<table>.csv`` with a header line, which is easier to edit.
+"""
 
 from collections import defaultdict
 from functools import cached_property
@@ -16,6 +19,7 @@ from medley.config import (
     Product,
 )
 from medley.sources.catalog_files import catalog_ids
+from medley.sources.files import Folder
 from medley.sources.schemas import TABLES
 from medley.sources.stored import serving_table, stored_tastes
 
@@ -88,7 +92,12 @@ class Tables:
         return [Experiment(name, tuple(arms[name])) for name in sorted(arms)]
 
     def _configuration(self, table: str, order: str) -> list[Row]:
-        rows = self[table].take(MAX_CONFIGURATION_ROWS + 1)
+        if Folder(self.spark, self.data_dir).exists(f"{table}.csv"):
+            reader = self.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+            source = reader.csv(f"{self.data_dir}/{table}.csv", TABLES[table])
+        else:
+            source = self[table]
+        rows = source.take(MAX_CONFIGURATION_ROWS + 1)
         if len(rows) > MAX_CONFIGURATION_ROWS:
             raise ConfigurationError(f"{table} has more than {MAX_CONFIGURATION_ROWS} rows")
         return sorted(rows, key=lambda row: row[order])

@@ -66,12 +66,16 @@ class VersionedTable:
         ``matching`` holds key columns. It is applied before versions are merged, so the rest of
         the table is scanned but not regrouped.
         """
-        base, changes = self._sources()
-        if matching is not None:
-            base = spread_join(base, matching, matching.columns, "left_semi")
-            if changes is not None:
-                changes = spread_join(changes, matching, matching.columns, "left_semi")
-        return self._apply(base, None if changes is None else self._newest(changes))
+        current = self._current()
+        base = self._initial
+        if current and current[0].is_full:
+            base = self.spark.read.schema(self.schema).parquet(self._path(current.pop(0)))
+        base = _matching(base, matching).select(*self._initial.columns)
+        if not current:
+            return base
+        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, version_no bigint")
+        changes = _matching(reader.parquet(*map(self._path, current)), matching)
+        return self._apply(base, self._newest(changes) if len(current) > 1 else changes)
 
     def replace(self, rows: DataFrame, label: str) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
@@ -115,26 +119,14 @@ class VersionedTable:
                 break
         return current
 
-    def _sources(self) -> tuple[DataFrame, DataFrame | None]:
-        current = self._current()
-        base = self._initial
-        if current and current[0].is_full:
-            base = self.spark.read.schema(self.schema).parquet(self._path(current.pop(0)))
-        if not current:
-            return base, None
-        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, version_no bigint")
-        return base, reader.parquet(*map(self._path, current))
-
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self._initial.columns if name not in self.key]
         newest = F.max_by(F.struct(*values, REMOVED), "version_no").alias("newest")
         return changes.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
 
-    def _apply(self, base: DataFrame, changes: DataFrame | None) -> DataFrame:
-        if changes is not None:
-            untouched = base.join(changes, self.key, "left_anti")
-            base = untouched.unionByName(changes.where(f"NOT {REMOVED}").drop(REMOVED))
-        return base.select(*self._initial.columns)
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = base.join(changes, self.key, "left_anti").select(*base.columns)
+        return untouched.unionByName(changes.where(f"NOT {REMOVED}").select(*base.columns))
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         # Unfinished folders count too, so a new version never lands on what a failure left.
@@ -151,3 +143,7 @@ class VersionedTable:
 
     def _path(self, version: _Version) -> str:
         return f"{self._folder.path}/{version.name}"
+
+
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else spread_join(rows, keys, keys.columns, "left_semi")

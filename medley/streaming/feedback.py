@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medley.functions.times import DAY, micros, micros_between, utc_date, utc_hour
+from medley.functions.times import DAY, micros, micros_between, start_of, utc_date, utc_hour
 from medley.operators import timelines
 from medley.operators.events import ACTIONS, LISTENED, action_counts, having
 from medley.operators.joins import spread_join
@@ -143,8 +143,11 @@ class ListeningSessions:
             F.expr(LISTENED).alias("play_seconds"),
             utc_date("event_time").alias("event_day"),
         )
-        new, _ = self.ledger.admit(timed, batch_no)
-        stored = self.sessions.read(new.select("user_id"))
+        new, days = self.ledger.admit(timed, batch_no)
+        if not days:
+            return
+        within_reach = F.col("ended_at") >= F.lit(start_of(min(days))) - self.gap
+        stored = self.sessions.read(new.select("user_id")).where(within_reach)
         merged = timelines.merge_sessions(stored, timelines.session_pieces(new, self.gap), self.gap)
         # A session is written under its start; stored starts that it swallowed are deleted.
         keys = F.expr("explode(array_union(array(started_at), absorbed))")

@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import pytest
 
-from medley.operators import derived_models
 from medley.operators.derived_models import shared_listeners
 from medley.operators.near_duplicates import similar_lists
 from medley.plans import sql
@@ -44,7 +43,7 @@ def test_shared_listeners_are_exact_with_any_number_of_crawlers(frame, crawlers)
 
 
 def test_two_crawlers_of_a_large_catalog_are_never_paired_up(spark):
-    songs = 40 * derived_models.HEAVY_USER_SONGS
+    songs = 40_000
     history = spark.range(2 * songs).selectExpr("id % 2 AS user_id", "string(id div 2) AS song_id")
     assert shared_listeners(history, cap=2).where("score = 1").count() == 2 * songs
 

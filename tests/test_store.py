@@ -8,7 +8,7 @@ import pytest
 from medley.config import ConfigurationError
 from medley.defaults import LIFETIME, RUN_AT
 from medley.plans import sql
-from medley.plans.daily import run_all_products
+from medley.plans.daily import run_all_products, run_product_from_store
 from medley.plans.inputs import fetch_model_lists, fetch_string_values
 from medley.shipping import ship_with_tasks
 from medley.sources.recording_store import record_to, recorded_commands
@@ -52,6 +52,51 @@ class DictionaryClient:
         self.answers = []
 
 
+class ReadWriteClient(DictionaryClient):
+    """Also takes transactions, and passes them to a recording."""
+
+    def __init__(self, content, record):
+        super().__init__(content)
+        self.recorder = record()
+
+    def pipeline(self, transaction):
+        return self.recorder.pipeline() if transaction else super().pipeline(transaction)
+
+
+def test_a_product_runs_on_nothing_but_a_store_id_files_and_csv_settings(spark, tmp_path):
+    files = {
+        "model_registry.csv": "model_id,model_name,model_version,source,store_type,key_template\n"
+        "18,first,,1,zset,first_songid\n19,second,,1,zset,second_songid\n",
+        "blend_products.csv": "product,entity_class,key_template,source,rerank_mode,run_order\n"
+        "mix,song,mix_songid,23,2,0\n",
+        "blend_weights.csv": "product,entry_no,model_id,weight\nmix,0,18,3\nmix,1,19,\n",
+        "ids/entity_class=song/songs.txt": "s1\ns2\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    content = {"first_s1": [(b"a", 1.0), (b"zero", 0.0)], "second_s1": [(b"a", 0.5), (b"b", 1.0)]}
+    recording = str(tmp_path / "recording")
+
+    run_product_from_store(
+        spark,
+        str(tmp_path),
+        product="mix",
+        catalog_dir=str(tmp_path / "ids"),
+        run_at=datetime.now(UTC),
+        connect=partial(ReadWriteClient, content, record_to(spark, recording)),
+    )
+    assert_same_rows(
+        recorded_commands(spark, recording).drop("expires_at"),
+        [
+            ("mix_s1", 1, "delete", None, None),
+            ("mix_s1", 2, "add", "a", 0.875),
+            ("mix_s1", 3, "add", "b", 0.25),
+            ("mix_s1", 4, "expire", None, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize("job", [fetch_model_lists, fetch_string_values])
 def test_a_live_store_gives_the_same_as_its_dump(spark, messy_dir, job):
     content = {
