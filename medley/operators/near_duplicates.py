@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medley.operators.joins import spread_join, tiled_pairs
+from medley.operators.ranking import rank_in_groups
 from medley.operators.scores import usable
 from medley.sources.workspace import stage
 
@@ -21,6 +22,10 @@ _LIST = ["item_id", "model_id"]
 BAND_HASHES = 4
 MISS_CHANCE = 0.002
 
+# Unrelated lists land in one bucket when a few hub candidates decide a band. A bucket with more
+# lists than this is not paired up as it is, but divided further by the lists' rare members.
+MAX_BUCKET_LISTS = 64
+
 
 def similar_lists(scores: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """(model_id, item_a, item_b, shared, similarity) where the Jaccard index reaches ``threshold``.
@@ -39,8 +44,8 @@ def similar_lists(scores: DataFrame, threshold: float, min_size: int) -> DataFra
     originals = stage(originals.join(suspects, _LIST))
     copies = lists.select("content", "item_id")
 
-    matches = _count_shared(_proposals(originals, threshold), members)
-    matches = matches.where(f"similarity >= {threshold}D")
+    proposals = _proposals(_buckets(originals, members, threshold), threshold)
+    matches = _count_shared(proposals, members).where(f"similarity >= {threshold}D")
     for side in "ab":
         matches = matches.join(copies.toDF(f"content_{side}", side), f"content_{side}")
     alike = matches.selectExpr(
@@ -87,8 +92,12 @@ def _signatures(delivered: DataFrame, band_count: int, min_size: int) -> DataFra
 def _suspects(signatures: DataFrame) -> DataFrame:
     """The lists that agree with some other list in a band, with just those bands."""
     banded = signatures.selectExpr(*_LIST, "explode(bands) AS band")
-    shared = spread_join(banded, banded.groupBy("band").count().where("count > 1"), ["band"])
-    return shared.groupBy(*_LIST).agg(F.collect_set("band").alias("bands"))
+    return _in_company(banded).groupBy(*_LIST).agg(F.collect_set("band").alias("bands"))
+
+
+def _in_company(banded: DataFrame) -> DataFrame:
+    """The rows that share their band with others, with the ``count`` of all that have it."""
+    return spread_join(banded, banded.groupBy("band").count().where("count > 1"), ["band"])
 
 
 def _contents(members: DataFrame) -> DataFrame:
@@ -98,14 +107,34 @@ def _contents(members: DataFrame) -> DataFrame:
     return members.groupBy(*_LIST).agg(F.count("*").alias("size"), content)
 
 
-def _proposals(originals: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of lists that agree in a band and are close enough in size."""
-    banded = originals.selectExpr(
-        "struct(item_id, model_id, size, content) AS member", "explode(bands) AS band"
-    )
-    buckets = banded.groupBy("band").count().where("count > 1")
+def _buckets(originals: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The lists by ``band``, with overfull buckets divided in a way that parts no similar pair."""
+    banded = _in_company(originals.withColumn("band", F.explode("bands")).drop("bands"))
+    overfull = banded.where(f"count > {MAX_BUCKET_LISTS}").drop("count")
+    if overfull.isEmpty():
+        return banded
+    sized = spread_join(members, overfull.select(*_LIST, "size").distinct(), _LIST)
+    divided = spread_join(_rarest_members(sized, threshold), overfull, _LIST)
+    divided = divided.withColumn("band", F.xxhash64("band", "candidate_id")).drop("candidate_id")
+    return banded.where(f"count <= {MAX_BUCKET_LISTS}").unionByName(_in_company(stage(divided)))
+
+
+def _rarest_members(members: DataFrame, threshold: float) -> DataFrame:
+    """So many of each list's rarest members that two similar lists must have one in common.
+
+    This is the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006.
+    """
+    counted = stage(spread_join(members, members.groupBy("candidate_id").count(), ["candidate_id"]))
+    ranked = rank_in_groups(counted, _LIST, ["count", "candidate_id"])
+    rarest = ranked.where(f"rank <= size - floor({threshold}D * size) + 1")
+    return rarest.select(*_LIST, "candidate_id")
+
+
+def _proposals(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of lists that share a bucket and are close enough in size."""
+    member = F.struct("item_id", "model_id", "size", "content")
     return (
-        tiled_pairs(spread_join(banded, buckets, ["band"]), "band", "count")
+        tiled_pairs(buckets.withColumn("member", member), "band", "count")
         .where("low.model_id = high.model_id")
         .where(f"least(low.size, high.size) / greatest(low.size, high.size) >= {threshold}D")
         .selectExpr(

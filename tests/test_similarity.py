@@ -1,9 +1,11 @@
 import itertools
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
+from medley.operators import near_duplicates
 from medley.operators.derived_models import shared_listeners
 from medley.operators.near_duplicates import similar_lists
 from medley.plans import sql
@@ -48,7 +50,9 @@ def test_two_crawlers_of_a_large_catalog_are_never_paired_up(spark):
     assert shared_listeners(history, cap=2).where("score = 1").count() == 2 * songs
 
 
-def test_near_duplicates_are_exact_among_copies_and_at_the_threshold(frame):
+@pytest.mark.parametrize("bucket_size", [1, near_duplicates.MAX_BUCKET_LISTS])
+def test_near_duplicates_are_exact_for_copies_and_at_the_threshold(frame, monkeypatch, bucket_size):
+    monkeypatch.setattr(near_duplicates, "MAX_BUCKET_LISTS", bucket_size)
     lists = {
         "original": range(18),
         "copy": range(18),
@@ -72,6 +76,20 @@ def test_near_duplicates_are_exact_among_copies_and_at_the_threshold(frame):
     assert_same_rows(similar_lists(frame(SCORES, rows + odd), 0.8, 10), expected)
 
 
+def test_shared_hubs_do_not_lead_to_more_comparisons_than_there_are_lists(spark, monkeypatch):
+    # Every list has the same 8 hubs and 4 songs of its own; lists 0 and 1 share 3 of those.
+    scores = spark.range(5_000 * 12).selectExpr(
+        "1L AS model_id",
+        "string(id div 12) AS item_id",
+        "if(id % 12 < 8, concat('hub', id % 12), string(if(id < 11, id + 12, id))) AS candidate_id",
+        "1D AS score",
+    )
+    count_shared = Mock(wraps=near_duplicates._count_shared)
+    monkeypatch.setattr(near_duplicates, "_count_shared", count_shared)
+    assert similar_lists(scores, 0.8, 10).collect() == [(1, "0", "1", 11, 11 / 13)]
+    assert count_shared.call_args.args[0].count() < 5_000
+
+
 def test_near_duplicates_of_the_sample_are_found(spark, larger_sample_dir):
     every_pair = run_sql(larger_sample_dir, sql.statement("all_near_duplicates")).to_pylist()
     expected = {tuple(row.values()) for row in every_pair}
