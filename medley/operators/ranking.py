@@ -18,6 +18,9 @@ SLICE_ROWS_SETTING = "spark.medley.sliceRows"
 SLICE_ROWS = 100_000
 MAX_CUTS = 2**16
 
+# Heats cost one more shuffle of all groups, so they start only at this many slices' worth of rows.
+_SLICES_PER_HEAT = 100
+
 
 def top_k(
     rows: DataFrame,
@@ -29,17 +32,27 @@ def top_k(
     """The first ``k`` rows of each group, numbered from 1; all rows if ``k`` is None.
 
     ``order`` must leave no ties. For a modest ``k`` Spark cuts every group to ``k`` rows in each
-    input partition before the shuffle, so a hot group arrives already reduced. A larger ``k``
-    loses that step and goes through ``rank_in_groups``.
+    input partition before the shuffle, so a hot group arrives already reduced. Where there are so
+    many partitions that even this adds up, sets of partitions hold a heat first. A larger ``k``
+    gets no such cut from Spark and goes through ``rank_in_groups``.
     """
-    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if k is not None and k <= int(threshold):
-        window = Window.partitionBy(*keys).orderBy(*map(F.expr, order))
-        return rows.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {k}")
-    ranked = rank_in_groups(rows, keys, order, rank)
-    if k is not None:
-        ranked = ranked.where(f"{rank} <= {k}")
-    return ranked.withColumn(rank, F.expr(f"int({rank})"))
+    settings = rows.sparkSession.conf
+    if k is None or k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rank_in_groups(rows, keys, order, rank)
+        if k is not None:
+            ranked = ranked.where(f"{rank} <= {k}")
+        return ranked.withColumn(rank, F.expr(f"int({rank})"))
+
+    def first_k(entrants: DataFrame, group: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*map(F.expr, order))
+        return entrants.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {k}")
+
+    arriving = k * int(settings.get("spark.sql.shuffle.partitions"))
+    heats = math.ceil(arriving / (_SLICES_PER_HEAT * _slice_rows(rows)))
+    if heats > 1:
+        salted = rows.withColumn("_heat", F.spark_partition_id() % heats)
+        rows = first_k(salted, [*keys, "_heat"]).select(*rows.columns)
+    return first_k(rows, keys)
 
 
 def by_store_key(rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -59,7 +72,7 @@ def rank_in_groups(
     and each adds the number of rows in the slices before it. ``rows`` is read several times and
     must give the same rows each time, so stage it first if it is costly to compute.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+    slice_rows = _slice_rows(rows)
     total = rows.count()
     if total <= slice_rows:
         return rows.withColumn(rank, _rank_within(keys, order).cast("bigint"))
@@ -81,6 +94,10 @@ def ranked_lists(ranked: DataFrame, keys: Sequence[str], element: str, name: str
     return ranked.groupBy(*keys).agg(F.expr(ordered).alias(name))
 
 
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+
+
 def _rank_within(keys: Sequence[str], order: Sequence[str]) -> Column:
     # A sort first compares 8 bytes of its leading key, and a hash there tells most rows apart.
     return F.rank().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.expr, order)))

@@ -54,9 +54,9 @@ def test_a_huge_tie_shares_its_rank_and_still_spreads_over_tasks(frame, configur
     assert max(map(tasks.count, set(tasks))) < len(rows) / 5
 
 
-@pytest.mark.parametrize("k", [3, 1_500, None])
-def test_top_k_is_a_prefix_of_the_full_order(frame, configure, k):
-    configure({SLICE_ROWS_SETTING: "500"})
+@pytest.mark.parametrize(("k", "slice_rows"), [(3, 500), (50, 1), (1_500, 500), (None, 500)])
+def test_top_k_is_a_prefix_of_the_full_order(frame, configure, k, slice_rows):
+    configure({SLICE_ROWS_SETTING: str(slice_rows)})
     rows = lopsided_rows([0.25, 0.5, 1.0])
     expected = [row for row in ranked_by_hand(rows, best_first) if k is None or row[3] <= k]
     assert_same_rows(top_k(frame(SCHEMA, rows), ["item_id"], k), expected)
