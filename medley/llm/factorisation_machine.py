@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LEARNING_RATE = 0.2
+_LEARNING_RATE = 0.3
 _SHRINKAGE = 1e-4
 
 # Added to Adagrad's sums, so that a feature that was hardly seen does not take full steps.

@@ -197,7 +197,7 @@ def _statistics_of(described: pa.Table) -> np.ndarray:
 def _inputs(described: pa.Table, centres: np.ndarray, scales: np.ndarray) -> SparseRows:
     features, values = (described[name].combine_chunks() for name in ("features", "values"))
     deviations = (_statistics_of(described) - centres) / scales
-    dense = deviations.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS).ravel() / np.sqrt(_STATISTICS)
+    dense = deviations.clip(-_MAX_DEVIATIONS, _MAX_DEVIATIONS).ravel()
     dense_rows, dense_features = np.divmod(np.arange(len(dense)), _STATISTICS)
     return SparseRows(
         described.num_rows,
