@@ -31,9 +31,13 @@ _LEVEL = 5
 # Longer texts are compressed in segments, or their own beginning would outweigh the dictionary.
 _SEGMENT_BYTES = 4096
 
+# Zstandard stores a text as it is unless it gains enough. Blanks around it make sure that it does,
+# so that even a few words show their differences.
+_FRAME = b" " * 32
+
 
 class LanguageModel(NamedTuple):
-    """Raw-content dictionaries by language, those with the most sample texts first."""
+    """Raw-content dictionaries by language, the most common language first."""
 
     dictionaries: dict[str, bytes]
 
@@ -58,7 +62,8 @@ def fit_language_model(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -
     samples = defaultdict(list)
     for language, _, excerpt in sorted(excerpts.distinct().collect()):
         samples[language].append(bytes(excerpt))
-    ranked = sorted(samples, key=lambda language: -len(samples[language]))
+    sizes = documents.where(F.col("lang").isin(list(samples))).groupBy("lang").count().collect()
+    ranked = sorted(samples, key=dict(sizes).get, reverse=True)
     return LanguageModel({name: b" ".join(plain_texts(samples[name])) for name in ranked})
 
 
@@ -104,7 +109,8 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
 
 
 def _compressed_sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
-    segments = [text[at : at + _SEGMENT_BYTES] for at in range(0, len(text), _SEGMENT_BYTES)]
+    starts = range(0, len(text), _SEGMENT_BYTES)
+    segments = [_FRAME + text[start : start + _SEGMENT_BYTES] + _FRAME for start in starts]
     return [sum(map(len, map(compressor.compress, segments))) for compressor in compressors]
 
 
