@@ -102,13 +102,15 @@ def _placed_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per call, placed in dependency order and with the problems it has by itself."""
+
+    def parsed(raw: Column) -> Column:
+        fields = (F.from_json(text, _CALL_FIELDS) for text in (raw, F.lit("{}")))
+        return F.coalesce(*fields).withField("raw", raw)
+
     written = F.regexp_extract_all("text", F.lit(_CALL_PATTERN))
-    parsed = f"transform(written, raw -> from_json(raw, '{_CALL_FIELDS}'))"
-    with_raw = F.zip_with(F.expr(parsed), "written", lambda call, raw: call.withField("raw", raw))
     calls = (
         turns.where("role = 'assistant' AND contains(text, '<tool_call>')")
-        .withColumn("written", written)
-        .withColumn("calls", with_raw)
+        .withColumn("calls", F.transform(written, parsed))
         .withColumn("sorted", F.expr(_IN_DEPENDENCY_ORDER))
         .withColumn("acyclic", F.size("sorted.ordered"))
         .selectExpr("*", "posexplode(concat(sorted.ordered, sorted.waiting)) AS (step, call)")
