@@ -48,16 +48,17 @@ _READERS: Mapping[object, tuple[Callable[[str], object], str]] = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (moment, "ISO-TIME"),
     timedelta: (span, "30d|2h|30m"),
+    Mapping[str, str] | None: (json.loads, "JSON"),
     Sequence[int]: (json.loads, "JSON"),
     Sequence[Mapping[int, float]] | None: (json.loads, "JSON"),
     Connect | None: (pkgutil.resolve_name, "MODULE:FUNCTION"),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="medley", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -74,9 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, cores = JOBS[options.pop("job")], options.pop("result"), options.pop("local")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_path, cores = jobs[options.pop("job")], options.pop("result"), options.pop("local")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("medley").setLevel(logging.INFO)
     spark = local_session(cores) if cores else build_session()

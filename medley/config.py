@@ -126,15 +126,23 @@ class Blend:
 
 @dataclass(frozen=True)
 class Arm:
-    """A share of an experiment's traffic. ``product`` is None if its name is not configured."""
+    """A share of an experiment's traffic. ``product`` is None if its name is not configured.
+
+    Once other rates have been put into force, ``applied_rate`` overrides the configured one and
+    ``buckets`` holds the hash buckets that the arm has come to own.
+    """
 
     arm_no: int
     rate_text: str | None
     product: Product | None
+    applied_rate: int | None = None
+    buckets: tuple[int, ...] | None = None
 
     @property
     def rate(self) -> int | None:
         """The relative share, or None if it is not written as a whole number."""
+        if self.applied_rate is not None:
+            return self.applied_rate
         return int(self.rate_text) if _RATE.fullmatch(self.rate_text or "") else None
 
     @property
@@ -165,9 +173,10 @@ class Experiment:
         return [problem for problem, found in checks.items() if found]
 
     def with_rates(self, rates: Sequence[int]) -> "Experiment":
-        """The same arms under other rates."""
+        """The same arms under other rates, with their buckets dealt afresh."""
         pairs = zip(self.arms, rates, strict=True)
-        return Experiment(self.name, tuple(replace(arm, rate_text=str(r)) for arm, r in pairs))
+        arms = (replace(arm, applied_rate=rate, buckets=None) for arm, rate in pairs)
+        return Experiment(self.name, tuple(arms))
 
 
 class Problem(NamedTuple):
@@ -206,6 +215,11 @@ def experiment_problems(experiments: Iterable[Experiment]) -> list[Problem]:
     return [Problem("experiment", e.name, fault) for e in experiments for fault in e.faults]
 
 
+def sound_products(blends: Iterable[Blend]) -> list[Product]:
+    """The products that a run may write. A faulty one keeps whatever it had."""
+    return [blend.product for blend in blends if not blend.faults]
+
+
 def running(experiments: Iterable[Experiment]) -> list[Experiment]:
     """The experiments that can take traffic."""
     return [experiment for experiment in experiments if not experiment.faults]

@@ -7,7 +7,7 @@
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from itertools import batched
 
@@ -21,19 +21,22 @@ from medley.config import (
     Model,
     Product,
     product_problems,
-    refuse_past_expiry,
+    sound_products,
 )
 from medley.defaults import LIFETIME, LIST_CAP
 from medley.functions.times import day_of
 from medley.operators import serving
-from medley.operators.blend import blend
+from medley.operators.joins import spread_join
 from medley.operators.ownership import with_store_key
+from medley.sources.files import Folder
 from medley.sources.frames import small_frame
 from medley.sources.snapshots import SnapshotId, SnapshotStore
 from medley.sources.store import Connect, send_updates
 from medley.sources.stored import serving_table
-from medley.sources.versioned import VersionedTable
-from medley.sources.workspace import save
+from medley.sources.tables import Tables
+from medley.sources.versioned import REMOVED, VersionedTable
+from medley.sources.workspace import save, stage
+from medley.store_sync import guard_live_store
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +49,7 @@ class DailyRun:
     """Blends, snapshots and publishes the lists of one day.
 
     ``cap`` is the most candidates that a published list may hold, or None for no limit.
-    ``served`` is what was published before the first run into ``out_dir``.
+    The serving table in ``out_dir`` starts from what ``tables`` serve.
     """
 
     def __init__(
@@ -56,7 +59,7 @@ class DailyRun:
         run_at: datetime,
         cap: int | None = LIST_CAP,
         lifetime: timedelta = LIFETIME,
-        served: DataFrame | None = None,
+        tables: Tables | None = None,
     ):
         if cap is not None and cap < 1:
             raise ConfigurationError(f"a cap of {cap} would empty every list")
@@ -69,7 +72,7 @@ class DailyRun:
         self.cap = cap
         self.lifetime = lifetime
         self.snapshots = SnapshotStore(spark, f"{out_dir}/snapshots")
-        self.serving = serving_table(spark, out_dir, served)
+        self.serving = tables.serving_in(out_dir) if tables else serving_table(spark, out_dir)
 
     def check(self, blends: Sequence[Blend], models: Sequence[Model], strict: bool = False) -> None:
         """Report what is wrong with the products; if ``strict``, any problem stops the run."""
@@ -95,75 +98,111 @@ class DailyRun:
     def read_snapshots(self, products: Sequence[Product]) -> DataFrame:
         return self.snapshots.read(map(self.snapshot_id, products))
 
-    def publish(self, products: Sequence[Product], connect: Connect | None = None) -> DataFrame:
-        """Merge the day's snapshots into the serving table, and into a live store if one is given.
+    def publish(
+        self,
+        products: Sequence[Product],
+        connect: Connect | None = None,
+        snapshots: DataFrame | None = None,
+    ) -> DataFrame:
+        """Merge snapshots into the serving table, and into a live store if one is given.
 
-        Nothing is published unless the snapshots of all ``products`` are complete. Returns the
-        new serving table with ranks.
+        They are the day's own unless others are passed, and nothing is published unless those of
+        all ``products`` are complete. Returns the new serving table with ranks, in which
+        ``published`` marks the new rows.
         """
-        return self._publish(products, f"publish-{self.run_date}", connect)
+        if connect:
+            self._guard(connect)
+        if snapshots is None:
+            snapshots = self.read_snapshots(products)
+        table = self._merge(snapshots, products, f"publish-{self.run_date}")
+        if connect:
+            self._send(snapshots, products, connect)
+        return table
+
+    def publish_changes(
+        self, products: Sequence[Product], connect: Connect | None = None
+    ) -> DataFrame:
+        """``publish`` for a few products: only their keys are written, and their rows returned."""
+        if connect:
+            self._guard(connect)
+        snapshots = self.read_snapshots(products)
+        lists = stage(serving.winning_lists(snapshots, products, self.cap))
+        expiry = F.lit(self.run_at + self.lifetime)
+        fresh = lists.where("score > 0").withColumn("expires_at", expiry)
+        stale = spread_join(self.serving.read(), lists.where("rank = 1"), serving.KEY, "left_semi")
+        gone = stale.join(fresh, serving.MEMBER, "left_anti").withColumn(REMOVED, F.lit(True))
+        changes = fresh.drop("rank").withColumn(REMOVED, F.lit(False)).unionByName(gone)
+        self.serving.upsert(changes, f"publish-{self.run_date}")
+        if connect:
+            self._send(snapshots, products, connect)
+        return fresh
 
     def resume(
         self,
-        scores: DataFrame,
-        catalog: DataFrame,
+        blend: Callable[[Sequence[Blend]], DataFrame],
         blends: Sequence[Blend],
         max_products: int | None = None,
         products_per_step: int | None = None,
+        connect: Connect | None = None,
     ) -> DataFrame:
         """Do what is left of the day's run, and return its record with one row per product.
 
-        Progress is saved after every ``products_per_step`` products: smaller steps lose less to a
-        failure, larger ones share more scans. An attempt ends early after ``max_products``.
-        Publishing happens once, when the last product is done.
+        ``blend`` gives the blended rows of some products. Progress is saved after every
+        ``products_per_step`` products: smaller steps lose less to a failure, larger ones share more
+        scans. An attempt ends early after ``max_products``. When the last product is done, the
+        lists are published once to the table, and to the store until all have arrived there.
         """
-        path = f"{self.out_dir}/progress/run_date={self.run_date}"
-        progress = VersionedTable(self.spark, path, _PROGRESS_SCHEMA, ["product"])
+        if connect:
+            self._guard(connect)
+        folder = Folder(self.spark, f"{self.out_dir}/progress/run_date={self.run_date}")
+        progress = VersionedTable(self.spark, folder.path, _PROGRESS_SCHEMA, ["product"])
         attempts = {row.product: row.attempt for row in progress.read().collect()}
         pending = [
             b
             for b in blends
             if b.product.name not in attempts
-            or not self.snapshots.is_complete(self.snapshot_id(b.product))
+            or not (b.faults or self.snapshots.is_complete(self.snapshot_id(b.product)))
         ]
         attempt = max(attempts.values(), default=0) + bool(pending)
 
         todo = pending[:max_products]
         for step in batched(todo, products_per_step or max(len(todo), 1)):
-            products = [b.product for b in step]
-            self.snapshot(blend(scores, catalog, step), products)
-            sizes = self._snapshot_sizes(products).withColumn("attempt", F.lit(attempt))
+            self.snapshot(blend(step), sound_products(step))
+            sizes = self._snapshot_sizes(step).withColumn("attempt", F.lit(attempt))
             progress.upsert(sizes, f"attempt-{attempt}")
 
-        label = f"publish-{self.run_date}-attempt-{attempt}"
-        if len(todo) == len(pending) and not self.serving.has(label):
-            self._publish([b.product for b in blends], label)
+        if len(todo) == len(pending):
+            label, products = f"publish-{self.run_date}-attempt-{attempt}", sound_products(blends)
+            if not self.serving.has(label):
+                self._merge(self.read_snapshots(products), products, label)
+            if connect and not folder.exists(f"_sent-{label}"):
+                self._send(self.read_snapshots(products), products, connect)
+                folder.touch(f"_sent-{label}")
         return progress.read()
 
-    def _publish(
-        self, products: Sequence[Product], label: str, connect: Connect | None = None
-    ) -> DataFrame:
-        if connect:
-            refuse_past_expiry(self.run_at + self.lifetime)
-            if self.cap is None:
-                raise ConfigurationError("a list goes to the store in one piece and needs a cap")
-        snapshots = self.read_snapshots(products)
-        self.report("shared_keys", serving.shared_keys(snapshots, products))
+    def _guard(self, connect: Connect) -> None:
+        guard_live_store(connect, self.run_at + self.lifetime)
+        if self.cap is None:
+            raise ConfigurationError("a list goes to the store in one piece and needs a cap")
+
+    def _merge(self, snapshots: DataFrame, products: Sequence[Product], label: str) -> DataFrame:
+        if len(products) > 1:
+            self.report("shared_keys", serving.shared_keys(snapshots, products))
         merged = serving.publish_lists(
             self.serving.read(), snapshots, products, self.run_at, self.cap, self.lifetime
         )
-        published = self.serving.replace(merged, label)
-        if connect:
-            lists = serving.winning_lists(snapshots, products, self.cap)
-            updates = serving.positive_lists(lists, serving.KEY).withColumn("replaces", F.lit(True))
-            sent = send_updates(updates, connect, self.run_at + self.lifetime)
-            log.info("sent %d keys to the store", sent)
-        return published
+        return self.serving.replace(merged, label)
+
+    def _send(self, snapshots: DataFrame, products: Sequence[Product], connect: Connect) -> None:
+        lists = serving.winning_lists(snapshots, products, self.cap)
+        updates = serving.positive_lists(lists, serving.KEY).withColumn("replaces", F.lit(True))
+        sent = send_updates(updates, connect, self.run_at + self.lifetime)
+        log.info("sent %d keys to the store", sent)
 
-    def _snapshot_sizes(self, products: Sequence[Product]) -> DataFrame:
+    def _snapshot_sizes(self, blends: Sequence[Blend]) -> DataFrame:
         publishable = "positive" if self.cap is None else f"least(positive, {self.cap})"
         sizes = (
-            self.read_snapshots(products)
+            self.read_snapshots(sound_products(blends))
             .groupBy("product", "item_id")
             .agg(F.expr("count(*) AS members"), F.expr("count_if(score > 0) AS positive"))
             .groupBy("product")
@@ -173,5 +212,5 @@ class DailyRun:
                 F.expr(f"sum({publishable}) AS publishable_rows"),
             )
         )
-        names = small_frame(self.spark, [[product.name] for product in products], "product string")
+        names = small_frame(self.spark, [[b.product.name] for b in blends], "product string")
         return names.join(sizes, "product", "left").fillna(0)

@@ -18,3 +18,11 @@ def is_finite(column: str) -> Column:
 def finite_or_zero(column: str) -> Column:
     """The number itself, or 0 where it is missing or not finite."""
     return F.when(is_finite(column), F.col(column)).otherwise(0.0)
+
+
+def score_band(score: str) -> Column:
+    """A whole number that never falls as a SQL score rises, with 256 steps to each doubling.
+
+    It cuts an order into ranges without sampling the scores first.
+    """
+    return F.expr(f"floor(signum({score}) * 256 * log2(1 + least(abs({score}), 1e12D) * 1e9D))")

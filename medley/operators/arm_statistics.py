@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medley.config import Experiment
 from medley.operators.events import having, user_activity
-from medley.operators.traffic import ARM, arm_ranges
+from medley.operators.traffic import ARM, arm_table
 from medley.shipping import ship_with_tasks
 from medley.sources.frames import small_frame
 
@@ -43,7 +43,7 @@ def sample_ratios(log: DataFrame, experiments: Sequence[Experiment]) -> DataFram
         .groupBy("experiment", F.col("source").alias("arm_source"))
         .agg(F.count_distinct("user_id").alias("users"))
     )
-    arms = arm_ranges(log.sparkSession, experiments)
+    arms = arm_table(log.sparkSession, experiments)
     experiment = Window.partitionBy("experiment")
     return (
         arms.join(seen, ["experiment", "arm_source"], "left")

@@ -4,10 +4,17 @@ The input is ranked snapshot rows: (product, run_date, store_key, candidate_id,
 Every window here runs over dates only, so its groups are no larger than the number of run days.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from medley.config import Product
+from medley.functions.times import utc_date
+from medley.operators.events import distinct_events, having, with_answering_product
 from medley.operators.joins import spread_join
+from medley.operators.text_snapshots import list_members
+from medley.operators.timelines import SHOWN
 
 _STEP = ["product", "run_date", "previous_date"]
 _LIST = ["store_key", "product"]
@@ -84,3 +91,34 @@ def membership_intervals(snapshots: DataFrame) -> DataFrame:
         )
         .drop("stretch")
     )
+
+
+def trace_views(
+    log: DataFrame, lists: DataFrame, products: Sequence[Product], lifetime_days: int
+) -> DataFrame:
+    """Tie each view, for every product with its source, to the list that its key had on its day.
+
+    ``lists`` are the unparsed lists of text snapshots. A key's versions, at most one per product
+    and day, are gathered in one row, so a view meets one row and not its key's whole history.
+    """
+    views = having(log.where("action = 'view'"), "item_id", "candidate_id", "event_time")
+    views = distinct_events(views, *SHOWN, "source", "item_id", "event_time")
+    views = with_answering_product(views, products).withColumn("day", utc_date("event_time"))
+    versions = lists.groupBy("store_key").agg(F.expr("collect_list((run_date, line_no)) versions"))
+    latest = F.expr("array_max(filter(versions, version -> version.run_date <= day))")
+    dated = spread_join(views, versions, ["store_key"], "left").withColumn("list", latest)
+    dated = dated.select("event_id", "product", *SHOWN, "day", "list.*")
+
+    members = list_members(lists).where("score > 0")
+    members = members.select("line_no", "candidate_id", "score", "rank")
+    clicks = log.where("action = 'click'").selectExpr(*SHOWN, "true AS clicked").distinct()
+    traced = spread_join(dated, members, ["candidate_id", "line_no"], "left")
+    return spread_join(traced, clicks, SHOWN, "left").selectExpr(
+        *("event_id", "product", "run_date"),
+        f"""CASE WHEN run_date IS NULL THEN 'no_list'
+                 WHEN datediff(day, run_date) >= {lifetime_days} THEN 'expired'
+                 WHEN score IS NULL THEN 'not_listed' ELSE 'listed' END AS status""",
+        "if(status = 'listed', score, NULL) AS score",
+        "if(status = 'listed', rank, NULL) AS rank",
+        "coalesce(clicked, false) AS clicked",
+    )

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medley.sources.workspace import stage
+
 BEST_FIRST = ("-score", "candidate_id")
 
 # One task ranks up to about SLICE_ROWS rows of a group, or as many as the session setting says.
@@ -48,7 +50,7 @@ def top_k(
         return entrants.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {k}")
 
     arriving = k * int(settings.get("spark.sql.shuffle.partitions"))
-    heats = math.ceil(arriving / (_SLICES_PER_HEAT * _slice_rows(rows)))
+    heats = math.ceil(arriving / (_SLICES_PER_HEAT * slice_rows_of(rows)))
     if heats > 1:
         salted = rows.withColumn("_heat", F.spark_partition_id() % heats)
         rows = first_k(salted, [*keys, "_heat"]).select(*rows.columns)
@@ -72,7 +74,7 @@ def rank_in_groups(
     and each adds the number of rows in the slices before it. ``rows`` is read several times and
     must give the same rows each time, so stage it first if it is costly to compute.
     """
-    slice_rows = _slice_rows(rows)
+    slice_rows = slice_rows_of(rows)
     total = rows.count()
     if total <= slice_rows:
         return rows.withColumn(rank, _rank_within(keys, order).cast("bigint"))
@@ -88,13 +90,31 @@ def rank_in_groups(
     )
 
 
+def number_rows(rows: DataFrame, key: str, order: Sequence[str], number: str) -> DataFrame:
+    """Number the rows of a few huge groups from 1, by one range-partitioned sort.
+
+    ``key`` must have no more values than the configuration has rows. Each partition numbers its own
+    rows, and a small table says how many of the group lie in the partitions before it.
+    """
+    terms = [F.col(key), *map(F.expr, order)]
+    in_order = rows.repartitionByRange(*terms).sortWithinPartitions(*terms)
+    places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = stage(in_order.withColumns(places))
+    runs = placed.groupBy(key, "_part").agg(F.expr("min(_id) _first"), F.expr("count(*) _rows"))
+    through = F.sum("_rows").over(Window.partitionBy(key).orderBy("_part"))
+    shifts = runs.select(key, "_part", (through - F.expr("_rows + _first - 1")).alias("_shift"))
+    numbered = placed.join(F.broadcast(shifts), [key, "_part"])
+    return numbered.selectExpr(*rows.columns, f"_id + _shift AS {number}")
+
+
 def ranked_lists(ranked: DataFrame, keys: Sequence[str], element: str, name: str) -> DataFrame:
     """Fold the output of a capped ``top_k`` into one array per group, in rank order."""
     ordered = f"sort_array(collect_list(struct(rank, {element} AS element))).element"
     return ranked.groupBy(*keys).agg(F.expr(ordered).alias(name))
 
 
-def _slice_rows(rows: DataFrame) -> int:
+def slice_rows_of(rows: DataFrame) -> int:
+    """How many rows of one group a task of the rows' session may sort."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
 
 

@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medley.config import Product
-from medley.functions.numbers import SCORE_TOLERANCE
+from medley.functions.numbers import SCORE_TOLERANCE, score_band
 from medley.functions.times import after_midnight
 from medley.operators.joins import spread_join
 from medley.operators.ownership import contested_keys, product_table
-from medley.operators.ranking import BEST_FIRST, by_store_key, rank_in_groups, ranked_lists, top_k
+from medley.operators.ranking import (
+    BEST_FIRST,
+    by_store_key,
+    rank_in_groups,
+    ranked_lists,
+    slice_rows_of,
+    top_k,
+)
 from medley.sources.workspace import stage
 
 KEY = ["store_key"]
@@ -70,13 +77,15 @@ def publish_lists(
     cap: int | None,
     lifetime: timedelta,
 ) -> DataFrame:
-    """The table after publishing one day's snapshots, with ranks.
+    """The table after publishing one day's snapshots, with ranks; ``published`` marks new rows.
 
     New lists get their ranks from being capped, so only the rows that stay are ranked separately.
     """
     fresh = winning_lists(snapshots, products, cap).where("score > 0")
     kept = spread_join(live(served, at), snapshots, KEY, "left_anti")
-    return with_ranks(stage(kept)).unionByName(fresh.withColumn("expires_at", F.lit(at + lifetime)))
+    kept = with_ranks(stage(kept)).withColumn("published", F.lit(False))
+    marks = {"expires_at": F.lit(at + lifetime), "published": F.lit(True)}
+    return kept.unionByName(fresh.withColumns(marks))
 
 
 def positive_lists(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -191,6 +200,27 @@ def reconcile(served: DataFrame, lists: DataFrame) -> DataFrame:
     return per_key.where("has_list").drop("has_list").withColumn("in_sync", in_sync)
 
 
+def store_image(served: DataFrame, at: datetime) -> DataFrame:
+    """The live rows as a store holds them: a key lasts as long as the last of its rows."""
+    rows = live(served, at)
+    latest = F.expr("if(every(expires_at IS NOT NULL), max(expires_at), NULL) AS expires_at")
+    return spread_join(rows.select(*MEMBER, "score"), rows.groupBy(*KEY).agg(latest), KEY)
+
+
+def store_actions(held: DataFrame, target: DataFrame) -> DataFrame:
+    """Per key of two images: the ``action`` that turns one into the other, and the new expiry."""
+    action = """
+        CASE WHEN count(old) = 0 THEN 'create'
+             WHEN count(new) = 0 THEN 'delete'
+             WHEN NOT every(old.score <=> new.score) THEN 'replace'
+             WHEN NOT every(old.expires_at <=> new.expires_at) THEN 'expire'
+             ELSE 'none' END"""
+    old = held.select(*MEMBER, F.struct("score", "expires_at").alias("old"))
+    new = target.select(*MEMBER, F.struct("score", "expires_at").alias("new"))
+    by_key = old.join(new, MEMBER, "full").groupBy(*KEY)
+    return by_key.agg(F.expr(action).alias("action"), F.max("new.expires_at").alias("expires_at"))
+
+
 def first_pages(members: DataFrame, page_size: int) -> DataFrame:
     """Per key: the number of its ``members``, and the ids on its first ``page``."""
     members, keys = by_store_key(members)
@@ -203,10 +233,21 @@ def whole_lists(members: DataFrame) -> DataFrame:
     """One row per key with all its ``members``, best first.
 
     This is the one place where an uncapped list is gathered, for formats that put it on one line.
+    A long list is sorted in bands of scores by many tasks, and the bands are only joined up.
     """
+    sizes = members.groupBy(*KEY).count()
+    long = stage(sizes.where(F.col("count") > slice_rows_of(members)))
     ordered = "sort_array(collect_list(struct(-score AS cost, candidate_id)))"
     restored = "member -> struct(member.candidate_id AS candidate_id, -member.cost AS score)"
-    return members.groupBy(*KEY).agg(F.expr(f"transform({ordered}, {restored}) AS members"))
+    best_first = F.expr(f"transform({ordered}, {restored}) AS members")
+    short = spread_join(members, long, KEY, "left_anti").groupBy(*KEY).agg(best_first)
+    return short.union(
+        spread_join(members, long, KEY, "left_semi")
+        .groupBy(*KEY, score_band("-score").alias("band"))
+        .agg(best_first)
+        .groupBy(*KEY)
+        .agg(F.expr("flatten(sort_array(collect_list(struct(band, members))).members)"))
+    )
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,25 +9,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medley.config import Model
+from medley.config import Blend, Model
 from medley.functions.numbers import is_finite
+from medley.operators.joins import spread_join
 from medley.sources.frames import small_frame
 
 
-def model_keys(
-    catalog: DataFrame, models: Iterable[Model], entity_class: str | None = None
-) -> DataFrame:
-    """The ``store_key`` of each model for each catalog item of its class, or of the given one."""
-    classes = {model: entity_class or model.entity_class for model in models}
-    prefixes = small_frame(
-        catalog.sparkSession,
-        [(m.model_id, name, m.key_prefix(name)) for m, name in classes.items() if name],
-        "model_id bigint, entity_class string, key_prefix string",
-    )
-    items = catalog.where(F.col("entity_class").isin(list(set(classes.values())))).distinct()
-    return items.join(F.broadcast(prefixes), "entity_class").selectExpr(
-        "model_id", "entity_class", "item_id", "concat(key_prefix, item_id) AS store_key"
-    )
+def model_keys(catalog: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """The ``store_key`` of each model for each catalog item of its class."""
+    return _keys(catalog, {(model, model.entity_class) for model in models if model.entity_class})
+
+
+def blend_keys(catalog: DataFrame, blends: Iterable[Blend]) -> DataFrame:
+    """``model_keys`` for the models that contribute to blends, by the class of their product."""
+    used = {(entry.model, b.product.entity_class) for b in blends for entry in b.contributing}
+    return _keys(catalog, used)
 
 
 def lookup_lists(keys: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,3 +51,46 @@ def lookup_strings(keys: DataFrame, store: DataFrame) -> DataFrame:
         " WHEN store_type IS NOT NULL THEN 'wrong_type' ELSE 'missing' END AS status",
         "if(store_type = 'string', text_value, NULL) AS text_value",
     )
+
+
+def keyed_scores(scores: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """Delivered rows with their ``store_key``, and the ``reason`` if they cannot go to the store.
+
+    Where the keys of two models coincide, the higher model id has the key to itself.
+    """
+    prefixes = small_frame(
+        scores.sparkSession,
+        [
+            (model.model_id, model.key_prefix(model.entity_class))
+            for model in models
+            if model.store_type == "zset" and model.entity_class
+        ],
+        "model_id bigint, key_prefix string",
+    )
+    reason = (
+        F.when(F.isnull("key_prefix"), "not_a_list_model")
+        .when(F.isnull("item_id") | F.isnull("candidate_id"), "missing_id")
+        .when(F.isnull("score") | ~is_finite("score"), "bad_score")
+    )
+    keyed = scores.join(F.broadcast(prefixes), "model_id", "left").select(
+        *("model_id", "item_id", "candidate_id", "score", reason.alias("reason")),
+        F.concat("key_prefix", "item_id").alias("store_key"),
+    )
+    sound = keyed.where("reason IS NULL")
+    owners = sound.groupBy("store_key").agg(F.max("model_id").alias("owner"))
+    taken = F.expr("if(model_id < owner, 'key_taken', NULL)")
+    judged = spread_join(sound, owners, ["store_key"]).withColumn("reason", taken).drop("owner")
+    return judged.unionByName(keyed.where("reason IS NOT NULL"))
+
+
+def _keys(catalog: DataFrame, classed: set[tuple[Model, str]]) -> DataFrame:
+    prefixes = small_frame(
+        catalog.sparkSession,
+        sorted((model.model_id, name, model.key_prefix(name)) for model, name in classed),
+        "model_id bigint, entity_class string, key_prefix string",
+    )
+    items = catalog.where(F.col("entity_class").isin(sorted({name for _, name in classed})))
+    keyed = items.distinct().join(F.broadcast(prefixes), "entity_class")
+    return keyed.selectExpr(
+        "model_id", "entity_class", "item_id", "concat(key_prefix, item_id) AS store_key"
+    )

@@ -6,8 +6,9 @@ any row that has both, with no assignment table to join, and it never changes as
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,29 +28,37 @@ RATE_POINTS = 100
 
 _DIGEST = "md5(concat(experiment, ':', string(user_id)))"
 _BUCKET = f"int(bigint(conv(substring({_DIGEST}, 1, 8), 16, 10)) % {BUCKETS})"
-_IN_ARM = "bucket >= first_bucket AND bucket < end_bucket"
+_IN_ARM = "getbit(owned[int(bucket div 32)], bucket % 32) = 1"
 
 
-def arm_ranges(spark: SparkSession, experiments: Sequence[Experiment]) -> DataFrame:
-    """The arms of the experiments that can run, each with the buckets that it owns."""
+def owned_buckets(experiment: Experiment) -> list[Sequence[int]]:
+    """The buckets of each arm: those it has come to own, or else consecutive ranges by rate."""
+    if experiment.arms[0].buckets is not None:
+        return [arm.buckets for arm in experiment.arms]
+    sums = accumulate((arm.rate for arm in experiment.arms), initial=0)
+    edges = [math.ceil(Fraction(total * BUCKETS, experiment.total_rate)) for total in sums]
+    return [range(first, end) for first, end in pairwise(edges)]
+
+
+def arm_table(spark: SparkSession, experiments: Sequence[Experiment]) -> DataFrame:
+    """The arms of the experiments that can run, each with a bit set of the buckets that it owns."""
     rows = []
     for experiment in running(experiments):
-        sums = accumulate((arm.rate for arm in experiment.arms), initial=0)
-        edges = [math.ceil(Fraction(total * BUCKETS, experiment.total_rate)) for total in sums]
-        rows += [
-            (experiment.name, arm.arm_no, arm.product.name, arm.source, arm.rate, first, end)
-            for arm, (first, end) in zip(experiment.arms, pairwise(edges), strict=True)
-        ]
+        for arm, buckets in zip(experiment.arms, owned_buckets(experiment), strict=True):
+            bits = [0] * math.ceil(BUCKETS / 32)
+            for bucket in buckets:
+                bits[bucket // 32] |= 1 << bucket % 32
+            rows.append((experiment.name, arm.arm_no, arm.product.name, arm.source, arm.rate, bits))
     schema = (
         "experiment string, arm_no int, product string, arm_source string, rate bigint,"
-        " first_bucket int, end_bucket int"
+        " owned array<bigint>"
     )
     return small_frame(spark, rows, schema)
 
 
 def with_arm(rows: DataFrame, experiments: Sequence[Experiment], how: str = "inner") -> DataFrame:
     """Add bucket, arm_no, product and arm_source to rows that have an experiment and a user."""
-    arms = arm_ranges(rows.sparkSession, experiments).withColumnRenamed("experiment", "arm_of")
+    arms = arm_table(rows.sparkSession, experiments).withColumnRenamed("experiment", "arm_of")
     bucketed = rows.withColumn("bucket", F.expr(_BUCKET))
     assigned = bucketed.join(F.broadcast(arms), F.expr(f"experiment = arm_of AND {_IN_ARM}"), how)
     return assigned.select(*rows.columns, "bucket", "arm_no", "product", "arm_source")
@@ -110,7 +119,7 @@ def feedback_by_arm(log: DataFrame, experiments: Sequence[Experiment]) -> DataFr
     An event belongs to the arm whose source it was logged under. Only without a source does it go
     to the arm that its user is assigned to.
     """
-    arms = arm_ranges(log.sparkSession, experiments)
+    arms = arm_table(log.sparkSession, experiments)
     counts = ("views", "clicks", "purchases")
     totals = (
         user_activity(log)
@@ -135,29 +144,46 @@ def share_points(click_rates: Sequence[Fraction]) -> list[int]:
     return points
 
 
-def propose_rates(log: DataFrame, experiments: Sequence[Experiment]) -> DataFrame:
-    """Old and proposed rate of each arm, and the number of users who would leave it."""
-    spark = log.sparkSession
+def rebalance(log: DataFrame, experiments: Sequence[Experiment]) -> list[Experiment]:
+    """The running experiments under the rates that their feedback suggests."""
     # One row per configured arm. Shares are exact fractions, so that equal remainders really tie.
     click_rates = {
         (row.experiment, row.arm_no): Fraction(row.clicks, row.views)
         for row in feedback_by_arm(log, experiments).where("views > 0").collect()
     }
-    proposed = [_rebalanced(experiment, click_rates) for experiment in running(experiments)]
-    new_arms = arm_ranges(spark, proposed).selectExpr(
-        *ARM, "rate AS new_rate", "first_bucket", "end_bucket"
-    )
+    return [_rebalanced(experiment, click_rates) for experiment in running(experiments)]
+
+
+def propose_rates(log: DataFrame, experiments: Sequence[Experiment]) -> DataFrame:
+    """Old and proposed rate of each arm, and the number of users who would leave it."""
+    spark = log.sparkSession
+    new_arms = arm_table(spark, rebalance(log, experiments))
+    new_arms = new_arms.selectExpr(*ARM, "rate AS new_rate", "owned")
     leaving = (
         assign_users(log, experiments)
         .join(F.broadcast(new_arms), ARM)
         .groupBy(*ARM)
         .agg(F.expr(f"count_if(NOT ({_IN_ARM})) AS users_leaving"))
     )
-    old_arms = arm_ranges(spark, experiments).selectExpr(*ARM, "product", "rate AS old_rate")
+    old_arms = arm_table(spark, experiments).selectExpr(*ARM, "product", "rate AS old_rate")
     rates = old_arms.join(new_arms.select(*ARM, "new_rate"), ARM)
     return rates.join(leaving, ARM, "left").fillna(0)
 
 
+def with_fewest_moves(present: Experiment, proposed: Experiment) -> Experiment:
+    """The proposed experiment, reached by moving as few buckets as possible.
+
+    An arm that shrinks gives up its highest buckets, and they fill the growing arms in order.
+    """
+    owned, quotas = owned_buckets(present), [len(buckets) for buckets in owned_buckets(proposed)]
+    released = iter(sorted(b for buckets, quota in zip(owned, quotas) for b in buckets[quota:]))
+    arms = []
+    for arm, buckets, quota in zip(proposed.arms, owned, quotas, strict=True):
+        held = sorted([*buckets[:quota], *islice(released, max(quota - len(buckets), 0))])
+        arms.append(replace(arm, applied_rate=arm.rate, buckets=tuple(held)))
+    return Experiment(proposed.name, tuple(arms))
+
+
 def _rebalanced(
     experiment: Experiment, click_rates: Mapping[tuple[str, int], Fraction]
 ) -> Experiment:

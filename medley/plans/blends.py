@@ -17,7 +17,7 @@ from medley.operators.blend import (
     reblend,
 )
 from medley.operators.ownership import product_table, with_store_key
-from medley.operators.ranking import rank_in_groups
+from medley.operators.ranking import number_rows
 from medley.operators.scores import PAIR
 from medley.sources.stored import stored_blend
 from medley.sources.tables import Tables
@@ -67,8 +67,7 @@ def global_score_order(spark: SparkSession, data_dir: str) -> DataFrame:
     ``sort_no`` runs from 1 without gaps, so it tells how many pairs any score threshold would drop.
     Ties go by item and then by candidate.
     """
-    blended = stage(blend_all_products(spark, data_dir))
-    return rank_in_groups(blended, ["product"], ["score", *PAIR], "sort_no")
+    return number_rows(blend_all_products(spark, data_dir), "product", ["score", *PAIR], "sort_no")
 
 
 def blend_rescaled_scores(spark: SparkSession, data_dir: str) -> DataFrame:

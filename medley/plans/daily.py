@@ -1,23 +1,27 @@
 """The daily run, from model scores to published lists."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medley.config import blend_named
+from medley.config import Blend, Product, blend_named, sound_products
 from medley.daily_run import DailyRun
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import serving
 from medley.operators.blend import blend, blend_as_of, blend_listed
 from medley.operators.ownership import with_store_key
-from medley.operators.store_lookup import lookup_lists, model_keys
+from medley.operators.store_lookup import blend_keys, lookup_lists
 from medley.sources.catalog_files import read_catalog_folder, write_catalog_folder
+from medley.sources.file_store import FileStore
+from medley.sources.frames import small_frame
 from medley.sources.snapshots import SnapshotId, SnapshotStore
-from medley.sources.store import Connect, fetch_keys
+from medley.sources.store import Connect, fetch_keys, fetch_members
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, stage
 
@@ -32,6 +36,7 @@ def run_all_products(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    id_files: Mapping[str, str] | None = None,
     run_at: datetime = RUN_AT,
     cap: int | None = LIST_CAP,
     lifetime: timedelta = LIFETIME,
@@ -43,14 +48,16 @@ def run_all_products(
     Faulty products are reported and skipped; with ``strict``, any problem in a product stops the
     run. The others are blended into dated snapshots, and the best positive scores of each list
     replace what its key held. Where two products write one key, the later in the run wins and the
-    clash is reported. Returns the new serving table with ranks; a rerun returns the same.
+    clash is reported. Items come from catalog_lines, or from ``id_files``, a text file for each
+    class. Returns the new serving table with ranks; a rerun returns the same.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, id_files)
     out_dir = output_dir(spark, out_dir)
-    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables.served)
+    run = DailyRun(spark, out_dir, run_at, cap, lifetime, tables)
     run.check(tables.blends, tables.models, strict)
-    run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), tables.products)
-    return run.publish(tables.products, connect)
+    products = sound_products(tables.blends)
+    run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), products)
+    return run.publish(products, connect).drop("published")
 
 
 def continue_run(
@@ -58,23 +65,26 @@ def continue_run(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    id_files: Mapping[str, str] | None = None,
     run_at: datetime = RUN_AT,
     cap: int | None = LIST_CAP,
     lifetime: timedelta = LIFETIME,
     max_products: int | None = None,
     products_per_step: int | None = None,
+    connect: Connect | None = None,
 ) -> DataFrame:
     """Run the day in a way that can be restarted: each call does only what is still to do.
 
     Finished products are kept, unfinished snapshots are replaced, and lists are published once all
-    are done. Returns the run's record: per product, the attempt that finished it and its sizes.
+    are done, with ``connect`` also to a live store. Returns the run's record: per product, the
+    attempt that finished it and its sizes.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, id_files)
     out_dir = output_dir(spark, out_dir)
-    run = DailyRun(spark, out_dir, run_at, cap, lifetime, served=tables.served)
+    run = DailyRun(spark, out_dir, run_at, cap, lifetime, tables)
     run.check(tables.blends, tables.models)
-    scores = tables["model_scores"]
-    return run.resume(scores, tables.catalog, tables.blends, max_products, products_per_step)
+    blend_some = partial(blend, tables["model_scores"], tables.catalog)
+    return run.resume(blend_some, tables.blends, max_products, products_per_step, connect)
 
 
 def run_product_from_store(
@@ -84,6 +94,7 @@ def run_product_from_store(
     out_dir: str | None = None,
     product: str = MAIN_PRODUCT,
     catalog_dir: str | None = None,
+    id_files: Mapping[str, str] | None = None,
     run_at: datetime = RUN_AT,
     cap: int | None = LIST_CAP,
     lifetime: timedelta = LIFETIME,
@@ -91,28 +102,86 @@ def run_product_from_store(
 ) -> DataFrame:
     """Publish one product from the lists that its models keep in the key-value store.
 
-    Items come from the id files in ``catalog_dir``, which by default are laid out from the
-    catalog_lines table. Model lists come from the store_dump table, or with ``connect`` from a live
-    store, which then also receives the result. Unreadable members are reported, and an unknown
-    product is refused. Returns the serving table under ``out_dir`` with ranks.
+    Items come from ``id_files`` or from the files in ``catalog_dir``, which by default are laid out
+    from the catalog_lines table. Model lists come from the store_dump table, or with ``connect``
+    from a live store, which then also receives the result. Unreadable members are reported, and an
+    unknown product is refused. All other served keys stay. Returns the published rows with ranks.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, id_files)
     chosen = blend_named(tables.blends, product)
-    entity_class = chosen.product.entity_class
-    run = DailyRun(spark, output_dir(spark, out_dir), run_at, cap, lifetime)
+    run = DailyRun(spark, output_dir(spark, out_dir), run_at, cap, lifetime, tables)
     if chosen.faults:
         log.warning("product %s gets no lists: %s", product, ", ".join(chosen.faults))
-    if catalog_dir is None:
-        lines = tables["catalog_lines"].where(F.col("entity_class") == entity_class)
+    if catalog_dir is None and not id_files:
+        lines = tables["catalog_lines"].where(F.col("entity_class") == chosen.product.entity_class)
         catalog_dir = write_catalog_folder(lines, f"{run.out_dir}/catalog_files")
+    catalog = tables.catalog if id_files else read_catalog_folder(spark, catalog_dir)
 
-    models = [entry.model for entry in chosen.contributing]
-    keys = model_keys(read_catalog_folder(spark, catalog_dir), models, entity_class)
-    store = stage(fetch_keys(keys, connect)) if connect else tables["store_dump"]
-    scores, unreadable = lookup_lists(keys, store)
-    run.report("unreadable_members", unreadable)
-    run.snapshot(blend_listed(scores, [chosen]), [chosen.product])
-    return run.publish([chosen.product], connect)
+    products = sound_products([chosen])
+    run.snapshot(_blend_from_store(run, tables, catalog, connect, [chosen]), products)
+    return run.publish_changes(products, connect)
+
+
+def run_between_stores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    id_files: Mapping[str, str] | None = None,
+    run_at: datetime = RUN_AT,
+    cap: int = LIST_CAP,
+    lifetime: timedelta = LIFETIME,
+    connect_models: Connect | None = None,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """Run all products from the models' store to the serving store, in a way that can be restarted.
+
+    Each key is replaced whole or not at all, and a call after a failure sends the stored snapshots
+    again without blending anew. Without ``connect_models`` the store_dump table is read, and
+    without ``connect`` the run is rehearsed on a copy of the served lists under ``serving_store``.
+    Returns what the serving store then holds under the keys that are or were served, with ranks.
+    """
+    tables = Tables(spark, data_dir, id_files)
+    run = DailyRun(spark, output_dir(spark, out_dir), run_at, cap, lifetime, tables)
+    run.check(tables.blends, tables.models)
+    if connect is None:
+        image = serving.store_image(tables.served, run_at)
+        connect = FileStore(spark, f"{run.out_dir}/serving_store").start_from_members(image)
+    blend_some = partial(_blend_from_store, run, tables, tables.catalog, connect_models)
+    run.resume(blend_some, tables.blends, connect=connect)
+    return serving.with_ranks(fetch_members(run.serving.ever_held(*serving.KEY), connect))
+
+
+def publish_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    snapshot_dir: str | None = None,
+    product: str = MAIN_PRODUCT,
+    run_day: date = day_of(RUN_AT),
+    run_at: datetime = RUN_AT,
+    cap: int | None = LIST_CAP,
+    lifetime: timedelta = LIFETIME,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """Publish one stored snapshot after it has been inspected, without blending again.
+
+    It is the product's of ``run_day``, under ``snapshot_dir`` or else among those in ``out_dir``.
+    Scores, catalog and weights are not read. A snapshot that is missing or unfinished is reported
+    and replaces nothing. Returns the serving table as of ``run_at``, with ranks; ``published``
+    marks the snapshot's rows.
+    """
+    tables = Tables(spark, data_dir)
+    run = DailyRun(spark, output_dir(spark, out_dir), run_at, cap, lifetime, tables)
+    store = SnapshotStore(spark, snapshot_dir) if snapshot_dir else run.snapshots
+    wanted = [SnapshotId(product, run_day)]
+    if not store.is_complete(*wanted):
+        log.error("no complete snapshot of %s for %s in %s", product, run_day, store.root)
+        run.report("missing_snapshots", small_frame(spark, wanted, "product string, run_day date"))
+        wanted = []
+    # A snapshot carries its keys, so of the product only the name is needed.
+    return run.publish([Product(product, "", "")], connect, store.read(wanted))
 
 
 def write_daily_snapshots(
@@ -125,10 +194,11 @@ def write_daily_snapshots(
     """
     tables = Tables(spark, data_dir)
     run = DailyRun(spark, output_dir(spark, out_dir), run_at)
-    run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), tables.products)
+    products = sound_products(tables.blends)
+    run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), products)
     best = "min(struct(-score AS cost, candidate_id))"
     return (
-        run.read_snapshots(tables.products)
+        run.read_snapshots(products)
         .groupBy("item_id", "product", "run_date", "store_key")
         .agg(
             F.expr("count(*) AS members"),
@@ -159,10 +229,10 @@ def backfill_snapshots(
     tables = Tables(spark, data_dir)
     store = SnapshotStore(spark, f"{output_dir(spark, out_dir)}/snapshots")
     all_days = [first_day + n * DAY for n in range((last_day - first_day).days + 1)]
-    written = []
+    products, written = sound_products(tables.blends), []
     for days in batched(all_days, _DAYS_PER_PASS):
         blended = blend_as_of(tables["model_scores"], tables.catalog, tables.blends, days)
-        snapshots = [SnapshotId(product.name, day) for product in tables.products for day in days]
+        snapshots = [SnapshotId(product.name, day) for product in products for day in days]
         store.write(with_store_key(blended, tables.products), snapshots)
         written += snapshots
     return (
@@ -190,3 +260,18 @@ def publish_change_report(
     blended = blend(tables["model_scores"], tables.catalog, tables.blends)
     lists = serving.winning_lists(with_store_key(blended, tables.products), tables.products, cap)
     return serving.change_report(serving.live(tables.served, run_at), lists)
+
+
+def _blend_from_store(
+    run: DailyRun,
+    tables: Tables,
+    catalog: DataFrame,
+    connect: Connect | None,
+    blends: Sequence[Blend],
+) -> DataFrame:
+    """Blend the lists in a live store, or else in its dump. All blends share one reading."""
+    keys = blend_keys(catalog, blends)
+    store = stage(fetch_keys(keys, connect)) if connect else tables["store_dump"]
+    scores, unreadable = lookup_lists(keys, store)
+    run.report("unreadable_members", unreadable)
+    return blend_listed(scores, blends)

@@ -1,13 +1,15 @@
 """Reports on how listeners use what is served."""
 
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medley.defaults import RUN_AT
-from medley.operators import engagement
+from medley.operators import engagement, robots
+from medley.operators.joins import spread_join
 from medley.sources.tables import Tables
-from medley.sources.workspace import output_dir, save
+from medley.sources.workspace import output_dir, save, stage
 
 
 def feedback_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +57,28 @@ def unserved_demand(spark: SparkSession, data_dir: str, *, run_at: datetime = RU
     tables = Tables(spark, data_dir)
     log, served = tables["feedback_log"], tables.served
     return engagement.unmet_requests(log, served, tables.products, run_at)
+
+
+def screen_robot_users(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    min_views: int = 100,
+    max_share: float = 0.2,
+) -> DataFrame:
+    """Keep crawlers from steering experiments, by taking their events out of the feedback.
+
+    A user with ``min_views`` views who clicks at under ``max_share`` of everybody else's rate is a
+    robot. Each event goes once to ``screened_log`` or to ``robot_events``, and ``screening_effect``
+    has each source's click rate before and after. Returns the counts and verdict per user.
+    """
+    out_dir = output_dir(spark, out_dir)
+    events = stage(Tables(spark, data_dir)["feedback_log"].distinct())
+    users = robots.judge_users(events, min_views, Fraction(str(max_share)))
+    found = stage(users.where("robot").select("user_id", "robot"))
+    marked = spread_join(events, found, ["user_id"], "left").fillna({"robot": False})
+    save(marked.where("NOT robot").select(*events.columns), f"{out_dir}/screened_log")
+    save(marked.where("robot").select(*events.columns), f"{out_dir}/robot_events")
+    save(robots.click_rates_by_source(marked), f"{out_dir}/screening_effect")
+    return users

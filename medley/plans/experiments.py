@@ -3,12 +3,16 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from medley.config import PROBLEM_SCHEMA, experiment_problems
+from medley.config import PROBLEM_SCHEMA, experiment_problems, running
 from medley.defaults import PAGE_SIZE, RUN_AT
 from medley.operators import arm_statistics, traffic
 from medley.operators.serving import live
+from medley.sources.files import Folder
 from medley.sources.frames import small_frame
+from medley.sources.schemas import TABLES
+from medley.sources.stored import save_splits, splits_in_force
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, save
 
@@ -67,6 +71,35 @@ def propose_arm_rates(
     return save(proposal, f"{output_dir(spark, out_dir)}/proposed_rates")
 
 
+def apply_arm_rates(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Put the rates of ``propose_arm_rates`` into force, and move no more users than they require.
+
+    Only arms that shrink give up buckets, and only arms that grow get any. The owners are stored as
+    ``bucket_owners``, where the next change starts from. ``arm_rates`` gets a new version with the
+    rates as experiment_arms rows, after a first one with the old rates. Returns the new
+    ``assignments``, with each user's earlier arm.
+    """
+    tables = Tables(spark, data_dir)
+    out_dir, log = output_dir(spark, out_dir), tables["feedback_log"]
+    present = running(splits_in_force(spark, out_dir, tables.experiments))
+    proposed = traffic.rebalance(log, tables.experiments)
+    applied = list(map(traffic.with_fewest_moves, present, proposed))
+
+    is_first = Folder(spark, f"{out_dir}/arm_rates").newest_version() is None
+    untouched = ~F.col("experiment").isin([experiment.name for experiment in present])
+    for splits in [present, applied] if is_first else [applied]:
+        arms = [(e.name, a.arm_no, a.product.name, str(a.rate)) for e in splits for a in e.arms]
+        rates = small_frame(spark, arms, TABLES["experiment_arms"])
+        save(rates.union(tables["experiment_arms"].where(untouched)), f"{out_dir}/arm_rates")
+    save_splits(spark, out_dir, applied)
+
+    before = traffic.assign_users(log, present)
+    before = before.selectExpr("experiment", "user_id", "arm_no AS old_arm_no")
+    after = traffic.with_arm(before, applied)
+    columns = ("experiment", "user_id", "bucket", "old_arm_no", "arm_no", "product")
+    return save(after.select(*columns), f"{out_dir}/assignments")
+
+
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch experiments whose arms did not get their share of users, which voids their results.
 

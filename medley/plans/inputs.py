@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from medley.config import PROBLEM_SCHEMA, ConfigurationError, experiment_problems, product_problems
 from medley.operators.model_audit import silent_models
 from medley.operators.scores import delivery_counts, screen_deliveries
-from medley.operators.store_lookup import lookup_lists, lookup_strings, model_keys
+from medley.operators.store_lookup import keyed_scores, lookup_lists, lookup_strings, model_keys
 from medley.sources.catalog_files import read_catalog_folder, write_catalog_folder
+from medley.sources.file_store import FileStore
 from medley.sources.frames import small_frame
-from medley.sources.store import Connect, fetch_keys
+from medley.sources.store import Connect, existing_keys, fetch_keys, fetch_members, replace_lists
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, save, stage
 
@@ -94,15 +95,64 @@ def fetch_model_lists(
 
 
 def fetch_string_values(
-    spark: SparkSession, data_dir: str, *, connect: Connect | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    connect: Connect | None = None,
 ) -> DataFrame:
     """Read the models that store plain text for an item instead of a scored list.
 
     There is one row per such model and catalog item, with the text untouched and a ``status`` of
-    found, missing or wrong_type.
+    found, missing or wrong_type. The keys of a live store whose values are not UTF-8 are also
+    listed in ``undecodable_values``.
     """
     tables = Tables(spark, data_dir)
     keys = model_keys(tables.catalog, [m for m in tables.models if m.store_type == "string"])
-    store = fetch_keys(keys, connect) if connect else tables["store_dump"]
-    values = lookup_strings(keys, store)
-    return values.drop("entity_class")
+    store = stage(fetch_keys(keys, connect)) if connect else tables["store_dump"]
+    if connect:
+        undecodable = store.where(~F.is_valid_utf8("text_value")).select("store_key")
+        save(undecodable, f"{output_dir(spark, out_dir)}/undecodable_values")
+    return lookup_strings(keys, store).drop("entity_class")
+
+
+def load_models_into_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """Put what the models delivered under their keys in the store, for runs that read from there.
+
+    A list holds each candidate's highest score, is uncapped, replaces its key in one step and never
+    expires. ``rows_not_loaded`` counts the rest by model and reason. Without ``connect``, the load
+    is rehearsed on a copy of store_dump under ``model_store``. Returns per key whether it
+    ``replaced`` one, and its size, score sum and best candidate as they are read back.
+    """
+    tables = Tables(spark, data_dir)
+    out_dir = output_dir(spark, out_dir)
+    if connect is None:
+        connect = FileStore(spark, f"{out_dir}/model_store").start_from_dump(tables["store_dump"])
+    keyed = keyed_scores(tables["model_scores"], tables.models)
+    left_out = keyed.where("reason IS NOT NULL").groupBy("model_id", "reason")
+    save(left_out.agg(F.count("*").alias("rows")), f"{out_dir}/rows_not_loaded")
+
+    owned_key = ["store_key", "model_id", "item_id"]
+    members = keyed.where("reason IS NULL").groupBy(*owned_key, "candidate_id")
+    members = stage(members.agg(F.max("score").alias("score")))
+    lists = members.select(*owned_key).distinct()
+    replaced = stage(existing_keys(lists, connect).withColumn("replaced", F.lit(True)))
+    replace_lists(members.withColumn("expires_at", F.lit(None).cast("timestamp")), connect)
+
+    summaries = (
+        fetch_members(lists, connect)
+        .groupBy("store_key")
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr("sum(score) AS score_sum"),
+            F.expr("min(struct(-score, candidate_id)).candidate_id AS best_candidate"),
+        )
+    )
+    flagged = lists.join(replaced, "store_key", "left").fillna({"replaced": False})
+    return flagged.join(summaries, "store_key", "left")

@@ -7,19 +7,20 @@ table until its first change. Jobs that share an ``out_dir`` thus build on each
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from medley.config import refuse_past_expiry
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import ownership, serving, text_snapshots
 from medley.plans.shared import served_lists, snapshot_history
 from medley.sources import json_lines
+from medley.sources.file_store import FileStore
 from medley.sources.files import Folder
 from medley.sources.recording_store import record_to, recorded_commands
-from medley.sources.store import Connect, send_updates
-from medley.sources.stored import serving_table
+from medley.sources.store import Connect, fetch_members, send_updates
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, save, stage
+from medley.store_sync import guard_live_store, push_table
 
 _UNPUBLISHED_DAY = day_of(RUN_AT) - DAY
 _LAST_PUBLISHED_DAY = _UNPUBLISHED_DAY - DAY
@@ -45,7 +46,7 @@ def publish_text_snapshot(
     lines = tables["snapshot_lines"]
     rejected = text_snapshots.rejected_lines(text_snapshots.lines_of_day(lines, run_day))
     save(rejected, f"{out_dir}/reports/rejected_lines/run_date={run_day}")
-    table = serving_table(spark, out_dir, tables.served)
+    table = tables.serving_in(out_dir)
     updates = text_snapshots.day_updates(lines, run_day, cap)
     table.replace(serving.apply_updates(table.read(), updates, run_at, lifetime), f"text-{run_day}")
     return serving.with_ranks(table.read())
@@ -73,7 +74,7 @@ def export_store_commands(
     with folder.new_version() as recording:
         send_updates(updates, record_to(spark, recording), run_at + lifetime)
     if connect:
-        refuse_past_expiry(run_at + lifetime)
+        guard_live_store(connect, run_at + lifetime)
         send_updates(updates, connect, run_at + lifetime)
     return recorded_commands(spark, recording)
 
@@ -89,19 +90,23 @@ def roll_back_product(
     run_at: datetime = RUN_AT,
     cap: int = LIST_CAP,
     lifetime: timedelta = LIFETIME,
+    connect: Connect | None = None,
 ) -> DataFrame:
     """Take back what one product published on ``run_day``, after that turned out to be bad.
 
     Each key of that day returns to its newest earlier list, with the expiry it would have had, or
     is removed if it has none. Lists come from the text snapshots, or from those under
-    ``snapshot_dir``. Returns the live serving table, in which ``restored`` marks what was brought
-    back.
+    ``snapshot_dir``. With ``connect``, that store is then brought in line. Returns the live serving
+    table, in which ``restored`` marks what was brought back.
     """
     tables = Tables(spark, data_dir)
     history = snapshot_history(tables, snapshot_dir, product)
-    table = serving_table(spark, output_dir(spark, out_dir), tables.served)
+    table = tables.serving_in(output_dir(spark, out_dir))
     rows = serving.roll_back(table.read(), history, run_day, run_at, cap, lifetime)
-    return table.replace(rows, f"undo-{run_day}")
+    rows = table.replace(rows, f"undo-{run_day}")
+    if connect:
+        push_table(table, connect, run_at)
+    return rows
 
 
 def expire_served_keys(
@@ -117,29 +122,92 @@ def expire_served_keys(
     Returns per key its expired and live rows, its next expiry, and a ``status``: expired,
     no_expiry, expiring within ``notice``, or live.
     """
-    initial = Tables(spark, data_dir).served
-    table = serving_table(spark, output_dir(spark, out_dir), initial)
+    table = Tables(spark, data_dir).serving_in(output_dir(spark, out_dir))
     served = table.read()
     table.replace(serving.live(served, run_at), f"sweep-{day_of(run_at)}")
     return serving.expiry_report(served, run_at, notice)
 
 
-def purge_delisted(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def purge_delisted(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_at: datetime = RUN_AT,
+    connect: Connect | None = None,
+) -> DataFrame:
     """Stop serving what has been withdrawn, without waiting for it to expire.
 
     A row goes if no product and catalog item account for its key (orphan_key), or if its candidate
     has left the catalog (delisted_candidate). The removed rows are returned and kept under
-    ``purged``.
+    ``purged``. With ``connect``, that store is then brought in line as of ``run_at``.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
-    table = serving_table(spark, out_dir, tables.served)
+    table = tables.serving_in(out_dir)
     judged = stage(ownership.judge_members(table.read(), tables.catalog, tables.products))
     removed = save(judged.where("reason IS NOT NULL"), f"{out_dir}/purged")
     table.replace(judged.where("reason IS NULL").drop("reason"), "purge")
+    if connect:
+        push_table(table, connect, run_at)
     return removed.select(*serving.MEMBER, "reason")
 
 
+def push_serving_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_at: datetime = RUN_AT,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """Make the store that listeners are served from equal to the live rows of the serving table.
+
+    Only keys that differ are written, and keys that were never served are not touched. Without
+    ``connect``, the push is rehearsed on a copy of served_members under ``serving_store``. Returns
+    per key the ``action`` (create, delete, replace, expire or none), and its size, score sum and
+    expiry as they are read back.
+    """
+    tables, out_dir = Tables(spark, data_dir), output_dir(spark, out_dir)
+    if connect is None:
+        image = serving.store_image(tables.served, run_at)
+        connect = FileStore(spark, f"{out_dir}/serving_store").start_from_members(image)
+    actions = push_table(tables.serving_in(out_dir), connect, run_at)
+    summaries = (
+        fetch_members(actions, connect)
+        .groupBy(*serving.KEY)
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("score").alias("score_sum"),
+            F.max("expires_at").alias("expires_at"),
+        )
+    )
+    return actions.join(summaries, serving.KEY, "left").fillna(0)
+
+
+def push_repairs_to_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    snapshot_dir: str | None = None,
+    product: str = MAIN_PRODUCT,
+    run_day: date = _LAST_PUBLISHED_DAY,
+    run_at: datetime = RUN_AT,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """Roll a product's day back, purge what is delisted, and carry both to the store in one push.
+
+    Listeners thus never see a restored candidate that has left the catalog since. Returns the
+    report of ``push_serving_table``.
+    """
+    where = {"out_dir": output_dir(spark, out_dir), "run_at": run_at}
+    undone = {"snapshot_dir": snapshot_dir, "product": product, "run_day": run_day}
+    roll_back_product(spark, data_dir, **where, **undone)
+    purge_delisted(spark, data_dir, **where)
+    return push_serving_table(spark, data_dir, **where, connect=connect)
+
+
 def export_json_lines(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
@@ -149,7 +217,7 @@ def export_json_lines(
     Returns the export as it reads back.
     """
     out_dir = output_dir(spark, out_dir)
-    served = serving_table(spark, out_dir, Tables(spark, data_dir).served).read()
+    served = Tables(spark, data_dir).serving_in(out_dir).read()
     lists = serving.whole_lists(serving.live(served, run_at))
     json_lines.write_lists(lists, f"{out_dir}/json_lines")
     return json_lines.read_lists(spark, f"{out_dir}/json_lines")

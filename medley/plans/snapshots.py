@@ -3,9 +3,13 @@
 With ``snapshot_dir``, a job reads the typed snapshots in that folder in place of the text lines.
 """
 
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medley.defaults import LIFETIME, RUN_AT
+from medley.functions.times import DAY, day_of
 from medley.operators import history
 from medley.operators.text_snapshots import (
     list_members,
@@ -14,9 +18,12 @@ from medley.operators.text_snapshots import (
     snapshot_lists,
 )
 from medley.plans.shared import snapshot_history
+from medley.sources.files import Folder
+from medley.sources.frames import small_frame
+from medley.sources.retention import dead_folders
 from medley.sources.snapshots import IMPORTED_SCHEMA, SnapshotId, SnapshotStore
 from medley.sources.tables import Tables
-from medley.sources.workspace import output_dir, save
+from medley.sources.workspace import output_dir, save, stage
 
 
 def import_text_snapshots(
@@ -79,3 +86,43 @@ def member_history(
     snapshots = snapshot_history(Tables(spark, data_dir), snapshot_dir)
     intervals = history.membership_intervals(snapshots)
     return save(intervals, f"{output_dir(spark, out_dir)}/member_history")
+
+
+def trace_views_to_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    unpublished_from: date = day_of(RUN_AT) - DAY,
+    lifetime: timedelta = LIFETIME,
+) -> DataFrame:
+    """Tell which daily run stood behind each logged view, so that feedback can be charged to it.
+
+    A view gets the newest list that its key had by its UTC day, among the text snapshots before
+    ``unpublished_from``. Its ``status`` is no_list, expired, listed or not_listed; a listed one has
+    the candidate's score and rank. ``clicked`` tells whether its request has a click on it.
+    """
+    tables = Tables(spark, data_dir)
+    lines = tables["snapshot_lines"].where(f"run_day < '{unpublished_from:%Y%m%d}'")
+    lists = stage(snapshot_lists(lines))
+    return history.trace_views(tables["feedback_log"], lists, tables.products, lifetime.days)
+
+
+def report_dead_storage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    today: date = day_of(RUN_AT),
+    keep: timedelta = LIFETIME,
+    quiet_for: timedelta = DAY,
+) -> DataFrame:
+    """List the folders that reruns, crashes and old days have left, for a retention policy to free.
+
+    It looks at the snapshots and the serving table under ``out_dir``, by default the data folder.
+    A folder is ``superseded`` by a later complete one, ``aged`` if its day is ``keep`` or more
+    before ``today`` and not its product's latest, or ``abandoned`` if it is unfinished and was last
+    touched ``quiet_for`` ago. Nothing is deleted. Returns each path with its verdict and bytes.
+    """
+    dead = dead_folders(spark, out_dir or data_dir, today - keep, datetime.now(UTC) - quiet_for)
+    rows = [(path, verdict, Folder(spark, path).size()) for path, verdict in dead]
+    return small_frame(spark, rows, "path string, verdict string, bytes bigint")

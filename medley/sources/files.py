@@ -7,6 +7,7 @@ step, and a rerun that fails replaces nothing.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -49,14 +50,33 @@ class Folder:
         """Create an empty file, and the folders above it."""
         self._files.create(self._resolve(name), True).close()
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
+    def modified_at(self, name: str = "") -> datetime:
+        millis = self._files.getFileStatus(self._resolve(name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
+    def promote(self, written: str, name: str) -> None:
+        """Give a folder that this run has just written its final name, which must be free."""
+        target = self._resolve(name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(name) or not self._files.rename(self._resolve(written), target):
+            raise FileExistsError(f"another writer has taken {self.path}/{name}")
+
     def next_version(self, name: str = "") -> int:
         """A number above all in use, so a new version never lands on what a failure left."""
         return 1 + max(map(int, self.values_of("version", name)), default=0)
 
+    def versions(self, name: str = "") -> list[str]:
+        """The names of all versions, complete or not, newest first."""
+        numbers = sorted(map(int, self.values_of("version", name)), reverse=True)
+        return [f"{name}/version={number}".lstrip("/") for number in numbers]
+
     def newest_version(self, name: str = "") -> str | None:
         """The path of the newest complete version, if there is one."""
-        for number in sorted(map(int, self.values_of("version", name)), reverse=True):
-            version = f"{name}/version={number}".lstrip("/")
+        for version in self.versions(name):
             if self.exists(f"{version}/{COMPLETE}"):
                 return f"{self.path}/{version}"
         return None

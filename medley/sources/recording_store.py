@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
@@ -44,8 +45,8 @@ class RecordingClient:
         for member, score in mapping.items():
             self._record(key, "add", candidate_id=member, score=score)
 
-    def expireat(self, key: str, when: int) -> None:
-        self._record(key, "expire", expires_at=when)
+    def pexpireat(self, key: str, when: datetime) -> None:
+        self._record(key, "expire", expires_at=round(1000 * when.timestamp()))
 
     def execute(self) -> list:
         name = f"{uuid4().hex}.json"
@@ -76,4 +77,4 @@ def record_to(spark: SparkSession, path: str) -> Connect:
 def recorded_commands(spark: SparkSession, path: str) -> DataFrame:
     """The commands in a recording, numbered per key. Those that were sent again appear once."""
     records = spark.read.schema(_RECORD_SCHEMA).json(path, mode="FAILFAST").distinct()
-    return records.withColumn("expires_at", F.timestamp_seconds("expires_at"))
+    return records.withColumn("expires_at", F.timestamp_millis("expires_at"))

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from medley.sources.files import COMPLETE, Folder
 from medley.sources.frames import small_frame
@@ -22,6 +22,9 @@ IMPORTED_SCHEMA = (
     " product string, run_date date"
 )
 
+# Writes in progress, and those that broke off, lie in this folder, which readers pass over.
+ATTEMPTS = "_attempts"
+
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -53,25 +56,33 @@ class SnapshotStore:
         """Replace the named snapshots by their part of ``rows``, all in a single pass.
 
         A named snapshot without rows ends up empty. All other snapshots stay as they are.
+
+        Each attempt writes under a root of its own. In a shared one, Spark's commit would also
+        take in the finished tasks of an application that died, or of one that is still writing.
         """
-        folders = [snapshot.folder for snapshot in snapshots]
-        version = max(map(self._folder.next_version, folders), default=1)
-        rows = rows.select(*self._no_rows.columns, F.lit(version).alias("version"))
-        rows.write.mode("append").partitionBy("product", "run_date", "version").parquet(self.root)
-        for folder in folders:
-            self._folder.touch(f"{folder}/version={version}/{COMPLETE}")
+        attempt = f"{ATTEMPTS}/{uuid4().hex}"
+        writer = rows.select(*self._no_rows.columns).write.partitionBy("product", "run_date")
+        writer.parquet(f"{self.root}/{attempt}")
+        for folder in (snapshot.folder for snapshot in snapshots):
+            version = f"{folder}/version={self._folder.next_version(folder)}"
+            if self._folder.exists(f"{attempt}/{folder}"):
+                self._folder.promote(f"{attempt}/{folder}", version)
+            self._folder.touch(f"{version}/{COMPLETE}")
 
     def is_complete(self, snapshot: SnapshotId) -> bool:
         return self._folder.newest_version(snapshot.folder) is not None
 
-    def completed(self) -> list[SnapshotId]:
-        """All snapshots that may be read."""
-        found = [
+    def started(self) -> list[SnapshotId]:
+        """All snapshots that have a folder, complete or not."""
+        return [
             SnapshotId(unquote(product), date.fromisoformat(day))
             for product in self._folder.values_of("product")
             for day in self._folder.values_of("run_date", f"product={product}")
         ]
-        return list(filter(self.is_complete, found))
+
+    def completed(self) -> list[SnapshotId]:
+        """All snapshots that may be read."""
+        return list(filter(self.is_complete, self.started()))
 
     def read(self, snapshots: Iterable[SnapshotId]) -> DataFrame:
         """The rows of the named snapshots. One that was never written to the end is refused."""

@@ -7,42 +7,59 @@ they follow redis-py, but the library does not depend on it and is tested agains
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import batched
 from typing import Protocol
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medley.operators.joins import spread_join
 from medley.shipping import ship_with_tasks
-from medley.sources.schemas import TABLES
+from medley.sources.workspace import stage
 
 ship_with_tasks(__name__)
 
 KEYS_PER_BATCH = 500
 MEMBERS_PER_READ = 10_000
+MEMBERS_PER_WRITE = 10_000
 
-_MEMBER = pa.struct({"member": pa.binary(), "score": pa.float64()})
-_DUMP = pa.schema(
+# A long list that has changed between this many readings in a row fails the task.
+_MAX_READINGS = 8
+
+# A store drops the half-built lists of a run that died after this time.
+_DRAFT_LIFETIME = timedelta(days=7)
+
+_FETCHED_SCHEMA = (
+    "store_key string, store_type string, members array<struct<member: binary, score: double>>,"
+    " text_value binary, expires_at bigint"
+)
+_FETCHED = pa.schema(
     {
         "store_key": pa.string(),
         "store_type": pa.string(),
-        "members": pa.list_(_MEMBER),
-        "text_value": pa.string(),
+        "members": pa.list_(pa.struct({"member": pa.binary(), "score": pa.float64()})),
+        "text_value": pa.binary(),
+        "expires_at": pa.int64(),
     }
 )
 
 
 class CommandBatch(Protocol):
-    """Commands that are queued and then sent in one exchange."""
+    """Commands that are queued and then sent in one exchange. Answers may be bytes or text."""
 
     def delete(self, key: str) -> object: ...
     def zadd(self, key: str, mapping: Mapping[str, float]) -> object: ...
-    def expireat(self, key: str, when: int) -> object: ...
+    def copy(self, source: str, destination: str, *, replace: bool) -> object: ...
+    def pexpireat(self, key: str, when: datetime) -> object: ...
+    def persist(self, key: str) -> object: ...
+    def pexpiretime(self, key: str) -> object: ...
     def type(self, key: str) -> object: ...
     def get(self, key: str) -> object: ...
-    def zrange(self, key: str, start: int, end: int, withscores: bool) -> object: ...
+    def zrange(self, key: str, start: int, end: int, *, withscores: bool) -> object: ...
     def execute(self) -> list: ...
 
 
@@ -55,16 +72,57 @@ Connect = Callable[[], StoreClient]
 
 
 def send_updates(
-    updates: DataFrame, connect: Connect, expires_at: datetime, batch_keys: int = KEYS_PER_BATCH
+    updates: DataFrame,
+    connect: Connect,
+    expires_at: datetime | Column,
+    batch_keys: int = KEYS_PER_BATCH,
 ) -> int:
     """Apply (store_key, replaces, members) to the store, and return the number of keys sent.
 
-    A key is deleted if ``replaces`` is true, then gets its members, then its expiry. Each batch of
-    keys is one transaction and the expiry is absolute, so readers never see half a list and a task
-    that runs twice leaves the same state as one that runs once.
+    A key is deleted if ``replaces`` is true, then gets its members, then its expiry; with a null
+    one it never expires. Each batch of keys is one transaction and the expiry is absolute, so
+    readers never see half a list and a task that runs twice leaves the same state as one that runs
+    once.
+    """
+    rows = updates.select("store_key", "replaces", "members", F.lit(expires_at).alias("expires_at"))
+    return send_rows(rows, connect, _queue_update, batch_keys)
+
+
+def replace_lists(members: DataFrame, connect: Connect, piece: int = MEMBERS_PER_WRITE) -> None:
+    """Make (store_key, candidate_id, score, expires_at) the content of their keys, at any length.
+
+    All rows of a key must have one expiry. A list of over ``piece`` members is built by many tasks
+    under a draft key, and then copied into place in one step.
     """
-    send = partial(_send, connect, int(expires_at.timestamp()), batch_keys)
-    sent = updates.select("store_key", "replaces", "members").mapInArrow(send, "keys bigint")
+    sizes = members.groupBy("store_key", "expires_at").count()
+    long = stage(sizes.where(F.col("count") > piece))
+    draft = F.concat(F.lit(f"draft:{uuid4().hex}:"), "store_key")
+    is_short = F.isnull("count")
+    pieces = (
+        spread_join(members, long.drop("expires_at"), ["store_key"], "left")
+        .groupBy(
+            F.when(is_short, F.col("store_key")).otherwise(draft).alias("store_key"),
+            is_short.alias("replaces"),
+            F.expr(f"pmod(xxhash64(candidate_id), ceil(count / {piece}))"),
+            "expires_at",
+        )
+        .agg(F.collect_list(F.struct("candidate_id", "score")).alias("members"))
+    )
+    draft_expiry = F.lit(datetime.now(UTC) + _DRAFT_LIFETIME)
+    expiry = F.when(F.col("replaces"), F.col("expires_at")).otherwise(draft_expiry)
+    send_updates(pieces, connect, expiry)
+    if not long.isEmpty():
+        send_rows(long.withColumn("draft", draft), connect, _queue_swap)
+
+
+def send_rows(
+    rows: DataFrame,
+    connect: Connect,
+    queue: Callable[[CommandBatch, dict], None],
+    batch_keys: int = KEYS_PER_BATCH,
+) -> int:
+    """Let ``queue`` turn each row into commands, and send them in transactions of bounded size."""
+    sent = rows.mapInArrow(partial(_send, connect, queue, batch_keys), "keys bigint")
     return sent.agg(F.sum("keys")).first()[0] or 0
 
 
@@ -73,69 +131,149 @@ def fetch_keys(
     connect: Connect,
     batch_keys: int = KEYS_PER_BATCH,
     read_members: int = MEMBERS_PER_READ,
+    with_expiry: bool = False,
 ) -> DataFrame:
     """What a live store holds under each ``store_key``, in the shape of the store_dump table.
 
-    Missing keys give no row. A long list is read in pieces and comes back as several rows.
+    Missing keys give no row, and a string keeps its bytes even if they are not UTF-8. A long list
+    is read in pieces, again and again until two readings agree, and comes back as several rows.
     """
-    fetch = partial(_fetch, connect, batch_keys, read_members)
-    return keys.select("store_key").distinct().mapInArrow(fetch, TABLES["store_dump"])
+    fetch = partial(_fetch, connect, batch_keys, read_members, with_expiry)
+    expiry = ["timestamp_micros(expires_at) AS expires_at"] if with_expiry else []
+    fetched = _dealt_out(keys).mapInArrow(fetch, _FETCHED_SCHEMA)
+    return fetched.selectExpr(
+        "store_key", "store_type", "members", "string(text_value) AS text_value", *expiry
+    )
+
+
+def fetch_members(keys: DataFrame, connect: Connect) -> DataFrame:
+    """The sorted sets now under these keys, as (store_key, candidate_id, score, expires_at)."""
+    lists = fetch_keys(keys, connect, with_expiry=True)
+    members = lists.select("store_key", F.inline("members"), "expires_at")
+    readable = "string(member) AS candidate_id"
+    return stage(members.selectExpr("store_key", readable, "score", "expires_at"))
+
+
+def existing_keys(keys: DataFrame, connect: Connect) -> DataFrame:
+    """Those of the keys under which the store holds anything."""
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(connect()) as client:
+            for rows in _in_batches(batches, KEYS_PER_BATCH):
+                types = _ask(client, "type", [row["store_key"] for row in rows])
+                found = [key for key in types if _as_bytes(types[key]) != b"none"]
+                yield pa.record_batch({"store_key": pa.array(found, pa.string())})
+
+    return _dealt_out(keys).mapInArrow(probe, "store_key string")
+
+
+def _dealt_out(keys: DataFrame) -> DataFrame:
+    """The distinct keys, in a fixed number of tasks: a key is more work than its bytes suggest."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.select("store_key").repartition(partitions, "store_key").distinct()
+
+
+def _queue_update(commands: CommandBatch, update: dict) -> None:
+    key = update["store_key"]
+    if update["replaces"]:
+        commands.delete(key)
+    if update["members"]:
+        commands.zadd(key, {m["candidate_id"]: m["score"] for m in update["members"]})
+    _queue_expiry(commands, key, update["expires_at"])
+
+
+def _queue_swap(commands: CommandBatch, swap: dict) -> None:
+    """Sent again, the copy finds no draft and does nothing."""
+    commands.copy(swap["draft"], swap["store_key"], replace=True)
+    commands.delete(swap["draft"])
+    _queue_expiry(commands, swap["store_key"], swap["expires_at"])
+
+
+def _queue_expiry(commands: CommandBatch, key: str, when: datetime | None) -> None:
+    if when is None:
+        commands.persist(key)
+    else:
+        commands.pexpireat(key, when)
 
 
 def _in_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[dict]]:
+    """Up to ``size`` rows at a time, and fewer once they hold ``MEMBERS_PER_WRITE`` members."""
     for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            yield batch.slice(start, size).to_pylist()
+        has_members = "members" in batch.schema.names
+        lengths = batch["members"].value_lengths().to_pylist() if has_members else [0] * len(batch)
+        start = members = 0
+        for end, length in enumerate(lengths, 1):
+            members += length or 0
+            if end - start == size or members >= MEMBERS_PER_WRITE or end == len(batch):
+                yield batch[start:end].to_pylist()
+                start, members = end, 0
 
 
 def _send(
-    connect: Connect, expires_at: int, batch_keys: int, batches: Iterable[pa.RecordBatch]
+    connect: Connect,
+    queue: Callable[[CommandBatch, dict], None],
+    batch_keys: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     with closing(connect()) as client:
-        for updates in _in_batches(batches, batch_keys):
+        for rows in _in_batches(batches, batch_keys):
             commands = client.pipeline(transaction=True)
-            for update in updates:
-                key = update["store_key"]
-                if update["replaces"]:
-                    commands.delete(key)
-                if update["members"]:
-                    commands.zadd(key, {m["candidate_id"]: m["score"] for m in update["members"]})
-                commands.expireat(key, expires_at)
+            for row in rows:
+                queue(commands, row)
             commands.execute()
-            yield pa.record_batch({"keys": [len(updates)]})
+            yield pa.record_batch({"keys": [len(rows)]})
 
 
 def _fetch(
-    connect: Connect, batch_keys: int, read_members: int, batches: Iterable[pa.RecordBatch]
+    connect: Connect,
+    batch_keys: int,
+    read_members: int,
+    with_expiry: bool,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     with closing(connect()) as client:
-        for rows in _in_batches(batches, batch_keys):
-            types = _ask(client, "type", [row["store_key"] for row in rows])
-            yield _read_strings(client, [key for key in types if types[key] == b"string"])
-            lists = [key for key in types if types[key] == b"zset"]
-            yield from _read_lists(client, lists, read_members)
-
-
-def _read_strings(client: StoreClient, keys: list[str]) -> pa.RecordBatch:
-    rows = [
-        {"store_key": key, "store_type": "string", "text_value": value.decode(errors="replace")}
-        for key, value in _ask(client, "get", keys).items()
-        if value is not None
-    ]
-    return pa.RecordBatch.from_pylist(rows, _DUMP)
-
-
-def _read_lists(client: StoreClient, keys: list[str], size: int) -> Iterator[pa.RecordBatch]:
-    start = 0
+        for asked in _in_batches(batches, batch_keys):
+            types = _ask(client, "type", [row["store_key"] for row in asked])
+            strings = [key for key in types if _as_bytes(types[key]) == b"string"]
+            lists = [key for key in types if _as_bytes(types[key]) == b"zset"]
+            rows = [
+                {"store_key": key, "store_type": "string", "text_value": _as_bytes(value)}
+                for key, value in _ask(client, "get", strings).items()
+                if value is not None
+            ] + [
+                {"store_key": key, "store_type": "zset", "members": piece}
+                for key, members in _settled_lists(client, lists, read_members).items()
+                for piece in batched(members, read_members)
+            ]
+            if with_expiry:
+                millis = _ask(client, "pexpiretime", strings + lists)
+                micros = {key: round(1000 * when) for key, when in millis.items() if when >= 0}
+                rows = [row | {"expires_at": micros.get(row["store_key"])} for row in rows]
+            yield pa.RecordBatch.from_pylist(rows, _FETCHED)
+
+
+def _settled_lists(client: StoreClient, keys: list[str], size: int) -> dict[str, list]:
+    """A list that took several exchanges may have been rewritten between them, so it is reread."""
+    lists = _read_lists(client, keys, size)
+    doubtful = [key for key in keys if len(lists[key]) >= size]
+    for _ in range(_MAX_READINGS):
+        if not doubtful:
+            return lists
+        again = _read_lists(client, doubtful, size)
+        doubtful = [key for key in doubtful if again[key] != lists[key]]
+        lists |= again
+    raise RuntimeError(f"lists keep changing while they are read: {', '.join(again)}")
+
+
+def _read_lists(client: StoreClient, keys: list[str], size: int) -> dict[str, list]:
+    lists, start = {key: [] for key in keys}, 0
     while keys:
         pieces = _ask(client, "zrange", keys, start, start + size - 1, withscores=True)
-        rows = [
-            {"store_key": key, "store_type": "zset", "members": list(map(tuple, members))}
-            for key, members in pieces.items()
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _DUMP)
+        for key, members in pieces.items():
+            lists[key] += [(_as_bytes(member), score) for member, score in members]
         keys = [key for key, members in pieces.items() if len(members) == size]
         start += size
+    return lists
 
 
 def _ask(client: StoreClient, command: str, keys: list[str], *args, **options) -> dict:
@@ -144,3 +282,7 @@ def _ask(client: StoreClient, command: str, keys: list[str], *args, **options) -
     for key in keys:
         getattr(commands, command)(key, *args, **options)
     return dict(zip(keys, commands.execute(), strict=True))
+
+
+def _as_bytes(answer: bytes | str) -> bytes:
+    return answer.encode(errors="surrogateescape") if isinstance(answer, str) else answer

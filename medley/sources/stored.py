@@ -1,9 +1,20 @@
 """The tables that jobs keep up to date under an output folder, from one run to the next."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from medley.config import Experiment
+from medley.sources.files import Folder
+from medley.sources.frames import small_frame
 from medley.sources.schemas import TABLES
 from medley.sources.versioned import VersionedTable
+from medley.sources.workspace import save
+
+_SPLIT_SCHEMA = (
+    "experiment string, arm_no int, configured_rate string, rate bigint, buckets array<int>"
+)
 
 
 def serving_table(
@@ -24,3 +35,31 @@ def stored_tastes(spark: SparkSession, out_dir: str) -> VersionedTable:
     """The user model, with the end of the period that last set each row."""
     schema = f"{TABLES['user_tastes']}, refreshed_at timestamp"
     return VersionedTable(spark, f"{out_dir}/user_tastes", schema, ["user_id", "genre"])
+
+
+def save_splits(spark: SparkSession, out_dir: str, experiments: Sequence[Experiment]) -> None:
+    """Store the rate and the buckets of each arm."""
+    rows = [(e.name, a.arm_no, a.rate_text, a.rate, a.buckets) for e in experiments for a in e.arms]
+    save(small_frame(spark, rows, _SPLIT_SCHEMA).coalesce(1), f"{out_dir}/bucket_owners")
+
+
+def splits_in_force(
+    spark: SparkSession, out_dir: str, experiments: Sequence[Experiment]
+) -> list[Experiment]:
+    """The experiments with what ``save_splits`` last stored for them, one row per configured arm.
+
+    An experiment whose arms or rates have been edited since then starts afresh.
+    """
+    path = Folder(spark, f"{out_dir}/bucket_owners").newest_version()
+    stored = spark.read.schema(_SPLIT_SCHEMA).parquet(path).sort("arm_no").collect() if path else []
+
+    def in_force(experiment: Experiment) -> Experiment:
+        rows = [row for row in stored if row.experiment == experiment.name]
+        configured = [(arm.arm_no, arm.rate_text) for arm in experiment.arms]
+        if configured != [(row.arm_no, row.configured_rate) for row in rows]:
+            return experiment
+        pairs = zip(experiment.arms, rows, strict=True)
+        arms = (replace(arm, applied_rate=r.rate, buckets=tuple(r.buckets)) for arm, r in pairs)
+        return Experiment(experiment.name, tuple(arms))
+
+    return list(map(in_force, experiments))

@@ -4,6 +4,7 @@ A configuration table may instead be ``<table>.csv`` with a header line, which i
 """
 
 from collections import defaultdict
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,21 +19,28 @@ from medley.config import (
     Model,
     Product,
 )
-from medley.sources.catalog_files import catalog_ids
+from medley.sources.catalog_files import catalog_ids, read_catalog_files
 from medley.sources.files import Folder
 from medley.sources.schemas import TABLES
-from medley.sources.stored import serving_table, stored_tastes
+from medley.sources.stored import serving_table, splits_in_force, stored_tastes
+from medley.sources.versioned import VersionedTable
 
 # Everything that the library broadcasts from the configuration is bounded by this check.
 MAX_CONFIGURATION_ROWS = 10_000
 
 
 class Tables:
-    """Reads the large tables as DataFrames and the four configuration tables as objects."""
+    """Reads the large tables as DataFrames and the four configuration tables as objects.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``id_files`` names a text file of ids for each class, to use in place of catalog_lines.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, id_files: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.id_files = id_files
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
@@ -43,12 +51,21 @@ class Tables:
     @property
     def catalog(self) -> DataFrame:
         """The distinct (entity_class, item_id) that get lists."""
+        if self.id_files:
+            return read_catalog_files(self.spark, self.id_files).distinct()
         return catalog_ids(self["catalog_lines"]).distinct()
 
     @property
     def served(self) -> DataFrame:
-        """The served_members table, with all that jobs have published into this folder since."""
-        return serving_table(self.spark, self.data_dir, self["served_members"]).read()
+        """The served_members table, if any, with all that jobs have published here since."""
+        return self.serving_in(self.data_dir).read()
+
+    def serving_in(self, out_dir: str) -> VersionedTable:
+        """The serving table of an output folder, which starts from what is served here."""
+        if Folder(self.spark, out_dir).uri != Folder(self.spark, self.data_dir).uri:
+            return serving_table(self.spark, out_dir, self.served)
+        is_given = Folder(self.spark, self.path("served_members")).exists()
+        return serving_table(self.spark, out_dir, self["served_members"] if is_given else None)
 
     @property
     def tastes(self) -> DataFrame:
@@ -84,12 +101,13 @@ class Tables:
 
     @cached_property
     def experiments(self) -> list[Experiment]:
-        """Every experiment with its arms, faulty ones included."""
+        """Every experiment with its arms, faulty ones included, under the rates applied here."""
         products = {product.name: product for product in self.products}
         arms = defaultdict(list)
         for row in self._configuration("experiment_arms", "arm_no"):
             arms[row.experiment].append(Arm(row.arm_no, row.rate, products.get(row.product)))
-        return [Experiment(name, tuple(arms[name])) for name in sorted(arms)]
+        configured = [Experiment(name, tuple(arms[name])) for name in sorted(arms)]
+        return splits_in_force(self.spark, self.data_dir, configured)
 
     def _configuration(self, table: str, order: str) -> list[Row]:
         if Folder(self.spark, self.data_dir).exists(f"{table}.csv"):

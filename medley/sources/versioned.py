@@ -1,15 +1,18 @@
 """A keyed Parquet table whose changes become visible all at once or not at all.
 
-Every change goes to a new folder, ``<number>-<full|changes>-<label>``, and counts only once that
-folder is marked complete. A write that fails therefore leaves the earlier state readable, and a
-job may read the table while it computes the next state. Nothing is ever deleted.
+Every change goes to a new folder, ``<number>-<kind>-<label>``, and counts only once that folder is
+marked complete. A write that fails therefore leaves the earlier state readable, and a job may read
+the table while it computes the next state. Nothing is ever deleted.
+
+A ``full`` version is the whole table, ``changes`` are the rows of one upsert, and ``merged`` are
+those of all upserts since the last full version.
 """
 
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medley.operators.joins import spread_join
@@ -19,23 +22,34 @@ from medley.sources.frames import small_frame
 # In the rows given to ``upsert``, a true value in this optional column deletes the key.
 REMOVED = "removed"
 
-# After this many upserts the next one writes the whole table, which keeps reads short.
+# In the files of a clustered table, this column holds each row's cluster.
+CLUSTER = "cluster_no"
+
+# After this many upserts the next one folds them together, which keeps reads short.
 MAX_PENDING_CHANGES = 16
 
-_VERSION_NAME = re.compile(r"([0-9]{10})-(full|changes)-(.*)")
+_KEY_BUCKETS = 4096
+_VERSION_NAME = re.compile(r"([0-9]{10})-(full|merged|changes)-(.*)")
 
 
 class _Version(NamedTuple):
     name: str
     number: int
-    is_full: bool
+    kind: str
     label: str
 
 
+def key_bucket(*key: str) -> Column:
+    """A cluster for tables that are looked up by these columns."""
+    return F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+
+
 class VersionedTable:
     """A table with one row per ``key``, for one writer at a time.
 
-    ``initial`` is what the table holds until something is written to it.
+    ``initial`` is what the table holds until something is written to it. With a ``cluster``, a
+    whole number computed from each row, files are sorted by it, so that Parquet's statistics let a
+    read skip all clusters that it does not ask for.
     """
 
     def __init__(
@@ -45,6 +59,7 @@ class VersionedTable:
         schema: str,
         key: Sequence[str],
         initial: DataFrame | None = None,
+        cluster: Column | None = None,
     ):
         self.spark = spark
         self.schema = schema
@@ -52,6 +67,7 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._starts_empty = initial is None
         self._initial = small_frame(spark, [], schema) if initial is None else initial
+        self._cluster = cluster
 
     def is_unwritten(self) -> bool:
         return not self._current()
@@ -60,23 +76,39 @@ class VersionedTable:
         """Whether a change with this label was applied. Jobs ask so as not to apply it twice."""
         return any(v.label == label and self._is_complete(v) for v in self._versions())
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, clusters: Column | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows.
 
-        ``matching`` holds key columns. It is applied before versions are merged, so the rest of
-        the table is scanned but not regrouped.
+        ``matching`` holds key columns, and ``clusters`` is a condition on ``CLUSTER``. Both apply
+        before versions are merged, so a key that meets the condition must meet it ever after.
         """
+
+        def scan(versions: Sequence[_Version]) -> DataFrame:
+            rows = self._scan(versions)
+            return rows if clusters is None else rows.where(clusters)
+
         current = self._current()
-        base = self._initial
-        if current and current[0].is_full:
-            base = self.spark.read.schema(self.schema).parquet(self._path(current.pop(0)))
+        base = scan([current.pop(0)]) if current and current[0].kind == "full" else self._initial
         base = _matching(base, matching).select(*self._initial.columns)
         if not current:
             return base
-        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean, version_no bigint")
-        changes = _matching(reader.parquet(*map(self._path, current)), matching)
+        changes = _matching(scan(current), matching)
         return self._apply(base, self._newest(changes) if len(current) > 1 else changes)
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """``read`` for a table clustered by ``key_bucket``; it opens only the keys' buckets."""
+        if self.is_unwritten():
+            return self.read(keys)
+        buckets = keys.agg(F.collect_set(self._cluster)).first()[0]
+        return self.read(keys, F.expr(f"{CLUSTER} IN ({', '.join(map(str, [-1, *buckets]))})"))
+
+    def ever_held(self, *columns: str) -> DataFrame:
+        """The distinct values of some columns over the initial rows and all complete versions."""
+        rows = self._initial.select(*columns)
+        if versions := list(filter(self._is_complete, self._versions())):
+            rows = rows.union(self._scan(versions).select(*columns))
+        return rows.distinct()
+
     def replace(self, rows: DataFrame, label: str) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
 
@@ -88,37 +120,49 @@ class VersionedTable:
         return self._commit(rows, "full", label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert, overwrite or delete the keys of ``rows``, writing only those rows."""
+        """Insert, overwrite or delete the keys of ``rows``.
+
+        The whole table is written again only once its changes amount to half its size.
+        """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         rows = rows.select(*self._initial.columns, REMOVED)
         current = self._current()
+        pending = [version for version in current if version.kind != "full"]
         if not current and self._starts_empty:
             self.replace(rows.where(f"NOT {REMOVED}").drop(REMOVED), label)
-        elif sum(not version.is_full for version in current) >= MAX_PENDING_CHANGES:
+        elif len(pending) < MAX_PENDING_CHANGES:
+            self._commit(rows, "changes", label)
+        elif 3 * self._size(pending) >= self._size(current):
             self.replace(self._apply(self.read(), rows), label)
         else:
-            self._commit(rows, "changes", label)
+            earlier = self._newest(self._scan(pending)).join(rows, self.key, "left_anti")
+            self._commit(rows.unionByName(earlier), "merged", label)
 
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for whoever manages retention."""
         current = self._current()
-        oldest = current[0].number if current else 0
-        return [self._path(version) for version in self._versions() if version.number < oldest]
+        newest = current[-1].number if current else 0
+        return [self._path(v) for v in self._versions() if v.number < newest and v not in current]
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.children()))
-        return [_Version(m[0], int(m[1]), m[2] == "full", m[3]) for m in matches]
+        return [_Version(m[0], int(m[1]), m[2], m[3]) for m in matches]
 
     def _current(self) -> list[_Version]:
-        """The newest full version and the changes after it, oldest first."""
+        """The newest full version and the changes that count after it, oldest first."""
         current = []
         for version in filter(self._is_complete, reversed(self._versions())):
-            current.insert(0, version)
-            if version.is_full:
-                break
+            if version.kind == "full":
+                return [version, *current]
+            if not current or current[0].kind == "changes":
+                current.insert(0, version)
         return current
 
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        schema = f"{self.schema}, {REMOVED} boolean, version_no bigint, {CLUSTER} bigint"
+        return self.spark.read.schema(schema).parquet(*map(self._path, versions))
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self._initial.columns if name not in self.key]
         newest = F.max_by(F.struct(*values, REMOVED), "version_no").alias("newest")
@@ -131,13 +175,19 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         # Unfinished folders count too, so a new version never lands on what a failure left.
         number = 1 + max((version.number for version in self._versions()), default=0)
-        name = f"{number:010d}-{kind}-{label}"
-        if kind == "changes":
-            rows = rows.withColumn("version_no", F.lit(number).cast("bigint"))
-        rows.write.parquet(f"{self._folder.path}/{name}")
+        name, stored = f"{number:010d}-{kind}-{label}", rows
+        if kind != "full":
+            stored = stored.withColumn("version_no", F.lit(number).cast("bigint"))
+        if self._cluster is not None:
+            stored = stored.withColumn(CLUSTER, self._cluster.cast("bigint"))
+            stored = stored.hint("rebalance", CLUSTER).sortWithinPartitions(CLUSTER)
+        stored.write.parquet(f"{self._folder.path}/{name}")
         self._folder.touch(f"{name}/{COMPLETE}")
         return self.spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}")
 
+    def _size(self, versions: Sequence[_Version]) -> int:
+        return sum(self._folder.size(version.name) for version in versions)
+
     def _is_complete(self, version: _Version) -> bool:
         return self._folder.exists(f"{version.name}/{COMPLETE}")
 

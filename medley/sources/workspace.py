@@ -59,7 +59,8 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition_by else written
 
 
 def _new_dir(spark: SparkSession, kind: str) -> str:

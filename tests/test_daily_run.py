@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,15 @@ from medley.daily_run import DailyRun
 from medley.defaults import LIFETIME, RUN_AT
 from medley.functions.times import DAY
 from medley.plans import sql
-from medley.plans.daily import continue_run, run_all_products, run_product_from_store
-from medley.sources.snapshots import IncompleteSnapshot
+from medley.plans.daily import (
+    continue_run,
+    publish_snapshot,
+    run_all_products,
+    run_product_from_store,
+    write_daily_snapshots,
+)
+from medley.plans.snapshots import report_dead_storage
+from medley.sources.snapshots import ATTEMPTS, IncompleteSnapshot, SnapshotStore
 from medley.sources.stored import serving_table
 from medley.sources.tables import Tables
 from medley.sources.workspace import load
@@ -104,7 +112,7 @@ def test_nothing_is_published_from_an_unfinished_snapshot(spark, make_tables, ou
     with pytest.raises(IncompleteSnapshot):
         tomorrow.publish(products)
     assert tomorrow.serving.read().count() == len(PUBLISHED)
-    assert_same_rows(today.publish(products), PUBLISHED)
+    assert_same_rows(today.publish(products).drop("published"), PUBLISHED)
 
 
 def test_a_stopped_run_continues_without_redoing_anything(spark, messy_dir, out_dir):
@@ -136,3 +144,78 @@ def test_an_unknown_product_is_refused(spark, messy_dir):
 def test_settings_that_would_wipe_the_store_are_refused(spark, messy_dir, setting):
     with pytest.raises(ConfigurationError):
         run_all_products(spark, messy_dir, **setting)
+
+
+def snapshot_rows(spark, out_dir) -> list:
+    store = SnapshotStore(spark, f"{out_dir}/snapshots")
+    return sorted(store.read(store.completed()).collect())
+
+
+def test_tasks_that_a_dead_run_had_committed_never_reach_a_snapshot(spark, make_tables, tmp_path):
+    data_dir, unbroken, broken = make_tables(**small_service()), tmp_path / "a", tmp_path / "b"
+    write_daily_snapshots(spark, data_dir, out_dir=str(unbroken))
+    folder, task = "product=related_songs", "_temporary/0/task_202503310000_0001_m_000000"
+    for root in (broken / "snapshots", broken / "snapshots" / ATTEMPTS / "dead"):
+        shutil.copytree(unbroken / "snapshots" / folder, root / task / folder)
+
+    continue_run(spark, data_dir, out_dir=str(broken))
+    assert snapshot_rows(spark, broken) == snapshot_rows(spark, unbroken)
+    served = serving_table(spark, str(broken)).read()
+    assert_same_rows(served, [(*row[:3], row[4]) for row in PUBLISHED])
+
+
+def test_a_rerun_with_a_mistyped_model_leaves_the_good_snapshot(spark, make_tables, out_dir):
+    tables = small_service()
+    run_all_products(spark, make_tables(**tables), out_dir=out_dir)
+    before = snapshot_rows(spark, out_dir)
+    tables["blend_weights"].append(("related_songs", 2, 99, 1.0))
+    for job in (run_all_products, run_product_from_store, write_daily_snapshots, continue_run):
+        job(spark, make_tables(**tables), out_dir=out_dir)
+    assert snapshot_rows(spark, out_dir) == before != []
+
+
+def test_one_product_published_into_the_data_folder_keeps_all_other_keys(spark, make_tables):
+    dump = [("first_s1", "zset", [(b"a", 1.0)], None), ("first_s2", "zset", [(b"a", 1.0)], None)]
+    data_dir = make_tables(**small_service(), store_dump=dump)
+    Path(data_dir, "songs.txt").write_text("s1\n")
+    id_files = {"song": f"{data_dir}/songs.txt"}
+    own = run_product_from_store(spark, data_dir, out_dir=data_dir, id_files=id_files)
+    assert_same_rows(own, [("out_s1", "a", 0.75, 1, RUN_AT + LIFETIME)])
+    served = Tables(spark, data_dir).served.select("store_key", "candidate_id")
+    assert_same_rows(served, [("out_s1", "a"), *((f"out_s{n}", "z") for n in (2, 3, 4))])
+
+
+def test_a_stored_snapshot_is_published_whatever_has_changed_since(spark, make_tables, out_dir):
+    write_daily_snapshots(spark, make_tables(**small_service()), out_dir=out_dir)
+    bare = make_tables(served_members=small_service()["served_members"])
+    missing = publish_snapshot(spark, bare, out_dir=out_dir, product="other")
+    assert [row.published for row in missing.collect()] == [False] * 3
+    report = load(spark, f"{out_dir}/reports/missing_snapshots/run_date=2025-03-31")
+    assert report.collect() == [("other", RUN_AT.date())]
+    for _ in range(2):
+        served = publish_snapshot(spark, bare, out_dir=out_dir)
+        assert_same_rows(served, [(*row, row[0] == "out_s1") for row in PUBLISHED])
+
+
+def test_dead_folders_are_reported_and_left_in_place(spark, make_tables, out_dir):
+    data_dir = make_tables(**small_service())
+    write_daily_snapshots(spark, data_dir, out_dir=out_dir, run_at=RUN_AT - 30 * DAY)
+    for _ in range(2):
+        run_all_products(spark, data_dir, out_dir=out_dir)
+    root = Path(out_dir, "snapshots")
+    shutil.copytree(root / "product=related_songs", root / ATTEMPTS / "dead")
+    files = data_files(out_dir)
+
+    def verdicts(**settings):
+        rows = report_dead_storage(spark, data_dir, out_dir=out_dir, **settings).collect()
+        assert all(row.bytes > 0 for row in rows)
+        return {"/".join(Path(row.path).parts[-2:]): row.verdict for row in rows}
+
+    expected = {
+        "run_date=2025-03-01/version=1": "aged",
+        "run_date=2025-03-31/version=1": "superseded",
+        "serving/0000000001-full-publish-2025-03-31": "superseded",
+    }
+    assert verdicts() == expected
+    assert verdicts(keep=0 * DAY, quiet_for=0 * DAY) == expected | {f"{ATTEMPTS}/dead": "abandoned"}
+    assert data_files(out_dir) == files

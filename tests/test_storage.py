@@ -4,7 +4,7 @@ import pytest
 
 from medley.sources import versioned
 from medley.sources.snapshots import BLENDED_SCHEMA, IncompleteSnapshot, SnapshotId, SnapshotStore
-from medley.sources.versioned import VersionedTable
+from medley.sources.versioned import VersionedTable, key_bucket
 from tests.comparison import assert_same_rows
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -73,3 +73,24 @@ def test_a_failed_write_leaves_the_earlier_state_and_can_be_repeated(spark, fram
 
     table.upsert(frame(ROWS, [("b", 2)]), "next")
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_small_changes_to_a_large_table_are_folded_without_rewriting_it(
+    spark, table, frame, monkeypatch
+):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS name", "0 AS value"), "start")
+    for n in range(1, 7):
+        table.upsert(frame(CHANGES, [("0", n, False), (str(n), None, True)]), f"step-{n}")
+    assert table.read().where("int(name) < 8").sort("name").collect() == [("0", 6), ("7", 0)]
+    assert [path[-6:] for path in table.superseded()] == [f"step-{n}" for n in range(1, 5)]
+
+
+def test_one_key_reads_a_small_part_of_a_clustered_table(spark, frame, out_dir, configure):
+    table = VersionedTable(spark, out_dir, ROWS, ["name"], cluster=key_bucket("name"))
+    table.replace(spark.range(400_000).selectExpr("string(id) AS name", "0 AS value"), "start")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.look_up(frame("name string", [["7"]]))
+    assert found.collect() == [("7", 0)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000

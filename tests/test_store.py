@@ -2,17 +2,26 @@
 
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from medley.config import ConfigurationError
 from medley.defaults import LIFETIME, RUN_AT
+from medley.functions.times import DAY
 from medley.plans import sql
-from medley.plans.daily import run_all_products, run_product_from_store
-from medley.plans.inputs import fetch_model_lists, fetch_string_values
+from medley.plans.daily import (
+    continue_run,
+    run_all_products,
+    run_between_stores,
+    run_product_from_store,
+)
+from medley.plans.inputs import fetch_model_lists, fetch_string_values, load_models_into_store
+from medley.plans.serving import purge_delisted, push_serving_table, roll_back_product
 from medley.shipping import ship_with_tasks
+from medley.sources.file_store import FileClient, FileStore
 from medley.sources.recording_store import record_to, recorded_commands
-from medley.sources.store import fetch_keys, send_updates
+from medley.sources.store import fetch_keys, fetch_members, replace_lists, send_updates
 from medley.sources.tables import Tables
 from medley.sources.workspace import load
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
@@ -172,3 +181,118 @@ def test_the_daily_run_sends_a_store_what_it_publishes(spark, make_tables, tmp_p
             ("out_s2", 2, "expire", None, None, now + LIFETIME),
         ],
     )
+
+
+class BytesClient(FileClient):
+    """Answers in bytes, where the file store answers in text."""
+
+    def execute(self):
+        def encoded(answer):
+            if isinstance(answer, list):
+                return [(member.encode(), score) for member, score in answer]
+            return answer.encode() if isinstance(answer, str) else answer
+
+        return list(map(encoded, super().execute()))
+
+
+class BytesStore(FileStore):
+    def __call__(self):
+        return BytesClient(self._uri)
+
+
+class UnreachableStore(FileStore):
+    def __call__(self):
+        raise ConnectionError("store is down")
+
+
+class NoCopyClient(FileClient):
+    def copy(self, source, destination, *, replace=True):
+        raise ConnectionError("store is down")
+
+
+class RewrittenClient(DictionaryClient):
+    """Has its list replaced right after the first piece was read."""
+
+    def pipeline(self, transaction):
+        return RewrittenClient(self.content)
+
+    def zrange(self, key, start, end, withscores):
+        super().zrange(key, start, end, withscores)
+        self.content[key] = self.content["next"]
+
+
+@pytest.fixture
+def held_by(frame):
+    def read(store, *keys):
+        return fetch_members(frame("store_key string", [[key] for key in keys]), store)
+
+    return read
+
+
+def test_a_list_that_is_rewritten_while_it_is_read_comes_back_unmixed(frame):
+    content = {name: [(f"{name}{n}".encode(), 1.0) for n in range(25)] for name in ("hit", "next")}
+    keys = frame("store_key string", [["hit"]])
+    pieces = fetch_keys(keys, partial(RewrittenClient, content), read_members=10).collect()
+    assert [member for piece in pieces for member in piece.members] == content["next"]
+
+
+def test_a_string_that_is_not_utf8_is_kept_and_reported(spark, make_tables, out_dir):
+    tables = small_service() | {"model_registry": [(1, "notes", "1", "1", "string", "n_songid")]}
+    connect = partial(DictionaryClient, {"n_s1": b"a\xff", "n_s2": b"fine"})
+    values = fetch_string_values(spark, make_tables(**tables), out_dir=out_dir, connect=connect)
+    assert_same_rows(values.selectExpr("binary(text_value)"), [[b"a\xff"], [b"fine"], [None]])
+    assert load(spark, f"{out_dir}/undecodable_values").collect() == [("n_s1",)]
+
+
+def test_a_long_list_appears_whole_or_not_at_all(spark, out_dir, held_by):
+    def members(count):
+        columns = "'hit'", "string(id)", "double(id)", "timestamp(NULL)"
+        return spark.range(count).selectExpr(*columns).toDF(*held_by(store).columns)
+
+    store = FileStore(spark, out_dir)
+    old, new = members(3), members(95)
+    replace_lists(old, store, piece=10)
+    with pytest.raises(Exception, match="store is down"):
+        replace_lists(new, partial(NoCopyClient, Path(out_dir).as_uri()), piece=10)
+    assert_same_rows(held_by(store, "hit"), old.collect())
+    replace_lists(new, store, piece=10)
+    assert_same_rows(held_by(store, "hit"), new.collect())
+
+
+@pytest.mark.parametrize("kind", [FileStore, BytesStore])
+def test_restarts_and_repairs_reach_the_store(spark, make_tables, tmp_path, held_by, kind):
+    tables = small_service()
+    tables["served_members"].append(("retired_s1", "s2", 1.0, None))
+    tables["snapshot_lines"] = [
+        (day, "related_songs", f"202503{day}", f"('out_s3', [('s2', {day})])") for day in (28, 29)
+    ]
+    data_dir = make_tables(**tables)
+    store = kind(spark, str(tmp_path / "store"))
+    store.start_from_members(Tables(spark, data_dir).served.where("store_key <> 'out_s4'"))
+
+    def assert_in_line():
+        held = held_by(store, "retired_s1", *(f"out_s{n}" for n in range(1, 5)))
+        assert_same_table(held, Tables(spark, data_dir).served.toArrow())
+
+    with pytest.raises(Exception, match="store is down"):
+        continue_run(spark, data_dir, out_dir=data_dir, connect=UnreachableStore(spark, store.path))
+    for job in (continue_run, roll_back_product, purge_delisted):
+        job(spark, data_dir, out_dir=data_dir, connect=store)
+        assert_in_line()
+    assert_same_rows(held_by(store, "out_s3"), [("out_s3", "s2", 28.0, RUN_AT + 27 * DAY)])
+
+    written = {path: path.stat().st_mtime_ns for path in Path(store.path).glob("[!_.]*")}
+    again = push_serving_table(spark, data_dir, out_dir=data_dir, connect=store).collect()
+    assert {row.action for row in again} == {"none"}
+    assert written == {path: path.stat().st_mtime_ns for path in written}
+
+
+def test_loaded_models_give_the_same_lists_as_their_deliveries(spark, make_tables, out_dir):
+    tables = small_service()
+    tables["model_scores"] += [(18, None, "a", 1.0, RUN_AT), (99, "s1", "a", 1.0, RUN_AT)]
+    data_dir, models = make_tables(**tables), FileStore(spark, f"{out_dir}/models")
+    load_models_into_store(spark, data_dir, out_dir=out_dir, connect=models)
+    left_out = load(spark, f"{out_dir}/rows_not_loaded")
+    assert_same_rows(left_out, [(18, "missing_id", 1), (99, "not_a_list_model", 1)])
+    held = run_between_stores(spark, data_dir, connect_models=models)
+    assert_same_table(held, run_all_products(spark, data_dir).toArrow())
