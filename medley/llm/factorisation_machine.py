@@ -1,7 +1,6 @@
 """A second-order factorisation machine (Rendle, 2010) for two classes."""
 
-from collections.abc import Sequence
-from itertools import cycle, islice
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -63,16 +62,18 @@ class FactorisationMachine(NamedTuple):
 
 
 def fit_machine(
-    batches: Sequence[tuple[SparseRows, np.ndarray]], width: int, rank: int, steps: int
+    batches: Iterable[tuple[SparseRows, np.ndarray]], width: int, rank: int
 ) -> FactorisationMachine:
-    """Adagrad on (rows, labels) batches, taken in turn. With none, every chance is even."""
-    spread = 0.02 if batches else 0.0
-    factors = np.random.default_rng(0).normal(0, spread, (rank, width))
+    """One step of Adagrad for each (rows, labels) batch. With none, every chance is even."""
+    factors = np.random.default_rng(0).normal(0, 0.02, (rank, width))
     machine = FactorisationMachine(np.zeros(1), np.zeros(width), factors)
     squares = [np.full(part.shape, _PRIOR_SQUARES) for part in machine]
-    for rows, labels in islice(cycle(batches), steps):
+    seen = np.zeros(width, bool)
+    for rows, labels in batches:
+        seen[rows.features] = True
         for part, gradient, total in zip(machine, machine.gradients(rows, labels), squares):
             gradient += _SHRINKAGE * part
             total += gradient**2
             part -= _LEARNING_RATE * gradient / np.sqrt(total)
-    return machine
+    # The random start of a feature that no example had would only add noise.
+    return machine._replace(factors=factors * seen)

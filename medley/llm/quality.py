@@ -1,6 +1,7 @@
 """Score documents for quality with a factorisation machine over words, structure and metadata."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import cycle, islice
 from string import ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
@@ -20,7 +21,8 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 8192
 
 _BATCH_ROWS = 64
-_STEPS = 384
+_EPOCHS = 3
+_MIN_STEPS = 256
 
 # Features are numbered in this order: hashed words, hashed metadata values, statistics.
 _WORD_BITS = 14
@@ -111,8 +113,9 @@ def fit_quality_model(
     statistics = _statistics_of(examples) if examples.num_rows else np.zeros((1, _STATISTICS))
     centres, scales = statistics.mean(axis=0), statistics.std(axis=0).clip(0.02)
     parts = (examples.slice(at, _BATCH_ROWS) for at in range(0, examples.num_rows, _BATCH_ROWS))
-    batches = [(_inputs(part, centres, scales), part["label"].to_numpy()) for part in parts]
-    machine = fit_machine(batches, _HASHED + _STATISTICS, rank, _STEPS)
+    batches = ((_inputs(part, centres, scales), part["label"].to_numpy()) for part in cycle(parts))
+    steps = max(_MIN_STEPS, _EPOCHS * examples.num_rows // _BATCH_ROWS)
+    machine = fit_machine(islice(batches, steps), _HASHED + _STATISTICS, rank)
     return QualityModel(machine, tuple(metadata), centres, scales)
 
 

@@ -53,8 +53,10 @@ class HashTables(NamedTuple):
             keys, costs = (np.take_along_axis(array, cheapest, -1) for array in (keys, costs))
         return keys
 
-    def probes_needed(self, queries: np.ndarray, asker: np.ndarray, goals: np.ndarray) -> np.ndarray:
-        """The probes per table with which ``queries[asker[i]]`` reaches ``goals[i]``, or infinity."""
+    def probes_needed(
+        self, queries: np.ndarray, asker: np.ndarray, goals: np.ndarray
+    ) -> np.ndarray:
+        """The probes per table that take ``queries[asker[i]]`` to ``goals[i]``, or infinity."""
         hits = (self.probe_sequences(queries)[asker] == self.buckets(goals)[..., None]).any(axis=1)
         return np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf)
 

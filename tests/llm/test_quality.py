@@ -31,7 +31,7 @@ def test_linear_time_scoring_equals_the_sum_over_all_pairs():
 def test_the_machine_learns_what_no_linear_model_can():
     rows = sparse(np.array([[1.0, 0, 1, 0], [1, 0, 0, 1], [0, 1, 1, 0], [0, 1, 0, 1]]))
     exclusive_or = np.array([0.0, 1, 1, 0])
-    machine = fit_machine([(rows, exclusive_or)], width=4, rank=2, steps=300)
+    machine = fit_machine([(rows, exclusive_or)] * 300, width=4, rank=2)
     assert machine.chances(rows) == pytest.approx(exclusive_or, abs=0.05)
 
 

@@ -37,11 +37,12 @@ def outline(transcript: str) -> list[str]:
 
 
 def test_calls_are_ordered_linked_and_checked(corpus):
-    diamond = call("d", "c", "b") + call("b", "a") + call("c", "a") + call("a", z={"y": 1, "x": "é"})
+    diamond = call("d", "c", "b") + call("b", "a") + call("c", "a")
+    diamond += call("a", z={"y": 1, "x": "é"})
     rows = [
         (1, 0, "user", 'Say "é"\n'),
         *[(1, 1, "assistant", f"Working. {diamond}")] * 2,
-        *((1, 2 + n, "tool", result(id_, {"b": [1.5], "a": None})) for n, id_ in enumerate("edcba")),
+        *((1, 2 + n, "tool", result(id_, {"b": 1.5, "a": None})) for n, id_ in enumerate("edcba")),
         (1, 9, "assistant", call("e", "d")),
         (2, 0, "assistant", call("a", "b") + call("b", "a") + call("c", "later")),
         (2, 1, "assistant", call("later", n="one") + call("x", name="sub") + call("a")),
@@ -109,7 +110,8 @@ def test_schema_keywords(frame):
         '{"mode": "2", "x": 1}': ["$: additionalProperties", "$.n: required", "$.mode: enum"],
         '{"n": 0.5}': ["$.n: type", "$.n: minimum"],
         '{"n": "1", "tags": ["A", "B"]}': ["$.n: type", "$.tags[]: pattern"],
-        '{"n": 1, "tags": ["", 1, 1]}': ["$.tags: maxItems", "$.tags[]: minLength", "$.tags[]: type"],
+        '{"n": 1, "tags": ["a", 1, 1]}': ["$.tags: maxItems", "$.tags[]: type"],
+        '{"n": 1, "tags": [""]}': ["$.tags[]: minLength"],
     }
     values = frame("json string", [[text] for text in cases])
     assert dict(values.select("json", violations(F.parse_json("json"), schema)).collect()) == cases

@@ -19,7 +19,8 @@ def test_equal_words_and_only_those_get_equal_hashes(texts):
     assert found.counts.tolist() == [len(plainly(text)) for text in texts]
     spelled = [word for text in texts for word in plainly(text)]
     assert len(set(zip(spelled, found.hashes))) == len(set(spelled)) == len(set(found.hashes))
-    assert plain_texts([t.encode() for t in texts]) == [" ".join(plainly(t)).encode() for t in texts]
+    plain = [" ".join(plainly(text)).encode() for text in texts]
+    assert plain_texts([text.encode() for text in texts]) == plain
 
 
 def test_long_words_ideographs_and_broken_bytes():
