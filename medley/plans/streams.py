@@ -1,7 +1,8 @@
 """Streaming jobs. Each works through all that has arrived, stops, and returns its stored table.
 
 Run again with the same ``out_dir``, a job continues where it stopped or failed, and takes in only
-the files that are new. Neither the order of arrival nor the number of batches changes the result.
+what is new. Neither the order of arrival nor the size of batches changes the result. ``batches`` is
+the number of pieces into which a table is cut if it is a single file.
 """
 
 from datetime import datetime, timedelta

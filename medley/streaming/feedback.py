@@ -2,19 +2,19 @@
 
 import math
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medley.functions.times import DAY, micros, micros_between, start_of, utc_date, utc_hour
+from medley.functions.times import DAY, micros, micros_between, period_no, utc_date, utc_hour
 from medley.operators import timelines
 from medley.operators.events import ACTIONS, LISTENED, action_counts, having
 from medley.operators.joins import spread_join
 from medley.sources.frames import small_frame
 from medley.sources.schemas import TABLES
-from medley.sources.versioned import REMOVED, VersionedTable
-from medley.streaming.ledger import EventLedger
+from medley.sources.versioned import CLUSTER, REMOVED, VersionedTable, key_bucket
+from medley.streaming.ledger import RING_DAYS, EventLedger, ring_day
 from medley.streaming.runner import batch_label
 
 
@@ -68,12 +68,14 @@ class HourlyFeedback:
 
     def __init__(self, spark: SparkSession, out_dir: str, late_after: timedelta):
         self.late_after = late_after
-        self.ledger = EventLedger(spark, f"{out_dir}/counted_events")
+        self.ledger = EventLedger(spark, f"{out_dir}/counted_events", "ring_day")
         schema = (
             "experiment string, source string, hour_start timestamp,"
             " views bigint, clicks bigint, purchases bigint"
         )
-        self.totals = VersionedTable(spark, f"{out_dir}/hourly_totals", schema, self._KEY)
+        self.totals = VersionedTable(
+            spark, f"{out_dir}/hourly_totals", schema, self._KEY, cluster=key_bucket("hour_start")
+        )
 
     def __call__(self, events: DataFrame, batch_no: int) -> None:
         if self.totals.has(batch_label(batch_no)):
@@ -83,12 +85,11 @@ class HourlyFeedback:
             .where(f"action IN {self._COUNTED}")
             .where(micros_between("event_time", "received_at") <= micros(self.late_after))
             .withColumn("hour_start", utc_hour("event_time"))
-            .withColumn("event_day", utc_date("event_time"))
-            .select("event_id", *self._KEY, "action", "event_day")
+            .select("event_id", *self._KEY, "action", ring_day("event_time"))
         )
         new, _ = self.ledger.admit(counted, batch_no)
         added = new.groupBy(*self._KEY).agg(*action_counts(*self._COUNTED))
-        both = added.unionByName(self.totals.read(added.select(*self._KEY)))
+        both = added.unionByName(self.totals.look_up(added.select(*self._KEY)))
         sums = (F.sum(f"{action}s").alias(f"{action}s") for action in self._COUNTED)
         self.totals.upsert(both.groupBy(*self._KEY).agg(*sums), batch_label(batch_no))
 
@@ -101,7 +102,7 @@ class ClickAttribution:
 
     def __init__(self, spark: SparkSession, out_dir: str, window: timedelta):
         self.window = window
-        self.ledger = EventLedger(spark, f"{out_dir}/views_and_clicks")
+        self.ledger = EventLedger(spark, f"{out_dir}/views_and_clicks", "ring_day")
         schema = "click_id bigint, view_id bigint, source string, slot int, delay_seconds double"
         self.clicks = VersionedTable(spark, f"{out_dir}/attributed_clicks", schema, ["click_id"])
 
@@ -110,14 +111,12 @@ class ClickAttribution:
             return
         relevant = having(events, "candidate_id", "event_time").where("action IN ('view', 'click')")
         columns = ("event_id", *timelines.SHOWN, "action", "source", "slot", "event_time")
-        new, days = self.ledger.admit(
-            relevant.select(*columns, utc_date("event_time").alias("event_day")), batch_no
-        )
+        new, days = self.ledger.admit(relevant.select(*columns, ring_day("event_time")), batch_no)
         # A new view can serve clicks a little later, and a click needs views a little earlier.
         reach = math.ceil(self.window / DAY)
         click_days = _widen(days, range(reach + 1))
         nearby = self.ledger.read(new, _widen(click_days, range(-reach, 1)))
-        nearby = nearby.where(F.expr("action = 'view'") | F.col("event_day").isin(list(click_days)))
+        nearby = nearby.where(F.expr("action = 'view'") | F.col("ring_day").isin(list(click_days)))
         affected = spread_join(nearby, new, timelines.SHOWN, "left_semi")
         self.clicks.upsert(timelines.attribute_clicks(affected, self.window), batch_label(batch_no))
 
@@ -130,9 +129,14 @@ class ListeningSessions:
 
     def __init__(self, spark: SparkSession, out_dir: str, gap: timedelta):
         self.gap = gap
-        self.ledger = EventLedger(spark, f"{out_dir}/session_events")
+        self.ledger = EventLedger(spark, f"{out_dir}/session_events", "ring_day")
+        # A session's end only moves later, so a batch can skip all that ended before it begins.
         self.sessions = VersionedTable(
-            spark, f"{out_dir}/sessions", timelines.SESSION_SCHEMA, ["user_id", "started_at"]
+            spark,
+            f"{out_dir}/sessions",
+            timelines.SESSION_SCHEMA,
+            ["user_id", "started_at"],
+            cluster=period_no("ended_at", DAY),
         )
 
     def __call__(self, events: DataFrame, batch_no: int) -> None:
@@ -141,13 +145,14 @@ class ListeningSessions:
         timed = having(events, "user_id", "event_time").select(
             *("event_id", "user_id", "action", "source", "event_time"),
             F.expr(LISTENED).alias("play_seconds"),
-            utc_date("event_time").alias("event_day"),
+            ring_day("event_time"),
         )
-        new, days = self.ledger.admit(timed, batch_no)
-        if not days:
+        new, _ = self.ledger.admit(timed, batch_no)
+        first_day = new.agg(F.min(period_no("event_time", DAY))).first()[0]
+        if first_day is None:
             return
-        within_reach = F.col("ended_at") >= F.lit(start_of(min(days))) - self.gap
-        stored = self.sessions.read(new.select("user_id")).where(within_reach)
+        within_reach = F.col(CLUSTER) >= first_day - math.ceil(self.gap / DAY)
+        stored = self.sessions.read(new.select("user_id"), within_reach)
         merged = timelines.merge_sessions(stored, timelines.session_pieces(new, self.gap), self.gap)
         # A session is written under its start; stored starts that it swallowed are deleted.
         keys = F.expr("explode(array_union(array(started_at), absorbed))")
@@ -160,6 +165,5 @@ class ListeningSessions:
         return self.sessions.read().withColumn("first_source", F.col("first_source.source"))
 
 
-def _widen(days: Iterable[date], offsets: range) -> set[date]:
-    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
-    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+def _widen(days: Iterable[int], offsets: range) -> set[int]:
+    return {(day + offset) % RING_DAYS for day in days for offset in offsets}

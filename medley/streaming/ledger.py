@@ -4,12 +4,22 @@ from collections.abc import Collection
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from medley.functions.times import DAY, period_no
 from medley.sources.files import Folder
 
+# Device clocks can claim any date. Days this far apart share a folder, which bounds their number.
+RING_DAYS = 512
+
+Day = date | int
+
+
+def ring_day(timestamp: str) -> Column:
+    return F.pmod(period_no(timestamp, DAY), F.lit(RING_DAYS)).alias("ring_day")
+
 
 class EventLedger:
     """Events under ``path/<day column>=<day>/attempt=<batch number>-<id>/``, each stored once.
@@ -23,7 +33,7 @@ class EventLedger:
         self.day = day
         self._folder = Folder(spark, path)
 
-    def admit(self, events: DataFrame, batch_no: int) -> tuple[DataFrame, set[date]]:
+    def admit(self, events: DataFrame, batch_no: int) -> tuple[DataFrame, set[Day]]:
         """Store the events that no earlier batch had; return them, and the days of the batch."""
         days = set(events.agg(F.collect_set(self.day)).first()[0])
         finished = self._finished_attempts(days)
@@ -34,7 +44,7 @@ class EventLedger:
             self._append(events.distinct().join(known, "event_id", "left_anti"), attempt)
         return self._read(events, days, [attempt]), days
 
-    def read(self, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, like: DataFrame, days: Collection[Day] | None = None) -> DataFrame:
         """The stored events of some days or of all, with the columns of ``like``."""
         return self._read(like, days, self._finished_attempts(days))
 
@@ -43,17 +53,17 @@ class EventLedger:
         writer.mode("append").partitionBy(self.day, "attempt").parquet(self._folder.path)
         self._folder.touch(f"_finished/{attempt}")
 
-    def _day_folders(self, days: Collection[date] | None) -> list[str]:
-        stored = self._folder.values_of(self.day)
-        return [f"{self.day}={d}" for d in stored if days is None or date.fromisoformat(d) in days]
+    def _day_folders(self, days: Collection[Day] | None) -> list[str]:
+        stored, wanted = self._folder.values_of(self.day), set(map(str, days or ()))
+        return [f"{self.day}={d}" for d in stored if days is None or d in wanted]
 
-    def _finished_attempts(self, days: Collection[date] | None) -> list[str]:
+    def _finished_attempts(self, days: Collection[Day] | None) -> list[str]:
         folders = self._day_folders(days)
         attempts = {name for day in folders for name in self._folder.values_of("attempt", day)}
         return [name for name in sorted(attempts) if self._folder.exists(f"_finished/{name}")]
 
     def _read(
-        self, like: DataFrame, days: Collection[date] | None, attempts: list[str]
+        self, like: DataFrame, days: Collection[Day] | None, attempts: list[str]
     ) -> DataFrame:
         paths = [f"{self._folder.path}/{folder}" for folder in self._day_folders(days)]
         if not paths:

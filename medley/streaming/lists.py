@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medley.config import Blend
 from medley.functions.times import after_midnight
@@ -11,13 +12,15 @@ from medley.operators.blend import blend_listed, listed_scores
 from medley.operators.joins import spread_join
 from medley.operators.ranking import top_k
 from medley.operators.scores import PAIR
-from medley.operators.serving import live, positive_lists
+from medley.operators.serving import KEY, live, positive_lists
 from medley.sources.files import Folder
-from medley.sources.versioned import VersionedTable
+from medley.sources.versioned import VersionedTable, key_bucket
 from medley.sources.workspace import save, stage
 from medley.streaming.runner import batch_label
 
 _MEMBERS = "members array<struct<candidate_id: string, score: double>>"
+_SCORE_KEY = [*PAIR, "model_id", "entity_class"]
+_SCORES = "item_id string, candidate_id string, model_id bigint, entity_class string, score double"
 
 
 class BlendRefresh:
@@ -26,24 +29,32 @@ class BlendRefresh:
     Only the pairs in a batch are blended again and merged into the stored lists, so a hit song that
     is in every batch costs no more than its new rows. The exception is a full list in which a
     member sinks to the bottom: a candidate that was cut may then belong in it again, and the list
-    is rebuilt from all of its item's deliveries.
+    is rebuilt from its item's stored scores, of which only the highest per model and pair is kept.
     """
 
     def __init__(self, out_dir: str, catalog: DataFrame, blend: Blend, cap: int):
         self.catalog = catalog
         self.blend = blend
         self.cap = cap
-        self.deliveries = f"{out_dir}/deliveries"
+        spark, by_item = catalog.sparkSession, key_bucket("item_id")
+        self.scores = VersionedTable(
+            spark, f"{out_dir}/best_scores", _SCORES, _SCORE_KEY, cluster=by_item
+        )
         self.lists = VersionedTable(
-            catalog.sparkSession, f"{out_dir}/lists", f"item_id string, {_MEMBERS}", ["item_id"]
+            spark, f"{out_dir}/lists", f"item_id string, {_MEMBERS}", ["item_id"], cluster=by_item
         )
 
     def __call__(self, deliveries: DataFrame, batch_no: int) -> None:
         if self.lists.has(batch_label(batch_no)):
             return
-        arrived = listed_scores(deliveries, self.catalog, [self.blend])
-        arrived = save(arrived, f"{self.deliveries}/batch_no={batch_no}")
-        candidates = self._merged(arrived) if batch_no else self._blended(arrived)
+        scores = stage(listed_scores(deliveries, self.catalog, [self.blend]))
+        if batch_no:
+            known = self.scores.look_up(scores.select(*PAIR))
+            best = scores.unionByName(known).groupBy(*_SCORE_KEY)
+            scores = stage(best.agg(F.max("score").alias("score")))
+        # A repeated batch stores its scores twice, which changes no pair's highest.
+        self.scores.upsert(scores, batch_label(batch_no))
+        candidates = self._merged(scores) if batch_no else self._blended(scores)
         # Ranking before the score filter gives an item that lost its last member an empty list.
         best = top_k(candidates, ["item_id"], self.cap)
         self.lists.upsert(positive_lists(best, ["item_id"]), batch_label(batch_no))
@@ -55,12 +66,10 @@ class BlendRefresh:
     def _blended(self, scores: DataFrame) -> DataFrame:
         return blend_listed(scores, [self.blend]).drop("product")
 
-    def _merged(self, arrived: DataFrame) -> DataFrame:
-        """For the items of a batch: all candidates that can be in their lists now."""
-        # A repeated batch is stored twice, which changes no pair's highest score.
-        history = arrived.sparkSession.read.schema(arrived.schema).parquet(self.deliveries)
-        changed = self._blended(spread_join(history, arrived, PAIR, "left_semi"))
-        held = self.lists.read(arrived.select("item_id")).selectExpr(
+    def _merged(self, scores: DataFrame) -> DataFrame:
+        """From all models' scores for a batch's pairs: the candidates that its items can have."""
+        changed = self._blended(scores)
+        held = self.lists.look_up(scores.select("item_id")).selectExpr(
             "item_id",
             f"get(members, {self.cap - 1}).score AS bottom",
             "inline(members) AS (candidate_id, old_score)",
@@ -77,7 +86,7 @@ class BlendRefresh:
         if reopened.isEmpty():
             return merged
         reopened = stage(reopened.distinct())
-        rebuilt = self._blended(spread_join(history, reopened, ["item_id"], "left_semi"))
+        rebuilt = self._blended(self.scores.look_up(reopened))
         return spread_join(merged, reopened, ["item_id"], "left_anti").unionByName(rebuilt)
 
 
@@ -93,7 +102,9 @@ class SnapshotPublisher:
         self.lifetime = lifetime
         self.quarantine = f"{out_dir}/quarantine"
         schema = f"store_key string, run_date date, line_no bigint, {_MEMBERS}"
-        self.lists = VersionedTable(spark, f"{out_dir}/serving_lists", schema, ["store_key"])
+        self.lists = VersionedTable(
+            spark, f"{out_dir}/serving_lists", schema, KEY, cluster=key_bucket(*KEY)
+        )
 
     def __call__(self, lines: DataFrame, batch_no: int) -> None:
         if self.lists.has(batch_label(batch_no)):
@@ -102,8 +113,8 @@ class SnapshotPublisher:
         if quarantine.newest_version() is None:
             save(text_snapshots.rejected_lines(lines), quarantine.path)
         written = text_snapshots.non_empty(text_snapshots.written_lists(lines))
-        offered = text_snapshots.newest_lists(written, ["store_key"])
-        held = self.lists.read(offered.select("store_key"))
+        offered = stage(text_snapshots.newest_lists(written, KEY))
+        held = self.lists.look_up(offered.select("store_key"))
         held = held.selectExpr("store_key", "struct(run_date, line_no) AS held")
         newer = offered.join(held, "store_key", "left")
         newer = newer.where("held IS NULL OR struct(run_date, line_no) > held")

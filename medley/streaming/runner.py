@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -10,21 +11,28 @@ from medley.sources.tables import Tables
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A micro-batch reads files up to this many bytes, or as many as the session setting says.
+BATCH_BYTES_SETTING = "spark.medley.batchBytes"
+BATCH_BYTES = 2**34
+
 
 def table_stream(tables: Tables, table: str, inbox: str, batches: int) -> DataFrame:
-    """A stream that delivers the table's present content in about ``batches`` micro-batches.
+    """A stream of the table's rows, in micro-batches of bounded size however long the backlog is.
 
     A table that is a folder is followed in place, and files added later are picked up by the next
-    run. A table that is a single file cannot be followed, so it is first cut up into ``inbox``.
+    run. A single file cannot be followed: whenever it has changed, the rows that are new in it are
+    copied to ``inbox``, and delivered in about ``batches`` micro-batches.
     """
     spark, path, rows = tables.spark, tables.path(table), tables[table]
-    if not Folder(spark, path).is_folder():
-        path = _cut_up(rows, inbox, batches)
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(rows.schema)
-    # Without the second option, a file dated a week before the newest would be passed over.
-    reader.options(maxFilesPerTrigger=max(math.ceil(files / batches), 1), maxFileAge="36500d")
-    return reader.parquet(path)
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    # Without this option, a file dated a week before the newest would be passed over.
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", "36500d")
+    if not (source := Folder(spark, path)).is_folder():
+        folder = Folder(spark, inbox)
+        _take_in(rows, source, folder, max(batches, math.ceil(source.size() / limit)))
+        limit = min(limit, math.ceil(1.25 * folder.size("ready") / batches))
+        reader, path = reader.option("recursiveFileLookup", True), f"{inbox}/ready"
+    return reader.option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def drain(stream: DataFrame, handler: BatchHandler, checkpoint: str) -> None:
@@ -38,9 +46,15 @@ def batch_label(batch_no: int) -> str:
     return f"batch-{batch_no}"
 
 
-def _cut_up(rows: DataFrame, inbox: str, pieces: int) -> str:
-    folder = Folder(rows.sparkSession, inbox)
-    if folder.newest_version() is None:
-        with folder.new_version() as path:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
-    return folder.newest_version()
+def _take_in(rows: DataFrame, file: Folder, inbox: Folder, pieces: int) -> None:
+    taken = f"taken/{file.size()}-{file.modified_at().timestamp()}"
+    if inbox.exists(taken):
+        return
+    per_piece = math.ceil(rows.count() / pieces)
+    if inbox.exists("ready"):
+        earlier = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
+        rows = rows.exceptAll(earlier.parquet(f"{inbox.path}/ready"))
+    name = uuid4().hex
+    rows.write.option("maxRecordsPerFile", per_piece).parquet(f"{inbox.path}/copying/{name}")
+    inbox.promote(f"copying/{name}", f"ready/{name}")
+    inbox.touch(taken)

@@ -9,8 +9,9 @@ from medley.defaults import LIFETIME, RUN_AT
 from medley.functions.times import DAY
 from medley.plans import sql, streams
 from medley.sources.files import Folder
-from medley.streaming.ledger import EventLedger
-from medley.streaming.runner import drain
+from medley.sources.workspace import load
+from medley.streaming.ledger import RING_DAYS, EventLedger
+from medley.streaming.runner import BATCH_BYTES_SETTING, drain
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import MINUTE, TICK, Event, small_service, write_table
 
@@ -114,3 +115,39 @@ def test_a_view_from_the_day_before_may_arrive_after_its_click(feed):
     too_early = Event(2, event_time=RUN_AT - 20 * MINUTE - TICK)
     assert arrive(click, too_early) == [(1, None, None, None, None)]
     assert arrive(Event(3, slot=4, event_time=RUN_AT - 20 * MINUTE)) == [(1, 3, "41", 4, 1800.0)]
+
+
+def test_a_single_file_that_grows_between_runs_loses_no_row(spark, make_tables, out_dir):
+    lines = [(n, "mix", "20250330", f"('k{n}', [('a', 1)])" if n % 4 else "cut") for n in range(8)]
+    data_dir = make_tables()
+    for count in (0, 4, 8):
+        write_table(Path(data_dir, "snapshot_lines.parquet"), "snapshot_lines", lines[:count])
+        served = streams.stream_publish_snapshots(spark, data_dir, out_dir=out_dir, batches=1)
+        assert served.count() == count - count // 4
+    batches = Path(out_dir, "snapshot_publisher", "quarantine").iterdir()
+    set_aside = [row for batch in batches for row in load(spark, str(batch)).collect()]
+    assert sorted(set_aside) == lines[::4]
+
+
+def test_a_longer_backlog_makes_more_batches_and_not_larger_ones(
+    spark, tmp_path, out_dir, configure, monkeypatch
+):
+    folder = tmp_path / "feedback_log.parquet"
+    folder.mkdir()
+    for n in range(12):
+        write_table(folder / f"{n}.parquet", "feedback_log", [Event(n)])
+    configure({BATCH_BYTES_SETTING: str(int(2.5 * (folder / "0.parquet").stat().st_size))})
+    sizes = []
+
+    def only_count(stream, handler, checkpoint):
+        drain(stream, lambda batch, _: sizes.append(batch.count()), checkpoint)
+
+    monkeypatch.setattr(streams, "drain", only_count)
+    streams.stream_feedback_ingest(spark, str(tmp_path), out_dir=out_dir)
+    assert sizes == [2] * 6
+
+
+def test_wild_device_clocks_share_a_bounded_number_of_folders(feed, out_dir):
+    events = [Event(n, event_time=RUN_AT + n * RING_DAYS * DAY) for n in range(-20, 20)]
+    assert feed(streams.stream_listening_sessions, "feedback_log", events).count() == 40
+    assert len(list(Path(out_dir).rglob("ring_day=*"))) == 1
