@@ -33,7 +33,7 @@ def learn_weights(
     none, and if no model helps, all get the same.
     """
     split = views.select(*PAIR, "clicked", (F.col("event_time") < test_from).alias("is_training"))
-    examples = stage(click_model.with_model_scores(split, scores, model_ids).drop(*PAIR))
+    examples = stage(click_model.with_model_scores(stage(split), scores, model_ids).drop(*PAIR))
     training = examples.where("is_training")
     counts = training.select(F.array(*(F.count(model_column(m)) for m in model_ids))).first()
     scored = {m: n for m, n in zip(model_ids, counts[0], strict=True) if n} if model_ids else {}
@@ -46,10 +46,9 @@ def learn_weights(
     equal = [1 / len(columns)] * len(columns)
     weights = [c / sum(coefficients) for c in coefficients] if sum(coefficients) > 0 else equal
 
-    def test_auc(mixture: Sequence[float]) -> float | None:
-        terms = (f"{weight!r}D * {name}" for weight, name in zip(mixture, columns, strict=True))
-        test = examples.where("NOT is_training").fillna(0.0)
-        return click_model.area_under_roc(test, " + ".join(["0D", *terms]))
+    def blended(mixture: Sequence[float]) -> str:
+        return " + ".join(f"{w!r}D * {name}" for w, name in zip(mixture, columns, strict=True))
 
-    by_model = dict(zip(scored, weights, strict=True))
-    return LearnedWeights(by_model, scored, test_auc(weights), test_auc(equal))
+    test = examples.where("NOT is_training").fillna(0.0)
+    areas = click_model.areas_under_roc(test, [blended(weights), blended(equal)])
+    return LearnedWeights(dict(zip(scored, weights, strict=True)), scored, *areas)

@@ -4,14 +4,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medley.config import Model
+from medley.functions.numbers import score_band
 from medley.operators.blend import model_column, model_columns, score_matrix
 from medley.operators.joins import spread_join
 from medley.operators.scores import PAIR, usable
@@ -26,9 +26,12 @@ def song_model_ids(models: Iterable[Model]) -> list[int]:
 
 
 def with_model_scores(views: DataFrame, scores: DataFrame, model_ids: Sequence[int]) -> DataFrame:
-    """Add a column for each model with its best score for the row's pair, or null."""
-    matrix = score_matrix(usable(scores, model_ids), PAIR, model_columns(model_ids))
-    return spread_join(views, matrix, PAIR, "left")
+    """Add a column for each model with its best score for the row's pair, or null.
+
+    Only viewed pairs are pivoted, so ``views`` is read twice.
+    """
+    viewed = usable(scores, model_ids).join(views.select(*PAIR).distinct(), PAIR, "left_semi")
+    return spread_join(views, score_matrix(viewed, PAIR, model_columns(model_ids)), PAIR, "left")
 
 
 def score_features(model_ids: Iterable[int]) -> dict[str, str]:
@@ -65,9 +68,30 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, bounded.alias("probability"))
 
 
-def area_under_roc(examples: DataFrame, score: str) -> float | None:
-    """The exact area for a SQL score, ties counting half; None without examples."""
-    if examples.isEmpty():
-        return None
-    scored = examples.selectExpr(f"double({score}) AS rawPrediction", "double(clicked) AS label")
-    return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+def areas_under_roc(examples: DataFrame, scores: Sequence[str]) -> list[float | None]:
+    """The exact area for each SQL score, ties counting half; None without both outcomes.
+
+    All scores take one pass. Clicks are set against misses within narrow bands of a score, and the
+    bands, of which there are under 40,000, against each other.
+    """
+
+    def wins(*group: str, order: str) -> Column:
+        """A row's clicks times the lower misses of its group, with its own counting half."""
+        through = F.sum("misses").over(Window.partitionBy(*group).orderBy(order))
+        return F.col("hits") * (through - F.col("misses") / 2)
+
+    values = F.array(*(F.expr(f"double({score})") for score in scores))
+    totals = [F.sum(name).alias(name) for name in ("hits", "misses", "wins")]
+    areas = (
+        examples.select(F.posexplode(values).alias("score_no", "score"), "clicked")
+        .groupBy("score_no", "score")
+        .agg(F.expr("double(count_if(clicked)) AS hits"), F.expr("count_if(NOT clicked) AS misses"))
+        .withColumn("band", score_band("score"))
+        .withColumn("wins", wins("score_no", "band", order="score"))
+        .groupBy("score_no", "band")
+        .agg(*totals)
+        .withColumn("wins", F.expr("wins - hits * misses / 2") + wins("score_no", order="band"))
+        .groupBy("score_no")
+        .agg(F.expr("try_divide(sum(wins), sum(hits) * sum(misses))"))
+    )
+    return list(map(dict(areas.collect()).get, range(len(scores))))

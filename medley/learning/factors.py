@@ -1,25 +1,13 @@
-"""Song vectors from implicit feedback, and each song's nearest neighbours among them."""
+"""Song vectors from implicit feedback."""
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medley.operators.joins import spread_join
-from medley.operators.ranking import rank_in_groups, top_k
-from medley.operators.scores import PAIR
-from medley.shipping import ship_with_tasks
+from medley.operators.ranking import top_k
 from medley.sources.workspace import stage
 
-ship_with_tasks(__name__)
-
-# Songs are compared within blocks of at most BLOCK_SONGS, under ORDERINGS different orders.
-BLOCK_SONGS = 2_048
-ORDERINGS = 6
-
-_CODE_BITS = 32
-
 
 def song_vectors(history: DataFrame, dimensions: int, iterations: int, seed: int = 0) -> DataFrame:
     """(song_id, vector) by alternating least squares (Hu, Koren and Volinsky, ICDM 2008)."""
@@ -48,61 +36,7 @@ def song_vectors(history: DataFrame, dimensions: int, iterations: int, seed: int
     return songs.join(factors, "song_no").drop("song_no")
 
 
-def nearest_songs(
-    vectors: DataFrame, count: int, orderings: int = ORDERINGS, block_songs: int = BLOCK_SONGS
-) -> DataFrame:
-    """For each song, about the ``count`` others with the highest cosine, as ranked model scores.
-
-    Sorting by the signs under random hyperplanes brings similar vectors together (Charikar, STOC
-    2002). Each such order is cut into blocks by position, so blocks are of equal size however the
-    vectors cluster, and work is linear in the number of songs. Scores are exact; a true neighbour
-    is missed only if it shares a block under no order.
-    """
-
-    @F.pandas_udf("array<bigint>")
-    def sign_codes(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(_sign_codes(np.stack(batch), orderings)))
-
-    codes = F.posexplode_outer(sign_codes("vector")).alias("ordering", "code")
-    coded = stage(vectors.select("song_id", "vector", codes))
-    placed = rank_in_groups(coded, ["ordering"], ["code", "song_id"], "place")
-    blocks = placed.withColumn("block", F.expr(f"(place - 1) div {block_songs}"))
-    # A fixed partition count, because a block is far more work than its size in bytes suggests.
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (
-        blocks.repartition(partitions, "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInPandas(
-            lambda block: _nearest_in_block(block, count),
-            "item_id string, candidate_id string, score double",
-        )
-    )
-    return top_k(found.groupBy(*PAIR).agg(F.max("score").alias("score")), ["item_id"], count)
-
-
 def _numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
     """The distinct values of a column, numbered without gaps, since the solver takes integers."""
     values = rows.select(column).distinct().withColumn("all", F.lit(0))
     return top_k(values, ["all"], None, [column], number).drop("all")
-
-
-def _sign_codes(vectors: np.ndarray, orderings: int) -> np.ndarray:
-    planes = np.random.default_rng(0).standard_normal((vectors.shape[1], orderings * _CODE_BITS))
-    signs = (vectors @ planes > 0).reshape(len(vectors), orderings, _CODE_BITS)
-    return signs @ (1 << np.arange(_CODE_BITS))
-
-
-def _nearest_in_block(block: pd.DataFrame, count: int) -> pd.DataFrame:
-    block = block.sort_values("place")
-    ids = block["song_id"].to_numpy()
-    vectors = np.stack(block["vector"]).astype(np.float64)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-300)
-    cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, -np.inf)
-    kept = min(count, len(ids) - 1)
-    nearest = np.argpartition(-cosines, kept, axis=1)[:, :kept]
-    # Rounding makes a pair's score the same whichever block it was computed in.
-    scores = np.take_along_axis(cosines, nearest, axis=1).round(9)
-    return pd.DataFrame(
-        {"item_id": ids.repeat(kept), "candidate_id": ids[nearest.ravel()], "score": scores.ravel()}
-    )

@@ -83,6 +83,6 @@ def quality(predictions: DataFrame, base_rate: float) -> DataFrame:
         return f"-avg(ln(if(clicked, {chance}, 1 - {chance})))"
 
     losses = predictions.selectExpr("count(*)", log_loss("probability"), log_loss(f"{base_rate}D"))
-    row = (*losses.first(), click_model.area_under_roc(predictions, "probability"))
+    row = (*losses.first(), *click_model.areas_under_roc(predictions, ["probability"]))
     schema = "test_examples bigint, log_loss double, base_log_loss double, auc double"
     return small_frame(predictions.sparkSession, [row], schema)

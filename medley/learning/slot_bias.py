@@ -5,99 +5,79 @@ maximisation finds one chance of ``examination`` per slot and one ``appeal`` per
 pair in one slot are all alike to it, so it works on their counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medley.operators.joins import spread_join
 from medley.operators.scores import PAIR
 from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
 
 START = 0.5
 
-# Up to this many slots, their chances travel inside the query. A log with more goes by joins.
-MAX_LITERAL_SLOTS = 200
+# The slots' chances travel inside the query. A log with more places on a page is refused.
+MAX_SLOTS = 100_000
 
 # Given that a view was not clicked: the chance that it was examined, and that it appealed.
 _EXAMINED = "{e} * (1 - {a}) / (1 - {e} * {a})"
 _APPEALED = "{a} * (1 - {e}) / (1 - {e} * {a})"
 
 
-def fit(
-    views: DataFrame, iterations: int, max_literal_slots: int = MAX_LITERAL_SLOTS
-) -> tuple[DataFrame, DataFrame]:
-    """(slot, views, clicks, examination) and (item_id, candidate_id, views, clicks, appeal)."""
+def fit(views: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """(slot, views, clicks, examination) and (item_id, candidate_id, views, clicks, appeal).
+
+    A pair's appeal follows from its own counts and the slots' chances so far. Pairs with the same
+    counts therefore stay equal throughout, and each iteration is one scan over the distinct count
+    profiles, with no shuffle of pairs and no appeal stored in between.
+    """
     cells = stage(
         views.where("slot > 0")
         .groupBy(*PAIR, "slot")
         .agg(F.count("*").alias("views"), F.count_if("clicked").alias("clicks"))
     )
-    slots = _totals(cells, ["slot"]).take(max_literal_slots + 1)
-    if len(slots) > max_literal_slots:
-        return _fit_by_joins(cells, iterations)
-    return _fit_by_literals(cells, slots, iterations)
-
-
-def _totals(cells: DataFrame, keys: Sequence[str], *extras: str) -> DataFrame:
-    sums = ("sum(views) AS views", "sum(clicks) AS clicks", *extras)
-    return cells.groupBy(*keys).agg(*map(F.expr, sums))
-
-
-def _fit_by_literals(
-    cells: DataFrame, slots: Sequence[tuple[int, int, int]], iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each iteration is one scan without a shuffle of pairs, and no appeal is stored in between.
-
-    A pair's appeal follows from its own counts and the slots' chances so far. Pairs with the same
-    counts therefore stay equal throughout, and the iterations run over distinct count profiles.
-    """
-    unclicked = "if(views > clicks, struct(slot, views - clicks AS n), NULL)"
-    pairs = _totals(cells, PAIR, f"sort_array(collect_list({unclicked})) AS misses")
+    slots = _totals(cells, ["slot"]).take(MAX_SLOTS + 1)
+    if len(slots) > MAX_SLOTS:
+        raise ValueError(f"the log has more than {MAX_SLOTS} different slots")
+    numbered = [(row.slot, number) for number, row in enumerate(slots)]
+    numbers = F.broadcast(small_frame(views.sparkSession, numbered, "slot int, slot_no int"))
+
+    unclicked = "sort_array(collect_list(if(views > clicks, (slot_no, views - clicks AS n), NULL)))"
+    pairs = _totals(cells.join(numbers, "slot"), PAIR, f"{unclicked} AS misses")
     profiles = stage(pairs.groupBy("views", "clicks", "misses").agg(F.count("*").alias("pairs")))
 
-    history = [{slot: START for slot, _, _ in slots}]
+    history = [[START] * len(slots)]
     for _ in range(iterations):
-        examined = _EXAMINED.format(e=f"{_as_map(history[-1])}[slot]", a="appeal")
+        chance = f"{_as_array(history[-1])}[slot_no]"
         sums = dict(
             profiles.select("pairs", _appeal(history[:-1]), "misses")
             .selectExpr("pairs", "appeal", "inline(misses)")
-            .groupBy("slot")
-            .agg(F.expr(f"sum(pairs * n * {examined})"))
+            .withColumn("chance", F.expr(chance))
+            .groupBy("slot_no")
+            .agg(F.expr(f"sum(pairs * n * {_EXAMINED.format(e='chance', a='appeal')})"))
             .collect()
         )
-        history.append({slot: (clicks + sums.get(slot, 0)) / n for slot, n, clicks in slots})
+        history.append([(row.clicks + sums.get(no, 0)) / row.views for no, row in enumerate(slots)])
 
-    rows = [(slot, views, clicks, history[-1][slot]) for slot, views, clicks in slots]
+    rows = [(*row, chance) for row, chance in zip(slots, history[-1], strict=True)]
     schema = "slot int, views bigint, clicks bigint, examination double"
     appeal = pairs.select(*PAIR, "views", "clicks", _appeal(history[:-1]))
-    return small_frame(cells.sparkSession, rows, schema), appeal
+    return small_frame(views.sparkSession, rows, schema), appeal
+
 
+def _totals(cells: DataFrame, keys: Sequence[str], *extras: str) -> DataFrame:
+    sums = ("sum(views) AS views", "sum(clicks) AS clicks", *extras)
+    return cells.groupBy(*keys).agg(*map(F.expr, sums))
 
-def _as_map(chances: Mapping[int, float]) -> str:
-    entries = ", ".join(f"{slot}, {chance!r}D" for slot, chance in chances.items())
-    return f"CAST(map({entries}) AS map<int, double>)"
 
+def _as_array(chances: Sequence[float]) -> str:
+    """One string to parse instead of a literal for each slot; the optimizer folds it."""
+    return f"try_cast(split('{','.join(map(repr, chances))}', ',') AS array<double>)"
 
-def _appeal(history: Sequence[Mapping[int, float]]) -> Column:
+
+def _appeal(history: Sequence[Sequence[float]]) -> Column:
     """A row's appeal after one update with each set of slot chances in turn."""
-    steps = f"CAST(array({', '.join(map(_as_map, history))}) AS array<map<int, double>>)"
-    appealed = _APPEALED.format(e="e[miss.slot]", a="a")
+    steps = f"CAST(array({', '.join(map(_as_array, history))}) AS array<array<double>>)"
+    appealed = _APPEALED.format(e="e[miss.slot_no]", a="a")
     update = f"aggregate(misses, double(clicks), (total, miss) -> total + miss.n * {appealed})"
     return F.expr(f"aggregate({steps}, {START}D, (a, e) -> {update} / views) AS appeal")
-
-
-def _fit_by_joins(cells: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
-    def mean_of(chance: str) -> str:
-        unclicked = chance.format(e="examination", a="appeal")
-        return f"sum(clicks + if(views > clicks, (views - clicks) * {unclicked}, 0)) / sum(views)"
-
-    slots = _totals(cells, ["slot"], f"{START}D AS examination")
-    pairs = _totals(cells, PAIR, f"{START}D AS appeal")
-    for _ in range(iterations):
-        current = spread_join(cells, slots.select("slot", "examination"), ["slot"])
-        current = spread_join(current, pairs.select(*PAIR, "appeal"), PAIR)
-        slots = stage(_totals(current, ["slot"], f"{mean_of(_EXAMINED)} AS examination"))
-        pairs = stage(_totals(current, PAIR, f"{mean_of(_APPEALED)} AS appeal"))
-    return slots, pairs

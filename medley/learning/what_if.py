@@ -11,6 +11,7 @@ from medley.operators.blend import catalog_matrix, formula, mix, model_ids_of
 from medley.operators.joins import spread_join
 from medley.operators.ranking import top_k
 from medley.operators.scores import PAIR
+from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
 
 # A pair's own clicks outweigh the click model once more than this many were expected of it.
@@ -18,39 +19,51 @@ PRIOR_CLICKS = 5
 
 
 def replay_blends(
-    views: DataFrame, scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend], page_size: int
+    views: DataFrame, scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]
 ) -> DataFrame:
-    """Fill the slots that users really saw with each blend's candidates, and predict the clicks.
+    """Fill the slots that one product's users saw with each blend's candidates; predict the clicks.
 
-    A logistic model of the logged clicks, on model scores and slot, prices any candidate in any
+    A logistic model of all logged clicks, on model scores and slot, prices any candidate in any
     slot. Where a pair has been shown, the price is corrected by its clicks over expected clicks.
 
-    There is one row per ``formula_no``, the place in ``blends``, that fills any slot. ``views``
-    counts the logged views that it has a candidate for, and ``evidence`` is the share of those
-    whose candidate has been shown for that item; the rest lean on the click model alone.
+    There is one row per ``formula_no``, the place in ``blends``. Every ``click_rate`` is per view
+    that the product logged, so a blend gains nothing by leaving poor slots empty. ``evidence`` is
+    the share of filled views whose candidate has been shown for that item.
     """
-    matrix = stage(catalog_matrix(scores, catalog, blends))
+    views = stage(views.where("slot > 0").select(*PAIR, "slot", "source", "clicked"))
+    demanded = spread_join(scores, views, ["item_id"], "left_semi")
+    matrix = stage(catalog_matrix(demanded, catalog, blends))
     features = {**click_model.score_features(model_ids_of(blends)), "depth": "ln(slot)"}
     as_columns = {name: F.expr(sql) for name, sql in features.items()}
 
-    on_page = views.where(f"slot BETWEEN 1 AND {page_size}").select(*PAIR, "slot", "clicked")
-    examples = stage(spread_join(on_page, matrix, PAIR, "left")).withColumns(as_columns)
+    examples = stage(spread_join(views, matrix, PAIR, "left")).withColumns(as_columns)
     model = click_model.fit(examples, list(features))
     surprise = f"(count_if(clicked) + {PRIOR_CLICKS}) / (sum(probability) + {PRIOR_CLICKS})"
     corrections = click_model.predict(model, examples).groupBy(*PAIR)
     corrections = corrections.agg(F.expr(f"{surprise} AS correction"))
-    demand = examples.groupBy("item_id", "slot").agg(F.count("*").alias("views"))
+    own = views.where(F.col("source") == blends[0].product.source)
+    total, deepest = own.agg(F.count("*"), F.max("slot")).first()
+    demand = own.groupBy("item_id", "slot").agg(F.count("*").alias("views"))
 
     mixed = mix(matrix, [formula(blend) for blend in blends]).where("score > 0")
-    pages = top_k(mixed, ["item_id", "formula_no"], page_size, rank="slot")
+    pages = top_k(mixed, ["item_id", "formula_no"], deepest or 1, rank="slot")
     shown = pages.join(demand, ["item_id", "slot"]).join(corrections, PAIR, "left")
-    chance = "least(probability * coalesce(correction, 1), 1)"
-    return (
+    sums = (
         click_model.predict(model, shown.withColumns(as_columns))
         .groupBy("formula_no")
         .agg(
-            F.expr("sum(views) AS views"),
-            F.expr("sum(if(correction IS NULL, 0, views)) / sum(views) AS evidence"),
-            F.expr(f"sum(views * {chance}) / sum(views) AS click_rate"),
+            F.expr("sum(views) AS filled"),
+            F.expr("sum(if(correction IS NULL, 0, views)) AS witnessed"),
+            F.expr("sum(views * least(probability * coalesce(correction, 1), 1)) AS clicks"),
         )
     )
+    numbered = [(number, total) for number in range(len(blends))]
+    every_blend = small_frame(views.sparkSession, numbered, "formula_no int, views bigint")
+    sums = every_blend.join(sums, "formula_no", "left").fillna(0)
+    return sums.selectExpr(
+        "formula_no",
+        "views",
+        "try_divide(filled, views) AS fill_rate",
+        "try_divide(witnessed, filled) AS evidence",
+        "try_divide(clicks, views) AS click_rate",
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medley.config import Blend, ConfigurationError, Entry, blend_named
-from medley.defaults import MAIN_PRODUCT, PAGE_SIZE, RUN_AT
+from medley.defaults import MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY
-from medley.learning import click_model, factors, reranker, slot_bias
+from medley.learning import click_model, factors, reranker, slot_bias, song_search
 from medley.learning.blend_weights import learn_weights
 from medley.learning.calibration import calibrate
 from medley.learning.click_model import song_model_ids
@@ -127,17 +127,23 @@ def learn_factor_similarity(
     neighbours: int = 20,
     dimensions: int = 16,
     iterations: int = 8,
+    recall: float = song_search.RECALL,
 ) -> DataFrame:
     """Make a song model by matrix factorisation, which links songs even without shared listeners.
 
     The vectors are stored as ``song_vectors``. The result, also stored as ``factor_scores``, is
     (item_id, candidate_id, score, rank) for each song's ``neighbours``, with the cosine as score.
+    The search widens until it finds ``recall`` of the true neighbours, and ``search_quality`` tells
+    what it measured.
     """
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
     history = listens(tables["feedback_log"], tables.products)
     vectors = save(factors.song_vectors(history, dimensions, iterations), f"{out_dir}/song_vectors")
-    return save(factors.nearest_songs(vectors, neighbours), f"{out_dir}/factor_scores")
+    found, *quality = song_search.nearest_songs(vectors, neighbours, recall)
+    report = small_frame(spark, [quality], "cells int, probes int, recall double")
+    save(report, f"{out_dir}/search_quality")
+    return save(found, f"{out_dir}/factor_scores")
 
 
 def estimate_unlaunched_blend(
@@ -146,14 +152,14 @@ def estimate_unlaunched_blend(
     *,
     product: str = MAIN_PRODUCT,
     proposals: Sequence[Mapping[int, float]] | None = None,
-    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Forecast how other weights would do for a song product, to pick those worth an experiment.
 
     Each proposal maps model ids to weights. By default each of the product's models is doubled in
     turn, and each model that another song product uses is added in turn. One row per proposal, and
     one for the present weights, gives the predicted ``click_rate``, its ``lift`` over the present,
-    the logged ``views`` that it could fill, and the share of those with direct ``evidence``.
+    the product's logged ``views``, the ``fill_rate`` at which it has a candidate for them, and the
+    share of those with direct ``evidence``. A slot that stays empty earns no click.
     """
     tables = Tables(spark, data_dir)
     present = blend_named(tables.blends, product)
@@ -165,8 +171,8 @@ def estimate_unlaunched_blend(
         variants = [_blend_with(present, weights, tables) for weights in proposals]
     blends = [present, *variants]
 
-    views = labelled_views(tables["feedback_log"], tables.products, "slot")
-    rates = replay_blends(views, tables["model_scores"], tables.catalog, blends, page_size)
+    views = labelled_views(tables["feedback_log"], tables.products, "slot", "source")
+    rates = replay_blends(views, tables["model_scores"], tables.catalog, blends)
     names = [
         (no, product, ", ".join(f"{e.model_id}: {e.weight:g}" for e in b.entries), b is present)
         for no, b in enumerate(blends)
@@ -175,9 +181,8 @@ def estimate_unlaunched_blend(
     present_rate = F.max_by("click_rate", "is_present").over(Window.partitionBy("product"))
     return (
         small_frame(spark, names, schema)
-        .join(rates, "formula_no", "left")
-        .fillna({"views": 0})
-        .withColumn("lift", F.col("click_rate") / present_rate - 1)
+        .join(rates, "formula_no")
+        .withColumn("lift", F.try_divide("click_rate", present_rate) - 1)
         .drop("formula_no")
     )
 

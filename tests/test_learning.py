@@ -10,7 +10,7 @@ import pytest
 from medley.config import ConfigurationError
 from medley.defaults import RUN_AT
 from medley.functions.times import DAY
-from medley.learning import factors, slot_bias
+from medley.learning import click_model, slot_bias, song_search
 from medley.plans import learning, sql
 from medley.sources.workspace import load
 from tests.comparison import assert_same_rows, run_sql
@@ -111,11 +111,11 @@ def test_the_reranker_never_sees_the_clicks_that_it_predicts(spark, make_tables)
     assert_same_rows(predictions(simulated_service()), noisy.collect())
 
 
-@pytest.mark.parametrize(("iterations", "max_literal_slots"), [(20, 100), (3, 1)])
-def test_slot_bias_equals_the_update_view_by_view(frame, iterations, max_literal_slots):
-    dice = random.Random(0)
-    songs = dice.choices("abcdefgh", k=60)
-    views = [("s", song, dice.randint(1, 3), dice.random() < 0.4) for song in songs]
+@pytest.mark.parametrize("deepest", [3, 300])
+def test_slot_bias_equals_the_update_view_by_view(frame, deepest):
+    dice, iterations = random.Random(0), 20
+    songs = dice.choices("abcdefgh", k=20 * deepest)
+    views = [("s", song, dice.randint(1, deepest), dice.random() < 0.4) for song in songs]
     views += [("t", "always", 9, True), *((item, "never", 2**31 - 1, False) for item in "tu")]
     examination, appeal = defaultdict(lambda: 0.5), defaultdict(lambda: 0.5)
     for _ in range(iterations):
@@ -130,7 +130,7 @@ def test_slot_bias_equals_the_update_view_by_view(frame, iterations, max_literal
     off_page = [("s", "a", None, True), ("s", "a", -1, True)]
     schema = "item_id string, candidate_id string, slot int, clicked boolean"
     examples = frame(schema, views + off_page)
-    slots, pairs = slot_bias.fit(examples, iterations, max_literal_slots)
+    slots, pairs = slot_bias.fit(examples, iterations)
     assert_same_rows(slots.select("slot", "examination"), list(examination.items()))
     assert_same_rows(pairs.drop("views", "clicks"), [(*pair, a) for pair, a in appeal.items()])
     assert slots.groupBy().sum("views", "clicks").first() == (len(views), sum(v[3] for v in views))
@@ -161,7 +161,7 @@ def test_block_search_finds_the_true_neighbours(frame, block_songs, recall):
 
     rows = [(str(n), vector.tolist()) for n, vector in enumerate([*vectors, np.zeros(8)])]
     songs = frame("song_id string, vector array<float>", rows)
-    found = factors.nearest_songs(songs, 5, block_songs=block_songs)
+    found = song_search.nearest_songs(songs, 5, block_songs=block_songs).neighbours
     found = found.where("'1000' NOT IN (item_id, candidate_id)").collect()
     pairs = [(int(row.item_id), int(row.candidate_id)) for row in found]
     assert sum(other in nearest[song] for song, other in pairs) >= recall * nearest.size
@@ -198,3 +198,45 @@ def test_click_rates_of_unlaunched_blends_come_close_to_the_truth(spark, make_ta
 def test_a_proposal_with_an_unregistered_model_is_refused(spark, messy_dir):
     with pytest.raises(ConfigurationError, match="unknown_model"):
         learning.estimate_unlaunched_blend(spark, messy_dir, proposals=[{1: 1, 99: 1}])
+
+
+def test_recall_holds_on_unclustered_vectors_in_many_blocks(frame):
+    vectors = np.random.default_rng(0).normal(size=(12_800, 16)).astype(np.float32)
+    rows = [(str(n), vector) for n, vector in enumerate(vectors.tolist())]
+    songs = frame("song_id string, vector array<float>", rows)
+    search = song_search.nearest_songs(songs, 20, block_songs=64)
+    assert search.probes < search.cells / 4 == 50
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-units[:500] @ units.T)[:, 1:21]
+    found = search.neighbours.where("int(item_id) < 500").collect()
+    recall = sum(int(row.candidate_id) in nearest[int(row.item_id)] for row in found) / nearest.size
+    assert recall >= 0.9
+    assert search.recall == pytest.approx(recall, abs=0.02)
+
+
+def test_slots_that_a_blend_leaves_empty_earn_it_no_lift(spark, make_tables):
+    tables = simulated_service()
+    best = sorted((row for row in tables["model_scores"] if row[0] == 18), key=lambda row: row[3])
+    tables["model_scores"] += {row[1]: (20, *row[1:]) for row in best}.values()
+    tables["model_registry"].append((20, "sparse", "1", "1", "zset", "third_songid"))
+    tables["blend_products"].append(("other", "song", "other_songid", "42", 1, 1))
+    tables["feedback_log"] += [Event(10**6 + n, -1, slot=12, candidate_id="c1") for n in range(500)]
+    tables["feedback_log"] += [Event(10**7 + n, -1, source="42") for n in range(300)]
+
+    data_dir = make_tables(**tables)
+    estimates = learning.estimate_unlaunched_blend(spark, data_dir, proposals=[{20: 1}])
+    sparse, present = estimates.orderBy("is_present").collect()
+    assert (present.views, present.fill_rate) == (8_000, 1)
+    assert (sparse.views, sparse.fill_rate) == (8_000, 2_500 / 8_000)
+    assert sparse.lift < 0
+
+
+def test_areas_under_the_curve_are_exact_with_ties_and_any_scale(frame):
+    dice = random.Random(0)
+    scores = [dice.choice([0.0, -0.0, 1e300, -1e-300, dice.gauss(1, 0.01)]) for _ in range(500)]
+    clicked = [dice.random() < 0.3 + 0.3 * (score > 1) for score in scores]
+    examples = frame("score double, clicked boolean", zip(scores, clicked, strict=True))
+    area = area_under_roc(clicked, scores)
+    found = click_model.areas_under_roc(examples, ["score", "-score", "1"])
+    assert found == pytest.approx([area, 1 - area, 0.5])
