@@ -1,21 +1,31 @@
 """New models for the blend, derived from a song model or from the feedback log."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medley.operators.joins import spread_join, tiled_pairs
 from medley.operators.ranking import top_k
 from medley.operators.scores import PAIR
-from medley.sources.frames import small_frame
+from medley.shipping import ship_with_tasks
 from medley.sources.workspace import stage
 
+ship_with_tasks(__name__)
+
 # Two songs are similar only if at least this many users listened to both.
 MIN_SHARED_USERS = 2
 
-# The songs of users with more than this many are not paired up. Such users get a bit in a mask
-# instead, of which there are 63; any further ones are paired in tiles like everybody else.
+# No user with up to this many songs counts as heavy, however small the log is.
 HEAVY_USER_SONGS = 256
-_MASK_BITS = 63
+
+# One task sets this many songs against this many others by their heavy listeners.
+_TILE_SONGS = 1_024
+_TILE_CANDIDATES = 8_192
+_USERS_AT_ONCE = 1_024
 
 
 def roll_up(song_scores: DataFrame, songs: DataFrame) -> DataFrame:
@@ -52,74 +62,103 @@ def roll_up(song_scores: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def shared_listeners(
-    history: DataFrame, cap: int, heavy_user_songs: int = HEAVY_USER_SONGS
+    history: DataFrame, cap: int, heavy_user_songs: int | None = None
 ) -> DataFrame:
     """Each song's ``cap`` most similar songs by the Jaccard index of their listeners, exactly.
 
     ``history`` is distinct (user_id, song_id). Counting pairs user by user would cost the square
-    of a crawler's history. So only ordinary users make pairs, and each song carries a bit mask of
-    its heavy listeners, from which their part of any pair's count is read. Pairs that have only
-    heavy listeners in common come from ``_heavy_only_pairs``.
+    of a crawler's history. So only ordinary users make pairs, and each song carries its heavy
+    listeners, from which their part of any pair's count is read. Pairs that have only heavy
+    listeners in common come from ``_heavy_only_pairs``.
+
+    By default a user is heavy above a quarter of the square root of all listens. That bounds both
+    the pairs of an ordinary user and the number of heavy ones.
     """
     audience = history.groupBy("song_id").agg(F.count("*").alias("listeners"))
     audience = audience.where(f"listeners >= {MIN_SHARED_USERS}")
     heard = stage(spread_join(history, audience, ["song_id"]))
+    limit = heavy_user_songs or max(HEAVY_USER_SONGS, math.isqrt(heard.count()) // 4)
     breadth = heard.groupBy("user_id").agg(F.count("*").alias("songs"))
-    heaviest = breadth.where(f"songs > {heavy_user_songs}").orderBy(F.desc("songs"), "user_id")
-    bits = [(row.user_id, 1 << bit) for bit, row in enumerate(heaviest.take(_MASK_BITS))]
-    heavy = F.broadcast(small_frame(history.sparkSession, bits, "user_id bigint, bit bigint"))
-
-    songs = (
-        heard.join(heavy, "user_id", "left")
-        .groupBy("song_id", "listeners")
-        .agg(F.expr("coalesce(bit_or(bit), 0) AS mask"))
-    )
-    ordinary = spread_join(heard.join(heavy, "user_id", "left_anti"), breadth, ["user_id"])
+    heard = spread_join(heard, breadth, ["user_id"])
+    heavy = F.expr(f"sort_array(collect_list(if(songs > {limit}, user_id, NULL))) AS heavy")
+    songs = stage(heard.groupBy("song_id", "listeners").agg(heavy))
+    most_heavy = songs.agg(F.max(F.size("heavy"))).first()[0] or 0
+
+    ordinary = heard.where(f"songs <= {limit}").withColumnRenamed("song_id", "member")
     pairs = (
-        tiled_pairs(ordinary.withColumnRenamed("song_id", "member"), "user_id", "songs")
+        tiled_pairs(ordinary, "user_id", "songs")
         .groupBy("low", "high")
-        .agg(F.count("*").alias("ordinary_users"))
-        .where(f"ordinary_users >= {MIN_SHARED_USERS - len(bits)}")
-        .selectExpr("stack(2, low, high, high, low) AS (item_id, candidate_id)", "ordinary_users")
+        .agg(F.count("*").alias("users"))
+        .where(f"users >= {MIN_SHARED_USERS - most_heavy}")
     )
-    if len(bits) >= MIN_SHARED_USERS:
-        pairs = pairs.unionByName(_heavy_only_pairs(songs, cap))
-        pairs = pairs.groupBy(*PAIR).agg(F.max("ordinary_users").alias("ordinary_users"))
-
-    for side in ("item", "candidate"):
-        details = songs.toDF(f"{side}_id", f"{side}_listeners", f"{side}_mask")
-        pairs = spread_join(pairs, details, [f"{side}_id"])
-    scored = pairs.selectExpr(
-        *PAIR,
-        "ordinary_users + bit_count(item_mask & candidate_mask) AS shared_users",
-        "shared_users / (item_listeners + candidate_listeners - shared_users) AS score",
+    for side in ("low", "high"):
+        pairs = spread_join(pairs, songs.toDF(side, f"{side}_listeners", f"{side}_heavy"), [side])
+        pairs = pairs.where(f"users + size({side}_heavy) >= {MIN_SHARED_USERS}")
+    scored = (
+        pairs.selectExpr("*", "users + size(array_intersect(low_heavy, high_heavy)) shared_users")
+        .where(f"shared_users >= {MIN_SHARED_USERS}")
+        .selectExpr(
+            "stack(2, low, high, high, low) AS (item_id, candidate_id)",
+            "shared_users",
+            "shared_users / (low_listeners + high_listeners - shared_users) AS score",
+        )
     )
-    return top_k(scored.where(f"shared_users >= {MIN_SHARED_USERS}"), ["item_id"], cap)
+    if most_heavy >= MIN_SHARED_USERS:
+        # A pair that comes both ways has ordinary listeners too, and so the higher count is right.
+        both = scored.unionByName(_heavy_only_pairs(songs, cap)).groupBy(*PAIR)
+        scored = both.agg(*(F.max(name).alias(name) for name in ("shared_users", "score")))
+    return top_k(scored, ["item_id"], cap)
 
 
 def _heavy_only_pairs(songs: DataFrame, cap: int) -> DataFrame:
     """All pairs that could reach a song's best ``cap`` through heavy listeners alone.
 
-    Songs with one mask share equally many heavy listeners with any given song, so among them the
-    score falls as their own audience grows. Beyond the first ``cap + 1`` in that order, a song
-    without an ordinary listener in common is beaten ``cap`` times and need not be looked at.
+    Songs with the same heavy listeners share equally many with any given song, so among them the
+    score falls as their own audience grows, and only the first ``cap + 1`` are candidates. Songs
+    meet candidates in tiles, each one matrix product of which only the best ``cap`` per song leave
+    the task. Ordinary listeners can only raise a score, so what is beaten here stays beaten.
     """
-    marked = songs.where(f"bit_count(mask) >= {MIN_SHARED_USERS}")
-    leaders = top_k(marked, ["mask"], cap + 1, ["listeners", "song_id"])
-
-    bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)"
-    masks = marked.select("mask").distinct()
-    by_bit = masks.selectExpr("mask AS member", f"explode({bits}) AS bit")
-    by_bit = spread_join(by_bit, by_bit.groupBy("bit").count(), ["bit"])
-    # Two masks meet under each bit that they share, and are kept under the lowest.
-    matches = (
-        tiled_pairs(by_bit, "bit", "count")
-        .where(f"bit_count(low & high) >= {MIN_SHARED_USERS}")
-        .where("(low & high & (shiftleft(1L, bit) - 1)) = 0")
-        .selectExpr("stack(2, low, high, high, low) AS (mask, other_mask)")
-        .unionByName(masks.selectExpr("mask", "mask AS other_mask"))
-    )
-    offers = leaders.selectExpr("mask AS other_mask", "song_id AS candidate_id")
-    offers = spread_join(matches, offers, ["other_mask"])
-    pairs = spread_join(marked, offers, ["mask"]).where("song_id <> candidate_id")
-    return pairs.selectExpr("song_id AS item_id", "candidate_id", "0L AS ordinary_users")
+    marked = songs.where(f"size(heavy) >= {MIN_SHARED_USERS}")
+    leaders = stage(top_k(marked, ["heavy"], cap + 1, ["listeners", "song_id"]).drop("rank"))
+    height = math.ceil(marked.count() / _TILE_SONGS)
+    width = math.ceil(leaders.count() / _TILE_CANDIDATES)
+    # A fixed partition count, because a tile is far more work than its size in bytes suggests.
+    partitions = int(songs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, slices: int, other: str, other_slices: int):
+        placed = rows.withColumn(own, F.expr(f"int(pmod(xxhash64(song_id), {slices}))"))
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other_slices - 1}))"))
+        return copied.repartition(partitions, "down", "across").groupBy("down", "across")
+
+    def best_in_tile(items: pa.Table, candidates: pa.Table) -> pa.Table:
+        return _best_by_heavy_listeners(items, candidates.sort_by("song_id"), cap)
+
+    items = tiled(marked, "down", height, "across", width)
+    tiles = items.cogroup(tiled(leaders, "across", width, "down", height))
+    schema = "item_id string, candidate_id string, shared_users bigint, score double"
+    return tiles.applyInArrow(best_in_tile, schema)
+
+
+def _best_by_heavy_listeners(items: pa.Table, candidates: pa.Table, cap: int) -> pa.Table:
+    heavy = pa.concat_arrays([*items["heavy"].chunks, *candidates["heavy"].chunks])
+    songs = pc.list_parent_indices(heavy).to_numpy()
+    users, user_of = np.unique(heavy.flatten().to_numpy(), return_inverse=True)
+    shared = np.zeros((len(items), len(candidates)), np.float32)
+    for first in range(0, len(users), _USERS_AT_ONCE):
+        chosen = (user_of >= first) & (user_of < first + _USERS_AT_ONCE)
+        heard = np.zeros((len(heavy), min(_USERS_AT_ONCE, len(users) - first)), np.float32)
+        heard[songs[chosen], user_of[chosen] - first] = 1
+        shared += heard[: len(items)] @ heard[len(items) :].T
+
+    both = items["listeners"].to_numpy()[:, None] + candidates["listeners"].to_numpy()
+    good = shared >= MIN_SHARED_USERS
+    scores = np.where(good, shared / (both - shared), 0)
+    if len(candidates) > cap + 1:
+        # One more than the cap, since a song may meet itself. Of tied ones the first ids stay.
+        bar = np.partition(scores, -cap - 1)[:, [-cap - 1]]
+        tied = scores == bar
+        good &= (scores > bar) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= cap + 1))
+    rows, others = np.nonzero(good)
+    ids = items["song_id"].take(rows), candidates["song_id"].take(others)
+    columns = [*ids, shared[rows, others].astype(np.int64), scores[rows, others]]
+    return pa.table(columns, [*PAIR, "shared_users", "score"]).filter(pc.not_equal(*ids))

@@ -5,11 +5,16 @@ out but may have any number in. Each product has a graph of its own, and all are
 Long iterations are cut by tables in the shared folder, so a lost executor costs only a few steps.
 """
 
+from collections import defaultdict
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medley.operators.events import distinct_events
 from medley.operators.joins import spread_join
+from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
 
 _NODE = ["item_id", "product"]
@@ -20,24 +25,38 @@ _STEPS_PER_STAGE = 5
 def centrality(links: DataFrame, steps: int, damping: float) -> DataFrame:
     """PageRank with links weighted by score, and the number of ``in_links`` of each node.
 
-    What is spread evenly over a graph, namely the restarts and the value of dead ends, is kept in
-    one extra node, the pool, which links to all others. Every step is then the same join and sum,
-    with no total to fetch and feed back in between.
+    Each step spreads an amount evenly over a graph: the restarts and the value of the dead ends.
+    Whenever that happens, it then travels along the links in the same wave. So the wave is followed
+    once, by one join and sum per hop, and the amounts are worked out from its totals afterwards.
     """
     if steps < 1:
         raise ValueError("centrality needs at least one step")
-    flows = stage(_flows(links, damping))
-    # Dead ends pass on nothing that the pool has not already counted, so they wait to the end.
-    onward = flows.where("NOT dead_end").drop("dead_end")
-    from_pool = onward.where("node = ''")
-    values = from_pool.selectExpr("target AS node", "product", "rate + fixed AS value")
-    for step in range(1, steps):
-        values = _flow_once(onward, values)
-        if step % _STEPS_PER_STAGE == 0:
-            values = stage(values)
-    values = _flow_once(flows, values, "count_if(node <> '') AS in_links")
-    return values.where("node <> ''").selectExpr(
-        "product", "substring(node, 2) AS item_id", "value AS centrality", "in_links"
+    share = F.col("score") / F.sum("score").over(Window.partitionBy(*_NODE))
+    links = stage(links.select(*_NODE, "candidate_id", (share * damping).alias("rate")))
+    ends = links.selectExpr("stack(2, item_id, 0, candidate_id, 1) AS (item_id, n)", "product")
+    nodes = ends.groupBy(*_NODE).agg(F.sum("n").alias("in_links"))
+    waves = wave = stage(nodes.selectExpr("*", "1D AS value", "0 AS hops"))
+
+    # With the same filters everywhere, Spark computes a hop once for the output and the next hop.
+    links = links.where("item_id IS NOT NULL AND candidate_id IS NOT NULL AND product IS NOT NULL")
+    for stretch in batched(range(1, steps + 1), _STEPS_PER_STAGE):
+        following = []
+        for hops in stretch:
+            wave = _flow_once(links, wave)
+            following.append(wave.withColumn("hops", F.lit(hops)))
+        staged = stage(reduce(DataFrame.unionByName, following))
+        waves = waves.unionByName(staged, allowMissingColumns=True)
+        wave = staged.where(F.col("hops") == stretch[-1])
+
+    totals = defaultdict(lambda: [0.0] * (steps + 1))
+    for product, hops, total in waves.groupBy("product", "hops").sum("value").collect():
+        totals[product][hops] = total
+    amounts = [(product, _amounts_spread(totals[product])) for product in totals]
+    amounts = small_frame(links.sparkSession, amounts, "product string, amounts array<double>")
+    return (
+        waves.join(F.broadcast(amounts), "product")
+        .groupBy("product", "item_id")
+        .agg(F.expr("sum(value * amounts[hops]) AS centrality"), F.expr("sum(in_links) in_links"))
     )
 
 
@@ -113,47 +132,21 @@ def distances(links: DataFrame, starts: DataFrame, max_hops: int) -> DataFrame:
     return reached.select("product", "item_id", "start_id", "path.*")
 
 
-def _flows(links: DataFrame, damping: float) -> DataFrame:
-    """One step as rows: ``target`` receives ``rate`` times the value of ``node``, plus ``fixed``.
+def _flow_once(links: DataFrame, wave: DataFrame) -> DataFrame:
+    flows = links.join(wave, _NODE).groupBy(F.col("candidate_id").alias("item_id"), "product")
+    return flows.agg(F.expr("sum(rate * value) AS value"))
 
-    Ids get a mark in front, which leaves the empty name to the pool. The pool holds 1 - damping,
-    plus damping times the value of the dead ends; so it gets its part of every flow into one.
-    """
-    share = F.col("score") / F.sum("score").over(Window.partitionBy(*_NODE))
-    links = stage(
-        links.select(
-            "product",
-            F.expr("concat('#', item_id) AS node"),
-            F.expr("concat('#', candidate_id) AS target"),
-            (share * damping).alias("rate"),
-        )
-    )
-    nodes = (
-        links.selectExpr("product", "stack(2, node, false, target, true) AS (target, dead_end)")
-        .groupBy("target", "product")
-        .agg(F.expr("every(dead_end) AS dead_end"))
-    )
-    # One row per product, so it is as small as the configuration.
-    evenly = nodes.groupBy("product").agg(F.expr("1 / count(*) AS rate"), F.expr("'' AS node"))
-    direct = spread_join(links, nodes, ["target", "product"]).unionByName(
-        nodes.join(F.broadcast(evenly), "product")
-    )
-    pooled = direct.groupBy("node", "product").agg(
-        F.expr(f"{damping}D * sum(if(dead_end, rate, 0)) AS rate"),
-        F.expr(f"if(node = '', 1 - {damping}D, 0) AS fixed"),
-        F.expr("'' AS target"),
-        F.expr("false AS dead_end"),
-    )
-    return direct.withColumn("fixed", F.lit(0.0)).unionByName(pooled)
 
+def _amounts_spread(totals: list[float]) -> list[float]:
+    """What each node was handed so many steps before the end, for all values to add up to 1.
 
-def _flow_once(flows: DataFrame, values: DataFrame, *extras: str) -> DataFrame:
-    return (
-        spread_join(flows, values, ["node", "product"])
-        .groupBy("target", "product")
-        .agg(*map(F.expr, ["sum(rate * value + fixed) AS value", *extras]))
-        .withColumnRenamed("target", "node")
-    )
+    ``totals`` tells how much of a wave of ones is still on its way after each number of hops.
+    """
+    amounts = []
+    for _ in totals:
+        travelling = sum(amount * total for amount, total in zip(amounts, totals[1:]))
+        amounts.insert(0, (1 - travelling) / totals[0])
+    return amounts
 
 
 def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medley.sources.workspace import stage
+
 # A group is paired up in tiles of about this many members on each side.
 TILE_ROWS = 512
 
+# In a join that multiplies rows, one task takes about this many rows of one key.
+FAN_OUT_ROWS = 2_048
+
 
 def spread_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
@@ -35,6 +40,24 @@ def spread_join(
     return joined.where("_match <=> _spread").drop("_spread", "_match")
 
 
+def fan_out_join(
+    rows: DataFrame, lists: DataFrame, key: str, salt_by: str, task_rows: int = FAN_OUT_ROWS
+) -> DataFrame:
+    """An inner join in which each of ``rows`` meets a whole list, with hot keys salted.
+
+    Adaptive execution splits by the bytes that go into a join, and so misses a key whose rows are
+    few until they are multiplied. Here a key gets salts by its number of rows, and its list is
+    copied to each. ``rows`` is read twice.
+    """
+    salts = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {task_rows}) AS _salts"))
+    hot = stage(salts.where("_salts > 1"))
+    own_salt = F.expr(f"pmod(xxhash64({salt_by}), coalesce(_salts, 1))")
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    salted = spread_join(rows, hot, [key], "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = spread_join(lists, hot, [key], "left").withColumn("_salt", every_salt).drop("_salts")
+    return spread_join(salted, copied, [key, "_salt"]).drop("_salt")
+
+
 def tiled_pairs(rows: DataFrame, group: str, size: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Pair the ``member`` values that share a group, as (group, low, high) with low < high.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from medley.config import KEEP_ORDER, SUIT_USER, Product
 from medley.functions.numbers import finite_or_zero
 from medley.operators.events import distinct_events, having, song_events, with_answering_product
-from medley.operators.joins import spread_join
+from medley.operators.joins import fan_out_join, spread_join
 from medley.operators.ranking import by_store_key, top_k
 
 TASTE = ["user_id", "genre"]
@@ -54,7 +54,7 @@ def rerank(
     lists = spread_join(lists, genres, ["candidate_id"], "left")
 
     # Album and singer ids may equal song ids, but they have no genre.
-    offered = spread_join(asked, lists, ["store_key"])
+    offered = fan_out_join(asked, lists, "store_key", "user_id")
     offered = offered.withColumn("genre", F.expr("if(entity_class = 'song', genre, NULL)"))
     offered = spread_join(offered, tastes, TASTE, "left")
 
@@ -78,7 +78,8 @@ def recommend(history: DataFrame, links: DataFrame, size: int) -> DataFrame:
     ``history`` is distinct (user_id, song_id) and ``links`` is (item_id, candidate_id, score).
     """
     heard = history.withColumnRenamed("song_id", "item_id")
-    votes = spread_join(heard, links.select("item_id", "candidate_id", "score"), ["item_id"])
+    lists = links.select("item_id", "candidate_id", "score")
+    votes = fan_out_join(heard, lists, "item_id", "user_id")
     # A heard song enters as a vote without a score, which saves a join to strike it out.
     known = history.withColumnRenamed("song_id", "candidate_id")
     unheard = (

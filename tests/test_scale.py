@@ -8,9 +8,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from medley.operators.joins import spread_join, tiled_pairs
+from medley.operators.joins import fan_out_join, spread_join, tiled_pairs
 from medley.operators.ranking import top_k
-from medley.plans.blends import top_candidates_per_item
+from medley.plans.blends import global_score_order, top_candidates_per_item
 from medley.sources.workspace import shared_dir, stage
 from tests.comparison import assert_same_rows
 
@@ -70,6 +70,22 @@ def test_spread_join_matches_keys_of_different_widths_and_never_nulls(frame):
     assert_same_rows(joined, [(1, True), (2, None), (None, None)])
 
 
+def test_a_join_that_multiplies_rows_salts_its_hot_key(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    asks = spark.range(300).selectExpr("if(id < 200, 0, id) AS key", "id AS user")
+    lists = spark.range(750).selectExpr("id div 3 AS key", "id AS member")
+    joined = fan_out_join(asks, lists, "key", "user", task_rows=20)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in found], asks.join(lists, "key").collect())
+    assert len({row.task for row in found if row.key == 0}) > 2
+
+
+def test_the_global_order_reads_its_sorted_rows_once_and_their_counts_once(spark, sample_dir):
+    plan = plan_of(global_score_order(spark, sample_dir))
+    assert plan.count("FileScan") == 2
+    assert "model_scores" not in plan
+
+
 def test_tiles_give_each_pair_once_and_share_a_group_between_tasks(frame):
     groups = {"large": range(40), "small": range(2), "lone": range(1)}
     rows = [(name, member, len(members)) for name, members in groups.items() for member in members]

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from medley.operators import near_duplicates
+from medley.operators import derived_models, near_duplicates
 from medley.operators.derived_models import shared_listeners
 from medley.operators.near_duplicates import similar_lists
 from medley.plans import sql
@@ -44,6 +44,23 @@ def test_shared_listeners_are_exact_with_any_number_of_crawlers(frame, crawlers)
     assert_same_rows(found, list(best_by_hand(history, cap=3)))
 
 
+def test_hundreds_of_heavy_users_of_unrelated_tastes_shuffle_few_pairs(frame, monkeypatch):
+    dice, songs, cap = random.Random(0), [f"s{n}" for n in range(600)], 3
+    history = [(user, song) for user in range(300) for song in dice.sample(songs, 260)]
+    made = []
+
+    def noted(step):
+        return lambda *arguments: made.append(step(*arguments)) or made[-1]
+
+    for name in ("tiled_pairs", "_heavy_only_pairs"):
+        monkeypatch.setattr(derived_models, name, noted(getattr(derived_models, name)))
+    monkeypatch.setattr(derived_models, "_TILE_SONGS", 200)
+    monkeypatch.setattr(derived_models, "_TILE_CANDIDATES", 300)
+    found = shared_listeners(frame(HISTORY, history), cap)
+    assert_same_rows(found, list(best_by_hand(history, cap)))
+    assert sum(pairs.count() for pairs in made) <= 4 * (cap + 1) * len(songs)
+
+
 def test_two_crawlers_of_a_large_catalog_are_never_paired_up(spark):
     songs = 40_000
     history = spark.range(2 * songs).selectExpr("id % 2 AS user_id", "string(id div 2) AS song_id")
