@@ -87,7 +87,8 @@ def identify_language(
         for texts in batches:
             sizes = np.zeros((len(texts), len(compressors)))
             for rows, some in text_chunks(texts):
-                sizes[rows] = [_compressed_sizes(text, compressors) for text in plain_texts(some)]
+                plain = (words or text for words, text in zip(plain_texts(some), some))
+                sizes[rows] = [_compressed_sizes(text, compressors) for text in plain]
             yield _decide(sizes, list(model.dictionaries))
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
