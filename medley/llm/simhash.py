@@ -7,6 +7,7 @@ minimum are verified by their bit distance.
 With only 256 values per position, one index over a whole corpus would tally a fixed share of all
 pairs. But of the shared bytes at least half lie in one half of the fingerprint, so the index is
 split into shards by every such combination of bytes. A close pair meets in at least one shard.
+Shards that many near copies crowd are split further by all the bytes that such a pair must share.
 """
 
 import math
@@ -29,7 +30,7 @@ from medley.sources.workspace import stage
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
-# A crowded shard is cut into slices of about this many fingerprints, indexed two slices at a time.
+# A shard that stays crowded is cut into slices of about this size, indexed two slices at a time.
 SLICE_SIZE = 512
 
 _SEED = 42
@@ -94,13 +95,20 @@ def link_fingerprints(
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("shared bytes can find fingerprints that differ in 0 to 6 bits")
-    mask = F.explode(_shard_masks(max_distance)).alias("mask")
-    postings = fingerprints.select("fingerprint", mask)
-    postings = postings.withColumn("shard", F.expr("fingerprint & mask"))
-    crowded = postings.groupBy("shard", "mask").count().where(f"count > {2 * slice_size}")
+    in_one_half = math.ceil((8 - max_distance) / 2)
+    halves = F.concat(_masks(range(4), in_one_half), _masks(range(4, 8), in_one_half))
+    postings = fingerprints.select("fingerprint", F.explode(halves).alias("mask"))
+    crowded = _crowded_shards(postings, 2 * slice_size)
+    postings = _with_counts(postings, crowded)
+    if not crowded.isEmpty():
+        own = F.col("mask")
+        wider = F.filter(_masks(range(8), 8 - max_distance), lambda m: m.bitwiseAND(own) == own)
+        finer = postings.where("count > 0").select("fingerprint", F.explode(wider).alias("mask"))
+        finer = stage(finer.distinct())
+        finer = _with_counts(finer, _crowded_shards(finer, 2 * slice_size))
+        postings = postings.where("count IS NULL").unionByName(finer)
     tiles = (
-        spread_join(postings, stage(crowded), ["shard", "mask"], "left")
-        .withColumn("slices", F.expr(f"coalesce(ceil(count / {slice_size}), 2)"))
+        postings.withColumn("slices", F.expr(f"coalesce(ceil(count / {slice_size}), 2)"))
         .withColumn("own", F.expr("pmod(xxhash64(fingerprint), slices)"))
         .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
         .where("own <> other")
@@ -136,11 +144,21 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return spread_join(rows, keepers, ["fingerprint"])
 
 
-def _shard_masks(max_distance: int) -> Column:
-    """Masks of the byte combinations of which two close fingerprints share at least one."""
-    in_one_half = combinations(range(4), math.ceil((8 - max_distance) / 2))
-    masks = [sum(0xFF << 8 * position for position in positions) for positions in in_one_half]
-    return F.array(*(F.expr(f"shiftleft({mask}L, {half})") for mask in masks for half in (0, 32)))
+def _masks(positions: range, count: int) -> Column:
+    """An array with a bit mask for each choice of ``count`` of the byte positions."""
+    masks = (sum(0xFF << 8 * at for at in chosen) for chosen in combinations(positions, count))
+    return F.array(*(F.lit((mask ^ 2**63) - 2**63).cast("bigint") for mask in masks))
+
+
+def _crowded_shards(postings: DataFrame, limit: int) -> DataFrame:
+    sizes = postings.groupBy(F.expr("fingerprint & mask AS shard"), "mask").count()
+    return stage(sizes.where(F.col("count") > limit))
+
+
+def _with_counts(postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add each posting's ``shard``, and its ``count`` if it is crowded."""
+    sharded = postings.withColumn("shard", F.expr("fingerprint & mask"))
+    return spread_join(sharded, crowded, ["shard", "mask"], "left")
 
 
 def _link_tiles(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +177,9 @@ def _close_pairs(
     values: np.ndarray, tiles: np.ndarray, masks: np.ndarray, max_distance: int
 ) -> np.ndarray:
     """Index the bytes that a shard leaves open, tally pairs, filter by count, and verify."""
+    # Where a shard fixes all the bytes that are needed, one stays open so that each pair is seen.
+    is_full = np.bitwise_count(masks.view(np.uint64)) // 8 >= 8 - max_distance
+    masks = np.where(is_full, masks & ~((masks & -masks) * 0xFF), masks)
     shared = []
     for shift in range(0, 64, 8):
         entries = np.flatnonzero((masks >> shift) & 0xFF == 0)

@@ -48,7 +48,7 @@ def test_the_end_of_a_very_long_text_counts():
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint("d d d")
 
 
-@pytest.mark.parametrize(("distance", "slice_size"), [(3, 512), (3, 16), (6, 64)])
+@pytest.mark.parametrize(("distance", "slice_size"), [(3, 512), (3, 8), (6, 32)])
 def test_the_byte_index_finds_every_link(frame, distance, slice_size):
     dice = random.Random(distance)
 
