@@ -30,6 +30,7 @@ def top_k(
     k: int | None,
     order: Sequence[str] = BEST_FIRST,
     rank: str = "rank",
+    input_files: int = 0,
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1; all rows if ``k`` is None.
 
@@ -37,6 +38,8 @@ def top_k(
     input partition before the shuffle, so a hot group arrives already reduced. Where there are so
     many partitions that even this adds up, sets of partitions hold a heat first. A larger ``k``
     gets no such cut from Spark and goes through ``rank_in_groups``.
+
+    Rows that come straight from a scan are not in shuffle partitions; name their ``input_files``.
     """
     settings = rows.sparkSession.conf
     if k is None or k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -49,7 +52,7 @@ def top_k(
         window = Window.partitionBy(*group).orderBy(*map(F.expr, order))
         return entrants.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {k}")
 
-    arriving = k * int(settings.get("spark.sql.shuffle.partitions"))
+    arriving = k * max(int(settings.get("spark.sql.shuffle.partitions")), input_files)
     heats = math.ceil(arriving / (_SLICES_PER_HEAT * slice_rows_of(rows)))
     if heats > 1:
         salted = rows.withColumn("_heat", F.spark_partition_id() % heats)

@@ -64,7 +64,8 @@ def winning_lists(snapshots: DataFrame, products: Sequence[Product], cap: int |
         return top_k(spread_join(lists, last, last.columns).drop("run_order"), KEY, cap)
     # Ranking the later product first settles ownership and the cap in a single shuffle.
     lists, keys = by_store_key(lists)
-    best = top_k(lists, keys, cap, ["-bigint(run_order)", *BEST_FIRST])
+    order = ["-bigint(run_order)", *BEST_FIRST]
+    best = top_k(lists, keys, cap, order, input_files=len(snapshots.inputFiles()))
     best = best.withColumn("last", F.max("run_order").over(Window.partitionBy(*keys)))
     return best.where("run_order = last").select(*MEMBER, "score", "rank")
 
