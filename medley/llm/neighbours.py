@@ -2,7 +2,8 @@
 
 The buckets of each hash table are dealt out to cells. A vector goes to one cell per table, and a
 query only to the cells of the buckets it probes. Each cell scores its candidates exactly and passes
-on the best, and the answers of all tables are merged.
+on the best, and the answers of all tables are merged. A query whose buckets hold too few vectors
+is then set against all of them, in tiles.
 """
 
 import logging
@@ -79,23 +80,27 @@ def nearest_neighbours(
     tables, recall = _tune(vectors, queries, read, radius, indexed, k, settings)
     log.info("%d hashes, %d probes: recall %.3f", len(tables.multipliers), tables.probes, recall)
 
-    def home_buckets(matrix: np.ndarray) -> np.ndarray:
-        return tables.buckets(lift_vectors(matrix, radius))[..., None]
+    def search(asking: DataFrame, hashing: HashTables) -> DataFrame:
+        def homes(matrix: np.ndarray) -> np.ndarray:
+            return hashing.buckets(lift_vectors(matrix, radius))[..., None]
 
-    def probed_buckets(matrix: np.ndarray) -> np.ndarray:
-        return tables.probe_sequences(lift_queries(matrix))
+        def probes(matrix: np.ndarray) -> np.ndarray:
+            return hashing.probe_sequences(lift_queries(matrix))
 
-    cells = math.ceil(indexed / settings.cell_rows)
-    entries = _entries(vectors, read, home_buckets, cells).withColumn("asks", F.lit(False))
-    probes = _entries(queries, read, probed_buckets, cells).withColumn("asks", F.lit(True))
-    tiles = _tiles(stage(entries.union(probes)), 2 * settings.cell_rows)
+        cells = math.ceil(indexed / settings.cell_rows)
+        stored = _entries(vectors, read, homes, cells).withColumn("asks", F.lit(False))
+        sent = _entries(asking, read, probes, cells).withColumn("asks", F.lit(True))
+        tiles = _tiles(stage(stored.union(sent)), 2 * settings.cell_rows)
+        by_tile = tiles.groupBy("cell", "across", "down")
+        return _merge(by_tile.applyInArrow(lambda t: _search_tile(t, read, k), _MATCH_SCHEMA), k)
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        asks = tile["asks"].to_numpy()
-        return _search_buckets(tile.filter(asks), tile.filter(~asks).sort_by("vec_id"), read, k)
-
-    found = tiles.groupBy("cell", "across", "down").applyInArrow(search_tile, _MATCH_SCHEMA)
-    return Neighbours(_merge(found, k), recall)
+    matches = stage(search(queries, tables))
+    answered = matches.where(F.col("rank") == k).select("query_id")
+    short = queries.join(answered.toDF("vec_id"), "vec_id", "left_anti")
+    if not short.isEmpty():
+        matches = matches.join(answered, "query_id", "left_semi")
+        matches = matches.union(search(short, tables.single_bucket()))
+    return Neighbours(matches, recall)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -212,9 +217,9 @@ def _read_vectors(dimensions: int, rows: pa.Table | pa.RecordBatch) -> _Vectors:
     return _Vectors(rows["vec_id"].to_numpy(), matrix)
 
 
-def _search_buckets(
-    probes: pa.Table, entries: pa.Table, read: Callable[[pa.Table], _Vectors], k: int
-) -> pa.Table:
+def _search_tile(tile: pa.Table, read: Callable[[pa.Table], _Vectors], k: int) -> pa.Table:
+    probes = tile.filter(tile["asks"])
+    entries = tile.filter(pc.invert(tile["asks"])).sort_by("vec_id")
     askers, members = _rows_by_bucket(probes), _rows_by_bucket(entries)
     # Large buckets come first, since they raise the score that later candidates have to beat.
     shared = sorted(askers.keys() & members.keys(), key=lambda bucket: -len(members[bucket]))

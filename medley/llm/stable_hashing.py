@@ -60,6 +60,10 @@ class HashTables(NamedTuple):
         hits = (self.probe_sequences(queries)[asker] == self.buckets(goals)[..., None]).any(axis=1)
         return np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, np.inf)
 
+    def single_bucket(self) -> "HashTables":
+        """One table without hashes, in which every query meets every vector."""
+        return HashTables(self.directions[:, :1, :0], self.offsets[:1, :0], self.multipliers[:0], 1)
+
     def _positions(self, points: np.ndarray) -> np.ndarray:
         return np.tensordot(points, self.directions, 1) + self.offsets
 
@@ -97,7 +101,7 @@ def tune_tables(
         random.random((tables, most)),
         random.integers(2**63, size=most),
     )
-    best = HashTables(*(part[..., :0] for part in parts), probes=1)
+    best = HashTables(*parts, probes=1).single_bucket()
     for hashes in _HASHES_PER_TABLE:
         trial = HashTables(*(part[..., :hashes].copy() for part in parts), probes=MAX_PROBES)
         needed = np.sort(trial.probes_needed(queries, asker, neighbours))

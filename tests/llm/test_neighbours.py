@@ -57,6 +57,17 @@ def test_recall_holds_in_small_cells(frame, shape):
     assert measured == pytest.approx(recall, abs=0.05)
 
 
+def test_a_query_far_from_all_buckets_still_gets_its_neighbours(frame):
+    dice = np.random.default_rng(2)
+    matrix = dice.normal(size=(40, 16)).repeat(10, axis=0) + dice.normal(0, 0.001, (400, 16))
+    matrix[0] = dice.normal(size=16)
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    vectors = frame(VECTORS, list(enumerate(matrix.tolist())))
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0"), 3).matches.collect()
+    assert len(found) == 100 * 3
+    assert recall_of(found, matrix, spacing=400, k=3) == 1
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(corpus):
     usable = [(0, [1, 0]), (3, [2, 5]), (2, [2]), (2, [2]), (1, [-1, 0])]
     unusable = [None, [], [0, 0], [1, None], [nan, 1], [inf, 1]]
