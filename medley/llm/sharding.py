@@ -8,6 +8,7 @@ so far, so that together they fill the gaps which the larger groups have left.
 
 import heapq
 import math
+from bisect import insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,16 +26,15 @@ from medley.sources.workspace import save, stage
 # A stored document takes the bytes of its text and this many for its id.
 ID_BYTES = 8
 
-# One task differences about this many groups at a time.
+# One task differences about this many groups at a time, or more if each shard would get too few.
 BUNDLE_GROUPS = 4096
+_GROUPS_PER_SHARD = 64
 
 _TIER_GROWTH = 128
 _PLACEMENT_SCHEMA = "digest bigint, size bigint, shard int"
 
 
-def assign_shards(
-    documents: DataFrame, shards: int, bundle_groups: int = BUNDLE_GROUPS
-) -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int, bundle_groups: int | None = None) -> DataFrame:
     """A manifest with one row per input row: doc_id, digest, crc32, size, shard and slot.
 
     Slots count from 0 within a shard, in the order of the ids, with null ids last. Null and empty
@@ -44,6 +44,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    bundle_groups = bundle_groups or max(BUNDLE_GROUPS, _GROUPS_PER_SHARD * shards)
     rows = stage(
         documents.select(
             F.col("doc_id").cast("bigint"),
@@ -88,22 +89,27 @@ def largest_differencing(sizes: np.ndarray, loads: np.ndarray) -> np.ndarray:
     """
     items, shards = len(sizes), len(loads)
     parents = list(range(items + shards))
-    empty = [(0, -1)] * (shards - 1)
-    partitions = [[*empty, (size, item)] for item, size in enumerate(sizes.tolist())]
-    partitions.append(sorted(zip(loads.tolist(), range(items, items + shards))))
-    heap = [(bins[0][0] - bins[-1][0], age, bins) for age, bins in enumerate(partitions)]
+
+    def entry(bins: list[tuple[int, int]], age: int) -> tuple:
+        """A partition lists only its filled bins, the lightest first."""
+        return (bins[0][0] if len(bins) == shards else 0) - bins[-1][0], age, bins
+
+    heap = [entry([(size, item)], item) for item, size in enumerate(sizes.tolist())]
+    heap.append(entry(sorted(zip(loads.tolist(), range(items, items + shards))), items))
     heapq.heapify(heap)
     while len(heap) > 1:
         (_, age, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
-        bins = []
-        for (load, member), (other_load, other) in zip(first, reversed(second)):
-            if member < other:
-                member, other = other, member
-            if other >= 0:
-                parents[other] = member
-            bins.append((load + other_load, member))
-        bins.sort()
-        heapq.heappush(heap, (bins[0][0] - bins[-1][0], age, bins))
+        few, bins = sorted((first, second), key=len)
+        # The fullest bins of either side face empty ones, so only the lightest meet.
+        meeting = max(len(few) + len(bins) - shards, 0)
+        for place, (other_load, other) in enumerate(reversed(bins[:meeting])):
+            load, member = few[place]
+            parents[min(member, other)] = max(member, other)
+            few[place] = load + other_load, max(member, other)
+        del bins[:meeting]
+        for filled in few:
+            insort(bins, filled)
+        heapq.heappush(heap, entry(bins, age))
     return follow_to_roots(np.array(parents))[:items] - items
 
 

@@ -28,6 +28,17 @@ def test_the_textbook_example(shards, expected):
     assert sorted(np.bincount(largest_differencing(sizes, np.zeros(shards)), sizes)) == expected
 
 
+@pytest.mark.parametrize("shards", [1, 2, 7, 60])
+def test_sparse_partitions_give_the_loads_of_plain_differencing(shards):
+    sizes = np.random.default_rng(shards).integers(1, 10**12, 200)
+    partitions = [np.append(np.zeros(shards - 1), size) for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=np.ptp)
+        partitions.append(np.sort(first + second[::-1]))
+    found = np.bincount(largest_differencing(sizes, np.zeros(shards)), sizes)
+    assert sorted(found) == partitions[0].tolist()
+
+
 def test_differencing_evens_out_given_loads_better_than_greedy_placement():
     sizes = np.random.default_rng(0).integers(1, 10**6, 400)
     loads = np.array([3e6, 0, 1e6, 0, 5e5])
