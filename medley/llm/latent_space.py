@@ -12,7 +12,6 @@ shuffled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -88,21 +87,23 @@ def fit_latent_space(documents: DataFrame, queries: Words, rank: int) -> LatentS
     own = vocabulary.passages(queries, fill_last=True)
     corpus = documents.select(F.xxhash64("doc_id", "text").alias("seed"), utf8().alias("text"))
 
-    sketch = partial(_sketch, vocabulary.size, rank + _OVERSAMPLING)
-    own_sums = sketch(own, scramble(np.arange(len(queries.counts), dtype=np.uint64)))
-    corpus_sums = _sum_over(corpus, vocabulary, sketch, own_sums.shape)
+    own_sums = np.zeros((vocabulary.size + 1, 1 + rank + _OVERSAMPLING))
+    _add_sketch(own_sums, own, scramble(np.arange(len(queries.counts), dtype=np.uint64)))
+    corpus_sums = _sum_over(corpus, vocabulary, _add_sketch, own_sums.shape)
     frequencies = own_sums[:, 0] + corpus_sums[:, 0]
     idf = 1 + np.log(frequencies[-1] / frequencies[:-1, None])
     weight = max(1.0, _QUERY_WEIGHT * corpus_sums[-1, 0] / own_sums[-1, 0])
     basis = np.linalg.qr(idf * (corpus_sums + np.sqrt(weight) * own_sums)[:-1, 1:]).Q
     term_vectors = np.pad(idf * basis, ((0, 1), (0, 0))).astype(np.float32)
 
-    def gram(passages: Passages, _seeds: np.ndarray | None = None) -> np.ndarray:
+    def add_gram(total: np.ndarray, passages: Passages, *_) -> None:
         projected = _sum_rows(term_vectors, passages.terms)
-        return (projected.T @ projected).astype(np.float64)
+        total += projected.T @ projected
 
-    own_gram = weight * gram(own)
-    squares, turn = np.linalg.eigh(own_gram + _sum_over(corpus, vocabulary, gram, own_gram.shape))
+    own_gram = np.zeros((basis.shape[1], basis.shape[1]))
+    add_gram(own_gram, own)
+    gram = weight * own_gram + _sum_over(corpus, vocabulary, add_gram, own_gram.shape)
+    squares, turn = np.linalg.eigh(gram)
     strongest = np.argsort(-squares)[:rank]
     return LatentSpace(
         vocabulary,
@@ -111,22 +112,21 @@ def fit_latent_space(documents: DataFrame, queries: Words, rank: int) -> LatentS
     )
 
 
-def _sketch(terms: int, width: int, passages: Passages, seeds: np.ndarray) -> np.ndarray:
-    """Per term: the passages that have it, then its row of AᵀΩ before weighting by IDF.
+def _add_sketch(sums: np.ndarray, passages: Passages, seeds: np.ndarray) -> None:
+    """Add per term: the passages that have it, then its row of AᵀΩ before weighting by IDF.
 
     A last row counts all passages. A passage's row of Ω follows from its text's seed and its place.
     """
+    terms, width = sums.shape[0] - 1, sums.shape[1] - 1
     present = passages.terms < terms
     found, per_passage = passages.terms[present].astype(np.int64), present.sum(axis=1)
-    sums = np.zeros((terms + 1, width + 1))
-    sums[:, 0] = np.append(np.bincount(found, minlength=terms), len(per_passage))
+    sums[:, 0] += np.append(np.bincount(found, minlength=terms), len(per_passage))
     first_cells = found * (width + 1) + 1
     draws = seeds[passages.owners] + passages.starts.astype(np.uint64)
     for _ in range(_SIGNS_PER_PASSAGE):
         draws = scramble(draws + 1)
         cells = first_cells + np.repeat(((draws >> 1) % width).view(np.int64), per_passage)
         np.add.at(sums.ravel(), cells, np.repeat(1.0 - 2.0 * (draws & 1), per_passage))
-    return sums
 
 
 def _sum_rows(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -141,10 +141,10 @@ def _sum_rows(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
 def _sum_over(
     corpus: DataFrame,
     vocabulary: Vocabulary,
-    measure: Callable[[Passages, np.ndarray], np.ndarray],
+    add: Callable[[np.ndarray, Passages, np.ndarray], None],
     shape: tuple[int, int],
 ) -> np.ndarray:
-    """Add up a matrix-valued measure of passages: first in each task, then row by row."""
+    """Let ``add`` sum passages into a matrix in each task, and add the matrices up row by row."""
     width = shape[1]
 
     def task_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,7 @@ def _sum_over(
         for batch in batches:
             seeds = batch["seed"].to_numpy().view(np.uint64)
             for rows, texts in text_chunks(batch["text"]):
-                total += measure(vocabulary.passages(split_words(texts)), seeds[rows])
+                add(total, vocabulary.passages(split_words(texts)), seeds[rows])
         used = np.flatnonzero(total.any(axis=1))
         cells = pa.ListArray.from_arrays(np.arange(len(used) + 1) * width, total[used].ravel())
         yield pa.record_batch({"row": used, "cells": cells})
