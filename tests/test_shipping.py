@@ -1,0 +1,22 @@
+import subprocess
+import sys
+
+from tests.made_up import small_service
+
+SCRIPT = """
+import sys
+sys.path[:0] = {path!r}
+from medley.plans import JOBS
+from medley.session import local_session
+
+spark = local_session(2, {{"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}})
+print("keys:", JOBS["load_models_into_store"](spark, {data_dir!r}).count())
+"""
+
+
+def test_tasks_run_where_the_package_is_not_installed(make_tables, tmp_path, monkeypatch):
+    monkeypatch.delenv("PYTHONPATH", raising=False)
+    script = SCRIPT.format(path=sys.path, data_dir=make_tables(**small_service()))
+    command = [sys.executable, "-c", script]
+    run = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert "keys: 4" in run.stdout, run.stderr[-2_000:]

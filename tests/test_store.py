@@ -196,12 +196,12 @@ class BytesClient(FileClient):
 
 
 class BytesStore(FileStore):
-    def __call__(self):
-        return BytesClient(self._uri)
+    client = BytesClient
 
 
 class UnreachableStore(FileStore):
-    def __call__(self):
+    @staticmethod
+    def client(uri):
         raise ConnectionError("store is down")
 
 
