@@ -19,6 +19,12 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Room from the start for generated code and the heap, so a short run is not spent growing them.
+LOCAL_JVM = (
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    " -XX:InitialRAMPercentage=10 -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and the cluster's size come from ``spark-submit``."""
@@ -31,7 +37,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": LOCAL_JVM,
+        # Every sort and aggregate clears a page first, and the default suits far larger tasks.
+        "spark.buffer.pageSize": "2m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",

@@ -1,18 +1,21 @@
 import os
+from contextlib import chdir
 
 import pytest
 
-from medley.session import local_session
+from medley.session import LOCAL_JVM, local_session
 from medley.sources.frames import small_frame
 from tests.made_up import messy_tables, write_tables
 
 # The tests run thousands of tiny queries, none long enough to repay the optimising compiler.
-_SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_SHORT_RUN_JVM = f"{LOCAL_JVM} -XX:TieredStopAtLevel=1"
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(8, {"spark.driver.extraJavaOptions": _SHORT_RUN_JVM})
+def spark(tmp_path_factory):
+    # Started from another folder, tasks cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = local_session(8, {"spark.driver.extraJavaOptions": _SHORT_RUN_JVM})
     session.sparkContext.setLogLevel("OFF")
     return session
 
