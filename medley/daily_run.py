@@ -27,7 +27,7 @@ from medley.defaults import LIFETIME, LIST_CAP
 from medley.functions.times import day_of
 from medley.operators import serving
 from medley.operators.joins import spread_join
-from medley.operators.ownership import with_store_key
+from medley.operators.ownership import contested_keys, with_store_key
 from medley.sources.files import Folder
 from medley.sources.frames import small_frame
 from medley.sources.snapshots import SnapshotId, SnapshotStore
@@ -186,10 +186,11 @@ class DailyRun:
             raise ConfigurationError("a list goes to the store in one piece and needs a cap")
 
     def _merge(self, snapshots: DataFrame, products: Sequence[Product], label: str) -> DataFrame:
+        written = stage(serving.written_lists(snapshots))
         if len(products) > 1:
-            self.report("shared_keys", serving.shared_keys(snapshots, products))
+            self.report("shared_keys", contested_keys(written, products))
         merged = serving.publish_lists(
-            self.serving.read(), snapshots, products, self.run_at, self.cap, self.lifetime
+            self.serving.read(), snapshots, written, products, self.run_at, self.cap, self.lifetime
         )
         return self.serving.replace(merged, label)
 

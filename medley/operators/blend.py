@@ -116,9 +116,10 @@ def best_candidates(blended: DataFrame, cap: int | None) -> DataFrame:
 
 def assemble_lists(blended: DataFrame, cap: int) -> DataFrame:
     """One row per product and item: its best positive ``members``, and how many were ``cut``."""
-    best = best_candidates(blended, cap)
+    positive = stage(blended.where("score > 0"))
+    best = top_k(positive, PRODUCT_LIST, cap)
     lists = ranked_lists(best, PRODUCT_LIST, "struct(candidate_id, score)", "members")
-    sizes = blended.where("score > 0").groupBy(*PRODUCT_LIST).agg(F.count("*").alias("positive"))
+    sizes = positive.groupBy(*PRODUCT_LIST).agg(F.count("*").alias("positive"))
     return lists.join(sizes, PRODUCT_LIST).selectExpr(
         "product", "item_id", "members", "positive - size(members) AS cut"
     )
@@ -126,7 +127,7 @@ def assemble_lists(blended: DataFrame, cap: int) -> DataFrame:
 
 def blend_rescaled(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]) -> DataFrame:
     """Blend after stretching each model's list to run from 0 to 1; a flat list scores 1."""
-    best = listed_scores(scores, catalog, blends)
+    best = stage(listed_scores(scores, catalog, blends))
     keys = ["item_id", "model_id"]
     ranges = best.groupBy(*keys).agg(F.min("score").alias("low"), F.max("score").alias("high"))
     rescaled = F.expr("if(high = low, 1D, (score - low) / (high - low))")

@@ -15,7 +15,7 @@ from medley.config import Product
 from medley.functions.numbers import SCORE_TOLERANCE, score_band
 from medley.functions.times import after_midnight
 from medley.operators.joins import spread_join
-from medley.operators.ownership import contested_keys, product_table
+from medley.operators.ownership import product_table
 from medley.operators.ranking import (
     BEST_FIRST,
     by_store_key,
@@ -46,9 +46,9 @@ def with_ranks(served: DataFrame) -> DataFrame:
     return ranked.selectExpr(*MEMBER, "score", "int(rank) AS rank", "expires_at")
 
 
-def shared_keys(snapshots: DataFrame, products: Sequence[Product]) -> DataFrame:
-    """The lists in one day's snapshots whose key another product also writes, and who ``wins``."""
-    return contested_keys(snapshots.select("store_key", "product", "item_id"), products)
+def written_lists(snapshots: DataFrame) -> DataFrame:
+    """(store_key, product, item_id) for each list in one day's snapshots."""
+    return snapshots.select("store_key", "product", "item_id").distinct()
 
 
 def winning_lists(snapshots: DataFrame, products: Sequence[Product], cap: int | None) -> DataFrame:
@@ -73,6 +73,7 @@ def winning_lists(snapshots: DataFrame, products: Sequence[Product], cap: int |
 def publish_lists(
     served: DataFrame,
     snapshots: DataFrame,
+    written: DataFrame,
     products: Sequence[Product],
     at: datetime,
     cap: int | None,
@@ -80,10 +81,11 @@ def publish_lists(
 ) -> DataFrame:
     """The table after publishing one day's snapshots, with ranks; ``published`` marks new rows.
 
-    New lists get their ranks from being capped, so only the rows that stay are ranked separately.
+    ``written`` are the snapshots' ``written_lists``. New lists get their ranks from being capped,
+    so only the rows that stay are ranked separately.
     """
     fresh = winning_lists(snapshots, products, cap).where("score > 0")
-    kept = spread_join(live(served, at), snapshots, KEY, "left_anti")
+    kept = spread_join(live(served, at), written, KEY, "left_anti")
     kept = with_ranks(stage(kept)).withColumn("published", F.lit(False))
     marks = {"expires_at": F.lit(at + lifetime), "published": F.lit(True)}
     return kept.unionByName(fresh.withColumns(marks))

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from medley.operators.joins import fan_out_join, spread_join, tiled_pairs
 from medley.operators.ranking import top_k
-from medley.plans.blends import global_score_order, top_candidates_per_item
+from medley.plans.blends import (
+    album_singer_lists,
+    blend_rescaled_scores,
+    global_score_order,
+    top_candidates_per_item,
+)
 from medley.sources.workspace import shared_dir, stage
 from tests.comparison import assert_same_rows
 
@@ -86,6 +91,11 @@ def test_the_global_order_reads_its_sorted_rows_once_and_their_counts_once(spark
     assert "model_scores" not in plan
 
 
+@pytest.mark.parametrize("job", [album_singer_lists, blend_rescaled_scores])
+def test_jobs_that_use_their_scores_twice_read_the_deliveries_once(spark, sample_dir, job):
+    assert not any("model_scores" in path for path in job(spark, sample_dir).inputFiles())
+
+
 def test_tiles_give_each_pair_once_and_share_a_group_between_tasks(frame):
     groups = {"large": range(40), "small": range(2), "lone": range(1)}
     rows = [(name, member, len(members)) for name, members in groups.items() for member in members]
