@@ -6,6 +6,7 @@ space. The few pairs that point the same way are then checked word by word.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from difflib import SequenceMatcher
 from functools import partial
 from typing import NamedTuple
 
@@ -48,9 +49,9 @@ class LeakRules(NamedTuple):
 
     An item's *overlap* is the share of its words that the document has in the same order and about
     the same place. It has leaked if that is ``copy_overlap`` or more; or ``paraphrase_overlap`` or
-    more with its answer nearby; or if ``quote_words`` words of one of its passages are there.
-    An item without an answer is taken to end in it, with its last ``closing_words`` words. Items of
-    fewer than ``min_words`` words occur by chance and never count.
+    more with its answer nearby; or if ``quote_words`` of its words are there in a row, or in
+    order from one passage. An item without an answer is taken to end in it, with its last
+    ``closing_words`` words. Items of under ``min_words`` words occur by chance and never count.
     """
 
     rank: int = 128
@@ -154,9 +155,14 @@ class _Index:
         number, offset = self.passages.owners[passage], int(self.passages.starts[passage])
         item = self.words.of(number)
         quote = item[offset : offset + PASSAGE_WORDS].tolist()
-        quoted = common_subsequence(quote, text[start : start + 2 * PASSAGE_WORDS].tolist())
+        stretch = text[start : start + 2 * PASSAGE_WORDS].tolist()
+        quoted = common_subsequence(quote, stretch)
         if quoted < rules.paraphrase_overlap * len(quote):
             return None
+        if quoted < rules.quote_words:
+            # A word-for-word quotation may run on into the passage before or after.
+            wider = item[max(0, offset - PASSAGE_WORDS) : offset + 2 * PASSAGE_WORDS].tolist()
+            quoted = max(quoted, SequenceMatcher(None, wider, stretch).find_longest_match().size)
 
         answer = self.answers.of(number).tolist() or item[-rules.closing_words :].tolist()
         slack = PASSAGE_WORDS + len(item) // 2 + len(answer)

@@ -69,11 +69,12 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(corpus, frame):
     long = [f"long{n}" for n in range(400)]
     rows = [(1, hidden(1, [*loose, "Answer: forty-two"])), (2, hidden(2, [*loose, "forty"]))]
     rows += [(3, hidden(3, long[200:230])), (4, hidden(4, long[200:208]))]
+    rows += [(5, hidden(5, long[204:218]))]
     items = [(7, " ".join(question), "Forty two"), (8, " ".join(long), None)]
     benchmark = frame(f"{BENCHMARK}, solution string", items)
     found = find_leaks(corpus(rows), benchmark, answer="solution")
     found = found.select("doc_id", "item_id", "answer_found").collect()
-    assert sorted(found) == [(1, 7, True), (3, 8, False)]
+    assert sorted(found) == [(1, 7, True), (3, 8, False), (5, 8, False)]
 
 
 def test_odd_rows_a_very_long_text_and_an_item_in_every_third_document(corpus, frame):
