@@ -15,6 +15,7 @@ from medley.llm.documents import text_digest, unpacked, utf8
 from medley.llm.words import plain_texts
 from medley.operators.ranking import top_k
 from medley.sources.frames import small_frame
+from medley.sources.workspace import stage
 
 UNDETERMINED = "und"
 
@@ -49,12 +50,17 @@ def fit_language_model(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", text_digest().alias("draw"), utf8().alias("text"))
-    drawn = top_k(labelled.select("lang", "draw").distinct(), ["lang"], sample_texts, ["draw"])
-    drawn = drawn.select("lang", "draw").take(MAX_LANGUAGES * sample_texts + 1)
-    if len({row.lang for row in drawn}) > MAX_LANGUAGES:
+    texts = stage(labelled.select("lang", "draw").distinct())
+    sizes = dict(texts.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
 
-    chosen = F.broadcast(small_frame(documents.sparkSession, drawn, "lang string, draw bigint"))
+    # Each language is thinned to about twice its sample first, so a common one is no hot key.
+    wanted = 2 * sample_texts + 64
+    bars = [(name, min(wanted, size) * (2**64 - 1) // size - 2**63) for name, size in sizes.items()]
+    bars = F.broadcast(small_frame(documents.sparkSession, bars, "lang string, bar bigint"))
+    thinned = texts.join(bars, "lang").where("draw <= bar")
+    chosen = F.broadcast(top_k(thinned, ["lang"], sample_texts, ["draw"]))
     start = f"1 + int(pmod(draw, greatest(length(text) - {EXCERPT_BYTES}, 1)))"
     excerpts = labelled.join(chosen, ["lang", "draw"], "left_semi").selectExpr(
         "lang", "draw", f"substring(text, {start}, {EXCERPT_BYTES})"
@@ -62,8 +68,8 @@ def fit_language_model(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -
     samples = defaultdict(list)
     for language, _, excerpt in sorted(excerpts.distinct().collect()):
         samples[language].append(bytes(excerpt))
-    sizes = documents.where(F.col("lang").isin(list(samples))).groupBy("lang").count().collect()
-    ranked = sorted(samples, key=dict(sizes).get, reverse=True)
+    rows = documents.where(F.col("lang").isin(list(samples))).groupBy("lang").count().collect()
+    ranked = sorted(samples, key=dict(rows).get, reverse=True)
     return LanguageModel({name: b" ".join(plain_texts(samples[name])) for name in ranked})
 
 
