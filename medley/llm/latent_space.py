@@ -105,11 +105,14 @@ def fit_latent_space(documents: DataFrame, queries: Words, rank: int) -> LatentS
     gram = weight * own_gram + _sum_over(corpus, vocabulary, add_gram, own_gram.shape)
     squares, turn = np.linalg.eigh(gram)
     strongest = np.argsort(-squares)[:rank]
-    return LatentSpace(
-        vocabulary,
-        np.ascontiguousarray(term_vectors @ turn[:, strongest], np.float32),
-        np.sqrt(squares[strongest].clip(0)),
-    )
+    squares, turn = squares[strongest].clip(0), turn[:, strongest]
+
+    # Common words give all passages a few directions to share, which would make any two look alike.
+    # No direction is therefore allowed more than an even part of the queries' weight.
+    own_squares = weight * own_sums[:-1, 0] @ idf[:, 0] ** 2
+    even_part = own_squares / min(len(own.terms), rank)
+    turn = turn * np.sqrt(even_part / squares.clip(even_part))
+    return LatentSpace(vocabulary, (term_vectors @ turn).astype(np.float32), np.sqrt(squares))
 
 
 def _add_sketch(sums: np.ndarray, passages: Passages, seeds: np.ndarray) -> None:
