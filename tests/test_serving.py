@@ -5,6 +5,8 @@ import pytest
 
 from medley.defaults import LIFETIME, RUN_AT
 from medley.functions.times import DAY
+from medley.operators.ranking import SLICE_ROWS_SETTING
+from medley.operators.serving import whole_lists
 from medley.plans import serving, sql
 from medley.plans.daily import run_all_products
 from medley.sources.stored import serving_table
@@ -86,3 +88,11 @@ def test_an_export_is_plain_json_and_replaces_the_last(spark, messy_dir, make_ta
     files = Path(newest(spark, f"{out_dir}/json_lines")).glob("*.json")
     (line,) = b"".join(path.read_bytes() for path in files).splitlines()
     assert json.loads(line) == read_back.asDict(True) == {"store_key": "key", "members": members}
+
+
+def test_a_long_list_that_is_sorted_in_bands_comes_out_in_order(frame, configure):
+    configure({SLICE_ROWS_SETTING: "50"})
+    rows = [("hit", f"c{n}", 1.5 ** (n % 40 - 20) + n % 3 / 1e4) for n in range(300)]
+    members = frame("store_key string, candidate_id string, score double", [*rows, ("k", "a", 1.0)])
+    best_first = sorted((row[1:] for row in rows), key=lambda member: (-member[1], member[0]))
+    assert dict(whole_lists(members).collect()) == {"hit": best_first, "k": [("a", 1.0)]}
