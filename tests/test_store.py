@@ -21,7 +21,13 @@ from medley.plans.serving import purge_delisted, push_serving_table, roll_back_p
 from medley.shipping import ship_with_tasks
 from medley.sources.file_store import FileClient, FileStore
 from medley.sources.recording_store import record_to, recorded_commands
-from medley.sources.store import fetch_keys, fetch_members, replace_lists, send_updates
+from medley.sources.store import (
+    existing_keys,
+    fetch_keys,
+    fetch_members,
+    replace_lists,
+    send_updates,
+)
 from medley.sources.tables import Tables
 from medley.sources.workspace import load
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
@@ -296,3 +302,9 @@ def test_loaded_models_give_the_same_lists_as_their_deliveries(spark, make_table
     assert_same_rows(left_out, [(18, "missing_id", 1), (99, "not_a_list_model", 1)])
     held = run_between_stores(spark, data_dir, connect_models=models)
     assert_same_table(held, run_all_products(spark, data_dir).toArrow())
+
+
+def test_dumped_keys_without_content_still_exist_in_the_stand_in(spark, make_tables, out_dir):
+    rows = [("a", "zset", None, None), ("b", "zset", [], None), ("c", "string", None, None)]
+    dump = Tables(spark, make_tables(store_dump=rows))["store_dump"]
+    assert existing_keys(dump, FileStore(spark, out_dir).start_from_dump(dump)).count() == 3
