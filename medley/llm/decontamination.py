@@ -7,7 +7,7 @@ space. The few pairs that point the same way are then checked word by word.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -149,46 +149,56 @@ class _Index:
             columns = passages.owners[rows], passages.starts[rows], near, cosines
             yield from zip(*(c[cosines >= self.rules.min_cosine].tolist() for c in columns))
 
-    def verify(self, text: np.ndarray, start: int, passage: int) -> dict | None:
-        """The evidence that a candidate is a leak, or None if it is not."""
+    def leaks(self, words: Words) -> Iterator[tuple[int, dict]]:
+        """The text and the evidence of each candidate that proves to be a leak."""
         rules = self.rules
-        number, offset = self.passages.owners[passage], int(self.passages.starts[passage])
-        item = self.words.of(number)
-        quote = item[offset : offset + PASSAGE_WORDS].tolist()
-        stretch = text[start : start + 2 * PASSAGE_WORDS].tolist()
+        # All passages of a long copy agree on where it begins, so it is aligned only a few times.
+        align = cache(partial(self._align, words))
+        for text, start, passage, cosine in self.candidates(words):
+            number, offset = int(self.passages.owners[passage]), int(self.passages.starts[passage])
+            item = self.words.of(number)
+            quoted = self._quoted(item, offset, words.of(text)[start : start + 2 * PASSAGE_WORDS])
+            if quoted is None:
+                continue
+            common, answered = align(text, number, start - offset)
+            enough = rules.paraphrase_overlap if answered else rules.copy_overlap
+            if quoted >= rules.quote_words or common >= max(enough * len(item), rules.min_words):
+                evidence = {
+                    "item_id": self.item_ids[number],
+                    "near_word": start,
+                    "cosine": round(cosine, 3),
+                    "overlap": common / len(item),
+                    "quoted_words": quoted,
+                    "answer_found": answered,
+                }
+                yield text, evidence
+
+    def _quoted(self, item: np.ndarray, offset: int, stretch: np.ndarray) -> int | None:
+        """How many words a stretch quotes of an item's passage; None if too few to go on."""
+        quote, stretch = item[offset : offset + PASSAGE_WORDS].tolist(), stretch.tolist()
         quoted = common_subsequence(quote, stretch)
-        if quoted < rules.paraphrase_overlap * len(quote):
+        if quoted < self.rules.paraphrase_overlap * len(quote):
             return None
-        if quoted < rules.quote_words:
-            # A word-for-word quotation may run on into the passage before or after.
-            wider = item[max(0, offset - PASSAGE_WORDS) : offset + 2 * PASSAGE_WORDS].tolist()
-            quoted = max(quoted, SequenceMatcher(None, wider, stretch).find_longest_match().size)
-
-        answer = self.answers.of(number).tolist() or item[-rules.closing_words :].tolist()
+        if quoted >= self.rules.quote_words:
+            return quoted
+        # A word-for-word quotation may run on into the passage before or after.
+        wider = item[max(0, offset - PASSAGE_WORDS) : offset + 2 * PASSAGE_WORDS].tolist()
+        return max(quoted, SequenceMatcher(None, wider, stretch).find_longest_match().size)
+
+    def _align(self, words: Words, text: int, number: int, begin: int) -> tuple[int, bool]:
+        """An item's words that a text has in order from about ``begin``; if its answer is near."""
+        item = self.words.of(number).tolist()
+        answer = self.answers.of(number).tolist() or item[-self.rules.closing_words :]
         slack = PASSAGE_WORDS + len(item) // 2 + len(answer)
-        begin = start - offset
-        around = text[max(0, begin - slack) : begin + PASSAGE_WORDS + len(item) + slack].tolist()
-        common = common_subsequence(item.tolist(), around)
+        end = begin + PASSAGE_WORDS + len(item) + slack
+        around = words.of(text)[max(0, begin - slack) : end].tolist()
         answered = any(around[at : at + len(answer)] == answer for at in range(len(around)))
-        enough = rules.paraphrase_overlap if answered else rules.copy_overlap
-        if quoted < rules.quote_words and common < max(enough * len(item), rules.min_words):
-            return None
-        return {
-            "item_id": self.item_ids[number],
-            "overlap": common / len(item),
-            "quoted_words": quoted,
-            "answer_found": answered,
-        }
+        return common_subsequence(item, around), answered
 
 
 def _search(index: _Index, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):
-            words = split_words(texts)
             documents = batch[rows].select(["doc_id", "digest"]).to_pylist()
-            leaks = [
-                documents[text] | evidence | {"near_word": start, "cosine": round(cosine, 3)}
-                for text, start, passage, cosine in index.candidates(words)
-                if (evidence := index.verify(words.of(text), start, passage))
-            ]
+            leaks = [documents[text] | found for text, found in index.leaks(split_words(texts))]
             yield pa.RecordBatch.from_pylist(leaks, _LEAK)

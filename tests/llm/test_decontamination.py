@@ -92,6 +92,14 @@ def test_odd_rows_a_very_long_text_and_an_item_in_every_third_document(corpus, f
     assert sorted(str(row[:2]) for row in kept.collect()) == sorted(map(str, clean))
 
 
+def test_a_very_long_item_is_found_whole_and_in_part(corpus, frame):
+    item = words(10**5, 12_000)
+    rows = [(1, hidden(1, item)), (2, hidden(2, item[3_000:9_000])), (3, prose(3, 2_000))]
+    found = find_leaks(corpus(rows), frame(BENCHMARK, [(1, " ".join(item))]))
+    overlaps = dict(found.select("doc_id", "overlap").collect())
+    assert overlaps == {1: 1, 2: pytest.approx(0.5, abs=0.01)}
+
+
 def test_empty_tables(corpus, frame):
     assert find_leaks(corpus([]), frame(BENCHMARK, [(1, prose(1, 20))])).isEmpty()
     assert find_leaks(corpus([(1, "text")]), frame(BENCHMARK, [])).isEmpty()
