@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from medley.config import Arm, Experiment, Product
-from medley.operators.arm_statistics import chance_of_best, play_time_intervals
+from medley.operators.arm_statistics import chance_of_best, false_alarms, play_time_intervals
 from medley.operators.traffic import assign_users, share_points
 from medley.sources.schemas import TABLES
 from tests.made_up import Event
@@ -43,6 +43,23 @@ def test_equal_remainders_go_to_the_first_arms():
     assert share_points([Fraction(1, 3), Fraction(2, 6), Fraction(11, 33)]) == [34, 33, 33]
 
 
+def test_a_false_alarm_needs_both_clickers_on_one_side_and_both_others_opposite(frame):
+    events = [Event(user, user_id=user, source="mix", action="view") for user in range(4)]
+    events += [Event(10 + user, user_id=user, source="mix", action="click") for user in range(2)]
+    events += [Event(20, source="alone", action="view")]
+    name = events[0].experiment
+    digests = [hashlib.md5(f"{name}:mix:{user}".encode()).hexdigest() for user in range(4)]
+    splits = [[int(digest[:15], 16) >> bit & 1 for digest in digests] for bit in range(60)]
+    even = [sides for sides in splits if sum(sides) == 2]
+    alarms = sum(sides[0] == sides[1] for sides in even)
+
+    assert 0 < alarms < len(even)
+    assert sorted(false_alarms(frame(LOG, events * 2)).collect()) == [
+        (name, "alone", 0, 0, None),
+        (name, "mix", len(even), alarms, alarms / len(even)),
+    ]
+
+
 def test_the_interval_agrees_with_a_plain_bootstrap_and_with_itself(frame):
     dice = np.random.default_rng(0)
     totals = (dice.lognormal(5, 1.5, 300) * (dice.random(300) < 0.6)).astype(int)
