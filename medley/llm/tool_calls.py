@@ -25,17 +25,28 @@ _CALL_PATTERN = r"(?s)<tool_call>(.*?)</tool_call>"
 _CALL_FIELDS = "id string, name string, arguments string, depends_on array<string>"
 _LINK = ["call_id", "conversation"]
 
-# Kahn's algorithm on the calls of one turn: each pass takes those that wait for no other. What is
-# left when a pass takes none lies on a cycle or behind one.
-_WAITS = "coalesce(arrays_overlap(call.depends_on, state.waiting.id), false)"
+# Kahn's algorithm on the calls of one turn, by their numbers. Each pass takes those that need no
+# other, and the next strikes their ids from the needs of the rest, so a pass is linear in what is
+# left. What remains when a pass takes none lies on a cycle or behind one.
+_NEEDS = "filter(coalesce(call.depends_on, array()), need -> array_contains(calls.id, need))"
+_UNMET = "filter(call.needs, need -> NOT array_contains(state.done, need))"
+_IS_READY = "forall(call.needs, need -> array_contains(state.done, need))"
+_READY = f"filter(state.waiting, call -> {_IS_READY})"
+_BLOCKED = f"filter(state.waiting, call -> NOT {_IS_READY})"
 _IN_DEPENDENCY_ORDER = f"""
     aggregate(
         calls,
-        struct(slice(calls, 1, 0) AS ordered, calls AS waiting, false AS stuck),
+        struct(
+            cast(array() AS array<int>) AS ordered,
+            transform(calls, (call, n) -> (n AS number, call.id, {_NEEDS} AS needs)) AS waiting,
+            cast(array() AS array<string>) AS done,
+            false AS stuck
+        ),
         (state, _) -> if(state.stuck, state, struct(
-            concat(state.ordered, filter(state.waiting, call -> NOT {_WAITS})) AS ordered,
-            filter(state.waiting, call -> {_WAITS}) AS waiting,
-            forall(state.waiting, call -> {_WAITS}) AS stuck
+            concat(state.ordered, {_READY}.number) AS ordered,
+            transform({_BLOCKED}, call -> (call.number, call.id, {_UNMET} AS needs)) AS waiting,
+            array_compact(array_except({_READY}.id, {_BLOCKED}.id)) AS done,
+            size({_READY}) = 0 AS stuck
         ))
     )
 """
@@ -108,12 +119,13 @@ def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         return F.coalesce(*fields).withField("raw", raw)
 
     written = F.regexp_extract_all("text", F.lit(_CALL_PATTERN))
+    in_order = "transform(concat(sorted.ordered, sorted.waiting.number), n -> calls[n])"
     calls = (
         turns.where("role = 'assistant' AND contains(text, '<tool_call>')")
         .withColumn("calls", F.transform(written, parsed))
         .withColumn("sorted", F.expr(_IN_DEPENDENCY_ORDER))
         .withColumn("acyclic", F.size("sorted.ordered"))
-        .selectExpr("*", "posexplode(concat(sorted.ordered, sorted.waiting)) AS (step, call)")
+        .selectExpr("*", f"posexplode({in_order}) AS (step, call)")
         .selectExpr("conversation", "part", "turn", "digest", "step", "acyclic", "call.*")
         .distinct()
         .withColumn("arguments", F.try_parse_json(F.coalesce("arguments", F.lit("{}"))))

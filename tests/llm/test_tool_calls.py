@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,31 @@ def test_a_long_conversation_comes_in_parts_that_keep_results_with_calls(frame,
     assert sorted(whole[200:]) == sorted(f"tie {n}" for n in range(50))
 
 
+def test_a_chain_of_two_thousand_calls_in_one_turn(frame):
+    ids = [f"c{n}" for n in range(2_000)]
+    chain = "".join(call(ids[n], *ids[n + 1 : n + 2]) for n in range(len(ids)))
+    found = format_tool_conversations(frame(TURNS, [(1, 0, "assistant", chain)]), TOOLS).first()
+    assert outline(found.transcript) == ids[::-1]
+
+
+def test_random_dependencies_are_ordered_as_by_a_plain_search(frame):
+    dice, ids = random.Random(0), [*"abcdefgh", None]
+    rows, expected = [], {}
+    for conv_id in range(200):
+        waiting = [(dice.choice(ids[:-1]), *dice.sample(ids, dice.randint(0, 2))) for _ in range(6)]
+        rows.append((conv_id, 0, "assistant", "".join(call(*each) for each in waiting)))
+        ordered = []
+        while ready := [c for c in waiting if not any(other[0] in c[1:] for other in waiting)]:
+            ordered, waiting = ordered + ready, [c for c in waiting if c not in ready]
+        expected[conv_id] = [c[0] for c in ordered + waiting], len(waiting)
+
+    def circular(row):
+        return sum(found.problem == "circular dependency" for found in row.problems)
+
+    formatted = format_tool_conversations(frame(TURNS, rows), TOOLS).collect()
+    assert {row.conv_id: (outline(row.transcript), circular(row)) for row in formatted} == expected
+
+
 def test_an_empty_table(corpus):
     assert format_tool_conversations(corpus([], TURNS), {}).isEmpty()
 
