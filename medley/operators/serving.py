@@ -7,6 +7,7 @@ expire.
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,6 +113,14 @@ def apply_updates(
     return kept.select(*COLUMNS).unionByName(fresh.where("candidate_id IS NOT NULL"))
 
 
+class Rollback(NamedTuple):
+    """The served rows that stay, those that go, and the rows that come back from snapshots."""
+
+    kept: DataFrame
+    dropped: DataFrame
+    restored: DataFrame
+
+
 def roll_back(
     served: DataFrame,
     history: DataFrame,
@@ -119,13 +128,13 @@ def roll_back(
     at: datetime,
     cap: int,
     lifetime: timedelta,
-) -> DataFrame:
-    """The table after undoing one day of a product, whose ranked snapshot rows are ``history``.
+) -> Rollback:
+    """Undo one day of a product, whose ranked snapshot rows are ``history``.
 
     Each key written on that day goes back to its newest earlier list, with the expiry that list
-    would have had. ``restored`` marks those rows.
+    would have had. Rows of any key that have expired by then go too.
     """
-    undone = (
+    undone = stage(
         history.where(F.col("run_date") <= bad_day)
         .groupBy(*KEY)
         .agg(
@@ -135,11 +144,12 @@ def roll_back(
         .where(F.col("last_date") == bad_day)
     )
     publishable = history.where(f"score > 0 AND rank <= {cap}")
-    restored = publishable.join(undone, [*KEY, "run_date"], "left_semi").withColumns(
-        {"expires_at": after_midnight("run_date", lifetime), "restored": F.lit(True)}
-    )
-    kept = spread_join(served, undone, KEY, "left_anti").withColumn("restored", F.lit(False))
-    return live(kept.unionByName(restored.select(*COLUMNS, "restored")), at)
+    restored = publishable.join(undone, [*KEY, "run_date"], "left_semi")
+    restored = live(restored.withColumn("expires_at", after_midnight("run_date", lifetime)), at)
+    held = spread_join(served, undone, KEY, "left")
+    stays = F.isnull("last_date") & is_live(at)
+    kept, dropped = (held.where(condition).select(*COLUMNS) for condition in (stays, ~stays))
+    return Rollback(kept, dropped, stage(restored.select(*COLUMNS)))
 
 
 def expiry_report(served: DataFrame, at: datetime, notice: timedelta) -> DataFrame:

@@ -19,7 +19,7 @@ from medley.sources.files import Folder
 from medley.sources.recording_store import record_to, recorded_commands
 from medley.sources.store import Connect, fetch_members, send_updates
 from medley.sources.tables import Tables
-from medley.sources.workspace import output_dir, save, stage
+from medley.sources.workspace import output_dir, save
 from medley.store_sync import guard_live_store, push_table
 
 _UNPUBLISHED_DAY = day_of(RUN_AT) - DAY
@@ -102,11 +102,12 @@ def roll_back_product(
     tables = Tables(spark, data_dir)
     history = snapshot_history(tables, snapshot_dir, product)
     table = tables.serving_in(output_dir(spark, out_dir))
-    rows = serving.roll_back(table.read(), history, run_day, run_at, cap, lifetime)
-    rows = table.replace(rows, f"undo-{run_day}")
+    undo = serving.roll_back(table.read(), history, run_day, run_at, cap, lifetime)
+    table.amend(undo.dropped, f"undo-{run_day}", added=undo.restored)
     if connect:
         push_table(table, connect, run_at)
-    return rows
+    kept = undo.kept.withColumn("restored", F.lit(False))
+    return kept.unionByName(undo.restored.withColumn("restored", F.lit(True)))
 
 
 def expire_served_keys(
@@ -145,9 +146,9 @@ def purge_delisted(
     tables = Tables(spark, data_dir)
     out_dir = output_dir(spark, out_dir)
     table = tables.serving_in(out_dir)
-    judged = stage(ownership.judge_members(table.read(), tables.catalog, tables.products))
+    judged = ownership.judge_members(table.read(), tables.catalog, tables.products)
     removed = save(judged.where("reason IS NOT NULL"), f"{out_dir}/purged")
-    table.replace(judged.where("reason IS NULL").drop("reason"), "purge")
+    table.amend(removed, "purge")
     if connect:
         push_table(table, connect, run_at)
     return removed.select(*serving.MEMBER, "reason")

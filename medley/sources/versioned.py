@@ -139,6 +139,21 @@ class VersionedTable:
             earlier = self._newest(self._scan(pending)).join(rows, self.key, "left_anti")
             self._commit(rows.unionByName(earlier), "merged", label)
 
+    def amend(self, dropped: DataFrame, label: str, added: DataFrame | None = None) -> None:
+        """Delete some rows and add others in one change; a key that is in both is added.
+
+        Only those rows are written, unless the table still rests on its initial rows. It is then
+        written whole, so that its folder can be read by itself from there on.
+        """
+        rows = dropped.select(*self._initial.columns, F.lit(True).alias(REMOVED))
+        if added is not None:
+            added = added.select(*self._initial.columns, F.lit(False).alias(REMOVED))
+            rows = added.unionByName(rows.join(added, self.key, "left_anti"))
+        if any(version.kind == "full" for version in self._current()):
+            self.upsert(rows, label)
+        else:
+            self.replace(self._apply(self.read(), rows), label)
+
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for whoever manages retention."""
         current = self._current()

@@ -10,6 +10,7 @@ from medley.operators.serving import whole_lists
 from medley.plans import serving, sql
 from medley.plans.daily import run_all_products
 from medley.sources.stored import serving_table
+from medley.sources.tables import Tables
 from medley.sources.workspace import newest
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import small_service
@@ -76,6 +77,19 @@ def test_a_purge_splits_the_table_and_a_second_removes_nothing(spark, messy_dir,
     assert_same_table(serving_table(spark, out_dir).read(), run_sql(messy_dir, sql.expand(rest)))
 
 
+@pytest.mark.parametrize("job", [serving.purge_delisted, serving.roll_back_product])
+def test_a_repair_of_a_stored_table_leaves_other_rows_unwritten(spark, messy_dir, tmp_path, job):
+    whole, amended = str(tmp_path / "whole"), str(tmp_path / "amended")
+    table = serving_table(spark, amended)
+    table.replace(Tables(spark, messy_dir).served, "copy")
+    for out_dir in (whole, amended):
+        job(spark, messy_dir, out_dir=out_dir)
+    assert_same_table(table.read(), serving_table(spark, whole).read().toArrow())
+
+    (changes,) = Path(amended).glob("serving/*-changes-*")
+    assert not table.read().join(spark.read.parquet(str(changes)), table.key, "anti").isEmpty()
+
+
 def test_an_export_is_plain_json_and_replaces_the_last(spark, messy_dir, make_tables, out_dir):
     serving.export_json_lines(spark, messy_dir, out_dir=out_dir)
     members = [
