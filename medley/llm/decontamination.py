@@ -127,7 +127,7 @@ class _Index:
         self.space, self.words, self.rules = space, words, rules
         self.item_ids = items["item_id"].to_pylist()
         self.answers = split_words(items["answer"].to_pylist())
-        self.passages = space.vocabulary.passages(words, fill_last=True)
+        self.passages = space.vocabulary.overlapping_passages(words)
         vectors = space.embed(self.passages)
         self.lengths = np.linalg.norm(vectors, axis=1).clip(1e-6)
         self.yardsticks = np.ascontiguousarray(vectors.T / self.lengths**2)

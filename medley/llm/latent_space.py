@@ -49,21 +49,39 @@ class Vocabulary:
         self._terms = np.full(2**_SLOT_BITS, self.size, np.int32)
         self._terms[slots] = np.arange(self.size)
 
-    def passages(self, words: Words, fill_last: bool = False) -> Passages:
-        """Cut texts into passages. With ``fill_last``, a short last one starts earlier instead."""
-        counts = words.counts
-        per_text = -(-counts // PASSAGE_WORDS)
-        owners, starts = owners_of(per_text), places_in(per_text) * PASSAGE_WORDS
-        first_cells = bounds_of(per_text * PASSAGE_WORDS)
-        shifts = np.repeat((first_cells - words.bounds)[:-1], counts)
+    def passages(self, words: Words) -> Passages:
+        """Cut texts into passages that follow each other; a text's last one may be short."""
+        per_text = -(-words.counts // PASSAGE_WORDS)
+        cells, _ = self._padded_terms(words)
+        terms = self._distinct(cells.reshape(-1, PASSAGE_WORDS))
+        return Passages(terms, owners_of(per_text), places_in(per_text) * PASSAGE_WORDS)
+
+    def overlapping_passages(self, words: Words) -> Passages:
+        """Passages that overlap by half, so that any run of words lies mostly within one of them.
+
+        A text's last passage starts early enough to be full, if the text is that long.
+        """
+        step = PASSAGE_WORDS // 2
+        last_starts = (words.counts - PASSAGE_WORDS).clip(0)
+        per_text = -(-last_starts // step) + (words.counts > 0)
+        owners = owners_of(per_text)
+        starts = np.minimum(places_in(per_text) * step, last_starts[owners])
+        cells, first_cells = self._padded_terms(words)
+        places = (first_cells[owners] + starts)[:, None] + np.arange(PASSAGE_WORDS)
+        return Passages(self._distinct(cells[places]), owners, starts)
+
+    def _padded_terms(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of all texts, each text padded to whole passages, and where each begins."""
+        first_cells = bounds_of(-(-words.counts // PASSAGE_WORDS) * PASSAGE_WORDS)
+        shifts = np.repeat((first_cells - words.bounds)[:-1], words.counts)
         cells = np.full(first_cells[-1], self.size, np.int32)
         cells[shifts + np.arange(len(shifts))] = self._terms[self._slots(words)]
-        if fill_last:
-            starts = np.minimum(starts, np.maximum(counts[owners] - PASSAGE_WORDS, 0))
-            cells = cells[(first_cells[owners] + starts)[:, None] + np.arange(PASSAGE_WORDS)]
-        terms = np.sort(cells.reshape(-1, PASSAGE_WORDS))
+        return cells, first_cells
+
+    def _distinct(self, terms: np.ndarray) -> np.ndarray:
+        terms = np.sort(terms)
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = self.size
-        return Passages(terms, owners, starts)
+        return terms
 
     @staticmethod
     def _slots(words: Words) -> np.ndarray:
@@ -84,7 +102,7 @@ class LatentSpace(NamedTuple):
 def fit_latent_space(documents: DataFrame, queries: Words, rank: int) -> LatentSpace:
     """Fit a space of at most ``rank`` dimensions on all documents. The queries must have words."""
     vocabulary = Vocabulary(queries)
-    own = vocabulary.passages(queries, fill_last=True)
+    own = vocabulary.overlapping_passages(queries)
     corpus = documents.select(F.xxhash64("doc_id", "text").alias("seed"), utf8().alias("text"))
 
     own_sums = np.zeros((vocabulary.size + 1, 1 + rank + _OVERSAMPLING))

@@ -63,6 +63,15 @@ def test_copies_and_paraphrases_of_many_items_are_found_at_any_offset(corpus, fr
     assert len(found) >= 297
 
 
+def test_the_shortest_quotation_is_found_wherever_it_starts_in_its_item(corpus, frame):
+    items = [words(10**5 + n, 48) for n in range(216)]
+    rows = [(n, hidden(n, item[n % 36 :][:13])) for n, item in enumerate(items)]
+    rows += [(1_000 + n, hidden(n, item[n % 36 :][:8])) for n, item in enumerate(items)]
+    benchmark = frame(BENCHMARK, [(n, " ".join(item)) for n, item in enumerate(items)])
+    found = find_leaks(corpus(rows), benchmark).select("doc_id", "item_id").collect()
+    assert sorted(found) == [(n, n) for n in range(len(items))]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(corpus, frame):
     question = [f"q{n}" for n in range(30)]
     loose = [f"other{n}" if n % 3 == 2 else word for n, word in enumerate(question)]
