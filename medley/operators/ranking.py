@@ -93,6 +93,34 @@ def rank_in_groups(
     )
 
 
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
+) -> DataFrame:
+    """Replace ``column`` by its greatest value up to each row in its group's order.
+
+    Nulls are passed over, and ``order`` must leave no ties. A large group is cut into slices as for
+    ``rank_in_groups``, and each slice starts from the greatest value of those before it. ``rows``
+    is read several times.
+    """
+
+    def so_far(*group: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(*map(F.expr, order))
+        return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    slice_rows = slice_rows_of(rows)
+    total = rows.count()
+    if total <= slice_rows:
+        return rows.withColumn(column, so_far(*keys))
+
+    sliced = _slice_groups(rows, keys, order, total, slice_rows)
+    peaks = sliced.where("_is_cut").groupBy(*keys, "_slice").agg(F.max(column).alias("_peak"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = peaks.select(*keys, "_slice", F.max("_peak").over(earlier).alias("_before"))
+    sliced = sliced.join(F.broadcast(carried), [*keys, "_slice"], "left")
+    greatest = F.greatest("_before", so_far("_slice", *keys))
+    return sliced.withColumn(column, greatest).select(*rows.columns)
+
+
 def number_rows(rows: DataFrame, key: str, order: Sequence[str], number: str) -> DataFrame:
     """Number the rows of a few huge groups from 1, by one range-partitioned sort.
 

@@ -1,7 +1,7 @@
 """Operators that follow events through time: click attribution and sessions.
 
-Both cut time into periods as long as the span that they look across. The events of a crawler or a
-stuck request id are thereby spread over many groups, instead of being sorted by one task.
+The events of a crawler or a stuck request id are spread over many groups, instead of being sorted
+by one task: attribution cuts them into slices of bounded size, and sessions sum them by period.
 """
 
 from datetime import timedelta
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from medley.functions.times import micros, micros_between, period_no
 from medley.operators.events import LISTENED
+from medley.operators.ranking import running_max
+from medley.sources.workspace import stage
 
 SHOWN = ["request_id", "candidate_id"]
 
@@ -24,22 +26,14 @@ SESSION_SCHEMA = (
 def attribute_clicks(events: DataFrame, window: timedelta) -> DataFrame:
     """Tie each click to the latest view of its request and candidate at most ``window`` before it.
 
-    ``events`` are distinct views and clicks. They are merged in time order and each click takes the
-    last view passed, so views and clicks are never paired up.
+    ``events`` are distinct views and clicks that have a time. They are merged in time order and
+    each click takes the last view passed, so views and clicks are never paired up.
     """
-    # A view also enters the period after its own, whose clicks it may still serve.
-    period = period_no("event_time", window)
-    periods = F.sequence(period, period + F.expr("int(action = 'view')"))
-    in_time = (
-        Window.partitionBy(*SHOWN, "period")
-        .orderBy("event_time", F.expr("action = 'click'"), "event_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    view = F.expr("if(action = 'view', struct(event_id, source, slot, event_time), NULL)")
+    view = "if(action = 'view', struct(event_time, event_id, source, slot), NULL) AS view"
+    events = stage(events.selectExpr(*SHOWN, "event_id", "action", "event_time", view))
     delay = micros_between("view.event_time", "event_time")
     return (
-        events.withColumn("period", F.explode(periods))
-        .withColumn("view", F.last(view, ignorenulls=True).over(in_time))
+        running_max(events, SHOWN, ["event_time", "action = 'click'", "event_id"], "view")
         .where("action = 'click'")
         .withColumn("view", F.when(delay <= micros(window), F.col("view")))
         .select(

@@ -5,7 +5,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from medley.operators.ranking import SLICE_ROWS_SETTING, rank_in_groups, ranked_lists, top_k
+from medley.operators.ranking import (
+    SLICE_ROWS_SETTING,
+    rank_in_groups,
+    ranked_lists,
+    running_max,
+    top_k,
+)
 from tests.comparison import assert_same_rows
 from tests.made_up import AWKWARD_IDS
 
@@ -41,6 +47,19 @@ def test_ranks_are_exact_however_groups_are_sliced(frame, configure, slice_rows)
     assert_same_rows(ranked, ranked_by_hand(rows, best_first))
 
 
+@pytest.mark.parametrize("slice_rows", [1, 200, 10_000])
+def test_running_maxima_are_exact_however_groups_are_sliced(frame, configure, slice_rows):
+    configure({SLICE_ROWS_SETTING: str(slice_rows)})
+    rows = lopsided_rows([None] * 20_000 + [n / 10 for n in range(-500, 500)])
+    seen, expected = defaultdict(list), []
+    for item, candidate, score in sorted(rows, key=lambda row: row[1].encode()):
+        if score is not None:
+            seen[item].append(score)
+        expected.append((item, candidate, max(seen[item], default=None)))
+    found = running_max(frame(SCHEMA, rows), ["item_id"], ["candidate_id"], "score")
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("scores", [[0.5], [0.5] * 300 + [n / 100 for n in range(300)]])
 def test_a_huge_tie_shares_its_rank_and_still_spreads_over_tasks(frame, configure, scores):
     configure({SLICE_ROWS_SETTING: "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
