@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from medley.llm.arrays import text_chunks
 from medley.llm.documents import packed, text_digest, unpacked, utf8
-from medley.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
+from medley.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from medley.llm.words import Words, split_words
 from medley.operators.joins import spread_join
 from medley.sources.workspace import stage
@@ -140,14 +140,17 @@ class _Index:
         passages = self.space.vocabulary.passages(words)
         stretches = self.space.embed(passages)
         stretches[:-1] += stretches[1:] * (np.diff(passages.owners) == 0)[:, None]
+        lengths = np.linalg.norm(stretches, axis=1)
         step = max(1, _SCORES_AT_ONCE // len(self.lengths))
         for first in range(0, len(stretches), step):
             reaches = (stretches[first : first + step] @ self.yardsticks).ravel()
             hits = np.flatnonzero(reaches >= self.rules.min_reach)
             rows, near = first + hits // len(self.lengths), hits % len(self.lengths)
-            cosines = reaches[hits] * self.lengths[near] / np.linalg.norm(stretches[rows], axis=1)
+            cosines = reaches[hits] * self.lengths[near] / lengths[rows]
+            close = np.flatnonzero(cosines >= self.rules.min_cosine)
+            close = close[self._may_quote(passages, rows[close], near[close])]
             columns = passages.owners[rows], passages.starts[rows], near, cosines
-            yield from zip(*(c[cosines >= self.rules.min_cosine].tolist() for c in columns))
+            yield from zip(*(column[close].tolist() for column in columns))
 
     def leaks(self, words: Words) -> Iterator[tuple[int, dict]]:
         """The text and the evidence of each candidate that proves to be a leak."""
@@ -173,6 +176,18 @@ class _Index:
                 }
                 yield text, evidence
 
+    def _may_quote(self, passages: Passages, rows: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Whether each stretch lacks few enough of its passage's words to pass ``_quoted``.
+
+        The more passages share the space, the more pairs are near by chance. This bound on the
+        common subsequence disposes of them all at once, and never of a leak.
+        """
+        wanted = self.passages.terms[near]
+        held = np.hstack([passages.terms[rows], passages.terms.take(rows + 1, 0, mode="clip")])
+        is_word = wanted < self.space.vocabulary.size
+        lacking = is_word & (wanted[:, :, None] != held[:, None, :]).all(axis=2)
+        return PASSAGE_WORDS - lacking.sum(axis=1) >= self.rules.paraphrase_overlap * PASSAGE_WORDS
+
     def _quoted(self, item: np.ndarray, offset: int, stretch: np.ndarray) -> int | None:
         """How many words a stretch quotes of an item's passage; None if too few to go on."""
         quote, stretch = item[offset : offset + PASSAGE_WORDS].tolist(), stretch.tolist()

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from medley.llm.decontamination import common_subsequence, drop_contaminated, find_leaks
+from medley.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, find_leaks
 from medley.llm.documents import read_table
 from medley.llm.latent_space import fit_latent_space
 from medley.llm.queries import benchmark_leaks
@@ -86,6 +86,16 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(corpus, frame):
     assert sorted(found) == [(1, 7, True), (3, 8, False), (5, 8, False)]
 
 
+def test_a_candidate_with_just_enough_words_is_checked_even_if_they_repeat(corpus, frame):
+    items = [[f"q{n}" for n in range(16)], [f"r{n}" if n % 2 else "again" for n in range(16)]]
+    rows = [(n, " ".join([*item[::2], "solved"])) for n, item in enumerate(items)]
+    rows += [(10 + n, " ".join([*item[2::2], "solved"])) for n, item in enumerate(items)]
+    marked = [(n, " ".join(item), "solved") for n, item in enumerate(items)]
+    benchmark = frame(f"{BENCHMARK}, solution string", marked)
+    found = find_leaks(corpus(rows), benchmark, "solution", LeakRules(min_cosine=0, min_reach=0.01))
+    assert sorted(found.select("doc_id", "overlap").collect()) == [(0, 0.5), (1, 0.5)]
+
+
 def test_odd_rows_a_very_long_text_and_an_item_in_every_third_document(corpus, frame):
     item = words(10**5, 15)
     leaky = [(n, hidden(n, item)) for n in range(40)]
