@@ -72,16 +72,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one unchanged row for each group of ``near_duplicate_groups``: its smallest id's."""
-    grouped = _grouped(documents, shingle_words, max_distance)
-    keepers = stage(grouped.where("document = keeper").groupBy("document").count())
-
-    def rows_of(wanted: DataFrame) -> DataFrame:
-        return spread_join(packed(documents), wanted, ["document"], "left_semi")
+    """Exactly one unchanged row for each group of ``near_duplicate_groups``: its smallest id's.
 
-    kept, repeated = rows_of(keepers.where("count = 1")), keepers.where("count > 1")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(rows_of(repeated).dropDuplicates(["document"]))
+    The texts meet only the documents that lose rows, which are usually far fewer than the rest.
+    """
+    grouped = _grouped(documents, shingle_words, max_distance)
+    verdicts = grouped.groupBy("document", F.expr("document = keeper AS is_keeper")).count()
+    losing_rows = stage(verdicts.where("NOT is_keeper OR count > 1"))
+    kept = spread_join(packed(documents), losing_rows, ["document"], "left_anti")
+    repeated_keepers = losing_rows.where("is_keeper")
+    if not repeated_keepers.isEmpty():
+        repeats = spread_join(packed(documents), repeated_keepers, ["document"], "left_semi")
+        kept = kept.unionByName(repeats.dropDuplicates(["document"]))
     return unpacked(kept)
 
 
