@@ -45,7 +45,8 @@ class LeakRules(NamedTuple):
     """When a stretch of a document is a candidate, and when a candidate is a leak.
 
     A stretch is a candidate for a benchmark passage if their latent cosine is ``min_cosine`` or
-    more and it reaches ``min_reach`` of the passage's length along the passage's direction.
+    more and it reaches ``min_reach`` of the passage's length along the passage's direction. Half a
+    passage reaches about half, give or take, so this must stay below ``paraphrase_overlap``.
 
     An item's *overlap* is the share of its words that the document has in the same order and about
     the same place. It has leaked if that is ``copy_overlap`` or more; or ``paraphrase_overlap`` or
@@ -56,7 +57,7 @@ class LeakRules(NamedTuple):
 
     rank: int = 128
     min_cosine: float = 0.3
-    min_reach: float = 0.5
+    min_reach: float = 0.4
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
     quote_words: int = 13

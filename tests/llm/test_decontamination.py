@@ -96,6 +96,14 @@ def test_a_candidate_with_just_enough_words_is_checked_even_if_they_repeat(corpu
     assert sorted(found.select("doc_id", "overlap").collect()) == [(0, 0.5), (1, 0.5)]
 
 
+def test_retrieval_leaves_room_for_half_an_item_with_its_answer(corpus, frame):
+    items = [[f"i{item}w{n}" for n in range(16)] for item in range(40)]
+    rows = [(n, hidden(n, item[8:])) for n, item in enumerate(items)]
+    benchmark = frame(BENCHMARK, [(n, " ".join(item)) for n, item in enumerate(items)])
+    found = find_leaks(corpus(rows), benchmark).select("doc_id", "item_id", "overlap").collect()
+    assert sorted(found) == [(n, n, 0.5) for n in range(len(items))]
+
+
 def test_odd_rows_a_very_long_text_and_an_item_in_every_third_document(corpus, frame):
     item = words(10**5, 15)
     leaky = [(n, hidden(n, item)) for n in range(40)]
