@@ -1,7 +1,8 @@
 """Find benchmark items in a corpus, also reworded ones, so that no model is trained on its exam.
 
 Every stretch of every document is compared with the passages of the benchmark in a latent semantic
-space. The few pairs that point the same way are then checked word by word.
+space. The few pairs that point the same way are then checked word by word, and so are those whose
+document has the item's answer.
 """
 
 import math
@@ -15,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medley.llm.arrays import text_chunks
+from medley.llm.arrays import scramble, text_chunks
 from medley.llm.documents import packed, text_digest, unpacked, utf8
-from medley.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
+from medley.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
 from medley.llm.words import Words, split_words
 from medley.operators.joins import spread_join
 from medley.sources.workspace import stage
@@ -27,6 +28,10 @@ BLOCK_BYTES = 2**19
 
 _SCORES_AT_ONCE = 2**18
 
+# An answer is looked up by at most this many of its first words.
+_CUE_WORDS = 3
+_CUE_SLOTS = 2**18
+
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -45,8 +50,8 @@ class LeakRules(NamedTuple):
     """When a stretch of a document is a candidate, and when a candidate is a leak.
 
     A stretch is a candidate for a benchmark passage if their latent cosine is ``min_cosine`` or
-    more and it reaches ``min_reach`` of the passage's length along the passage's direction. Half a
-    passage reaches about half, give or take, so this must stay below ``paraphrase_overlap``.
+    more. A loose paraphrase may keep only an item's common words and point elsewhere, but it counts
+    only with its answer; so all stretches of a text that has the answer are candidates too.
 
     An item's *overlap* is the share of its words that the document has in the same order and about
     the same place. It has leaked if that is ``copy_overlap`` or more; or ``paraphrase_overlap`` or
@@ -57,7 +62,6 @@ class LeakRules(NamedTuple):
 
     rank: int = 128
     min_cosine: float = 0.3
-    min_reach: float = 0.4
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
     quote_words: int = 13
@@ -127,31 +131,52 @@ class _Index:
     def __init__(self, space: LatentSpace, items: pa.Table, words: Words, rules: LeakRules):
         self.space, self.words, self.rules = space, words, rules
         self.item_ids = items["item_id"].to_pylist()
-        self.answers = split_words(items["answer"].to_pylist())
+        answers = split_words(items["answer"].to_pylist())
+        self.answers = [
+            answers.of(number) if count else words.of(number)[-rules.closing_words :]
+            for number, count in enumerate(answers.counts)
+        ]
         self.passages = space.vocabulary.overlapping_passages(words)
-        vectors = space.embed(self.passages)
-        self.lengths = np.linalg.norm(vectors, axis=1).clip(1e-6)
-        self.yardsticks = np.ascontiguousarray(vectors.T / self.lengths**2)
+        self.directions = np.ascontiguousarray(_directions(space.embed(self.passages)).T)
+        cues = [answer[:_CUE_WORDS] for answer in self.answers]
+        self.cue_lengths = {len(cue) for cue in cues}
+        self.cues = np.concatenate([_runs(cue, len(cue)) for cue in cues])[self.passages.owners]
+        self.cue_slots = np.zeros(_CUE_SLOTS, bool)
+        self.cue_slots[self.cues % _CUE_SLOTS] = True
+        # However a leak's words are spread, one of the passages that cover its item has this many.
+        sizes = words.counts[self.passages.owners]
+        covering = np.ceil(sizes / PASSAGE_WORDS)
+        self.needed = np.ceil(rules.paraphrase_overlap * sizes) / covering
+        # Without the answer it must be a copy, or a quotation, which fills most of some passage.
+        self.needed_unanswered = np.minimum(
+            np.ceil(rules.copy_overlap * sizes) / covering, rules.paraphrase_overlap * PASSAGE_WORDS
+        )
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """(text, first word of the stretch, benchmark passage, cosine) for stretches that are near.
+        """(text, first word of the stretch, benchmark passage, cosine) for each candidate.
 
         A stretch is two passages in a row, so a benchmark passage always fits in one of them whole.
         """
         passages = self.space.vocabulary.passages(words)
         stretches = self.space.embed(passages)
         stretches[:-1] += stretches[1:] * (np.diff(passages.owners) == 0)[:, None]
-        lengths = np.linalg.norm(stretches, axis=1)
-        step = max(1, _SCORES_AT_ONCE // len(self.lengths))
+        stretches = _directions(stretches)
+        wording = np.hstack([passages.wording, np.roll(passages.wording, -1, axis=0)])
+        cues = self._cues_in(words)
+        step = max(1, _SCORES_AT_ONCE // len(self.needed))
         for first in range(0, len(stretches), step):
-            reaches = (stretches[first : first + step] @ self.yardsticks).ravel()
-            hits = np.flatnonzero(reaches >= self.rules.min_reach)
-            rows, near = first + hits // len(self.lengths), hits % len(self.lengths)
-            cosines = reaches[hits] * self.lengths[near] / lengths[rows]
-            close = np.flatnonzero(cosines >= self.rules.min_cosine)
-            close = close[self._may_quote(passages, rows[close], near[close])]
-            columns = passages.owners[rows], passages.starts[rows], near, cosines
-            yield from zip(*(column[close].tolist() for column in columns))
+            some = slice(first, first + step)
+            texts, cosines = passages.owners[some], stretches[some] @ self.directions
+            answered = np.zeros(cosines.shape, bool)
+            for text in cues.keys() & texts.tolist():
+                answered[texts == text] = np.isin(self.cues, list(cues[text]))
+            hits = np.flatnonzero(answered | (cosines >= self.rules.min_cosine))
+            rows, near = np.divmod(hits, len(self.needed))
+            needed = np.where(answered.take(hits), self.needed[near], self.needed_unanswered[near])
+            close = np.flatnonzero(self._most_quoted(wording[some], rows, near) >= needed)
+            rows, near = rows[close], near[close]
+            columns = texts[rows], passages.starts[some][rows], near, cosines[rows, near]
+            yield from zip(*(column.tolist() for column in columns))
 
     def leaks(self, words: Words) -> Iterator[tuple[int, dict]]:
         """The text and the evidence of each candidate that proves to be a leak."""
@@ -161,7 +186,8 @@ class _Index:
         for text, start, passage, cosine in self.candidates(words):
             number, offset = int(self.passages.owners[passage]), int(self.passages.starts[passage])
             item = self.words.of(number)
-            quoted = self._quoted(item, offset, words.of(text)[start : start + 2 * PASSAGE_WORDS])
+            stretch = words.of(text)[start : start + 2 * PASSAGE_WORDS]
+            quoted = self._quoted(item, offset, stretch, self.needed[passage])
             if quoted is None:
                 continue
             common, answered = align(text, number, start - offset)
@@ -177,23 +203,43 @@ class _Index:
                 }
                 yield text, evidence
 
-    def _may_quote(self, passages: Passages, rows: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """Whether each stretch lacks few enough of its passage's words to pass ``_quoted``.
+    def _cues_in(self, words: Words) -> dict[int, set[np.uint64]]:
+        """The beginnings of answers that each text has; texts without any are left out."""
+        found: dict[int, set[np.uint64]] = {}
+        for length in self.cue_lengths:
+            runs = _runs(words.hashes, length)
+            places = np.flatnonzero(self.cue_slots.take(runs.view(np.int64) & (_CUE_SLOTS - 1)))
+            places = places[np.isin(runs[places], self.cues)]
+            texts = np.searchsorted(words.bounds, places, side="right") - 1
+            for text, cue in zip(texts.tolist(), runs[places]):
+                found.setdefault(text, set()).add(cue)
+        return found
+
+    def _most_quoted(self, stretches: np.ndarray, rows: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """How many of its passage's terms each stretch has in order; it has no more of its words.
 
         The more passages share the space, the more pairs are near by chance. This bound on the
         common subsequence disposes of them all at once, and never of a leak.
         """
-        wanted = self.passages.terms[near]
-        held = np.hstack([passages.terms[rows], passages.terms.take(rows + 1, 0, mode="clip")])
-        is_word = wanted < self.space.vocabulary.size
-        lacking = is_word & (wanted[:, :, None] != held[:, None, :]).all(axis=2)
-        return PASSAGE_WORDS - lacking.sum(axis=1) >= self.rules.paraphrase_overlap * PASSAGE_WORDS
+        padding = self.space.vocabulary.size
+        places = np.zeros((len(stretches), padding + 1), np.uint32)
+        for place, terms in enumerate(stretches.T):
+            places[np.arange(len(stretches)), terms] |= np.uint32(1 << place)
+        places[:, padding] = 0
+        # The steps of ``common_subsequence`` for all pairs, with a bit for each word of a stretch.
+        first_cells, unmatched = rows * (padding + 1), ~np.zeros(len(rows), np.uint32)
+        for terms in self.passages.wording.T:
+            matches = unmatched & places.take(first_cells + terms.take(near))
+            unmatched = (unmatched + matches) | (unmatched - matches)
+        return np.bitwise_count(~unmatched)
 
-    def _quoted(self, item: np.ndarray, offset: int, stretch: np.ndarray) -> int | None:
+    def _quoted(
+        self, item: np.ndarray, offset: int, stretch: np.ndarray, needed: float
+    ) -> int | None:
         """How many words a stretch quotes of an item's passage; None if too few to go on."""
         quote, stretch = item[offset : offset + PASSAGE_WORDS].tolist(), stretch.tolist()
         quoted = common_subsequence(quote, stretch)
-        if quoted < self.rules.paraphrase_overlap * len(quote):
+        if quoted < needed:
             return None
         if quoted >= self.rules.quote_words:
             return quoted
@@ -204,7 +250,7 @@ class _Index:
     def _align(self, words: Words, text: int, number: int, begin: int) -> tuple[int, bool]:
         """An item's words that a text has in order from about ``begin``; if its answer is near."""
         item = self.words.of(number).tolist()
-        answer = self.answers.of(number).tolist() or item[-self.rules.closing_words :]
+        answer = self.answers[number].tolist()
         slack = PASSAGE_WORDS + len(item) // 2 + len(answer)
         end = begin + PASSAGE_WORDS + len(item) + slack
         around = words.of(text)[max(0, begin - slack) : end].tolist()
@@ -212,6 +258,18 @@ class _Index:
         return common_subsequence(item, around), answered
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-6)
+
+
+def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` words in a row."""
+    runs = hashes
+    for place in range(1, length):
+        runs = scramble(runs[:-1]) + hashes[place:]
+    return runs
+
+
 def _search(index: _Index, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_chunks(batch["text"]):

@@ -33,11 +33,15 @@ _ROWS_IN_CACHE = 256
 
 
 class Passages(NamedTuple):
-    """Each passage's distinct terms, padded with the vocabulary's size; its text and first word."""
+    """Each passage's distinct terms, padded with the vocabulary's size; its text and first word.
+
+    ``wording`` has its terms as they follow each other, repeats included.
+    """
 
     terms: np.ndarray
     owners: np.ndarray
     starts: np.ndarray
+    wording: np.ndarray
 
 
 class Vocabulary:
@@ -53,8 +57,8 @@ class Vocabulary:
         """Cut texts into passages that follow each other; a text's last one may be short."""
         per_text = -(-words.counts // PASSAGE_WORDS)
         cells, _ = self._padded_terms(words)
-        terms = self._distinct(cells.reshape(-1, PASSAGE_WORDS))
-        return Passages(terms, owners_of(per_text), places_in(per_text) * PASSAGE_WORDS)
+        wording, starts = cells.reshape(-1, PASSAGE_WORDS), places_in(per_text) * PASSAGE_WORDS
+        return Passages(self._distinct(wording), owners_of(per_text), starts, wording)
 
     def overlapping_passages(self, words: Words) -> Passages:
         """Passages that overlap by half, so that any run of words lies mostly within one of them.
@@ -68,7 +72,7 @@ class Vocabulary:
         starts = np.minimum(places_in(per_text) * step, last_starts[owners])
         cells, first_cells = self._padded_terms(words)
         places = (first_cells[owners] + starts)[:, None] + np.arange(PASSAGE_WORDS)
-        return Passages(self._distinct(cells[places]), owners, starts)
+        return Passages(self._distinct(cells[places]), owners, starts, cells[places])
 
     def _padded_terms(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The terms of all texts, each text padded to whole passages, and where each begins."""

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -92,7 +93,7 @@ def test_a_candidate_with_just_enough_words_is_checked_even_if_they_repeat(corpu
     rows += [(10 + n, " ".join([*item[2::2], "solved"])) for n, item in enumerate(items)]
     marked = [(n, " ".join(item), "solved") for n, item in enumerate(items)]
     benchmark = frame(f"{BENCHMARK}, solution string", marked)
-    found = find_leaks(corpus(rows), benchmark, "solution", LeakRules(min_cosine=0, min_reach=0.01))
+    found = find_leaks(corpus(rows), benchmark, "solution", LeakRules(min_cosine=0))
     assert sorted(found.select("doc_id", "overlap").collect()) == [(0, 0.5), (1, 0.5)]
 
 
@@ -104,6 +105,31 @@ def test_retrieval_leaves_room_for_half_an_item_with_its_answer(corpus, frame):
     assert sorted(found) == [(n, n, 0.5) for n in range(len(items))]
 
 
+@pytest.mark.parametrize("share", [0.3, 0.4, 0.5])
+def test_a_paraphrase_that_replaces_the_rarest_words_is_found(corpus, frame, share):
+    # Made-up items, reworded on purpose: their rarest words go and their closing answer stays.
+    items = [words(10**5 + n, 30) for n in range(100)]
+    uses = Counter(words(0, 200_000))
+
+    def reworded(item):
+        rarest = sorted(range(len(item) - 3), key=lambda n: uses[item[n]])[: int(share * len(item))]
+        return [f"new{n}" if n in rarest else word for n, word in enumerate(item)]
+
+    rows = [(n, hidden(n, reworded(item))) for n, item in enumerate(items)]
+    rows += [(n, prose(n, 300)) for n in range(100, 400)]
+    benchmark = frame(BENCHMARK, [(n, " ".join(item)) for n, item in enumerate(items)])
+    found = find_leaks(corpus(rows), benchmark).select("doc_id", "item_id").collect()
+    assert sorted(found) == [(n, n) for n in range(len(items))]
+
+
+def test_half_an_item_is_found_even_if_no_passage_keeps_half_of_its_words(corpus, frame):
+    items = [[f"i{item}w{n}" for n in range(24)] for item in range(40)]
+    rows = [(n, hidden(n, [*item[:6], *words(n, 12), *item[18:]])) for n, item in enumerate(items)]
+    benchmark = frame(BENCHMARK, [(n, " ".join(item)) for n, item in enumerate(items)])
+    found = find_leaks(corpus(rows), benchmark).select("doc_id", "item_id", "overlap").collect()
+    assert sorted(found) == [(n, n, 0.5) for n in range(len(items))]
+
+
 def test_odd_rows_a_very_long_text_and_an_item_in_every_third_document(corpus, frame):
     item = words(10**5, 15)
     leaky = [(n, hidden(n, item)) for n in range(40)]
