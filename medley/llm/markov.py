@@ -1,19 +1,23 @@
 """Two variable-order Markov models over the bytes of short strings, and their likelihood ratio.
 
-Contexts of up to ``order`` bytes are counted in all strings. The most frequent are kept, and any
-other backs off to its longest kept suffix. Orders are mixed by Witten-Bell interpolation, down to
-a uniform distribution, so no string is impossible.
+Contexts of up to ``order`` bytes are counted in all strings, and all counts are kept in a table.
+Orders are mixed by Witten-Bell interpolation, down to a uniform distribution, so no string is
+impossible. The most frequent contexts travel with the tasks, and what the others add to a string's
+ratio is found by joins with the table.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medley.llm.arrays import bounds_of, places_in, text_chunks
+from medley.llm.arrays import bounds_of, owners_of, places_in, text_chunks
+from medley.operators.joins import spread_join
+from medley.sources.workspace import stage
 
 # A context, its next byte and a bit that marks its length must fit in one signed long.
 MAX_ORDER = 6
@@ -24,8 +28,8 @@ _START, _END = b"\xfe", b"\xff"
 _CHUNK_BYTES = 2**18
 
 
-class MarkovPair:
-    """The models of accepted and of rejected strings, over one set of contexts."""
+class _Frequent:
+    """Both models as far as their most frequent contexts go. These include all their suffixes."""
 
     def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray):
         """``grams`` are sorted contexts with a next byte; ``counts`` has a column per model."""
@@ -40,40 +44,150 @@ class MarkovPair:
         self._escapes = np.vstack([kinds / (seen + kinds), [1, 1]])
 
     def log_ratios(self, strings: pa.Array) -> np.ndarray:
-        """log P(string | rejected) - log P(string | accepted), per byte and counting the end."""
+        """Each string's ratio by these contexts alone."""
         ratios = np.empty(len(strings))
         for rows, some in text_chunks(strings, _CHUNK_BYTES):
-            chances = 1 / 256
-            for grams in _grams(some, self.order):
-                escapes = self._escapes[_find(self._contexts, grams >> 8)]
-                chances = self._shares[_find(self._grams, grams)] + escapes * chances
+            chances = self._chances(_grams(some, self.order))
             sizes = [len(string) + 1 for string in some]
             per_byte = np.log(chances[:, 1] / chances[:, 0])
             ratios[rows] = np.add.reduceat(per_byte, bounds_of(sizes)[:-1]) / sizes
         return ratios
 
+    def rare_grams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each string's longest grams whose context is not here, and their share of its bytes."""
+        for batch in batches:
+            for rows, some in text_chunks(batch["string"], _CHUNK_BYTES):
+                *_, grams = _grams(some, self.order)
+                sizes = np.array([len(string) + 1 for string in some])
+                keys = {"owner": owners_of(sizes), "longest": grams}
+                rare = pa.table(keys).filter(self._lacks(grams))
+                rare = rare.group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
+                owners = rare["owner"].to_numpy()
+                yield pa.record_batch(
+                    {
+                        "id": batch["id"][rows].take(owners),
+                        "longest": rare["longest"].to_numpy(),
+                        "weight": rare["count_all"].to_numpy() / sizes[owners],
+                    }
+                )
+
+    def rare_steps(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each longest gram's contexts that are not here, with its chances by those that are."""
+        for batch in batches:
+            longest = batch["longest"].to_numpy()
+            marks = [1 << 8 * (length + 1) for length in range(self.order + 1)]
+            suffixes = [longest & (mark - 1) | mark for mark in marks]
+            accepted, rejected = self._chances(suffixes).T
+            known = {"longest": longest, "accepted": accepted, "rejected": rejected}
+            for grams in suffixes:
+                yield pa.record_batch(known | {"context": grams >> 8}).filter(self._lacks(grams))
+
+    def _chances(self, grams_by_length: Iterable[np.ndarray]) -> np.ndarray:
+        chances = 1 / 256
+        for grams in grams_by_length:
+            escapes = self._escapes[_find(self._contexts, grams >> 8)]
+            chances = self._shares[_find(self._grams, grams)] + escapes * chances
+        return chances
+
+    def _lacks(self, grams: np.ndarray) -> np.ndarray:
+        return _find(self._contexts, grams >> 8) == len(self._contexts)
+
+
+class MarkovPair(NamedTuple):
+    """The models of accepted and of rejected strings.
+
+    ``contexts`` is the table of all counts, or None if ``frequent`` holds them all.
+    """
 
-def fit_markov_pair(examples: DataFrame, order: int, max_contexts: int) -> MarkovPair:
+    frequent: _Frequent
+    contexts: DataFrame | None
+
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_ratio`` to rows with a binary ``string`` that is not null.
+
+        It is log P(string | rejected) - log P(string | accepted), per byte and counting the end.
+        """
+        frequent = self.frequent
+
+        @F.arrow_udf("double")
+        def log_ratio(strings: pa.Array) -> pa.Array:
+            return pa.array(frequent.log_ratios(strings))
+
+        if self.contexts is None:
+            return rows.withColumn("log_ratio", log_ratio("string"))
+        rows = spread_join(rows, self._rare_parts(rows), ["string"], "left")
+        ratio = log_ratio("string") + F.coalesce("_rare_part", F.lit(0.0))
+        return rows.withColumn("log_ratio", ratio).drop("_rare_part")
+
+    def _rare_parts(self, rows: DataFrame) -> DataFrame:
+        """What the contexts that are only in the table add to each distinct string's ratio."""
+        strings = rows.select("string").distinct()
+        strings = stage(strings.withColumn("id", F.monotonically_increasing_id()))
+        uses = stage(
+            strings.mapInArrow(self.frequent.rare_grams, "id bigint, longest bigint, weight double")
+        )
+        steps = uses.select("longest").distinct()
+        steps = steps.mapInArrow(
+            self.frequent.rare_steps,
+            "longest bigint, accepted double, rejected double, context bigint",
+        )
+        # The bit that marks a context's length also sorts the shorter ones first.
+        step = F.struct("context", _step("accepted"), _step("rejected"))
+        changes = (
+            spread_join(steps, self.contexts, ["context"])
+            .groupBy("longest", "accepted", "rejected")
+            .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+            .select("longest", (_log_gain("rejected") - _log_gain("accepted")).alias("change"))
+        )
+        # A sum of decimals is the same in whatever order the rows arrive.
+        total = F.expr("double(sum(cast(weight * change AS decimal(18, 15)))) AS _rare_part")
+        parts = spread_join(uses, changes, ["longest"]).groupBy("id").agg(total)
+        return strings.join(parts, "id").drop("id")
+
+
+def fit_markov_pair(examples: DataFrame, order: int, broadcast_contexts: int) -> MarkovPair:
     """Count all (string, rejected) rows.
 
-    A context has 256 successors at most, so ``max_contexts`` bounds the size of the models.
+    A context has 256 successors at most, so ``broadcast_contexts`` bounds what tasks hold in
+    memory. The ratios do not depend on it.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    counts = (
+    contexts = stage(
         examples.mapInArrow(partial(_count, order), "gram bigint, rejected boolean, count bigint")
         .groupBy("gram")
-        .agg(F.expr("sum(count) AS seen"), F.expr("sum(if(rejected, count, 0)) AS rejected"))
+        .agg(
+            F.expr("sum(if(rejected, 0, count)) AS accepted"),
+            F.expr("sum(if(rejected, count, 0)) AS rejected"),
+        )
         .groupBy(F.expr("shiftright(gram, 8) AS context"))
-        .agg(F.expr("sum(seen) AS uses"), F.expr("collect_list((gram, seen, rejected)) AS grams"))
-        .orderBy(F.desc("uses"), "context")
-        .limit(max_contexts)
-        .select(F.inline("grams"))
-        .toArrow()
-        .sort_by("gram")
+        .agg(
+            F.expr("sum(accepted + rejected) AS uses"),
+            F.expr("collect_list((gram, accepted, rejected)) AS grams"),
+        )
     )
-    grams, seen, rejected = (column.to_numpy() for column in counts.columns)
-    return MarkovPair(order, grams, np.column_stack([seen - rejected, rejected]))
+    counts = contexts.orderBy(F.desc("uses"), "context").limit(broadcast_contexts)
+    counts = counts.select(F.inline("grams")).toArrow().sort_by("gram")
+    grams, *per_model = (column.to_numpy() for column in counts.columns)
+    frequent = _Frequent(order, grams, np.column_stack(per_model))
+    return MarkovPair(frequent, contexts if contexts.count() > broadcast_contexts else None)
+
+
+def _step(model: str) -> Column:
+    """A context's counts in one model: of the byte that follows, of all bytes, and their kinds."""
+    return F.struct(
+        F.expr(
+            f"aggregate(grams, 0L, (n, g) -> n + if(g.gram % 256 = longest % 256, g.{model}, 0))"
+        ).alias("own"),
+        F.expr(f"aggregate(grams, 0L, (n, g) -> n + g.{model})").alias("seen"),
+        F.expr(f"greatest(size(filter(grams, g -> g.{model} > 0)), 1)").alias("kinds"),
+    ).alias(model)
+
+
+def _log_gain(model: str) -> Column:
+    """By how much ``steps`` change the logarithm of a byte's chance in one model."""
+    mix = "(chance, step) -> (step.own + step.kinds * chance) / (step.seen + step.kinds)"
+    return F.expr(f"ln(aggregate(steps.{model}, {model}, {mix}) / {model})")
 
 
 def _count(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,9 @@ from medley.llm.markov import MarkovPair, fit_markov_pair
 from medley.sources.workspace import stage
 
 ORDER = 4
-MAX_CONTEXTS = 50_000
+
+# This many of the commonest contexts go to every task; all others are looked up by a join.
+BROADCAST_CONTEXTS = 50_000
 
 # One in this many labelled URLs is kept from the language models, to calibrate them on.
 _CALIBRATION_FOLDS = 5
@@ -64,7 +65,7 @@ def filter_urls(
     if model is None:
         model = fit_url_model(rows.selectExpr("url", "rule.verdict = 'block' AS rejected"))
 
-    rows = rows.withColumn("log_ratio", _log_ratio(model.models, utf8("url")))
+    rows = model.models.with_log_ratio(rows.withColumn("string", utf8("url")))
     chance = model.block_chance(F.col("log_ratio"))
     return unpacked(
         rows,
@@ -78,7 +79,7 @@ def filter_urls(
 
 
 def fit_url_model(
-    labelled: DataFrame, order: int = ORDER, max_contexts: int = MAX_CONTEXTS
+    labelled: DataFrame, order: int = ORDER, broadcast_contexts: int = BROADCAST_CONTEXTS
 ) -> UrlModel:
     """Learn from all distinct (url, rejected) rows whose label is not null.
 
@@ -87,11 +88,11 @@ def fit_url_model(
     examples = labelled.select(utf8("url").alias("string"), "rejected")
     examples = stage(examples.where("rejected IS NOT NULL").distinct())
     held_out = F.pmod(F.xxhash64("string"), F.lit(_CALIBRATION_FOLDS)) == 0
-    models = fit_markov_pair(examples.where(~held_out), order, max_contexts)
+    models = fit_markov_pair(examples.where(~held_out), order, broadcast_contexts)
 
     # Smoothing bounds the ratio, so its rounded values are few however many URLs there are.
-    ratio = F.round(_log_ratio(models, F.col("string")), 3).alias("ratio")
-    counts = examples.where(held_out).select(ratio, "rejected").groupBy("ratio", "rejected").count()
+    scored = models.with_log_ratio(examples.where(held_out))
+    counts = scored.groupBy(F.round("log_ratio", 3), "rejected").count()
     histogram = np.array(sorted(map(tuple, counts.collect())), float).reshape(-1, 3)
     return UrlModel(models, *_platt_scaling(*histogram.T))
 
@@ -109,14 +110,6 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _log_ratio(models: MarkovPair, url: Column) -> Column:
-    @F.arrow_udf("double")
-    def log_ratio(urls: pa.Array) -> pa.Array:
-        return pa.array(models.log_ratios(urls))
-
-    return log_ratio(url)
-
-
 def _platt_scaling(
     ratios: np.ndarray, rejected: np.ndarray, counts: np.ndarray
 ) -> tuple[float, float]:

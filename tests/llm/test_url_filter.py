@@ -1,10 +1,12 @@
 """All addresses here are made up for the tests."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from functools import cache
 from statistics import fmean
+from string import ascii_lowercase
 
-import pyarrow as pa
 import pytest
 
 from medley.llm.markov import fit_markov_pair
@@ -22,11 +24,17 @@ def steps(string: bytes, order: int):
         yield [framed[at - length : at] for length in range(order + 1)], framed[at]
 
 
-def plain_log_chance(string: bytes, training: list[bytes], order: int) -> float:
+@cache
+def plain_counts(training: tuple[bytes, ...], order: int) -> dict[bytes, Counter]:
     following = defaultdict(Counter)
     for contexts, byte in (step for known in training for step in steps(known, order)):
         for context in contexts:
             following[context][byte] += 1
+    return following
+
+
+def plain_log_chance(string: bytes, training: list[bytes], order: int) -> float:
+    following = plain_counts(tuple(training), order)
     total = 0
     for contexts, byte in steps(string, order):
         chance = 1 / 256
@@ -36,17 +44,31 @@ def plain_log_chance(string: bytes, training: list[bytes], order: int) -> float:
     return total / (len(string) + 1)
 
 
-@pytest.mark.parametrize(("max_contexts", "order_in_effect"), [(1_000, 3), (1, 0)])
-def test_the_ratio_equals_plain_witten_bell_models(frame, max_contexts, order_in_effect):
+@pytest.mark.parametrize("broadcast", [1_000, 8, 1, 0])
+def test_the_ratio_equals_plain_witten_bell_models(frame, broadcast):
     good, bad = [b"abab/news", b"abba", b""], [b"xxab/win", "é".encode()]
     rows = [(string, False) for string in good] + [(string, True) for string in bad]
-    models = fit_markov_pair(frame("string binary, rejected boolean", rows), 3, max_contexts)
-    asked = [b"abab/win", b"", b"never seen", "xé".encode()]
-    expected = [
-        plain_log_chance(s, bad, order_in_effect) - plain_log_chance(s, good, order_in_effect)
-        for s in asked
-    ]
-    assert models.log_ratios(pa.array(asked)) == pytest.approx(expected)
+    models = fit_markov_pair(frame("string binary, rejected boolean", rows), 3, broadcast)
+    asked = [b"abab/win", b"", b"never seen", "xé".encode(), b"abababab", b"abab/win"]
+    expected = [plain_log_chance(s, bad, 3) - plain_log_chance(s, good, 3) for s in asked]
+    scored = models.with_log_ratio(frame("id int, string binary", list(enumerate(asked))))
+    assert [row.log_ratio for row in scored.orderBy("id").collect()] == pytest.approx(expected)
+
+
+def test_rare_contexts_count_however_many_contexts_there_are(frame):
+    dice, hosts = random.Random(0), ("good.test", "bad.test", "other.test")
+    paths = ["".join(dice.choices(ascii_lowercase, k=100)) for _ in range(1_500)]
+    pages = frame(PAGES, [(n, f"http://{hosts[n % 3]}/{path}") for n, path in enumerate(paths)])
+    learned = pages.where("pmod(xxhash64(url), 5) <> 0").collect()
+    good, bad = ([r.url.encode() for r in learned if r.page_id % 3 == kind] for kind in (0, 1))
+    assert len(plain_counts((*good, *bad), 4)) > 80_000
+
+    rules = [Rule("allow", "good.test", "/"), Rule("block", "bad.test", "/")]
+    found = filter_urls(pages.union(frame(PAGES, [(None, None)] * 2)), rules).collect()
+    asked = [(row.url or "").encode() for row in found]
+    expected = [plain_log_chance(s, bad, 4) - plain_log_chance(s, good, 4) for s in asked]
+    assert len(found) == 1_502
+    assert [row.log_ratio for row in found] == pytest.approx(expected)
 
 
 def test_rules_and_odd_addresses(corpus):
