@@ -5,6 +5,7 @@ Both sides have about one row per key, so it cannot be skewed; lists are unpacke
 """
 
 from collections.abc import Iterable
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,20 +54,33 @@ def lookup_strings(keys: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def list_summaries(store: DataFrame) -> DataFrame:
+    """The size, score sum and best candidate of each sorted set, which may come in several rows."""
+    best_first = "m -> struct(-m.score AS cost, string(m.member) AS candidate_id)"
+    pieces = store.where("size(members) > 0").selectExpr(
+        "store_key",
+        "size(members) AS members",
+        "aggregate(members.score, 0D, (total, score) -> total + score) AS score_sum",
+        f"array_min(transform(members, {best_first})) AS best",
+    )
+    return pieces.groupBy("store_key").agg(
+        F.expr("sum(members) AS members"),
+        F.expr("sum(score_sum) AS score_sum"),
+        F.expr("min(best).candidate_id AS best_candidate"),
+    )
+
+
 def keyed_scores(scores: DataFrame, models: Iterable[Model]) -> DataFrame:
     """Delivered rows with their ``store_key``, and the ``reason`` if they cannot go to the store.
 
     Where the keys of two models coincide, the higher model id has the key to itself.
     """
-    prefixes = small_frame(
-        scores.sparkSession,
-        [
-            (model.model_id, model.key_prefix(model.entity_class))
-            for model in models
-            if model.store_type == "zset" and model.entity_class
-        ],
-        "model_id bigint, key_prefix string",
-    )
+    loaded = [
+        (model.model_id, model.key_prefix(model.entity_class))
+        for model in models
+        if model.store_type == "zset" and model.entity_class
+    ]
+    prefixes = small_frame(scores.sparkSession, loaded, "model_id bigint, key_prefix string")
     reason = (
         F.when(F.isnull("key_prefix"), "not_a_list_model")
         .when(F.isnull("item_id") | F.isnull("candidate_id"), "missing_id")
@@ -76,11 +90,18 @@ def keyed_scores(scores: DataFrame, models: Iterable[Model]) -> DataFrame:
         *("model_id", "item_id", "candidate_id", "score", reason.alias("reason")),
         F.concat("key_prefix", "item_id").alias("store_key"),
     )
-    sound = keyed.where("reason IS NULL")
-    owners = sound.groupBy("store_key").agg(F.max("model_id").alias("owner"))
-    taken = F.expr("if(model_id < owner, 'key_taken', NULL)")
-    judged = spread_join(sound, owners, ["store_key"]).withColumn("reason", taken).drop("owner")
-    return judged.unionByName(keyed.where("reason IS NOT NULL"))
+    # Two models can spell the same key only if the prefix of one starts with that of the other.
+    rivals = {m for (a, x), (b, y) in permutations(loaded, 2) if x.startswith(y) for m in (a, b)}
+    contested = (
+        keyed.where(F.isnull("reason") & F.col("model_id").isin(sorted(rivals)))
+        .groupBy("store_key")
+        .agg(F.max("model_id").alias("owner"), F.min("model_id").alias("rival"))
+        .where("rival < owner")
+        .drop("rival")
+    )
+    taken = F.expr("coalesce(reason, if(model_id < owner, 'key_taken', NULL))")
+    judged = spread_join(keyed, contested, ["store_key"], "left")
+    return judged.withColumn("reason", taken).drop("owner")
 
 
 def _keys(catalog: DataFrame, classed: set[tuple[Model, str]]) -> DataFrame:

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from medley.config import PROBLEM_SCHEMA, ConfigurationError, experiment_problems, product_problems
 from medley.operators.model_audit import silent_models
-from medley.operators.scores import delivery_counts, screen_deliveries
-from medley.operators.store_lookup import keyed_scores, lookup_lists, lookup_strings, model_keys
+from medley.operators.partitioning import ListLayout
+from medley.operators.scores import best_scores, delivery_counts, screen_deliveries
+from medley.operators.store_lookup import (
+    keyed_scores,
+    list_summaries,
+    lookup_lists,
+    lookup_strings,
+    model_keys,
+)
 from medley.sources.catalog_files import read_catalog_folder, write_catalog_folder
 from medley.sources.file_store import FileStore
 from medley.sources.frames import small_frame
-from medley.sources.store import Connect, existing_keys, fetch_keys, fetch_members, replace_lists
+from medley.sources.store import Connect, existing_keys, fetch_keys, replace_lists
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, save, stage
 
@@ -138,21 +145,13 @@ def load_models_into_store(
     left_out = keyed.where("reason IS NOT NULL").groupBy("model_id", "reason")
     save(left_out.agg(F.count("*").alias("rows")), f"{out_dir}/rows_not_loaded")
 
-    owned_key = ["store_key", "model_id", "item_id"]
-    members = keyed.where("reason IS NULL").groupBy(*owned_key, "candidate_id")
-    members = stage(members.agg(F.max("score").alias("score")))
-    lists = members.select(*owned_key).distinct()
+    layout = ListLayout.of(keyed, "store_key")
+    sound = keyed.where("reason IS NULL")
+    members = stage(layout.apply(sound, lambda scores: best_scores(scores, "store_key")))
+    lists = stage(members.select("store_key", "model_id", "item_id").distinct())
     replaced = stage(existing_keys(lists, connect).withColumn("replaced", F.lit(True)))
     replace_lists(members.withColumn("expires_at", F.lit(None).cast("timestamp")), connect)
 
-    summaries = (
-        fetch_members(lists, connect)
-        .groupBy("store_key")
-        .agg(
-            F.expr("count(*) AS members"),
-            F.expr("sum(score) AS score_sum"),
-            F.expr("min(struct(-score, candidate_id)).candidate_id AS best_candidate"),
-        )
-    )
+    summaries = stage(list_summaries(fetch_keys(lists, connect)))
     flagged = lists.join(replaced, "store_key", "left").fillna({"replaced": False})
     return flagged.join(summaries, "store_key", "left")

@@ -9,7 +9,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
 from datetime import UTC, datetime, timedelta
 from functools import partial
-from itertools import batched
+from hashlib import sha256
+from itertools import count, islice
+from tempfile import TemporaryFile
 from typing import Protocol
 from uuid import uuid4
 
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medley.operators.joins import spread_join
+from medley.operators.partitioning import task_count
 from medley.shipping import ship_with_tasks
 from medley.sources.workspace import stage
 
@@ -27,6 +30,10 @@ KEYS_PER_BATCH = 500
 MEMBERS_PER_READ = 10_000
 MEMBERS_PER_WRITE = 10_000
 
+# Keys travel in the order of their slot, the CRC-32 modulo this number. A batch thus touches few
+# slots, and a store that keeps the keys of a slot together serves it from few places.
+KEY_SLOTS = 4_096
+
 # A long list that has changed between this many readings in a row fails the task.
 _MAX_READINGS = 8
 
@@ -84,7 +91,8 @@ def send_updates(
     readers never see half a list and a task that runs twice leaves the same state as one that runs
     once.
     """
-    rows = updates.select("store_key", "replaces", "members", F.lit(expires_at).alias("expires_at"))
+    members = F.expr("arrays_zip(members.candidate_id, members.score) AS members")
+    rows = updates.select("store_key", "replaces", members, F.lit(expires_at).alias("expires_at"))
     return send_rows(rows, connect, _queue_update, batch_keys)
 
 
@@ -94,23 +102,29 @@ def replace_lists(members: DataFrame, connect: Connect, piece: int = MEMBERS_PER
     All rows of a key must have one expiry. A list of over ``piece`` members is built by many tasks
     under a draft key, and then copied into place in one step.
     """
-    sizes = members.groupBy("store_key", "expires_at").count()
+    sizes = stage(members.groupBy("store_key", "expires_at").count())
+    tasks = task_count(members.sparkSession, sizes.agg(F.sum("count")).first()[0] or 0)
     long = stage(sizes.where(F.col("count") > piece))
     draft = F.concat(F.lit(f"draft:{uuid4().hex}:"), "store_key")
+    draft_expiry = F.lit(datetime.now(UTC) + _DRAFT_LIFETIME)
     is_short = F.isnull("count")
     pieces = (
         spread_join(members, long.drop("expires_at"), ["store_key"], "left")
-        .groupBy(
+        .select(
+            _slot(),
+            F.expr(f"pmod(xxhash64(candidate_id), ceil(count / {piece})) AS piece"),
             F.when(is_short, F.col("store_key")).otherwise(draft).alias("store_key"),
             is_short.alias("replaces"),
-            F.expr(f"pmod(xxhash64(candidate_id), ceil(count / {piece}))"),
-            "expires_at",
+            F.when(is_short, F.col("expires_at")).otherwise(draft_expiry).alias("expires_at"),
+            *("candidate_id", "score"),
         )
+        .repartition(tasks, "slot", "piece")
+        .groupBy(F.xxhash64("store_key"), "slot", "piece", "store_key", "replaces", "expires_at")
         .agg(F.collect_list(F.struct("candidate_id", "score")).alias("members"))
+        .sortWithinPartitions("slot")
+        .select("store_key", "replaces", "members", "expires_at")
     )
-    draft_expiry = F.lit(datetime.now(UTC) + _DRAFT_LIFETIME)
-    expiry = F.when(F.col("replaces"), F.col("expires_at")).otherwise(draft_expiry)
-    send_updates(pieces, connect, expiry)
+    _send_in_order(pieces, connect, _queue_update, KEYS_PER_BATCH)
     if not long.isEmpty():
         send_rows(long.withColumn("draft", draft), connect, _queue_swap)
 
@@ -121,9 +135,13 @@ def send_rows(
     queue: Callable[[CommandBatch, dict], None],
     batch_keys: int = KEYS_PER_BATCH,
 ) -> int:
-    """Let ``queue`` turn each row into commands, and send them in transactions of bounded size."""
-    sent = rows.mapInArrow(partial(_send, connect, queue, batch_keys), "keys bigint")
-    return sent.agg(F.sum("keys")).first()[0] or 0
+    """Let ``queue`` turn each row into commands, and send them in transactions of bounded size.
+
+    Rows have a ``store_key``. If they have ``members``, an array of (member, score), ``queue`` gets
+    those as a mapping.
+    """
+    in_order = _by_slot(rows).sortWithinPartitions("slot").drop("slot")
+    return _send_in_order(in_order, connect, queue, batch_keys)
 
 
 def fetch_keys(
@@ -167,10 +185,26 @@ def existing_keys(keys: DataFrame, connect: Connect) -> DataFrame:
     return _dealt_out(keys).mapInArrow(probe, "store_key string")
 
 
+def _slot() -> Column:
+    return F.expr(f"crc32(binary(store_key)) % {KEY_SLOTS} AS slot")
+
+
+def _by_slot(rows: DataFrame) -> DataFrame:
+    """With ``slot``, in a fixed number of tasks: a key is more work than its bytes suggest."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(_slot(), "*").repartition(partitions, "slot")
+
+
 def _dealt_out(keys: DataFrame) -> DataFrame:
-    """The distinct keys, in a fixed number of tasks: a key is more work than its bytes suggest."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.select("store_key").repartition(partitions, "store_key").distinct()
+    """The distinct keys, slot by slot."""
+    return _by_slot(keys.select("store_key")).distinct().sortWithinPartitions("slot").drop("slot")
+
+
+def _send_in_order(
+    rows: DataFrame, connect: Connect, queue: Callable[[CommandBatch, dict], None], batch_keys: int
+) -> int:
+    sent = rows.mapInArrow(partial(_send, connect, queue, batch_keys), "keys bigint")
+    return sent.agg(F.sum("keys")).first()[0] or 0
 
 
 def _queue_update(commands: CommandBatch, update: dict) -> None:
@@ -178,7 +212,7 @@ def _queue_update(commands: CommandBatch, update: dict) -> None:
     if update["replaces"]:
         commands.delete(key)
     if update["members"]:
-        commands.zadd(key, {m["candidate_id"]: m["score"] for m in update["members"]})
+        commands.zadd(key, update["members"])
     _queue_expiry(commands, key, update["expires_at"])
 
 
@@ -205,10 +239,25 @@ def _in_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[d
         for end, length in enumerate(lengths, 1):
             members += length or 0
             if end - start == size or members >= MEMBERS_PER_WRITE or end == len(batch):
-                yield batch[start:end].to_pylist()
+                yield _as_rows(batch[start:end])
                 start, members = end, 0
 
 
+def _as_rows(batch: pa.RecordBatch) -> list[dict]:
+    """Members are converted column by column, which is far quicker than one struct at a time."""
+    if "members" not in batch.schema.names:
+        return batch.to_pylist()
+    names, scores = (
+        column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+        for column in batch["members"].flatten().flatten()
+    )
+    pairs = zip(names, scores, strict=True)
+    rows = batch.drop_columns("members").to_pylist()
+    for row, length in zip(rows, batch["members"].value_lengths().to_pylist(), strict=True):
+        row["members"] = dict(islice(pairs, length or 0))
+    return rows
+
+
 def _send(
     connect: Connect,
     queue: Callable[[CommandBatch, dict], None],
@@ -227,7 +276,7 @@ def _send(
 def _fetch(
     connect: Connect,
     batch_keys: int,
-    read_members: int,
+    size: int,
     with_expiry: bool,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
@@ -236,44 +285,65 @@ def _fetch(
             types = _ask(client, "type", [row["store_key"] for row in asked])
             strings = [key for key in types if _as_bytes(types[key]) == b"string"]
             lists = [key for key in types if _as_bytes(types[key]) == b"zset"]
+            heads = _ask(client, "zrange", lists, 0, size - 1, withscores=True)
             rows = [
                 {"store_key": key, "store_type": "string", "text_value": _as_bytes(value)}
                 for key, value in _ask(client, "get", strings).items()
                 if value is not None
-            ] + [
-                {"store_key": key, "store_type": "zset", "members": piece}
-                for key, members in _settled_lists(client, lists, read_members).items()
-                for piece in batched(members, read_members)
             ]
-            if with_expiry:
-                millis = _ask(client, "pexpiretime", strings + lists)
-                micros = {key: round(1000 * when) for key, when in millis.items() if when >= 0}
-                rows = [row | {"expires_at": micros.get(row["store_key"])} for row in rows]
-            yield pa.RecordBatch.from_pylist(rows, _FETCHED)
+            rows += [_list_row(key, heads[key]) for key in lists if 0 < len(heads[key]) < size]
+            millis = _ask(client, "pexpiretime", strings + lists) if with_expiry else {}
+            yield _as_fetched(rows, millis)
+            for key in (key for key in lists if len(heads[key]) >= size):
+                yield from _settled_list(client, key, size, with_expiry)
 
 
-def _settled_lists(client: StoreClient, keys: list[str], size: int) -> dict[str, list]:
-    """A list that took several exchanges may have been rewritten between them, so it is reread."""
-    lists = _read_lists(client, keys, size)
-    doubtful = [key for key in keys if len(lists[key]) >= size]
+def _settled_list(
+    client: StoreClient, key: str, size: int, with_expiry: bool
+) -> Iterator[pa.RecordBatch]:
+    """A list that takes several exchanges may be rewritten between them, so it is reread.
+
+    A reading waits in a temporary file until it is confirmed; only one piece is held in memory.
+    """
+    earlier = None
     for _ in range(_MAX_READINGS):
-        if not doubtful:
-            return lists
-        again = _read_lists(client, doubtful, size)
-        doubtful = [key for key in doubtful if again[key] != lists[key]]
-        lists |= again
-    raise RuntimeError(f"lists keep changing while they are read: {', '.join(again)}")
-
-
-def _read_lists(client: StoreClient, keys: list[str], size: int) -> dict[str, list]:
-    lists, start = {key: [] for key in keys}, 0
-    while keys:
-        pieces = _ask(client, "zrange", keys, start, start + size - 1, withscores=True)
-        for key, members in pieces.items():
-            lists[key] += [(_as_bytes(member), score) for member, score in members]
-        keys = [key for key, members in pieces.items() if len(members) == size]
-        start += size
-    return lists
+        with TemporaryFile() as reading:
+            digest, pieces = sha256(), 0
+            for piece in _read_pieces(client, key, size):
+                fetched = _as_fetched([_list_row(key, piece)], {}).serialize()
+                digest.update(fetched)
+                reading.write(fetched)
+                pieces += 1
+            if digest.digest() == earlier:
+                millis = _ask(client, "pexpiretime", [key]) if with_expiry else {}
+                expiry = _as_fetched([{"store_key": key}], millis)["expires_at"]
+                reading.seek(0)
+                for _ in range(pieces):
+                    piece = pa.ipc.read_record_batch(pa.ipc.read_message(reading), _FETCHED)
+                    yield pa.record_batch([*piece.columns[:-1], expiry], schema=_FETCHED)
+                return
+            earlier = digest.digest()
+    raise RuntimeError(f"lists keep changing while they are read: {key}")
+
+
+def _read_pieces(client: StoreClient, key: str, size: int) -> Iterator[list]:
+    for start in count(0, size):
+        if piece := _ask(client, "zrange", [key], start, start + size - 1, withscores=True)[key]:
+            yield piece
+        if len(piece) < size:
+            return
+
+
+def _list_row(key: str, members: list) -> dict:
+    members = [(_as_bytes(member), score) for member, score in members]
+    return {"store_key": key, "store_type": "zset", "members": members}
+
+
+def _as_fetched(rows: list[dict], millis: Mapping[str, float]) -> pa.RecordBatch:
+    """Rows with the expiry that ``millis`` has for their key; a negative one means none."""
+    micros = {key: round(1000 * when) for key, when in millis.items() if when >= 0}
+    rows = [row | {"expires_at": micros.get(row["store_key"])} for row in rows]
+    return pa.RecordBatch.from_pylist(rows, _FETCHED)
 
 
 def _ask(client: StoreClient, command: str, keys: list[str], *args, **options) -> dict:

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
+from zlib import crc32
 
 import pytest
 
@@ -22,6 +23,7 @@ from medley.shipping import ship_with_tasks
 from medley.sources.file_store import FileClient, FileStore
 from medley.sources.recording_store import record_to, recorded_commands
 from medley.sources.store import (
+    KEY_SLOTS,
     existing_keys,
     fetch_keys,
     fetch_members,
@@ -308,3 +310,53 @@ def test_dumped_keys_without_content_still_exist_in_the_stand_in(spark, make_tab
     rows = [("a", "zset", None, None), ("b", "zset", [], None), ("c", "string", None, None)]
     dump = Tables(spark, make_tables(store_dump=rows))["store_dump"]
     assert existing_keys(dump, FileStore(spark, out_dir).start_from_dump(dump)).count() == 3
+
+
+def keys_of_one_slot() -> list[str]:
+    keys = (f"key_{number}" for number in range(200_000))
+    return [key for key in keys if crc32(key.encode()) % KEY_SLOTS == 0]
+
+
+def data_files(store: FileStore) -> list[Path]:
+    return [path for path in Path(store.path).rglob("[!_.]*") if path.is_file()]
+
+
+def test_loaded_lists_of_one_slot_share_a_file(spark, frame, out_dir, held_by):
+    keys, store = keys_of_one_slot(), FileStore(spark, out_dir)
+    rows = [(key, "a", 1.0, None) for key in keys]
+    schema = "store_key string, candidate_id string, score double, expires_at timestamp"
+    replace_lists(frame(schema, rows), store)
+    assert len(keys) > len(data_files(store)) == 1
+    assert_same_rows(held_by(store, *keys), rows)
+
+
+def test_a_long_list_is_paged_in_order_although_a_piece_came_twice(spark, out_dir):
+    client = FileStore(spark, out_dir)()
+    members = [(f"m{number}", float(number)) for number in range(25_000)]
+    for piece in (members[::2], members[1::2], members[::2]):
+        client.zadd("draft", dict(piece))
+        client.execute()
+    client.copy("draft", "hit")
+    client.execute()
+    for start in (9_990, 24_990, 30_000):
+        client.zrange("hit", start, start + 19)
+    assert client.execute() == [members[9_990:10_010], members[24_990:], []]
+
+
+def test_a_client_sees_what_another_wrote_since_its_last_batch(spark, out_dir):
+    store = FileStore(spark, out_dir)
+    reader, writer = store(), store()
+    for value in map(str, range(12)):
+        writer.set("key", value)
+        writer.execute()
+        reader.get("key")
+        assert reader.execute() == [value]
+
+
+def test_the_higher_model_keeps_a_key_that_two_models_spell(spark, make_tables, out_dir):
+    models = [(1, "a", "1", "1", "zset", "k_songid"), (2, "b", "1", "1", "zset", "k_x_songid")]
+    scores = [(1, "x_s", "a", 1.0, RUN_AT), (2, "s", "b", 2.0, RUN_AT)]
+    data_dir = make_tables(model_registry=models, model_scores=scores)
+    loaded = load_models_into_store(spark, data_dir, out_dir=out_dir)
+    assert loaded.collect() == [("k_x_s", 2, "s", False, 1, 2.0, "b")]
+    assert load(spark, f"{out_dir}/rows_not_loaded").collect() == [(1, "key_taken", 1)]
