@@ -9,6 +9,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,8 +196,9 @@ class DailyRun:
         return self.serving.replace(merged, label)
 
     def _send(self, snapshots: DataFrame, products: Sequence[Product], connect: Connect) -> None:
-        lists = serving.winning_lists(snapshots, products, self.cap)
-        updates = serving.positive_lists(lists, serving.KEY).withColumn("replaces", F.lit(True))
+        fold = partial(serving.positive_lists, keys=serving.KEY)
+        lists = serving.winning_lists(snapshots, products, self.cap, per_key=fold)
+        updates = lists.withColumn("replaces", F.lit(True))
         sent = send_updates(updates, connect, self.run_at + self.lifetime)
         log.info("sent %d keys to the store", sent)
 

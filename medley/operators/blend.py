@@ -4,9 +4,12 @@
 
 A model that does not score a pair counts as 0. Any number of products take one aggregation:
 scores are pivoted to one row per pair with a column per model, which also settles repeated
-deliveries, and each product is an expression over that row. The aggregation is keyed by the pair,
-so the list of a hit song spreads over all tasks, and terms are added in the configured order, so
-results do not depend on partitioning even in the last bit.
+deliveries, and each product is an expression over that row. Scores are shuffled once, in a
+``ListLayout`` by item, and terms are added in the configured order, so results do not depend on
+partitioning even in the last bit.
+
+Where a function takes ``per_item``, that is further work in which no item depends on another, such
+as ranking. It gives the same as applying it to the result, but saves shuffling the rows again.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from medley.config import Blend
 from medley.functions.times import start_of
 from medley.operators.joins import spread_join
+from medley.operators.partitioning import ListLayout, ListWork, per_list, unchanged, union_all
 from medley.operators.ranking import rank_in_groups, ranked_lists, top_k
 from medley.operators.scores import PAIR, best_scores, usable
 from medley.sources.frames import small_frame
@@ -31,9 +35,13 @@ _CLASSED_PAIR = [*PAIR, "entity_class"]
 FUSION_OFFSET = 60
 
 
-def blend(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]) -> DataFrame:
+def blend(
+    scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend], per_item: ListWork = unchanged
+) -> DataFrame:
     """(product, item_id, candidate_id, score) for the catalog items of every sound product."""
-    return _products_of(catalog_matrix(scores, catalog, blends), blends)
+    return catalog_matrix(
+        scores, catalog, blends, per_item=lambda matrix: per_item(_products_of(matrix, blends))
+    )
 
 
 def blend_listed(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
@@ -41,9 +49,15 @@ def blend_listed(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
     return _products_of(score_matrix(listed, _CLASSED_PAIR, _model_columns(blends)), blends)
 
 
+def blend_staged(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
+    """``blend_listed`` for a whole catalog's scores, which are staged and dealt out by item."""
+    scores = stage(listed.select("model_id", *_CLASSED_PAIR, "score"))
+    return per_list(scores, "item_id", lambda part: blend_listed(part, blends))
+
+
 def listed_scores(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]) -> DataFrame:
     """The best score of each contributing model for each pair of a catalog item, with its class."""
-    return _in_catalog(best_scores(_classified(scores, blends), "entity_class"), catalog)
+    return _per_listed_item(scores, catalog, blends, lambda part: best_scores(part, "entity_class"))
 
 
 def catalog_matrix(
@@ -51,10 +65,13 @@ def catalog_matrix(
     catalog: DataFrame,
     blends: Sequence[Blend],
     columns: Mapping[str, str] | None = None,
+    per_item: ListWork = unchanged,
 ) -> DataFrame:
     """A ``score_matrix`` of the pairs of catalog items; by default one column for each model."""
     columns = _model_columns(blends) if columns is None else columns
-    return _in_catalog(score_matrix(_classified(scores, blends), _CLASSED_PAIR, columns), catalog)
+    return _per_listed_item(
+        scores, catalog, blends, lambda part: per_item(score_matrix(part, _CLASSED_PAIR, columns))
+    )
 
 
 def model_ids_of(blends: Sequence[Blend]) -> list[int]:
@@ -131,7 +148,7 @@ def blend_rescaled(scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend
     keys = ["item_id", "model_id"]
     ranges = best.groupBy(*keys).agg(F.min("score").alias("low"), F.max("score").alias("high"))
     rescaled = F.expr("if(high = low, 1D, (score - low) / (high - low))")
-    return blend_listed(spread_join(best, ranges, keys).withColumn("score", rescaled), blends)
+    return blend_staged(spread_join(best, ranges, keys).withColumn("score", rescaled), blends)
 
 
 def blend_by_rank(
@@ -140,7 +157,7 @@ def blend_by_rank(
     """Blend the places that models give their candidates. Tied scores share a place."""
     best = stage(listed_scores(scores, catalog, blends))
     placed = rank_in_groups(best, ["item_id", "model_id", "entity_class"], ["-score"], "place")
-    return blend_listed(placed.withColumn("score", F.expr(f"1D / ({offset} + place)")), blends)
+    return blend_staged(placed.withColumn("score", F.expr(f"1D / ({offset} + place)")), blends)
 
 
 def blend_as_of(
@@ -192,8 +209,20 @@ def _classified(scores: DataFrame, blends: Sequence[Blend]) -> DataFrame:
     return usable(scores, model_ids_of(blends)).join(F.broadcast(lookup), "model_id")
 
 
-def _in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    return spread_join(rows, catalog, ["item_id", "entity_class"], "left_semi")
+def _per_listed_item(
+    scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend], work: ListWork
+) -> DataFrame:
+    """``work`` on the classified scores of the catalog's items."""
+    layout = ListLayout.of(scores.where(F.col("model_id").isin(model_ids_of(blends))), "item_id")
+    scores = _classified(scores, blends)
+    listed = catalog.selectExpr("item_id AS listed_id", "entity_class AS listed_class").distinct()
+    # As an equality the class would be a second join key, and the scores would be shuffled again.
+    is_listed = F.expr("item_id = listed_id AND array_contains(array(listed_class), entity_class)")
+    parts = [layout.short(scores).join(layout.short(listed, "listed_id"), is_listed, "left_semi")]
+    if layout.long_keys:
+        few = listed.where(F.col("listed_id").isin(layout.long_keys))
+        parts.append(layout.long(scores.join(F.broadcast(few), is_listed, "left_semi")))
+    return union_all(map(work, parts))
 
 
 def _model_columns(blends: Sequence[Blend]) -> dict[str, str]:

@@ -24,6 +24,13 @@ _DRAWS_PER_LONG_LIST = 100
 # The keys of spread lists become part of the plan. Beyond this many, the shorter ones stay whole.
 _MAX_LONG_LISTS = 4_096
 
+# Work on a table of lists in which no list depends on another.
+ListWork = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """The tasks for so many rows, and at least the session's shuffle partitions."""
@@ -64,27 +71,25 @@ class ListLayout:
         totals = ("coalesce(sum(size), 0)", f"coalesce(sum({long}.size), 0)", longest)
         return cls(key, *sizes.selectExpr(*totals).first())
 
-    @property
-    def is_long(self) -> Column:
-        return F.col(self.key).isin(self.long_keys)
-
-    def short(self, rows: DataFrame) -> DataFrame:
-        """The rows of the short lists, or of any table that is to be joined to them by key."""
+    def short(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """The rows of the short lists, or those of a table that is joined to them on ``key``."""
+        key = key or self.key
         if self.long_keys:
-            rows = rows.where(F.isnull(self.key) | ~self.is_long)
-        return in_tasks(rows, [self.key], self.rows - self.long_rows)
+            rows = rows.where(F.isnull(key) | ~F.col(key).isin(self.long_keys))
+        return in_tasks(rows, [key], self.rows - self.long_rows)
 
     def long(self, rows: DataFrame) -> DataFrame:
         """The rows of the long lists."""
-        return in_tasks(rows.where(self.is_long), [self.key, "candidate_id"], self.long_rows)
+        rows = rows.where(F.col(self.key).isin(self.long_keys))
+        return in_tasks(rows, [self.key, "candidate_id"], self.long_rows)
 
-    def apply(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``work(rows)``, for work in which no list depends on another."""
+    def apply(self, rows: DataFrame, work: ListWork) -> DataFrame:
+        """``work(rows)``, done on the short lists and on the long ones."""
         parts = [self.short(rows), self.long(rows)] if self.long_keys else [self.short(rows)]
         return union_all(map(work, parts))
 
 
-def per_list(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_list(rows: DataFrame, key: str, work: ListWork) -> DataFrame:
     """``work(rows)`` in the rows' own ``ListLayout``. Stage them if they are costly to compute."""
     return ListLayout.of(rows, key).apply(rows, work)
 

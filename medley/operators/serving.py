@@ -17,6 +17,7 @@ from medley.functions.numbers import SCORE_TOLERANCE, score_band
 from medley.functions.times import after_midnight
 from medley.operators.joins import spread_join
 from medley.operators.ownership import product_table
+from medley.operators.partitioning import ListWork, per_list, unchanged
 from medley.operators.ranking import (
     BEST_FIRST,
     by_store_key,
@@ -52,23 +53,33 @@ def written_lists(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("store_key", "product", "item_id").distinct()
 
 
-def winning_lists(snapshots: DataFrame, products: Sequence[Product], cap: int | None) -> DataFrame:
+def winning_lists(
+    snapshots: DataFrame,
+    products: Sequence[Product],
+    cap: int | None,
+    per_key: ListWork = unchanged,
+) -> DataFrame:
     """The first ``cap`` rows of the list that each key gets from a day's snapshots, with ranks.
 
     Of several lists with one key, that of the last product to run wins whole. Scores of 0 or less
-    are still included, so that a key which is only to be deleted has rows too.
+    are still included, so that a key which is only to be deleted has rows too. ``snapshots`` is
+    read more than once. ``per_key`` is applied to the result, in the tasks that hold its lists.
     """
-    lists = snapshots.join(product_table(snapshots.sparkSession, products, "run_order"), "product")
-    lists = lists.select(*MEMBER, "score", "run_order")
+    run_orders = product_table(snapshots.sparkSession, products, "run_order")
+    lists = snapshots.join(run_orders, "product").select(*MEMBER, "score", "run_order")
     if cap is None:
         last = lists.groupBy(*KEY).agg(F.max("run_order").alias("run_order"))
-        return top_k(spread_join(lists, last, last.columns).drop("run_order"), KEY, cap)
-    # Ranking the later product first settles ownership and the cap in a single shuffle.
-    lists, keys = by_store_key(lists)
-    order = ["-bigint(run_order)", *BEST_FIRST]
-    best = top_k(lists, keys, cap, order, input_files=len(snapshots.inputFiles()))
-    best = best.withColumn("last", F.max("run_order").over(Window.partitionBy(*keys)))
-    return best.where("run_order = last").select(*MEMBER, "score", "rank")
+        return per_key(top_k(spread_join(lists, last, last.columns).drop("run_order"), KEY, cap))
+
+    def first_rows(part: DataFrame) -> DataFrame:
+        # Ranking the later product first settles ownership and the cap in a single shuffle.
+        part, keys = by_store_key(part)
+        order = ["-bigint(run_order)", *BEST_FIRST]
+        best = top_k(part, keys, cap, order, input_files=len(snapshots.inputFiles()))
+        best = best.withColumn("last", F.max("run_order").over(Window.partitionBy(*keys)))
+        return per_key(best.where("run_order = last").select(*MEMBER, "score", "rank"))
+
+    return per_list(lists, "store_key", first_rows)
 
 
 def publish_lists(

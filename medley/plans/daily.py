@@ -14,7 +14,7 @@ from medley.daily_run import DailyRun
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import serving
-from medley.operators.blend import blend, blend_as_of, blend_listed
+from medley.operators.blend import blend, blend_as_of, blend_staged
 from medley.operators.ownership import with_store_key
 from medley.operators.store_lookup import blend_keys, lookup_lists
 from medley.sources.catalog_files import read_catalog_folder, write_catalog_folder
@@ -274,4 +274,4 @@ def _blend_from_store(
     store = stage(fetch_keys(keys, connect)) if connect else tables["store_dump"]
     scores, unreadable = lookup_lists(keys, store)
     run.report("unreadable_members", unreadable)
-    return blend_listed(scores, blends)
+    return blend_staged(scores, blends)

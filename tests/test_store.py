@@ -360,3 +360,11 @@ def test_the_higher_model_keeps_a_key_that_two_models_spell(spark, make_tables,
     loaded = load_models_into_store(spark, data_dir, out_dir=out_dir)
     assert loaded.collect() == [("k_x_s", 2, "s", False, 1, 2.0, "b")]
     assert load(spark, f"{out_dir}/rows_not_loaded").collect() == [(1, "key_taken", 1)]
+
+
+def test_a_dump_fills_the_stand_in_slot_by_slot(spark, make_tables, out_dir):
+    rows = [(key, "zset", [(b"a", 1.0)], None) for key in keys_of_one_slot()]
+    dump = Tables(spark, make_tables(store_dump=rows))["store_dump"]
+    store = FileStore(spark, out_dir).start_from_dump(dump.repartition(4))
+    assert len(data_files(store)) == 1
+    assert existing_keys(dump, store).count() == len(rows)
