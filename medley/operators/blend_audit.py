@@ -24,9 +24,11 @@ from medley.operators.blend import (
 )
 from medley.operators.events import distinct_events, having, song_events
 from medley.operators.ownership import product_table
-from medley.operators.ranking import ranked_lists, top_k
+from medley.operators.partitioning import in_tasks, per_list
+from medley.operators.ranking import best_of_lists, ranked_lists
 from medley.operators.scores import PAIR, usable
 from medley.sources.frames import small_frame
+from medley.sources.workspace import stage
 
 _VARIANT_LIST = ["item_id", "formula_no"]
 
@@ -165,15 +167,24 @@ def sweep_weights(
             "is_second": F.col("model_id").isin(list(second_ids)),
         }
     )
-    matrix = score_matrix(sided, PAIR, {"a": "is_first", "b": "is_second"})
     weights = range(steps + 1)
     formulas = [weighted_mean([("a", w), ("b", steps - w)], steps) for w in weights]
 
+    def placed_pairs(part: DataFrame) -> DataFrame:
+        """One row for each pair on any page, with its rank under each weight."""
+        matrix = score_matrix(part, PAIR, {"a": "is_first", "b": "is_second"})
+        ranks = ", ".join(f"max(if(formula_no = {w}, rank, NULL))" for w in weights)
+        best = _best_of_each(matrix, formulas, page_size)
+        return best.groupBy(*PAIR).agg(F.expr(f"array({ranks}) AS ranks"))
+
+    placed = stage(per_list(sided, "item_id", placed_pairs))
     clicks = distinct_events(having(song_events(log, products, "click"), "item_id"), *PAIR)
     caught = (
-        _best_of_each(matrix, formulas, page_size)
+        in_tasks(placed, PAIR, placed.count())
         .join(clicks.groupBy(*PAIR).count(), PAIR, "left")
-        .groupBy(F.col("formula_no").alias("weight"))
+        .select("count", F.posexplode("ranks").alias("weight", "rank"))
+        .where("rank IS NOT NULL")
+        .groupBy("weight")
         .agg(F.expr("count_if(rank = 1) AS pages"), F.sum("count").alias("hits"))
     )
     every_weight = clicks.agg(F.count("*").alias("clicks")).selectExpr(
@@ -189,7 +200,7 @@ def sweep_weights(
 
 
 def _best_of_each(matrix: DataFrame, formulas: Sequence[Column], cap: int) -> DataFrame:
-    return top_k(mix(matrix, formulas).where("score > 0"), _VARIANT_LIST, cap)
+    return best_of_lists(mix(matrix, formulas).where("score > 0"), _VARIANT_LIST, cap)
 
 
 def _amounts(blend: Blend) -> Column:

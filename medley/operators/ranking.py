@@ -60,6 +60,14 @@ def top_k(
     return first_k(rows, keys)
 
 
+def best_of_lists(
+    rows: DataFrame, keys: Sequence[str], k: int | None, rank: str = "rank"
+) -> DataFrame:
+    """``top_k`` for lists of which many share their first key; the sort is led by a hash."""
+    hashed = rows.withColumn("_list", F.xxhash64(*keys))
+    return top_k(hashed, ["_list", *keys], k, rank=rank).drop("_list")
+
+
 def by_store_key(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     """Rows and keys for ranking by ``store_key``, with ``key_hash`` added as the leading key.
 

@@ -100,3 +100,7 @@ def test_a_layout_spreads_only_long_lists_and_keeps_every_row(frame, configure):
 def test_a_run_between_stores_takes_tasks_by_its_rows(data_dir, run_in_small_tasks):
     expected = run_sql(data_dir, sql.statement("run_all_products"))
     assert_same_table(run_in_small_tasks("run_between_stores"), expected)
+
+
+def test_weight_sweep_takes_tasks_by_its_rows(check_job):
+    check_job("weight_sweep")
