@@ -6,6 +6,7 @@ still reads and pivots the scores once.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,8 +39,8 @@ def contributions(
 ) -> DataFrame:
     """Per product and model: the published rows that it scores, and its part of their scores."""
     blends = [b for b in blends if b.contributing]
-    matrix = catalog_matrix(scores, catalog, blends)
-    published = _best_of_each(matrix, [formula(b) for b in blends], cap)
+    best = partial(_best_of_each, formulas=[formula(b) for b in blends], cap=cap)
+    published = catalog_matrix(scores, catalog, blends, per_item=best)
 
     amounts = F.lit(None).cast("array<struct<model_id: bigint, amount: double>>")
     for number, blend in enumerate(blends):

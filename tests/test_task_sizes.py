@@ -104,3 +104,7 @@ def test_a_run_between_stores_takes_tasks_by_its_rows(data_dir, run_in_small_tas
 
 def test_weight_sweep_takes_tasks_by_its_rows(check_job):
     check_job("weight_sweep")
+
+
+def test_model_contribution_takes_tasks_by_its_rows(check_job):
+    check_job("model_contribution")
