@@ -22,7 +22,7 @@ from medley.config import Blend
 from medley.functions.times import start_of
 from medley.operators.joins import spread_join
 from medley.operators.partitioning import ListLayout, ListWork, per_list, unchanged, union_all
-from medley.operators.ranking import rank_in_groups, ranked_lists, top_k
+from medley.operators.ranking import best_of_lists, rank_in_groups, ranked_lists, top_k
 from medley.operators.scores import PAIR, best_scores, usable
 from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
@@ -128,7 +128,7 @@ def product_label(blends: Sequence[Blend]) -> Column:
 
 def best_candidates(blended: DataFrame, cap: int | None) -> DataFrame:
     """What a product would serve: each item's best positive scores, with their ``rank``."""
-    return top_k(blended.where("score > 0"), PRODUCT_LIST, cap)
+    return best_of_lists(blended.where("score > 0"), PRODUCT_LIST, cap)
 
 
 def assemble_lists(blended: DataFrame, cap: int) -> DataFrame:

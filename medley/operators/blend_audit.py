@@ -112,21 +112,24 @@ def ranking_quality(
     relevant = (
         having(log.where("action = 'click'"), *PAIR)
         .join(product_table(spark, products, "source", "entity_class"), "source")
-        .selectExpr(*item, "candidate_id", "true AS is_hit")
+        .select(*item, "candidate_id")
         .distinct()
     )
     judged = relevant.groupBy(*item).agg(F.count("*").alias("relevant"))
     judged_items = judged.groupBy("entity_class").agg(F.count("*").alias("judged_items"))
 
+    classes = product_table(spark, products, "entity_class")
+    pages = stage(pages.select("product", *PAIR, "rank"))
+    entry = [*item, "candidate_id"]
+    # A page without a hit adds 0 to every measure, so only the hits are carried on.
     per_page = (
-        pages.join(product_table(spark, products, "entity_class"), "product")
-        .join(relevant, [*item, "candidate_id"], "left")
-        .withColumn("hit_rank", F.expr("if(is_hit, rank, NULL)"))
+        in_tasks(pages.join(classes, "product"), entry, pages.count())
+        .join(relevant, entry)
         .groupBy("product", *item)
         .agg(
-            F.expr("count(hit_rank) AS hits"),
-            F.expr("min(hit_rank) AS first_hit"),
-            F.expr("sum(1 / log2(hit_rank + 1)) AS gain"),
+            F.expr("count(*) AS hits"),
+            F.expr("min(rank) AS first_hit"),
+            F.expr("sum(1 / log2(rank + 1)) AS gain"),
         )
     )
     ideal_gains = list(accumulate(1 / math.log2(rank + 1) for rank in range(1, page_size + 1)))
@@ -139,9 +142,10 @@ def ranking_quality(
     }
     sums = (
         per_page.join(judged, item, "left")
-        .groupBy("product", "entity_class")
+        .groupBy("product")
         .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
     )
+    sums = pages.select("product").distinct().join(classes, "product").join(sums, "product", "left")
     return sums.join(judged_items, "entity_class", "left").selectExpr(
         "product",
         "coalesce(judged_items, 0) AS judged_items",

@@ -1,6 +1,7 @@
 """Explain and compare blends and the lists that they serve."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,8 @@ def offline_ranking_quality(
     recall, mean reciprocal rank and NDCG of its first pages.
     """
     tables = Tables(spark, data_dir)
-    pages = best_candidates(blend(tables["model_scores"], tables.catalog, tables.blends), page_size)
+    first_page = partial(best_candidates, cap=page_size)
+    pages = blend(tables["model_scores"], tables.catalog, tables.blends, per_item=first_page)
     return blend_audit.ranking_quality(pages, tables["feedback_log"], tables.products, page_size)
 
 

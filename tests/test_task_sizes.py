@@ -114,3 +114,7 @@ def test_a_resumed_run_takes_tasks_by_its_rows(spark, data_dir, out_dir, run_in_
     JOBS["continue_run"](spark, data_dir, out_dir=out_dir, max_products=0)
     (record,) = run_in_small_tasks("continue_run", out_dir=out_dir).to_pylist()
     assert (record["lists"], record["snapshot_rows"]) == (30, 29 * 20 + 60)
+
+
+def test_offline_ranking_quality_takes_tasks_by_its_rows(check_job):
+    check_job("offline_ranking_quality")
