@@ -118,3 +118,7 @@ def test_a_resumed_run_takes_tasks_by_its_rows(spark, data_dir, out_dir, run_in_
 
 def test_offline_ranking_quality_takes_tasks_by_its_rows(check_job):
     check_job("offline_ranking_quality")
+
+
+def test_backfill_snapshots_takes_tasks_by_its_rows(check_job):
+    check_job("backfill_snapshots")
