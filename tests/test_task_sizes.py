@@ -122,3 +122,7 @@ def test_offline_ranking_quality_takes_tasks_by_its_rows(check_job):
 
 def test_backfill_snapshots_takes_tasks_by_its_rows(check_job):
     check_job("backfill_snapshots")
+
+
+def test_run_all_products_takes_tasks_by_its_rows(check_job):
+    check_job("run_all_products")
