@@ -1,6 +1,7 @@
 """Blends and rankings of all products, as results to query or build on."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,9 @@ def top_candidates_per_item(
     Ties go to the bytewise smaller id. The cap applies after blending, so no model's list is cut
     beforehand and negative model scores have their full effect.
     """
-    return best_candidates(blend_all_products(spark, data_dir), cap)
+    tables = Tables(spark, data_dir)
+    best = partial(best_candidates, cap=cap)
+    return blend(tables["model_scores"], tables.catalog, tables.blends, per_item=best)
 
 
 def album_singer_lists(spark: SparkSession, data_dir: str, *, cap: int = LIST_CAP) -> DataFrame:

@@ -126,3 +126,7 @@ def test_backfill_snapshots_takes_tasks_by_its_rows(check_job):
 
 def test_run_all_products_takes_tasks_by_its_rows(check_job):
     check_job("run_all_products")
+
+
+def test_top_candidates_per_item_takes_tasks_by_its_rows(check_job):
+    check_job("top_candidates_per_item")
