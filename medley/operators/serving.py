@@ -17,7 +17,7 @@ from medley.functions.numbers import SCORE_TOLERANCE, score_band
 from medley.functions.times import after_midnight
 from medley.operators.joins import spread_join
 from medley.operators.ownership import product_table
-from medley.operators.partitioning import ListWork, per_list, unchanged
+from medley.operators.partitioning import ListWork, in_tasks, per_list, unchanged
 from medley.operators.ranking import (
     BEST_FIRST,
     by_store_key,
@@ -182,18 +182,25 @@ def expiry_report(served: DataFrame, at: datetime, notice: timedelta) -> DataFra
 
 def change_report(before: DataFrame, offered: DataFrame) -> DataFrame:
     """What the rows of ``winning_lists`` would do to each key of the live rows ``before``."""
-    first = "min(if({0}, struct(-{1} AS cost, candidate_id), NULL)).candidate_id"
-    per_key = (
-        _side_by_side(before, offered)
+    offered = stage(offered)
+    new = offered.groupBy(*KEY).agg(F.expr("count_if(score > 0) AS fresh"), F.expr("true has_list"))
+    fresh = offered.where("score > 0")
+    new_best = fresh.where("rank = 1").selectExpr(*KEY, "candidate_id AS new_best")
+    old_best = F.expr("min(struct(-score AS cost, candidate_id)).candidate_id AS old_best")
+    old_members = F.expr("count(*) AS old_members")
+    before = before.where("score IS NOT NULL")
+    old = per_list(before, "store_key", lambda part: part.groupBy(*KEY).agg(old_members, old_best))
+    common = (
+        in_tasks(fresh.select(*MEMBER), MEMBER, offered.count())
+        .join(before, MEMBER)
         .groupBy(*KEY)
-        .agg(
-            F.expr("count(new_score) > 0 AS has_list"),
-            F.expr("count(old_score) AS old_members"),
-            F.expr("count_if(new_score > 0) AS fresh"),
-            F.expr("count_if(new_score > 0 AND old_score IS NOT NULL) AS common"),
-            F.expr(first.format("old_score IS NOT NULL", "old_score")).alias("old_best"),
-            F.expr(first.format("new_score > 0", "new_score")).alias("new_best"),
-        )
+        .agg(F.expr("count(*) AS common"))
+    )
+    per_key = (
+        new.join(new_best, KEY, "left")
+        .join(common, KEY, "left")
+        .join(old, KEY, "full")
+        .fillna({"has_list": False, "old_members": 0, "fresh": 0, "common": 0})
     )
     return per_key.where("old_members + fresh > 0").selectExpr(
         "store_key",

@@ -254,10 +254,10 @@ def publish_change_report(
 
     One row per key says whether it would be created, replaced, deleted or kept, how many members it
     has before, after and on both sides, and whether its first candidate changes. Nothing is
-    written.
+    published.
     """
     tables = Tables(spark, data_dir)
-    blended = blend(tables["model_scores"], tables.catalog, tables.blends)
+    blended = stage(blend(tables["model_scores"], tables.catalog, tables.blends))
     lists = serving.winning_lists(with_store_key(blended, tables.products), tables.products, cap)
     return serving.change_report(serving.live(tables.served, run_at), lists)
 

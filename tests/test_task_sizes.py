@@ -130,3 +130,7 @@ def test_run_all_products_takes_tasks_by_its_rows(check_job):
 
 def test_top_candidates_per_item_takes_tasks_by_its_rows(check_job):
     check_job("top_candidates_per_item")
+
+
+def test_publish_change_report_takes_tasks_by_its_rows(check_job):
+    check_job("publish_change_report")
