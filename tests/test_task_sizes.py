@@ -134,3 +134,11 @@ def test_top_candidates_per_item_takes_tasks_by_its_rows(check_job):
 
 def test_publish_change_report_takes_tasks_by_its_rows(check_job):
     check_job("publish_change_report")
+
+
+def test_publishing_a_snapshot_takes_tasks_by_its_rows(
+    spark, data_dir, out_dir, run_in_small_tasks
+):
+    JOBS["write_daily_snapshots"](spark, data_dir, out_dir=out_dir)
+    served = run_in_small_tasks("publish_snapshot", out_dir=out_dir).drop_columns("published")
+    assert_same_table(served, run_sql(data_dir, sql.statement("run_all_products")))
