@@ -16,6 +16,7 @@ from medley.functions.times import DAY, day_of
 from medley.operators import serving
 from medley.operators.blend import blend, blend_as_of, blend_staged
 from medley.operators.ownership import with_store_key
+from medley.operators.partitioning import per_list
 from medley.operators.store_lookup import blend_keys, lookup_lists
 from medley.sources.catalog_files import read_catalog_folder, write_catalog_folder
 from medley.sources.file_store import FileStore
@@ -197,19 +198,18 @@ def write_daily_snapshots(
     products = sound_products(tables.blends)
     run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), products)
     best = "min(struct(-score AS cost, candidate_id))"
-    return (
-        run.read_snapshots(products)
-        .groupBy("item_id", "product", "run_date", "store_key")
-        .agg(
+
+    def summarise(lists: DataFrame) -> DataFrame:
+        return lists.groupBy("item_id", "product", "run_date", "store_key").agg(
             F.expr("count(*) AS members"),
             F.expr("count_if(score > 0) AS positive_members"),
             F.expr(f"{best}.candidate_id AS best_candidate"),
             F.expr("max(score) AS best_score"),
         )
-        .select(
-            *("product", "run_date", "item_id", "store_key"),
-            *("members", "positive_members", "best_candidate", "best_score"),
-        )
+
+    return per_list(run.read_snapshots(products), "item_id", summarise).select(
+        *("product", "run_date", "item_id", "store_key"),
+        *("members", "positive_members", "best_candidate", "best_score"),
     )
 
 

@@ -142,3 +142,7 @@ def test_publishing_a_snapshot_takes_tasks_by_its_rows(
     JOBS["write_daily_snapshots"](spark, data_dir, out_dir=out_dir)
     served = run_in_small_tasks("publish_snapshot", out_dir=out_dir).drop_columns("published")
     assert_same_table(served, run_sql(data_dir, sql.statement("run_all_products")))
+
+
+def test_write_daily_snapshots_takes_tasks_by_its_rows(check_job):
+    check_job("write_daily_snapshots")
