@@ -9,7 +9,8 @@ from medley.config import Blend
 from medley.learning import click_model
 from medley.operators.blend import catalog_matrix, formula, mix, model_ids_of
 from medley.operators.joins import spread_join
-from medley.operators.ranking import top_k
+from medley.operators.partitioning import in_tasks, per_list
+from medley.operators.ranking import best_of_lists
 from medley.operators.scores import PAIR
 from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
@@ -31,12 +32,14 @@ def replay_blends(
     the share of filled views whose candidate has been shown for that item.
     """
     views = stage(views.where("slot > 0").select(*PAIR, "slot", "source", "clicked"))
-    demanded = spread_join(scores, views, ["item_id"], "left_semi")
-    matrix = stage(catalog_matrix(demanded, catalog, blends))
+    demanded = stage(spread_join(catalog, views, ["item_id"], "left_semi"))
+    matrix = stage(catalog_matrix(scores, demanded, blends))
     features = {**click_model.score_features(model_ids_of(blends)), "depth": "ln(slot)"}
     as_columns = {name: F.expr(sql) for name, sql in features.items()}
 
-    examples = stage(spread_join(views, matrix, PAIR, "left")).withColumns(as_columns)
+    viewed = views.select(*PAIR).distinct()
+    known = in_tasks(matrix, PAIR, matrix.count()).join(viewed, PAIR, "left_semi")
+    examples = stage(spread_join(views, known, PAIR, "left")).withColumns(as_columns)
     model = click_model.fit(examples, list(features))
     surprise = f"(count_if(clicked) + {PRIOR_CLICKS}) / (sum(probability) + {PRIOR_CLICKS})"
     corrections = click_model.predict(model, examples).groupBy(*PAIR)
@@ -45,11 +48,19 @@ def replay_blends(
     total, deepest = own.agg(F.count("*"), F.max("slot")).first()
     demand = own.groupBy("item_id", "slot").agg(F.count("*").alias("views"))
 
-    mixed = mix(matrix, [formula(blend) for blend in blends]).where("score > 0")
-    pages = top_k(mixed, ["item_id", "formula_no"], deepest or 1, rank="slot")
-    shown = pages.join(demand, ["item_id", "slot"]).join(corrections, PAIR, "left")
+    def first_pages(part: DataFrame) -> DataFrame:
+        """One row for each pair and slot, with the blends that put it there."""
+        mixed = mix(part, [formula(blend) for blend in blends]).where("score > 0")
+        best = best_of_lists(mixed, ["item_id", "formula_no"], deepest or 1, rank="slot")
+        return best.groupBy(*matrix.columns, "slot").agg(F.expr("collect_list(formula_no) blends"))
+
+    pages = stage(per_list(matrix, "item_id", first_pages))
+    entries = pages.count()
+    filled = in_tasks(pages, ["item_id", "slot"], entries).join(demand, ["item_id", "slot"])
+    shown = in_tasks(filled, PAIR, entries).join(corrections, PAIR, "left")
     sums = (
         click_model.predict(model, shown.withColumns(as_columns))
+        .withColumn("formula_no", F.explode("blends"))
         .groupBy("formula_no")
         .agg(
             F.expr("sum(views) AS filled"),

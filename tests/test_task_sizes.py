@@ -146,3 +146,7 @@ def test_publishing_a_snapshot_takes_tasks_by_its_rows(
 
 def test_write_daily_snapshots_takes_tasks_by_its_rows(check_job):
     check_job("write_daily_snapshots")
+
+
+def test_estimate_unlaunched_blend_takes_tasks_by_its_rows(check_job):
+    check_job("estimate_unlaunched_blend")
