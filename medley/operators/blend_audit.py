@@ -66,21 +66,24 @@ def ablation(
     """Per product with several models, and per model: how first pages change without it."""
     blends = [b for b in blends if len(b.model_ids) > 1]
     variants = [(b, left_out) for b in blends for left_out in (None, *b.model_ids)]
-    matrix = catalog_matrix(scores, catalog, blends)
-    best = _best_of_each(matrix, [formula(b.reweighted(m, 0)) for b, m in variants], page_size)
-    pages = ranked_lists(best, _VARIANT_LIST, "candidate_id", "page").select(
-        "item_id",
-        product_label([b for b, _ in variants]),
-        formula_label([left_out for _, left_out in variants], "bigint").alias("left_out"),
-        "page",
-    )
-    per_item = pages.groupBy("item_id", "product").agg(
-        F.expr("flatten(collect_list(if(left_out IS NULL, page, NULL))) AS whole"),
-        F.expr(
-            "map_from_entries(collect_list(if(left_out IS NULL, NULL, struct(left_out, page))))"
-        ).alias("reduced"),
-    )
+    formulas = [formula(b.reweighted(left_out, 0)) for b, left_out in variants]
+
+    def pages_side_by_side(matrix: DataFrame) -> DataFrame:
+        best = _best_of_each(matrix, formulas, page_size)
+        pages = ranked_lists(best, _VARIANT_LIST, "candidate_id", "page").select(
+            "item_id",
+            product_label([b for b, _ in variants]),
+            formula_label([left_out for _, left_out in variants], "bigint").alias("left_out"),
+            "page",
+        )
+        return pages.groupBy("item_id", "product").agg(
+            F.expr("flatten(collect_list(if(left_out IS NULL, page, NULL))) AS whole"),
+            F.expr(
+                "map_from_entries(collect_list(if(left_out IS NULL, NULL, struct(left_out, page))))"
+            ).alias("reduced"),
+        )
 
+    per_item = catalog_matrix(scores, catalog, blends, per_item=pages_side_by_side)
     rows = [(b.product.name, left_out) for b, left_out in variants if left_out is not None]
     cases = small_frame(scores.sparkSession, rows, "product string, model_id bigint")
     effects = (

@@ -150,3 +150,7 @@ def test_write_daily_snapshots_takes_tasks_by_its_rows(check_job):
 
 def test_estimate_unlaunched_blend_takes_tasks_by_its_rows(check_job):
     check_job("estimate_unlaunched_blend")
+
+
+def test_model_ablation_takes_tasks_by_its_rows(check_job):
+    check_job("model_ablation")
