@@ -368,3 +368,13 @@ def test_a_dump_fills_the_stand_in_slot_by_slot(spark, make_tables, out_dir):
     store = FileStore(spark, out_dir).start_from_dump(dump.repartition(4))
     assert len(data_files(store)) == 1
     assert existing_keys(dump, store).count() == len(rows)
+
+
+def test_a_push_deletes_the_keys_of_one_slot_in_one_file(spark, make_tables, out_dir, held_by):
+    keys = keys_of_one_slot()
+    served = {"served_members": [(key, "s1", 1.0, None) for key in keys]}
+    data_dir, store = make_tables(**small_service() | served), FileStore(spark, f"{out_dir}/store")
+    store.start_from_members(Tables(spark, data_dir).served)
+    purge_delisted(spark, data_dir, out_dir=out_dir, connect=store)
+    assert len(data_files(store)) == 2
+    assert held_by(store, *keys).isEmpty()
