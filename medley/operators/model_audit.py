@@ -11,6 +11,7 @@ from medley.functions.numbers import SCORE_TOLERANCE, is_finite
 from medley.functions.times import utc_date
 from medley.operators.blend import model_column, model_columns, score_matrix
 from medley.operators.joins import spread_join
+from medley.operators.partitioning import in_tasks
 from medley.operators.scores import PAIR, best_scores, usable
 from medley.sources.frames import small_frame
 
@@ -117,7 +118,7 @@ def agreement(scores: DataFrame, models: Sequence[Model]) -> DataFrame:
         .agg(F.expr(f"count_if({both}) AS shared_items"))
     )
     pairs = (
-        score_matrix(classified, [*PAIR, "entity_class"], columns)
+        score_matrix(in_tasks(classified, PAIR, scores.count()), [*PAIR, "entity_class"], columns)
         .selectExpr(side_by_side)
         .where("coalesce(a, b) IS NOT NULL")
         .selectExpr("model_a", "model_b", f"if({both}, a, NULL) AS x", f"if({both}, b, NULL) AS y")

@@ -154,3 +154,7 @@ def test_estimate_unlaunched_blend_takes_tasks_by_its_rows(check_job):
 
 def test_model_ablation_takes_tasks_by_its_rows(check_job):
     check_job("model_ablation")
+
+
+def test_model_agreement_takes_tasks_by_its_rows(check_job):
+    check_job("model_agreement")
