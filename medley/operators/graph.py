@@ -6,7 +6,6 @@ Long iterations are cut by tables in the shared folder, so a lost executor costs
 """
 
 from collections import defaultdict
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from medley.operators.events import distinct_events
 from medley.operators.joins import spread_join
+from medley.operators.partitioning import in_tasks, union_all
 from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
 
@@ -39,12 +39,16 @@ def centrality(links: DataFrame, steps: int, damping: float) -> DataFrame:
 
     # With the same filters everywhere, Spark computes a hop once for the output and the next hop.
     links = links.where("item_id IS NOT NULL AND candidate_id IS NOT NULL AND product IS NOT NULL")
+    links = in_tasks(links, _NODE, links.count())
     for stretch in batched(range(1, steps + 1), _STEPS_PER_STAGE):
         following = []
         for hops in stretch:
             wave = _flow_once(links, wave)
-            following.append(wave.withColumn("hops", F.lit(hops)))
-        staged = stage(reduce(DataFrame.unionByName, following))
+            # In a union of hops with visibly equal keys, each task would read a part of them all.
+            packed = wave.select(F.struct(*_NODE).alias("node"), "value")
+            following.append(packed.withColumn("hops", F.lit(hops)))
+        staged = stage(union_all(following))
+        staged = staged.select("node.*", "value", "hops")
         waves = waves.unionByName(staged, allowMissingColumns=True)
         wave = staged.where(F.col("hops") == stretch[-1])
 
@@ -54,7 +58,8 @@ def centrality(links: DataFrame, steps: int, damping: float) -> DataFrame:
     amounts = [(product, _amounts_spread(totals[product])) for product in totals]
     amounts = small_frame(links.sparkSession, amounts, "product string, amounts array<double>")
     return (
-        waves.join(F.broadcast(amounts), "product")
+        in_tasks(waves, _NODE, waves.count())
+        .join(F.broadcast(amounts), "product")
         .groupBy("product", "item_id")
         .agg(F.expr("sum(value * amounts[hops]) AS centrality"), F.expr("sum(in_links) in_links"))
     )

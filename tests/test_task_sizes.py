@@ -158,3 +158,7 @@ def test_model_ablation_takes_tasks_by_its_rows(check_job):
 
 def test_model_agreement_takes_tasks_by_its_rows(check_job):
     check_job("model_agreement")
+
+
+def test_candidate_centrality_takes_tasks_by_its_rows(check_job):
+    check_job("candidate_centrality")
