@@ -74,6 +74,13 @@ def catalog_matrix(
     )
 
 
+def most_blended_rows(scores: DataFrame, blends: Sequence[Blend]) -> int:
+    """An upper bound on the rows of ``blend``: each score, for each product that uses it."""
+    used = scores.where(F.col("model_id").isin(model_ids_of(blends)))
+    delivered = dict(used.groupBy("model_id").count().collect())
+    return sum(delivered.get(model_id, 0) for b in blends for model_id in b.model_ids)
+
+
 def model_ids_of(blends: Sequence[Blend]) -> list[int]:
     return sorted({model_id for b in blends for model_id in b.model_ids})
 

@@ -129,14 +129,17 @@ def running_max(
     return sliced.withColumn(column, greatest).select(*rows.columns)
 
 
-def number_rows(rows: DataFrame, key: str, order: Sequence[str], number: str) -> DataFrame:
-    """Number the rows of a few huge groups from 1, by one range-partitioned sort.
+def number_rows(
+    rows: DataFrame, key: str, order: Sequence[str], number: str, tasks: int | None = None
+) -> DataFrame:
+    """Number the rows of a few huge groups from 1, by one range-partitioned sort in ``tasks``.
 
     ``key`` must have no more values than the configuration has rows. Each partition numbers its own
     rows, and a small table says how many of the group lie in the partitions before it.
     """
     terms = [F.col(key), *map(F.expr, order)]
-    in_order = rows.repartitionByRange(*terms).sortWithinPartitions(*terms)
+    ranges = rows.repartitionByRange(tasks, *terms) if tasks else rows.repartitionByRange(*terms)
+    in_order = ranges.sortWithinPartitions(*terms)
     places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     placed = stage(in_order.withColumns(places))
     runs = placed.groupBy(key, "_part").agg(F.expr("min(_id) _first"), F.expr("count(*) _rows"))

@@ -15,9 +15,11 @@ from medley.operators.blend import (
     blend,
     blend_by_rank,
     blend_rescaled,
+    most_blended_rows,
     reblend,
 )
 from medley.operators.ownership import product_table, with_store_key
+from medley.operators.partitioning import task_count
 from medley.operators.ranking import number_rows
 from medley.operators.scores import PAIR
 from medley.sources.stored import stored_blend
@@ -70,7 +72,10 @@ def global_score_order(spark: SparkSession, data_dir: str) -> DataFrame:
     ``sort_no`` runs from 1 without gaps, so it tells how many pairs any score threshold would drop.
     Ties go by item and then by candidate.
     """
-    return number_rows(blend_all_products(spark, data_dir), "product", ["score", *PAIR], "sort_no")
+    tables = Tables(spark, data_dir)
+    tasks = task_count(spark, most_blended_rows(tables["model_scores"], tables.blends))
+    blended = blend_all_products(spark, data_dir)
+    return number_rows(blended, "product", ["score", *PAIR], "sort_no", tasks)
 
 
 def blend_rescaled_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,3 +162,7 @@ def test_model_agreement_takes_tasks_by_its_rows(check_job):
 
 def test_candidate_centrality_takes_tasks_by_its_rows(check_job):
     check_job("candidate_centrality")
+
+
+def test_global_score_order_takes_tasks_by_its_rows(check_job):
+    check_job("global_score_order")
