@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from medley.config import Blend
 from medley.functions.times import start_of
 from medley.operators.joins import spread_join
-from medley.operators.partitioning import ListLayout, ListWork, per_list, unchanged, union_all
+from medley.operators.partitioning import (
+    ListLayout,
+    ListWork,
+    in_tasks,
+    per_list,
+    unchanged,
+    union_all,
+)
 from medley.operators.ranking import best_of_lists, rank_in_groups, ranked_lists, top_k
 from medley.operators.scores import PAIR, best_scores, usable
 from medley.sources.frames import small_frame
@@ -203,10 +210,13 @@ def reblend(
     A blended score depends on its own pair alone, so only the pairs in ``arrivals`` are blended
     again, even where their item has a very long list.
     """
-    touched = usable(arrivals, model_ids_of(blends)).select(*PAIR).distinct()
-    history = spread_join(earlier, touched, PAIR, "left_semi")
-    fresh = blend(history.unionByName(arrivals), catalog, blends)
-    old = stored.join(touched, PAIR, "left_semi").withColumnRenamed("score", "old_score")
+    touched = stage(usable(arrivals, model_ids_of(blends)).select(*PAIR).distinct())
+
+    def of_touched_pairs(rows: DataFrame) -> DataFrame:
+        return in_tasks(rows, PAIR, rows.count()).join(touched, PAIR, "left_semi")
+
+    fresh = blend(stage(of_touched_pairs(earlier).unionByName(arrivals)), catalog, blends)
+    old = of_touched_pairs(stored).withColumnRenamed("score", "old_score")
     return fresh.join(old, [*PAIR, "product"], "left").where("NOT score <=> old_score")
 
 

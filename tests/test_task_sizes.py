@@ -166,3 +166,7 @@ def test_candidate_centrality_takes_tasks_by_its_rows(check_job):
 
 def test_global_score_order_takes_tasks_by_its_rows(check_job):
     check_job("global_score_order")
+
+
+def test_incremental_reblend_takes_tasks_by_its_rows(check_job):
+    check_job("incremental_reblend")
