@@ -63,7 +63,7 @@ def drift(scores: DataFrame, prior_days: int) -> DataFrame:
     The earlier days are pooled from their daily moments, so the scores are read only once.
     """
     daily = (
-        usable(scores)
+        in_tasks(usable(scores), [*PAIR, "loaded_at"], scores.count())
         .distinct()
         .groupBy("model_id", utc_date("loaded_at").alias("load_day"))
         .agg(

@@ -170,3 +170,7 @@ def test_global_score_order_takes_tasks_by_its_rows(check_job):
 
 def test_incremental_reblend_takes_tasks_by_its_rows(check_job):
     check_job("incremental_reblend")
+
+
+def test_model_score_drift_takes_tasks_by_its_rows(check_job):
+    check_job("model_score_drift")
