@@ -120,8 +120,11 @@ def test_offline_ranking_quality_takes_tasks_by_its_rows(check_job):
     check_job("offline_ranking_quality")
 
 
-def test_backfill_snapshots_takes_tasks_by_its_rows(check_job):
-    check_job("backfill_snapshots")
+def test_backfill_snapshots_takes_tasks_by_its_rows(data_dir, run_in_small_tasks):
+    after_all_deliveries = (RUN_AT + DAY).date()
+    summary = run_in_small_tasks("backfill_snapshots", last_day=after_all_deliveries)
+    expected = run_sql(data_dir, sql.statement("backfill_snapshots"))
+    assert_same_table(summary.sort_by("run_date")[:3], expected)
 
 
 def test_run_all_products_takes_tasks_by_its_rows(check_job):
