@@ -213,7 +213,9 @@ def reblend(
     touched = stage(usable(arrivals, model_ids_of(blends)).select(*PAIR).distinct())
 
     def of_touched_pairs(rows: DataFrame) -> DataFrame:
-        return in_tasks(rows, PAIR, rows.count()).join(touched, PAIR, "left_semi")
+        # Spark may move a semi join below its left side's shuffle, so both sides name the tasks.
+        count = rows.count()
+        return in_tasks(rows, PAIR, count).join(in_tasks(touched, PAIR, count), PAIR, "left_semi")
 
     fresh = blend(stage(of_touched_pairs(earlier).unionByName(arrivals)), catalog, blends)
     old = of_touched_pairs(stored).withColumnRenamed("score", "old_score")
