@@ -31,7 +31,7 @@ from medley.operators.joins import spread_join
 from medley.operators.ownership import contested_keys, with_store_key
 from medley.sources.files import Folder
 from medley.sources.frames import small_frame
-from medley.sources.snapshots import SnapshotId, SnapshotStore
+from medley.sources.snapshots import RANKED_SCHEMA, SnapshotId, SnapshotStore
 from medley.sources.store import Connect, send_updates
 from medley.sources.stored import serving_table
 from medley.sources.tables import Tables
@@ -73,6 +73,7 @@ class DailyRun:
         self.cap = cap
         self.lifetime = lifetime
         self.snapshots = SnapshotStore(spark, f"{out_dir}/snapshots")
+        self._ranked = SnapshotStore(spark, self.snapshots.root, RANKED_SCHEMA)
         self.serving = tables.serving_in(out_dir) if tables else serving_table(spark, out_dir)
 
     def check(self, blends: Sequence[Blend], models: Sequence[Model], strict: bool = False) -> None:
@@ -89,9 +90,13 @@ class DailyRun:
         save(rows, f"{self.out_dir}/reports/{name}/run_date={self.run_date}")
 
     def snapshot(self, blended: DataFrame, products: Sequence[Product]) -> None:
-        """Replace the day's snapshots of ``products`` by their blended rows."""
+        """Replace the day's snapshots of ``products`` by their blended rows.
+
+        Ranks that the rows have are stored too, which saves publishing from ranking them again.
+        """
         rows = with_store_key(blended, products).withColumn("run_date", F.lit(self.run_date))
-        self.snapshots.write(rows, map(self.snapshot_id, products))
+        store = self._ranked if "rank" in rows.columns else self.snapshots
+        store.write(rows, map(self.snapshot_id, products))
 
     def snapshot_id(self, product: Product) -> SnapshotId:
         return SnapshotId(product.name, self.run_date)
@@ -114,7 +119,7 @@ class DailyRun:
         if connect:
             self._guard(connect)
         if snapshots is None:
-            snapshots = self.read_snapshots(products)
+            snapshots = self._read_ranked(products)
         table = self._merge(snapshots, products, f"publish-{self.run_date}")
         if connect:
             self._send(snapshots, products, connect)
@@ -175,12 +180,15 @@ class DailyRun:
         if len(todo) == len(pending):
             label, products = f"publish-{self.run_date}-attempt-{attempt}", sound_products(blends)
             if not self.serving.has(label):
-                self._merge(self.read_snapshots(products), products, label)
+                self._merge(self._read_ranked(products), products, label)
             if connect and not folder.exists(f"_sent-{label}"):
                 self._send(self.read_snapshots(products), products, connect)
                 folder.touch(f"_sent-{label}")
         return progress.read()
 
+    def _read_ranked(self, products: Sequence[Product]) -> DataFrame:
+        return self._ranked.read(map(self.snapshot_id, products))
+
     def _guard(self, connect: Connect) -> None:
         guard_live_store(connect, self.run_at + self.lifetime)
         if self.cap is None:

@@ -15,7 +15,7 @@ as ranking. It gives the same as applying it to the result, but saves shuffling
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medley.config import Blend
@@ -29,7 +29,7 @@ from medley.operators.partitioning import (
     unchanged,
     union_all,
 )
-from medley.operators.ranking import best_of_lists, rank_in_groups, ranked_lists, top_k
+from medley.operators.ranking import BEST_FIRST, best_of_lists, rank_in_groups, ranked_lists, top_k
 from medley.operators.scores import PAIR, best_scores, usable
 from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
@@ -43,12 +43,23 @@ FUSION_OFFSET = 60
 
 
 def blend(
-    scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend], per_item: ListWork = unchanged
+    scores: DataFrame,
+    catalog: DataFrame,
+    blends: Sequence[Blend],
+    per_item: ListWork = unchanged,
+    ranked: bool = False,
 ) -> DataFrame:
-    """(product, item_id, candidate_id, score) for the catalog items of every sound product."""
-    return catalog_matrix(
-        scores, catalog, blends, per_item=lambda matrix: per_item(_products_of(matrix, blends))
-    )
+    """(product, item_id, candidate_id, score) for the catalog items of every sound product.
+
+    If ``ranked``, rows also get their ``rank`` in the list wherever that takes no further shuffle.
+    It is null throughout the long lists, which are spread over many tasks.
+    """
+    short, *long = (blend_listed(part, blends) for part in _listed_parts(scores, catalog, blends))
+    if ranked:
+        best_first = Window.partitionBy(*PRODUCT_LIST).orderBy(*map(F.expr, BEST_FIRST))
+        short = short.withColumn("rank", F.row_number().over(best_first))
+        long = [part.withColumn("rank", F.expr("int(NULL)")) for part in long]
+    return union_all(map(per_item, [short, *long]))
 
 
 def blend_listed(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
@@ -232,6 +243,13 @@ def _per_listed_item(
     scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend], work: ListWork
 ) -> DataFrame:
     """``work`` on the classified scores of the catalog's items."""
+    return union_all(map(work, _listed_parts(scores, catalog, blends)))
+
+
+def _listed_parts(
+    scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]
+) -> list[DataFrame]:
+    """The classified scores of the catalog's short lists, then those of its long ones, if any."""
     layout = ListLayout.of(scores.where(F.col("model_id").isin(model_ids_of(blends))), "item_id")
     scores = _classified(scores, blends)
     listed = catalog.selectExpr("item_id AS listed_id", "entity_class AS listed_class").distinct()
@@ -241,7 +259,7 @@ def _per_listed_item(
     if layout.long_keys:
         few = listed.where(F.col("listed_id").isin(layout.long_keys))
         parts.append(layout.long(scores.join(F.broadcast(few), is_listed, "left_semi")))
-    return union_all(map(work, parts))
+    return parts
 
 
 def _model_columns(blends: Sequence[Blend]) -> dict[str, str]:

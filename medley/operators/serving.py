@@ -50,7 +50,11 @@ def with_ranks(served: DataFrame) -> DataFrame:
 
 def written_lists(snapshots: DataFrame) -> DataFrame:
     """(store_key, product, item_id) for each list in one day's snapshots."""
-    return snapshots.select("store_key", "product", "item_id").distinct()
+    names = ["store_key", "product", "item_id"]
+    if "rank" not in snapshots.columns:
+        return snapshots.select(*names).distinct()
+    unranked = snapshots.where("rank IS NULL").select(*names).distinct()
+    return snapshots.where("rank = 1").select(*names).union(unranked)
 
 
 def winning_lists(
@@ -96,7 +100,7 @@ def publish_lists(
     ``written`` are the snapshots' ``written_lists``. New lists get their ranks from being capped,
     so only the rows that stay are ranked separately.
     """
-    fresh = winning_lists(snapshots, products, cap).where("score > 0")
+    fresh = _capped_lists(snapshots, written, products, cap).where("score > 0")
     kept = spread_join(live(served, at), written, KEY, "left_anti")
     kept = with_ranks(stage(kept)).withColumn("published", F.lit(False))
     marks = {"expires_at": F.lit(at + lifetime), "published": F.lit(True)}
@@ -281,6 +285,19 @@ def whole_lists(members: DataFrame) -> DataFrame:
     )
 
 
+def _capped_lists(
+    snapshots: DataFrame, written: DataFrame, products: Sequence[Product], cap: int | None
+) -> DataFrame:
+    """``winning_lists``, without a shuffle for lists that have ranks and a key to themselves."""
+    if cap is None or "rank" not in snapshots.columns:
+        return winning_lists(snapshots, products, cap)
+    shared = stage(written.groupBy(*KEY).count().where("count > 1"))
+    heads = snapshots.where(f"rank <= {cap}")
+    rivals = stage(spread_join(heads, shared, KEY, "left_semi"))
+    winners = winning_lists(snapshots.where("rank IS NULL").unionByName(rivals), products, cap)
+    return winners.union(spread_join(heads, shared, KEY, "left_anti").select(*winners.columns))
+
+
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     old = old.selectExpr(*MEMBER, "score AS old_score")
     return old.join(new.selectExpr(*MEMBER, "score AS new_score"), MEMBER, "full")

@@ -84,7 +84,7 @@ def continue_run(
     out_dir = output_dir(spark, out_dir)
     run = DailyRun(spark, out_dir, run_at, cap, lifetime, tables)
     run.check(tables.blends, tables.models)
-    blend_some = partial(blend, tables["model_scores"], tables.catalog)
+    blend_some = partial(blend, tables["model_scores"], tables.catalog, ranked=True)
     return run.resume(blend_some, tables.blends, max_products, products_per_step, connect)
 
 

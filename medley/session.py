@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,20 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Change a setting for the actions in the block, where Spark has no option for a single query.
+
+    Other threads of the session see it too, so it must be one that no result depends on.
+    """
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

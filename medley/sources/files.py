@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 # An empty file of this name says that a folder was written to the end.
 COMPLETE = "_COMPLETE"
 
+# For tables that are kept. Ids are mostly digits, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 
 class Folder:
     """A folder at any URI that Spark can write to. Names are relative to it."""

@@ -9,7 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medley.sources.files import COMPLETE, Folder
+from medley.session import setting
+from medley.sources.files import COMPLETE, COMPRESSION, Folder
 from medley.sources.frames import small_frame
 
 # Lists are stored one candidate to a row, so the list of a hit song can span many files.
@@ -17,6 +18,8 @@ BLENDED_SCHEMA = (
     "item_id string, store_key string, candidate_id string, score double,"
     " product string, run_date date"
 )
+# A list has its ranks in all of its rows or in none.
+RANKED_SCHEMA = f"{BLENDED_SCHEMA}, rank int"
 IMPORTED_SCHEMA = (
     "store_key string, line_no bigint, candidate_id string, score double, rank int,"
     " product string, run_date date"
@@ -25,6 +28,9 @@ IMPORTED_SCHEMA = (
 # Writes in progress, and those that broke off, lie in this folder, which readers pass over.
 ATTEMPTS = "_attempts"
 
+# A task fills up to this many snapshots side by side. For more it has to sort its rows first.
+OPEN_SNAPSHOTS = 32
+
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -62,7 +68,8 @@ class SnapshotStore:
         """
         attempt = f"{ATTEMPTS}/{uuid4().hex}"
         writer = rows.select(*self._no_rows.columns).write.partitionBy("product", "run_date")
-        writer.parquet(f"{self.root}/{attempt}")
+        with setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_SNAPSHOTS + 1):
+            writer.parquet(f"{self.root}/{attempt}", compression=COMPRESSION)
         for folder in (snapshot.folder for snapshot in snapshots):
             version = f"{folder}/version={self._folder.next_version(folder)}"
             if self._folder.exists(f"{attempt}/{folder}"):

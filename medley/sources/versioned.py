@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medley.operators.joins import spread_join
-from medley.sources.files import COMPLETE, Folder
+from medley.sources.files import COMPLETE, COMPRESSION, Folder
 from medley.sources.frames import small_frame
 
 # In the rows given to ``upsert``, a true value in this optional column deletes the key.
@@ -196,7 +196,7 @@ class VersionedTable:
         if self._cluster is not None:
             stored = stored.withColumn(CLUSTER, self._cluster.cast("bigint"))
             stored = stored.hint("rebalance", CLUSTER).sortWithinPartitions(CLUSTER)
-        stored.write.parquet(f"{self._folder.path}/{name}")
+        stored.write.parquet(f"{self._folder.path}/{name}", compression=COMPRESSION)
         self._folder.touch(f"{name}/{COMPLETE}")
         return self.spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}")
 
