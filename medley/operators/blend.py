@@ -119,9 +119,9 @@ def score_matrix(scores: DataFrame, keys: Sequence[str], columns: Mapping[str, s
     return scores.groupBy(*keys).agg(*cells) if cells else scores.select(*keys).limit(0)
 
 
-def formula(blend_: Blend, suffix: str = "") -> Column:
+def formula(blend_: Blend) -> Column:
     """A blend as an expression over a matrix row; null where none of its models has a score."""
-    terms = [(model_column(e.model_id) + suffix, e.weight) for e in blend_.contributing]
+    terms = [(model_column(e.model_id), e.weight) for e in blend_.contributing]
     in_class = F.col("entity_class") == blend_.product.entity_class
     return F.when(in_class, weighted_mean(terms, blend_.total_weight))
 
@@ -190,7 +190,8 @@ def blend_as_of(
 ) -> DataFrame:
     """The blend as it would have been at the start of each day, with ``run_date``.
 
-    All days share one scan and one shuffle: the matrix has a column for each model and day.
+    All days share one scan and one shuffle: the matrix has a column for each model and day. It is
+    split into days before it is mixed, so the formulas do not multiply with the days.
     """
     delivered = scores.where(F.col("loaded_at") < start_of(max(days)))
     columns = {
@@ -200,13 +201,14 @@ def blend_as_of(
         for day in days
         for model_id in model_ids_of(blends)
     }
-    runs = [(b, day) for day in days for b in blends if b.contributing]
-    mixed = mix(
-        catalog_matrix(delivered, catalog, blends, columns),
-        [formula(b, f"_{day:%Y%m%d}") for b, day in runs],
-    )
-    run_date = formula_label([day for _, day in runs], "date").alias("run_date")
-    return mixed.select(product_label([b for b, _ in runs]), run_date, *PAIR, "score")
+
+    def cells_of(day: date) -> Column:
+        cells = (F.col(f"{name}_{day:%Y%m%d}").alias(name) for name in _model_columns(blends))
+        return F.struct(F.lit(day).alias("run_date"), *cells)
+
+    matrix = catalog_matrix(delivered, catalog, blends, columns)
+    daily = matrix.select(*_CLASSED_PAIR, F.inline(F.array(*map(cells_of, days))))
+    return _products_of(daily, blends, "run_date")
 
 
 def reblend(
@@ -266,6 +268,7 @@ def _model_columns(blends: Sequence[Blend]) -> dict[str, str]:
     return model_columns(model_ids_of(blends))
 
 
-def _products_of(matrix: DataFrame, blends: Sequence[Blend]) -> DataFrame:
+def _products_of(matrix: DataFrame, blends: Sequence[Blend], *carried: str) -> DataFrame:
     blends = [b for b in blends if b.contributing]
-    return mix(matrix, [formula(b) for b in blends]).select(product_label(blends), *PAIR, "score")
+    mixed = mix(matrix, [formula(b) for b in blends])
+    return mixed.select(product_label(blends), *carried, *PAIR, "score")

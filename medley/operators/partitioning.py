@@ -6,6 +6,7 @@ takes many times that, and a blend then turns it into a row for each product.
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medley.operators.ranking import slice_rows_of
+from medley.session import setting
 
 # One task takes about TASK_ROWS rows, or as many as the session setting says.
 TASK_ROWS_SETTING = "spark.medley.taskRows"
@@ -45,6 +47,15 @@ def in_tasks(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, count), *keys)
 
 
+def shuffles_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Size the shuffles of the actions in a block for so many rows.
+
+    Unlike ``in_tasks``, this leaves Spark free to aggregate before a shuffle, to broadcast, and to
+    split the hot key of a join.
+    """
+    return setting(spark, "spark.sql.shuffle.partitions", task_count(spark, rows))
+
+
 @dataclass(frozen=True)
 class ListLayout:
     """How the lists of a table, with a row per ``key`` and ``candidate_id``, are shared out.

@@ -16,19 +16,19 @@ from medley.functions.times import DAY, day_of
 from medley.operators import serving
 from medley.operators.blend import blend, blend_as_of, blend_staged
 from medley.operators.ownership import with_store_key
-from medley.operators.partitioning import per_list
+from medley.operators.partitioning import per_list, shuffles_for
 from medley.operators.store_lookup import blend_keys, lookup_lists
 from medley.sources.catalog_files import read_catalog_folder, write_catalog_folder
 from medley.sources.file_store import FileStore
 from medley.sources.frames import small_frame
-from medley.sources.snapshots import SnapshotId, SnapshotStore
+from medley.sources.snapshots import OPEN_SNAPSHOTS, SnapshotId, SnapshotStore
 from medley.sources.store import Connect, fetch_keys, fetch_members
 from medley.sources.tables import Tables
 from medley.sources.workspace import output_dir, stage
 
 log = logging.getLogger(__name__)
 
-# A backfill computes this many days in one pass over the scores.
+# A backfill computes up to this many days in one pass over the scores.
 _DAYS_PER_PASS = 7
 
 
@@ -230,21 +230,22 @@ def backfill_snapshots(
     store = SnapshotStore(spark, f"{output_dir(spark, out_dir)}/snapshots")
     all_days = [first_day + n * DAY for n in range((last_day - first_day).days + 1)]
     products, written = sound_products(tables.blends), []
-    for days in batched(all_days, _DAYS_PER_PASS):
+    filled = sum(bool(b.contributing) for b in tables.blends)
+    open_days = max(1, OPEN_SNAPSHOTS // max(1, filled))
+    for days in batched(all_days, min(_DAYS_PER_PASS, open_days)):
         blended = blend_as_of(tables["model_scores"], tables.catalog, tables.blends, days)
         snapshots = [SnapshotId(product.name, day) for product in products for day in days]
         store.write(with_store_key(blended, tables.products), snapshots)
         written += snapshots
-    return (
-        store.read(written)
-        .groupBy("product", "run_date")
-        .agg(
-            F.expr("count(DISTINCT item_id) AS lists"),
-            F.expr("count(*) AS members"),
-            F.expr("count_if(score > 0) AS positive_members"),
-            F.expr("sum(score) AS score_sum"),
-        )
+    stored = store.read(written)
+    summary = stored.groupBy("product", "run_date").agg(
+        F.expr("count(DISTINCT item_id) AS lists"),
+        F.expr("count(*) AS members"),
+        F.expr("count_if(score > 0) AS positive_members"),
+        F.expr("sum(score) AS score_sum"),
     )
+    with shuffles_for(spark, stored.count()):
+        return stage(summary)
 
 
 def publish_change_report(

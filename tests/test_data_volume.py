@@ -1,13 +1,17 @@
 """What the daily jobs shuffle and write, on made-up songs."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from medley.defaults import RUN_AT
 from medley.functions.times import DAY
 from medley.operators import serving
 from medley.operators.ranking import SLICE_ROWS_SETTING
-from medley.plans import JOBS, sql
+from medley.plans import JOBS, daily, sql
 from medley.session import setting
+from medley.sources.snapshots import SnapshotStore
 from medley.sources.stored import serving_table
 from tests.comparison import assert_same_table, run_sql
 from tests.made_up import small_service, write_tables
@@ -73,3 +77,21 @@ def test_a_setting_is_put_back_even_after_a_failure(spark, configure, before):
         assert spark.conf.get(key) == "9"
         raise OSError("no space")
     assert spark.conf.get(key, None) == before
+
+
+def test_a_backfill_writes_compact_files_and_no_more_at_once_than_a_task_keeps_open(
+    spark, data_dir, out_dir, monkeypatch
+):
+    passes, write = [], SnapshotStore.write
+
+    def noted(store, rows, snapshots):
+        passes.append(len(snapshots))
+        write(store, rows, snapshots)
+
+    monkeypatch.setattr(SnapshotStore, "write", noted)
+    monkeypatch.setattr(daily, "OPEN_SNAPSHOTS", 9)
+    summary = JOBS["backfill_snapshots"](spark, data_dir, out_dir=out_dir)
+    assert_same_table(summary, run_sql(data_dir, sql.statement("backfill_snapshots")))
+    assert passes == [8, 4]
+    files = map(pq.read_metadata, Path(out_dir).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
