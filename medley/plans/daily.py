@@ -57,7 +57,8 @@ def run_all_products(
     run = DailyRun(spark, out_dir, run_at, cap, lifetime, tables)
     run.check(tables.blends, tables.models, strict)
     products = sound_products(tables.blends)
-    run.snapshot(blend(tables["model_scores"], tables.catalog, tables.blends), products)
+    blended = blend(tables["model_scores"], tables.catalog, tables.blends, ranked=True)
+    run.snapshot(blended, products)
     return run.publish(products, connect).drop("published")
 
 

@@ -95,3 +95,11 @@ def test_a_backfill_writes_compact_files_and_no_more_at_once_than_a_task_keeps_o
     assert passes == [8, 4]
     files = map(pq.read_metadata, Path(out_dir).rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_the_daily_run_shuffles_only_long_and_contested_lists_again(
+    spark, data_dir, shuffled_again
+):
+    served = JOBS["run_all_products"](spark, data_dir)
+    assert_same_table(served, run_sql(data_dir, sql.statement("run_all_products")))
+    assert shuffled_again == LONG_OR_CONTESTED
