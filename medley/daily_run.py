@@ -29,6 +29,7 @@ from medley.functions.times import day_of
 from medley.operators import serving
 from medley.operators.joins import spread_join
 from medley.operators.ownership import contested_keys, with_store_key
+from medley.operators.partitioning import shuffles_for
 from medley.sources.files import Folder
 from medley.sources.frames import small_frame
 from medley.sources.snapshots import RANKED_SCHEMA, SnapshotId, SnapshotStore
@@ -195,19 +196,23 @@ class DailyRun:
             raise ConfigurationError("a list goes to the store in one piece and needs a cap")
 
     def _merge(self, snapshots: DataFrame, products: Sequence[Product], label: str) -> DataFrame:
-        written = stage(serving.written_lists(snapshots))
-        if len(products) > 1:
-            self.report("shared_keys", contested_keys(written, products))
-        merged = serving.publish_lists(
-            self.serving.read(), snapshots, written, products, self.run_at, self.cap, self.lifetime
-        )
-        return self.serving.replace(merged, label)
+        with shuffles_for(self.spark, snapshots.count()):
+            written = stage(serving.written_lists(snapshots))
+        with shuffles_for(self.spark, self.serving.most_rows() + written.count()):
+            if len(products) > 1:
+                self.report("shared_keys", contested_keys(written, products))
+            served = self.serving.read()
+            merged = serving.publish_lists(
+                served, snapshots, written, products, self.run_at, self.cap, self.lifetime
+            )
+            return self.serving.replace(merged, label)
 
     def _send(self, snapshots: DataFrame, products: Sequence[Product], connect: Connect) -> None:
         fold = partial(serving.positive_lists, keys=serving.KEY)
         lists = serving.winning_lists(snapshots, products, self.cap, per_key=fold)
         updates = lists.withColumn("replaces", F.lit(True))
-        sent = send_updates(updates, connect, self.run_at + self.lifetime)
+        with shuffles_for(self.spark, snapshots.count()):
+            sent = send_updates(updates, connect, self.run_at + self.lifetime)
         log.info("sent %d keys to the store", sent)
 
     def _snapshot_sizes(self, blends: Sequence[Blend]) -> DataFrame:

@@ -95,6 +95,12 @@ class VersionedTable:
         changes = _matching(scan(current), matching)
         return self._apply(base, self._newest(changes) if len(current) > 1 else changes)
 
+    def most_rows(self) -> int:
+        """An upper bound on the current rows, found without merging the versions."""
+        current = self._current()
+        stored = self._scan(current).count() if current else 0
+        return stored if current and current[0].kind == "full" else stored + self._initial.count()
+
     def look_up(self, keys: DataFrame) -> DataFrame:
         """``read`` for a table clustered by ``key_bucket``; it opens only the keys' buckets."""
         if self.is_unwritten():

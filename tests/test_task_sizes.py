@@ -1,17 +1,25 @@
 """Jobs take as many tasks as their rows call for, and their results do not depend on it."""
 
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 
 from medley.defaults import RUN_AT
 from medley.functions.times import DAY
 from medley.operators.partitioning import TASK_ROWS_SETTING, ListLayout, unchanged
 from medley.operators.ranking import SLICE_ROWS_SETTING
 from medley.plans import JOBS, sql
+from medley.shipping import ship_with_tasks
+from medley.sources.file_store import FileClient, FileStore
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import small_service, write_tables
 
+ship_with_tasks(__name__)
+
 SMALL_TASKS = {
     TASK_ROWS_SETTING: "40",
     SLICE_ROWS_SETTING: "50",
@@ -20,6 +28,20 @@ SMALL_TASKS = {
 }
 
 
+class CountingStore(FileStore):
+    """Notes each task that connects."""
+
+    @staticmethod
+    def client(uri):
+        task = TaskContext.get()
+        Path(urlparse(uri).path, f"_task-{task.stageId()}-{task.partitionId()}").touch()
+        return FileClient(uri)
+
+    def latest_tasks(self) -> int:
+        stages = Counter(int(note.name.split("-")[1]) for note in Path(self.path).glob("_task-*"))
+        return stages[max(stages)]
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     """Made-up songs: thirty with 20 candidates each, and a hit with 60."""
@@ -147,6 +169,16 @@ def test_publishing_a_snapshot_takes_tasks_by_its_rows(
     assert_same_table(served, run_sql(data_dir, sql.statement("run_all_products")))
 
 
+def test_a_snapshot_goes_to_the_store_in_tasks_by_its_rows(
+    spark, data_dir, out_dir, run_in_small_tasks
+):
+    store = CountingStore(spark, f"{out_dir}/store")
+    JOBS["write_daily_snapshots"](spark, data_dir, out_dir=out_dir)
+    run_in_small_tasks("publish_snapshot", out_dir=out_dir, connect=store)
+    assert store.latest_tasks() >= 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_write_daily_snapshots_takes_tasks_by_its_rows(check_job):
     check_job("write_daily_snapshots")
 
