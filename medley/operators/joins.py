@@ -30,16 +30,24 @@ def spread_join(
     if how in ("left_semi", "left_anti"):
         # This side of the join cannot be split, so its repeats are removed before the shuffle.
         other = other.select(*on).distinct()
-    spread = F.expr(f"hash(string({on[0]}))")
-    rows, other = rows.withColumn("_spread", spread), other.withColumn("_spread", spread)
     if how != "inner":
-        return rows.join(other, [*on, "_spread"], how).drop("_spread")
+        return hash_led_join(rows, other, on, how)
     # An inner join may broadcast ``rows`` instead, and then one task emits all of the hot key. An
     # outer join cannot, and the optimizer leaves it one as long as the filter reads both sides.
-    joined = rows.join(other.withColumn("_match", F.col("_spread")), [*on, "_spread"], "left")
+    other = _with_spread(other, on).withColumn("_match", F.col("_spread"))
+    joined = _with_spread(rows, on).join(other, ["_spread", *on], "left")
     return joined.where("_match <=> _spread").drop("_spread", "_match")
 
 
+def hash_led_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join whose sorts are led by a hash of the first key.
+
+    A sort first compares 8 bytes of its leading key, and store keys mostly agree in those.
+    """
+    joined = _with_spread(rows, on).join(_with_spread(other, on), ["_spread", *on], how)
+    return joined.drop("_spread")
+
+
 def fan_out_join(
     rows: DataFrame, lists: DataFrame, key: str, salt_by: str, task_rows: int = FAN_OUT_ROWS
 ) -> DataFrame:
@@ -79,3 +87,7 @@ def tiled_pairs(rows: DataFrame, group: str, size: str, tile_rows: int = TILE_RO
     tile = [group, "across", "down"]
     pairs = low.repartition(partitions, *tile).join(high.repartition(partitions, *tile), tile)
     return pairs.where("low < high").select(group, "low", "high")
+
+
+def _with_spread(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_spread", F.expr(f"hash(string({on[0]}))"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from medley.config import Product
 from medley.functions.numbers import SCORE_TOLERANCE, score_band
 from medley.functions.times import after_midnight
-from medley.operators.joins import spread_join
+from medley.operators.joins import hash_led_join, spread_join
 from medley.operators.ownership import product_table
 from medley.operators.partitioning import ListWork, in_tasks, per_list, unchanged
 from medley.operators.ranking import (
@@ -149,9 +149,10 @@ def roll_back(
     Each key written on that day goes back to its newest earlier list, with the expiry that list
     would have had. Rows of any key that have expired by then go too.
     """
+    history = history.where(F.col("run_date") <= bad_day)
+    history = stage(history.select(*MEMBER, "score", "rank", "run_date"))
     undone = stage(
-        history.where(F.col("run_date") <= bad_day)
-        .groupBy(*KEY)
+        history.groupBy(*KEY)
         .agg(
             F.max("run_date").alias("last_date"),
             F.max(F.when(F.col("run_date") < bad_day, F.col("run_date"))).alias("run_date"),
@@ -236,10 +237,18 @@ def reconcile(served: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def store_image(served: DataFrame, at: datetime) -> DataFrame:
-    """The live rows as a store holds them: a key lasts as long as the last of its rows."""
-    rows = live(served, at)
-    latest = F.expr("if(every(expires_at IS NOT NULL), max(expires_at), NULL) AS expires_at")
-    return spread_join(rows.select(*MEMBER, "score"), rows.groupBy(*KEY).agg(latest), KEY)
+    """The live rows as a store holds them: a key lasts as long as the last of its rows.
+
+    Only keys whose rows differ in their expiry are joined back. ``served`` is read more than once.
+    """
+    rows = live(served, at).where("store_key IS NOT NULL")
+    expiries = rows.groupBy(*KEY).agg(
+        F.expr("min(expires_at) AS earliest"),
+        F.expr("if(every(expires_at IS NOT NULL), max(expires_at), NULL) AS latest"),
+    )
+    uneven = stage(expiries.where("NOT earliest <=> latest"))
+    expiry = "if(earliest IS NULL, expires_at, latest) AS expires_at"
+    return spread_join(rows, uneven, KEY, "left").selectExpr(*MEMBER, "score", expiry)
 
 
 def store_actions(held: DataFrame, target: DataFrame) -> DataFrame:
@@ -252,7 +261,7 @@ def store_actions(held: DataFrame, target: DataFrame) -> DataFrame:
              ELSE 'none' END"""
     old = held.select(*MEMBER, F.struct("score", "expires_at").alias("old"))
     new = target.select(*MEMBER, F.struct("score", "expires_at").alias("new"))
-    by_key = old.join(new, MEMBER, "full").groupBy(*KEY)
+    by_key = hash_led_join(old, new, MEMBER, "full").groupBy(*KEY)
     return by_key.agg(F.expr(action).alias("action"), F.max("new.expires_at").alias("expires_at"))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import ownership, serving, text_snapshots
+from medley.operators.joins import hash_led_join
+from medley.operators.partitioning import shuffles_for
 from medley.plans.shared import served_lists, snapshot_history
 from medley.sources import json_lines
 from medley.sources.file_store import FileStore
@@ -102,8 +104,9 @@ def roll_back_product(
     tables = Tables(spark, data_dir)
     history = snapshot_history(tables, snapshot_dir, product)
     table = tables.serving_in(output_dir(spark, out_dir))
-    undo = serving.roll_back(table.read(), history, run_day, run_at, cap, lifetime)
-    table.amend(undo.dropped, f"undo-{run_day}", added=undo.restored)
+    with shuffles_for(spark, table.most_rows()):
+        undo = serving.roll_back(table.read(), history, run_day, run_at, cap, lifetime)
+        table.amend(undo.dropped, f"undo-{run_day}", added=undo.restored)
     if connect:
         push_table(table, connect, run_at)
     kept = undo.kept.withColumn("restored", F.lit(False))
@@ -147,8 +150,9 @@ def purge_delisted(
     out_dir = output_dir(spark, out_dir)
     table = tables.serving_in(out_dir)
     judged = ownership.judge_members(table.read(), tables.catalog, tables.products)
-    removed = save(judged.where("reason IS NOT NULL"), f"{out_dir}/purged")
-    table.amend(removed, "purge")
+    with shuffles_for(spark, table.most_rows()):
+        removed = save(judged.where("reason IS NOT NULL"), f"{out_dir}/purged")
+        table.amend(removed, "purge")
     if connect:
         push_table(table, connect, run_at)
     return removed.select(*serving.MEMBER, "reason")
@@ -170,20 +174,22 @@ def push_serving_table(
     expiry as they are read back.
     """
     tables, out_dir = Tables(spark, data_dir), output_dir(spark, out_dir)
-    if connect is None:
-        image = serving.store_image(tables.served, run_at)
-        connect = FileStore(spark, f"{out_dir}/serving_store").start_from_members(image)
-    actions = push_table(tables.serving_in(out_dir), connect, run_at)
-    summaries = (
-        fetch_members(actions, connect)
-        .groupBy(*serving.KEY)
-        .agg(
+    table = tables.serving_in(out_dir)
+
+    def summarise(members: DataFrame) -> DataFrame:
+        return members.groupBy(*serving.KEY).agg(
             F.count("*").alias("members"),
             F.sum("score").alias("score_sum"),
             F.max("expires_at").alias("expires_at"),
         )
-    )
-    return actions.join(summaries, serving.KEY, "left").fillna(0)
+
+    with shuffles_for(spark, table.most_rows()):
+        if connect is None:
+            image = serving.store_image(tables.served, run_at)
+            connect = FileStore(spark, f"{out_dir}/serving_store").start_from_members(image)
+        actions = push_table(table, connect, run_at)
+        summaries = fetch_members(actions, connect, per_key=summarise)
+    return hash_led_join(actions, summaries, serving.KEY, "left").fillna(0)
 
 
 def push_repairs_to_store(

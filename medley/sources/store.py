@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medley.operators.joins import spread_join
-from medley.operators.partitioning import task_count
+from medley.operators.partitioning import ListWork, task_count, unchanged
 from medley.shipping import ship_with_tasks
 from medley.sources.workspace import stage
 
@@ -164,12 +164,15 @@ def fetch_keys(
     )
 
 
-def fetch_members(keys: DataFrame, connect: Connect) -> DataFrame:
-    """The sorted sets now under these keys, as (store_key, candidate_id, score, expires_at)."""
+def fetch_members(keys: DataFrame, connect: Connect, per_key: ListWork = unchanged) -> DataFrame:
+    """The sorted sets now under these keys, as (store_key, candidate_id, score, expires_at).
+
+    ``per_key`` is applied as they are read, and only its result is kept.
+    """
     lists = fetch_keys(keys, connect, with_expiry=True)
     members = lists.select("store_key", F.inline("members"), "expires_at")
     readable = "string(member) AS candidate_id"
-    return stage(members.selectExpr("store_key", readable, "score", "expires_at"))
+    return stage(per_key(members.selectExpr("store_key", readable, "score", "expires_at")))
 
 
 def existing_keys(keys: DataFrame, connect: Connect) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medley.operators.joins import spread_join
+from medley.operators.joins import hash_led_join, spread_join
 from medley.sources.files import COMPLETE, COMPRESSION, Folder
 from medley.sources.frames import small_frame
 
@@ -190,7 +190,7 @@ class VersionedTable:
         return changes.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = base.join(changes, self.key, "left_anti").select(*base.columns)
+        untouched = hash_led_join(base, changes, self.key, "left_anti").select(*base.columns)
         return untouched.unionByName(changes.where(f"NOT {REMOVED}").select(*base.columns))
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:

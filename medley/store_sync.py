@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from medley.config import refuse_past_expiry
 from medley.operators import serving
 from medley.operators.joins import spread_join
+from medley.operators.partitioning import shuffles_for
 from medley.sources.file_store import FileStore
 from medley.sources.store import Connect, fetch_members, replace_lists, send_updates
 from medley.sources.versioned import VersionedTable
@@ -27,17 +28,18 @@ def push_table(table: VersionedTable, connect: Connect, at: datetime) -> DataFra
     compared as it is now, which makes a second push, or one after a failure, do just what is left.
     Returns the ``action`` that each key needed.
     """
-    target = stage(serving.store_image(table.read(), at))
-    held = fetch_members(table.ever_held(*serving.KEY), connect)
-    actions = stage(serving.store_actions(held, target))
-
-    rewritten = actions.where("action IN ('create', 'replace')")
-    replace_lists(spread_join(target, rewritten, serving.KEY, "left_semi"), connect)
-    others = actions.where("action IN ('delete', 'expire')").withColumns(
-        {
-            "replaces": F.expr("action = 'delete'"),
-            "members": F.array().cast("array<struct<candidate_id: string, score: double>>"),
-        }
-    )
-    send_updates(others, connect, F.col("expires_at"))
+    with shuffles_for(table.spark, table.most_rows()):
+        target = serving.store_image(stage(serving.live(table.read(), at)), at)
+        held = fetch_members(table.ever_held(*serving.KEY), connect)
+        actions = stage(serving.store_actions(held, target))
+
+        rewritten = actions.where("action IN ('create', 'replace')")
+        replace_lists(stage(spread_join(target, rewritten, serving.KEY, "left_semi")), connect)
+        others = actions.where("action IN ('delete', 'expire')").withColumns(
+            {
+                "replaces": F.expr("action = 'delete'"),
+                "members": F.array().cast("array<struct<candidate_id: string, score: double>>"),
+            }
+        )
+        send_updates(others, connect, F.col("expires_at"))
     return actions.drop("expires_at")

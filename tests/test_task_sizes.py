@@ -209,3 +209,11 @@ def test_incremental_reblend_takes_tasks_by_its_rows(check_job):
 
 def test_model_score_drift_takes_tasks_by_its_rows(check_job):
     check_job("model_score_drift")
+
+
+def test_a_push_reads_the_store_back_in_tasks_by_its_rows(spark, out_dir, run_in_small_tasks):
+    store = CountingStore(spark, f"{out_dir}/store")
+    report = run_in_small_tasks("push_serving_table", connect=store).to_pylist()
+    outcomes = Counter((row["action"], row["members"]) for row in report)
+    assert outcomes == {("create", 20): 30, ("create", 60): 1}
+    assert store.latest_tasks() >= 8
