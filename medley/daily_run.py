@@ -29,7 +29,7 @@ from medley.functions.times import day_of
 from medley.operators import serving
 from medley.operators.joins import spread_join
 from medley.operators.ownership import contested_keys, with_store_key
-from medley.operators.partitioning import shuffles_for
+from medley.operators.partitioning import shuffles_for, union_all
 from medley.sources.files import Folder
 from medley.sources.frames import small_frame
 from medley.sources.snapshots import RANKED_SCHEMA, SnapshotId, SnapshotStore
@@ -121,7 +121,8 @@ class DailyRun:
             self._guard(connect)
         if snapshots is None:
             snapshots = self._read_ranked(products)
-        table = self._merge(snapshots, products, f"publish-{self.run_date}")
+        written, rows = serving.written_lists(snapshots), snapshots.count()
+        table = self._merge(snapshots, written, rows, products, f"publish-{self.run_date}")
         if connect:
             self._send(snapshots, products, connect)
         return table
@@ -163,7 +164,8 @@ class DailyRun:
             self._guard(connect)
         folder = Folder(self.spark, f"{self.out_dir}/progress/run_date={self.run_date}")
         progress = VersionedTable(self.spark, folder.path, _PROGRESS_SCHEMA, ["product"])
-        attempts = {row.product: row.attempt for row in progress.read().collect()}
+        record = progress.read().collect()
+        attempts = {row.product: row.attempt for row in record}
         pending = [
             b
             for b in blends
@@ -173,15 +175,25 @@ class DailyRun:
         attempt = max(attempts.values(), default=0) + bool(pending)
 
         todo = pending[:max_products]
+        finishes, new_lists = len(todo) == len(pending), []
         for step in batched(todo, products_per_step or max(len(todo), 1)):
-            self.snapshot(blend(step), sound_products(step))
-            sizes = self._snapshot_sizes(step).withColumn("attempt", F.lit(attempt))
+            sound = sound_products(step)
+            self.snapshot(blend(step), sound)
+            lists = self._list_sizes(sound)
+            if finishes:
+                # Publishing asks which lists there are, and need not search these snapshots again.
+                lists = stage(lists)
+                new_lists.append(with_store_key(lists.select("product", "item_id"), sound))
+            sizes = self._snapshot_sizes(step, lists).withColumn("attempt", F.lit(attempt))
             progress.upsert(sizes, f"attempt-{attempt}")
 
-        if len(todo) == len(pending):
+        if finishes:
             label, products = f"publish-{self.run_date}-attempt-{attempt}", sound_products(blends)
             if not self.serving.has(label):
-                self._merge(self._read_ranked(products), products, label)
+                earlier = self._read_ranked(sound_products(b for b in blends if b not in todo))
+                written = union_all([serving.written_lists(earlier), *new_lists])
+                rows = sum(row.snapshot_rows for row in record)
+                self._merge(self._read_ranked(products), written, rows, products, label)
             if connect and not folder.exists(f"_sent-{label}"):
                 self._send(self.read_snapshots(products), products, connect)
                 folder.touch(f"_sent-{label}")
@@ -195,9 +207,17 @@ class DailyRun:
         if self.cap is None:
             raise ConfigurationError("a list goes to the store in one piece and needs a cap")
 
-    def _merge(self, snapshots: DataFrame, products: Sequence[Product], label: str) -> DataFrame:
-        with shuffles_for(self.spark, snapshots.count()):
-            written = stage(serving.written_lists(snapshots))
+    def _merge(
+        self,
+        snapshots: DataFrame,
+        written: DataFrame,
+        rows: int,
+        products: Sequence[Product],
+        label: str,
+    ) -> DataFrame:
+        """``written`` names the snapshots' lists; finding them shuffles ``rows`` rows at most."""
+        with shuffles_for(self.spark, rows):
+            written = stage(written)
         with shuffles_for(self.spark, self.serving.most_rows() + written.count()):
             if len(products) > 1:
                 self.report("shared_keys", contested_keys(written, products))
@@ -215,18 +235,16 @@ class DailyRun:
             sent = send_updates(updates, connect, self.run_at + self.lifetime)
         log.info("sent %d keys to the store", sent)
 
-    def _snapshot_sizes(self, blends: Sequence[Blend]) -> DataFrame:
+    def _list_sizes(self, products: Sequence[Product]) -> DataFrame:
+        lists = self.read_snapshots(products).groupBy("product", "item_id")
+        return lists.agg(F.expr("count(*) AS members"), F.expr("count_if(score > 0) AS positive"))
+
+    def _snapshot_sizes(self, blends: Sequence[Blend], lists: DataFrame) -> DataFrame:
         publishable = "positive" if self.cap is None else f"least(positive, {self.cap})"
-        sizes = (
-            self.read_snapshots(sound_products(blends))
-            .groupBy("product", "item_id")
-            .agg(F.expr("count(*) AS members"), F.expr("count_if(score > 0) AS positive"))
-            .groupBy("product")
-            .agg(
-                F.expr("count(*) AS lists"),
-                F.expr("sum(members) AS snapshot_rows"),
-                F.expr(f"sum({publishable}) AS publishable_rows"),
-            )
+        sizes = lists.groupBy("product").agg(
+            F.expr("count(*) AS lists"),
+            F.expr("sum(members) AS snapshot_rows"),
+            F.expr(f"sum({publishable}) AS publishable_rows"),
         )
         names = small_frame(self.spark, [[b.product.name] for b in blends], "product string")
         return names.join(sizes, "product", "left").fillna(0)
