publish_change_report: stop rescanning the staged lists

Symptom: The dry run scanned its staged blend three times and the winning lists four times, mostly to learn sizes that the blend had already estimated.
Evidence: On ten times sf0.1 it read 81,104,233 rows in 37 stages; each scan of the blend took 9,321,993 rows and each scan of the winners 8,282,239.
Fix: The blend's layout now names the long lists and sizes the later tasks, so long lists are cut to the cap on their own and the rest is read once. The winners keep only what the comparison needs, and the best candidate is compared in the join that finds the common members.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1400 -> 1113 s, shuffle 6.38 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 207 -> 839 MB; at 6 GB of input CPU 5460 -> 4748 s, shuffle 38.51 -> 37.94 GB, spill 11.21 -> 10.77 GB, read 32.63 -> 17.84 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 986 -> 1260 s, shuffle 5.44 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.89 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 207 -> 772 MB.

@@ -12,6 +12,7 @@ Where a function takes ``per_item``, that is further work in which no item depen
 as ranking. It gives the same as applying it to the result, but saves shuffling the rows again.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
@@ -29,7 +30,14 @@ from medley.operators.partitioning import (
     unchanged,
     union_all,
 )
-from medley.operators.ranking import BEST_FIRST, best_of_lists, rank_in_groups, ranked_lists, top_k
+from medley.operators.ranking import (
+    BEST_FIRST,
+    best_of_lists,
+    rank_in_groups,
+    ranked_lists,
+    slice_rows_of,
+    top_k,
+)
 from medley.operators.scores import PAIR, best_scores, usable
 from medley.sources.frames import small_frame
 from medley.sources.workspace import stage
@@ -48,13 +56,16 @@ def blend(
     blends: Sequence[Blend],
     per_item: ListWork = unchanged,
     ranked: bool = False,
+    layout: ListLayout | None = None,
 ) -> DataFrame:
     """(product, item_id, candidate_id, score) for the catalog items of every sound product.
 
     If ``ranked``, rows also get their ``rank`` in the list wherever that takes no further shuffle.
-    It is null throughout the long lists, which are spread over many tasks.
+    It is null throughout the long lists, which are spread over many tasks. A caller that has the
+    scores' ``item_layout`` already passes it as ``layout``.
     """
-    short, *long = (blend_listed(part, blends) for part in _listed_parts(scores, catalog, blends))
+    parts = _listed_parts(scores, catalog, blends, layout)
+    short, *long = (blend_listed(part, blends) for part in parts)
     if ranked:
         best_first = Window.partitionBy(*PRODUCT_LIST).orderBy(*map(F.expr, BEST_FIRST))
         short = short.withColumn("rank", F.row_number().over(best_first))
@@ -62,6 +73,33 @@ def blend(
     return union_all(map(per_item, [short, *long]))
 
 
+def item_layout(scores: DataFrame, blends: Sequence[Blend]) -> ListLayout:
+    """How the scores of the contributing models are shared out by item."""
+    return ListLayout.of(scores.where(F.col("model_id").isin(model_ids_of(blends))), "item_id")
+
+
+def cut_long_lists(
+    staged: DataFrame, layout: ListLayout, blends: Sequence[Blend], cap: int | None
+) -> tuple[DataFrame, int | None]:
+    """Cut the long lists of a staged ``blend`` to their best ``cap`` rows, so that all are short.
+
+    Returns the rows and a high estimate of their number, from the blend's ``layout``. If the cap
+    is too high to make a list short, the rows come back as they are, without a number.
+    """
+    if cap is None or cap > slice_rows_of(staged):
+        return staged, None
+    products_of_model = Counter(model_id for b in blends for model_id in b.model_ids)
+    rows_per_score = max(products_of_model.values(), default=0)
+    count = rows_per_score * (layout.rows - layout.long_rows)
+    if not layout.long_keys:
+        return staged, count
+    is_long = F.col("item_id").isin(layout.long_keys)
+    long = in_tasks(staged.where(is_long), PAIR, rows_per_score * layout.long_rows)
+    heads = stage(best_of_lists(long, PRODUCT_LIST, cap).drop("rank"))
+    count += len(layout.long_keys) * len(blends) * cap
+    return staged.where(~is_long).unionByName(heads), count
+
+
 def blend_listed(listed: DataFrame, blends: Sequence[Blend]) -> DataFrame:
     """``blend`` for scores that already carry their class and are limited to the catalog."""
     return _products_of(score_matrix(listed, _CLASSED_PAIR, _model_columns(blends)), blends)
@@ -249,10 +287,10 @@ def _per_listed_item(
 
 
 def _listed_parts(
-    scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend]
+    scores: DataFrame, catalog: DataFrame, blends: Sequence[Blend], layout: ListLayout | None = None
 ) -> list[DataFrame]:
     """The classified scores of the catalog's short lists, then those of its long ones, if any."""
-    layout = ListLayout.of(scores.where(F.col("model_id").isin(model_ids_of(blends))), "item_id")
+    layout = layout or item_layout(scores, blends)
     scores = _classified(scores, blends)
     listed = catalog.selectExpr("item_id AS listed_id", "entity_class AS listed_class").distinct()
     # As an equality the class would be a second join key, and the scores would be shuffled again.

@@ -100,9 +100,13 @@ class ListLayout:
         return union_all(map(work, parts))
 
 
-def per_list(rows: DataFrame, key: str, work: ListWork) -> DataFrame:
-    """``work(rows)`` in the rows' own ``ListLayout``. Stage them if they are costly to compute."""
-    return ListLayout.of(rows, key).apply(rows, work)
+def per_list(rows: DataFrame, key: str, work: ListWork, short_rows: int | None = None) -> DataFrame:
+    """``work(rows)`` in the rows' own ``ListLayout``. Stage them if they are costly to compute.
+
+    Where no list is long, giving the number of rows as ``short_rows`` saves a pass over them.
+    """
+    layout = ListLayout.of(rows, key) if short_rows is None else ListLayout(key, short_rows, 0, [])
+    return layout.apply(rows, work)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -62,12 +62,14 @@ def winning_lists(
     products: Sequence[Product],
     cap: int | None,
     per_key: ListWork = unchanged,
+    short_rows: int | None = None,
 ) -> DataFrame:
     """The first ``cap`` rows of the list that each key gets from a day's snapshots, with ranks.
 
     Of several lists with one key, that of the last product to run wins whole. Scores of 0 or less
     are still included, so that a key which is only to be deleted has rows too. ``snapshots`` is
     read more than once. ``per_key`` is applied to the result, in the tasks that hold its lists.
+    ``short_rows`` is as in ``per_list``.
     """
     run_orders = product_table(snapshots.sparkSession, products, "run_order")
     lists = snapshots.join(run_orders, "product").select(*MEMBER, "score", "run_order")
@@ -83,7 +85,7 @@ def winning_lists(
         best = best.withColumn("last", F.max("run_order").over(Window.partitionBy(*keys)))
         return per_key(best.where("run_order = last").select(*MEMBER, "score", "rank"))
 
-    return per_list(lists, "store_key", first_rows)
+    return per_list(lists, "store_key", first_rows, short_rows)
 
 
 def publish_lists(
@@ -185,25 +187,33 @@ def expiry_report(served: DataFrame, at: datetime, notice: timedelta) -> DataFra
     return counts.withColumn("status", status)
 
 
-def change_report(before: DataFrame, offered: DataFrame) -> DataFrame:
-    """What the rows of ``winning_lists`` would do to each key of the live rows ``before``."""
-    offered = stage(offered)
-    new = offered.groupBy(*KEY).agg(F.expr("count_if(score > 0) AS fresh"), F.expr("true has_list"))
-    fresh = offered.where("score > 0")
-    new_best = fresh.where("rank = 1").selectExpr(*KEY, "candidate_id AS new_best")
+def change_report(before: DataFrame, offered: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """What the rows of ``winning_lists`` would do to each key of the live rows ``before``.
+
+    Tasks are sized for ``most_rows`` offered rows; without that number the rows are counted.
+    """
+    offered = offered.selectExpr(*MEMBER, "score > 0 AS is_fresh", "rank = 1 AS is_first")
+    offered = stage(offered.where("is_fresh OR is_first"))
+    new = offered.groupBy(*KEY).agg(
+        F.expr("count_if(is_fresh) AS fresh"),
+        F.expr("any(is_fresh AND is_first) AS has_best"),
+        F.expr("true AS has_list"),
+    )
+    fresh = offered.where("is_fresh")
     old_best = F.expr("min(struct(-score AS cost, candidate_id)).candidate_id AS old_best")
     old_members = F.expr("count(*) AS old_members")
     before = before.where("score IS NOT NULL")
     old = per_list(before, "store_key", lambda part: part.groupBy(*KEY).agg(old_members, old_best))
+    # The new best candidate can be the old one only if it is among the common members.
+    common_best = F.expr("max(if(is_first, candidate_id, NULL)) AS common_best")
     common = (
-        in_tasks(fresh.select(*MEMBER), MEMBER, offered.count())
+        in_tasks(fresh.select(*MEMBER, "is_first"), MEMBER, most_rows or offered.count())
         .join(before, MEMBER)
         .groupBy(*KEY)
-        .agg(F.expr("count(*) AS common"))
+        .agg(F.expr("count(*) AS common"), common_best)
     )
     per_key = (
-        new.join(new_best, KEY, "left")
-        .join(common, KEY, "left")
+        new.join(common, KEY, "left")
         .join(old, KEY, "full")
         .fillna({"has_list": False, "old_members": 0, "fresh": 0, "common": 0})
     )
@@ -214,7 +224,8 @@ def change_report(before: DataFrame, offered: DataFrame) -> DataFrame:
         "old_members",
         "if(has_list, fresh, old_members) AS new_members",
         "if(has_list, common, old_members) AS common_members",
-        "if(has_list, old_best <> new_best, false) AS best_changed",
+        "CASE WHEN NOT has_list THEN false WHEN has_best AND old_best IS NOT NULL"
+        " THEN old_best IS DISTINCT FROM common_best END AS best_changed",
     )
 
 

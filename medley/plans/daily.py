@@ -14,7 +14,7 @@ from medley.daily_run import DailyRun
 from medley.defaults import LIFETIME, LIST_CAP, MAIN_PRODUCT, RUN_AT
 from medley.functions.times import DAY, day_of
 from medley.operators import serving
-from medley.operators.blend import blend, blend_as_of, blend_staged
+from medley.operators.blend import blend, blend_as_of, blend_staged, cut_long_lists, item_layout
 from medley.operators.ownership import with_store_key
 from medley.operators.partitioning import per_list, shuffles_for
 from medley.operators.store_lookup import blend_keys, lookup_lists
@@ -259,9 +259,13 @@ def publish_change_report(
     published.
     """
     tables = Tables(spark, data_dir)
-    blended = stage(blend(tables["model_scores"], tables.catalog, tables.blends))
-    lists = serving.winning_lists(with_store_key(blended, tables.products), tables.products, cap)
-    return serving.change_report(serving.live(tables.served, run_at), lists)
+    scores = tables["model_scores"]
+    layout = item_layout(scores, tables.blends)
+    blended = stage(blend(scores, tables.catalog, tables.blends, layout=layout))
+    blended, rows = cut_long_lists(blended, layout, tables.blends, cap)
+    keyed = with_store_key(blended, tables.products)
+    lists = serving.winning_lists(keyed, tables.products, cap, short_rows=rows)
+    return serving.change_report(serving.live(tables.served, run_at), lists, rows)
 
 
 def _blend_from_store(

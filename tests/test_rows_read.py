@@ -6,8 +6,9 @@ from uuid import uuid4
 import pytest
 
 from medley.defaults import LIFETIME, RUN_AT
+from medley.operators.ranking import SLICE_ROWS_SETTING
 from medley.plans import sql
-from medley.plans.daily import continue_run
+from medley.plans.daily import continue_run, publish_change_report
 from medley.sources.stored import serving_table
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import small_service, write_tables
@@ -106,3 +107,39 @@ def test_a_resumed_run_settles_odd_rows_and_keys_shared_between_attempts(spark,
     assert_same_rows(record, sizes)
     served = serving_table(spark, out_dir).read()
     assert_same_rows(served, [(*row[:3], row[4]) for row in ODD_SERVED])
+
+
+def test_the_change_report_reads_the_blend_once_and_its_winners_twice(data_dir, passes_of):
+    report, passes = passes_of(publish_change_report)
+    assert_same_table(report, run_sql(data_dir, sql.statement("publish_change_report")))
+    assert 1 < passes < 3.5
+
+
+@pytest.mark.parametrize("cap", [200, None])
+def test_the_change_report_counts_repeated_rows_and_keeps_null_keys(spark, odd_dir, cap):
+    expected = [
+        (None, "kept", 1, 1, 1, False),
+        ("other", "kept", 2, 2, 2, False),
+        ("out_2_7", "replaced", 3, 2, 2, False),
+        ("out_2_8", "deleted", 1, 0, 0, None),
+        ("out_9", "created", 0, 1, 0, None),
+    ]
+    assert_same_rows(publish_change_report(spark, odd_dir, cap=cap), expected)
+
+
+@pytest.mark.parametrize(("cap", "new", "common"), [(3, 3, 1), (60, 60, 2), (None, 79, 3)])
+def test_the_change_report_cuts_long_lists_to_the_cap(
+    spark, make_tables, configure, cap, new, common
+):
+    configure({SLICE_ROWS_SETTING: "50"})
+    signs = {"s1": 1, "s2": -1, "s3": 1}
+    scores = [(18, s, f"c{n}", signs[s] * n / 4, RUN_AT) for s in signs for n in range(80)]
+    served = [("out_s1", f"c{n}", 1 / n, None) for n in (1, 40, 79)]
+    served += [("out_s2", "c1", 1.0, None), ("out_s3", None, 1.0, None)]
+    data_dir = make_tables(**small_service() | {"model_scores": scores, "served_members": served})
+    expected = [
+        ("out_s1", "replaced", 3, new, common, True),
+        ("out_s2", "deleted", 1, 0, 0, None),
+        ("out_s3", "replaced", 1, new, 0, None),
+    ]
+    assert_same_rows(publish_change_report(spark, data_dir, cap=cap), expected)
