@@ -110,18 +110,20 @@ class DailyRun:
         products: Sequence[Product],
         connect: Connect | None = None,
         snapshots: DataFrame | None = None,
+        ranked: bool = False,
     ) -> DataFrame:
         """Merge snapshots into the serving table, and into a live store if one is given.
 
         They are the day's own unless others are passed, and nothing is published unless those of
         all ``products`` are complete. Returns the new serving table with ranks, in which
-        ``published`` marks the new rows.
+        ``published`` marks the new rows. Snapshots of a ``ranked`` blend have so few lists to
+        shuffle that their rows need not be counted first.
         """
         if connect:
             self._guard(connect)
         if snapshots is None:
             snapshots = self._read_ranked(products)
-        written, rows = serving.written_lists(snapshots), snapshots.count()
+        written, rows = serving.written_lists(snapshots), 0 if ranked else snapshots.count()
         table = self._merge(snapshots, written, rows, products, f"publish-{self.run_date}")
         if connect:
             self._send(snapshots, products, connect)

@@ -103,8 +103,10 @@ def publish_lists(
     so only the rows that stay are ranked separately.
     """
     fresh = _capped_lists(snapshots, written, products, cap).where("score > 0")
-    kept = spread_join(live(served, at), written, KEY, "left_anti")
-    kept = with_ranks(stage(kept)).withColumn("published", F.lit(False))
+    # A key is written at most once for each product, too few repeats to be worth dropping first.
+    replaced = written.select(*KEY, F.lit(True).alias("replaced"))
+    kept = spread_join(live(served, at), replaced, KEY, "left").where("replaced IS NULL")
+    kept = with_ranks(stage(kept.drop("replaced"))).withColumn("published", F.lit(False))
     marks = {"expires_at": F.lit(at + lifetime), "published": F.lit(True)}
     return kept.unionByName(fresh.withColumns(marks))
 
@@ -313,9 +315,22 @@ def _capped_lists(
         return winning_lists(snapshots, products, cap)
     shared = stage(written.groupBy(*KEY).count().where("count > 1"))
     heads = snapshots.where(f"rank <= {cap}")
-    rivals = stage(spread_join(heads, shared, KEY, "left_semi"))
-    winners = winning_lists(snapshots.where("rank IS NULL").unionByName(rivals), products, cap)
-    return winners.union(spread_join(heads, shared, KEY, "left_anti").select(*winners.columns))
+    unsettled = snapshots.where("rank IS NULL")
+    first, last = shared.agg(F.min("store_key"), F.max("store_key")).first()
+    if first is not None:
+        # A product's keys have one prefix, so Parquet's statistics skip those outside this range.
+        in_range = heads.where(_key_range(first, last))
+        unsettled = unsettled.unionByName(stage(spread_join(in_range, shared, KEY, "left_semi")))
+        heads = spread_join(heads, shared, KEY, "left_anti")
+    winners = winning_lists(unsettled, products, cap)
+    return winners.union(heads.select(*winners.columns))
+
+
+def _key_range(first: str, last: str) -> Column:
+    # Bytes that are not UTF-8 are replaced when a key is collected, and then it is no true bound.
+    if "\N{REPLACEMENT CHARACTER}" in first + last:
+        return F.lit(True)
+    return F.col("store_key").between(first, last)
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def run_all_products(
     products = sound_products(tables.blends)
     blended = blend(tables["model_scores"], tables.catalog, tables.blends, ranked=True)
     run.snapshot(blended, products)
-    return run.publish(products, connect).drop("published")
+    return run.publish(products, connect, ranked=True).drop("published")
 
 
 def continue_run(

@@ -5,10 +5,12 @@ from uuid import uuid4
 
 import pytest
 
+from medley.config import Product
+from medley.daily_run import DailyRun
 from medley.defaults import LIFETIME, RUN_AT
 from medley.operators.ranking import SLICE_ROWS_SETTING
 from medley.plans import sql
-from medley.plans.daily import continue_run, publish_change_report
+from medley.plans.daily import continue_run, publish_change_report, run_all_products
 from medley.sources.stored import serving_table
 from tests.comparison import assert_same_rows, assert_same_table, run_sql
 from tests.made_up import small_service, write_tables
@@ -143,3 +145,39 @@ def test_the_change_report_cuts_long_lists_to_the_cap(
         ("out_s3", "replaced", 1, new, 0, None),
     ]
     assert_same_rows(publish_change_report(spark, data_dir, cap=cap), expected)
+
+
+def test_the_daily_run_reads_snapshots_without_shared_keys_only_twice(data_dir, passes_of):
+    served, passes = passes_of(run_all_products)
+    assert_same_table(served, run_sql(data_dir, sql.statement("run_all_products")))
+    reading_the_result = served.num_rows / BLENDED_ROWS
+    assert 1 < passes - reading_the_result < 3
+
+
+def test_the_daily_run_keeps_null_keys_and_repeated_rows_that_it_does_not_replace(spark, odd_dir):
+    assert_same_rows(run_all_products(spark, odd_dir), ODD_SERVED)
+
+
+def test_products_with_one_run_order_pool_their_lists_under_a_shared_key(spark, make_tables):
+    tables = small_service() | {
+        "blend_products": [
+            ("one", "song", "out_songid", "41", 1, 0),
+            ("other", "song", "out_2_songid", "42", 1, 0),
+        ],
+        "blend_weights": [("one", 0, 18, 1.0), ("other", 0, 19, 1.0)],
+        "catalog_lines": [("song", "é"), ("song", "2_é")],
+        "model_scores": [(18, "2_é", "a", 0.5, RUN_AT), (19, "é", "b", 1.0, RUN_AT)],
+        "served_members": [],
+    }
+    served = run_all_products(spark, make_tables(**tables)).drop("expires_at")
+    assert_same_rows(served, [("out_2_é", "b", 1.0, 1), ("out_2_é", "a", 0.5, 2)])
+
+
+def test_a_shared_key_that_is_not_valid_text_is_still_published(spark, frame, out_dir):
+    products = [Product("early", "song", "k_id"), Product("late", "song", "k_2_id", run_order=1)]
+    # The damaged ids are made up for the test.
+    rows = [("early", b"2_\xff", "a", 1.0, 1), ("late", b"\xff", "b", 0.5, 1)]
+    lists = frame("product string, id binary, candidate_id string, score double, rank int", rows)
+    run = DailyRun(spark, out_dir, RUN_AT)
+    run.snapshot(lists.selectExpr("*", "string(id) AS item_id"), products)
+    assert_same_rows(run.publish(products, ranked=True).select("candidate_id"), [("b",)])
